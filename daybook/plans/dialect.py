@@ -1,0 +1,94 @@
+"""Respell expressions of the streaming-SQL dialect that older requests are written in, for Spark.
+
+Only spellings that differ are touched: lambdas and struct access, backslashes in texts, subscripts
+that count from 1, ``+`` between texts, and the functions listed here. Spark parses the result, so
+everything else, a site's registered functions included, passes through.
+"""
+
+import re
+from collections.abc import Mapping
+
+# Spark SQL for the dialect's functions, by name and number of arguments.
+FUNCTIONS = {
+    ("array_join", 1): "array_join({0}, ',', 'null')",
+    ("array_join", 2): "array_join({0}, {1}, 'null')",
+    ("array_length", 1): "array_size({0})",
+    ("cast", 1): "try_cast({0})",
+    ("format_date", 2): "date_format({0}, {1})",
+    ("format_timestamp", 2): "date_format({0}, {1})",
+    ("parse_date", 2): "try_to_date({0}, {1})",
+    ("parse_timestamp", 2): "cast(try_to_timestamp({0}, {1}) AS timestamp_ntz)",
+    ("regexp_extract", 2): "get(regexp_extract_all({1}, {0}, 0), 0)",
+    ("regexp_extract", 3): "get(regexp_extract_all({1}, {0}, {2}), 0)",
+    ("regexp_extract_all", 2): "regexp_extract_all({1}, {0}, 0)",
+    ("regexp_extract_all", 3): "regexp_extract_all({1}, {0}, {2})",
+    ("regexp_split_to_array", 2): "split({0}, {1})",
+    ("split", 2): r"split({0}, concat(r'\Q', {1}, r'\E'))",
+    ("stringtotimestamp", 2): "unix_millis(try_to_timestamp({0}, {1}))",
+    ("timestamptostring", 2): "date_format(timestamp_millis({0}), {1})",
+    ("token_field", 3): r"try_element_at(split({0}, concat(r'\Q', {1}, r'\E')), {2})",
+    ("unix_timestamp", 0): "unix_millis(current_timestamp())",
+    ("unix_timestamp", 1): "unix_millis(cast({0} AS timestamp))",
+}
+_WORDS = {
+    "->": ".",
+    "=>": "->",
+    r"\bSCP\.": "control.",
+    r"\bAS\s+VARCHAR\b(?:\s*\(\d+\))?": "AS string",
+    r"\bAS\s+TIMESTAMP\b": "AS timestamp_ntz",
+}
+_GIVES_TEXT = re.compile(
+    r"(?is)(?:array_join|concat|concat_ws|format_date|format_timestamp|initcap|[lu]case|lower|[lr]pad|regexp_extract"
+    r"|regexp_replace|replace|substring|timestamptostring|token_field|trim|upper)\(|cast\(.*AS string\s*\)|.*xmlrecord\["
+)
+_TEXT_OPERAND = re.compile(r"(?i)__text\d|\$|\b(?:rowkey|lookup_key|recid|(?:op|rep|current)_ts|table_name|commit_action)\b")
+_LITERAL = re.compile(r"'((?:[^']|'')*)'")
+_INNERMOST = re.compile(r"([\w.$]*)(?:\(([^][()]*)\)|\[([^][()]*)\])")
+_SUM = re.compile(r"[\w.$]+(?:\s*\+\s*[\w.$]+)+")
+_HELD = re.compile(r"__(?:text|value)(\d+)")
+
+
+def to_spark_sql(sql: str, synonyms: Mapping[str, str] | None = None) -> str:
+    """The same expression in Spark SQL. ``synonyms`` maps a site's function names to known ones."""
+    finished: list[str] = []
+
+    def hold(text: str, is_text: bool) -> str:
+        """Put a finished part aside, leaving a plain name that says whether it is a text."""
+        finished.append(text)
+        return f"__{'text' if is_text else 'value'}{len(finished) - 1}"
+
+    def restore(text: str) -> str:
+        joined = _SUM.sub(lambda chain: chain[0].replace("+", "||") if _TEXT_OPERAND.search(chain[0]) else chain[0], text)
+        return _HELD.sub(lambda name: finished[int(name[1])], joined).strip()
+
+    def respell(brackets: re.Match) -> str:
+        head, arguments, subscript = brackets.groups()
+        name = (synonyms or {}).get(head.lower(), head.lower())
+        if subscript is not None:
+            inner = restore(subscript)
+            text = f"array({inner})" if name == "array" else f"try_element_at({restore(head)}, {inner})"
+        else:
+            text = _call(name, [restore(argument) for argument in arguments.split(",") if argument.strip()])
+        passes_text = name in ("", "coalesce", "ifnull", "nvl") and _TEXT_OPERAND.search(arguments or "")
+        return hold(text, bool(passes_text or _GIVES_TEXT.match(name + brackets[0][len(head) :])))
+
+    sql = _LITERAL.sub(lambda text: hold(_literal(text[1]), is_text=True), sql)
+    for spelling, spark_spelling in _WORDS.items():
+        sql = re.sub(spelling, spark_spelling, sql, flags=re.IGNORECASE)
+    sql = re.sub(rf"(?i)\b({'|'.join(name for name, _ in FUNCTIONS)})\s+\(", r"\1(", sql)
+    while _INNERMOST.search(sql):
+        sql = _INNERMOST.sub(respell, sql, count=1)
+    return restore(sql)
+
+
+def _call(name: str, arguments: list[str]) -> str:
+    if template := FUNCTIONS.get((name, len(arguments))):
+        return template.format(*arguments)
+    if name == "concat":
+        # The dialect's CONCAT skips nulls.
+        return f"concat_ws('', {', '.join(arguments)})"
+    return f"{name}({', '.join(arguments)})"
+
+
+def _literal(body: str) -> str:
+    return "'" + body.replace("\\", "\\\\").replace("''", "\\'") + "'"
