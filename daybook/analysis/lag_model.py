@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.envelope import lag_micros
+from daybook.operators.joins import KEY, Lookup
 from daybook.sources.schemas import PAYLOAD
 
 # Longer lags are outages, and lags of zero or less are clock faults.
@@ -46,12 +47,20 @@ def fit_lag_model(changes: DataFrame) -> DataFrame:
     )
 
 
-def score_lag(changes: DataFrame, model: DataFrame) -> DataFrame:
-    """Add each change's ``expected_lag`` in seconds, and by how many standard errors its lag exceeds that."""
+def slow_deliveries(changes: DataFrame, model: DataFrame, min_excess: float = 3.0) -> DataFrame:
+    """The distinct changes whose lag exceeds what a stored model expects by ``min_excess`` times its error or more."""
+    per_feed = Lookup(model.withColumnRenamed("feed", KEY), model.count())
+    lag = lag_micros() / 1e6
     expected = F.col("intercept") + F.col("size_coef") * _size() + F.col("evening_coef") * _evening()
-    excess = F.try_divide(F.log(lag_micros() / 1e6) - expected, "rmse")
-    scored = changes.join(model, "feed", "left")
-    return scored.select(*changes.columns, F.exp(expected).alias("expected_lag"), excess.alias("lag_excess"))
+    scored = per_feed.join(changes, F.col("feed") == F.col(KEY), spread_by=F.col("pos")).select(
+        "feed",
+        "pos",
+        "commit_ts",
+        lag.alias("lag_seconds"),
+        F.exp(expected).alias("expected_seconds"),
+        F.try_divide(F.log(lag) - expected, "rmse").alias("excess"),
+    )
+    return scored.where(F.col("excess") >= min_excess).distinct()
 
 
 def _size() -> Column:

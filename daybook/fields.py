@@ -86,6 +86,11 @@ class Field:
         """The name of the output column."""
         return self.alias or self.name.removeprefix(LOCAL_PREFIX).lower()
 
+    @property
+    def source(self) -> str:
+        """The field that is read from the record."""
+        return "INPUTTER" if self.name == INPUTTER_HISTORY else self.name
+
     @property
     def reads_row(self) -> bool:
         """Whether the wrapper also looks at the change or at its control row."""

@@ -10,9 +10,18 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once and hand it to ``body``.
 
     Spark shares no subexpressions inside lambdas, so an expression that a lambda mentions is
-    otherwise computed again for every element.
+    otherwise computed again for every element. A fold over nothing binds it without copying it.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda kept, _: kept, lambda bound: body(bound))
+
+
+def once(value: Column) -> Column:
+    """Wrap a costly new column, so that it is computed exactly once per row.
+
+    The optimizer copies a plain column's expression into every filter or join that mentions it. It
+    cannot do so across a generator, even one that emits a single row.
+    """
+    return F.explode(F.array(value))
 
 
 def runs(items: Column, member: str) -> Column:

@@ -4,8 +4,8 @@
 loses text around comments, cannot list tags it was not told about, and parses every element even
 when a job reads three. So a payload is checked once and brought into *plain form*, from which
 single cells are cut by pattern. In plain form the root comes first, a cell at (1, 1) has no
-attributes, the others have ``m="N"`` or ``m="N" s="N"``, and text holds no references or markup.
-Most payloads arrive that way and are not rewritten at all.
+attributes, the others have ``m="N"`` or ``m="N" s="N"``, and text holds no markup but the usual
+entities. Nearly all payloads arrive that way and are not rewritten at all.
 """
 
 import re
@@ -18,9 +18,8 @@ from daybook.functions.arrays import let
 from daybook.functions.cells import cell
 from daybook.functions.text import non_empty
 
-# Stands for "<" inside text in plain form. XML forbids this character, so no text can hold it.
-_HIDDEN_BRACKET = "\x01"
-_ENTITIES = {"&amp;": "&", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'"}
+# The references that plain form may hold, in the order in which they are resolved.
+_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&#39;": "'", "&amp;": "&"}
 
 # Control characters are listed one by one: Java tests a list by table, and ranges ten times slower.
 _FORBIDDEN = "".join(rf"\x{code:02X}" for code in range(32) if chr(code) not in "\t\n\r") + r"￾-￿"
@@ -28,7 +27,7 @@ _SPACE = r"[ \t\r\n]"
 _EQUALS = rf"{_SPACE}*+={_SPACE}*+"
 _NAME = r"(?:(?!\d)\w|:|\p{L})(?:\w++|[-.:·]|\p{L}|\p{M}|\p{N})*+"
 _REFERENCE = r"&(?:amp|lt|gt|quot|apos|#\d++|#x\p{XDigit}++);"
-_QUOTED = rf"""(?:"(?:[^<&"]++|{_REFERENCE})*+"|'(?:[^<&']++|{_REFERENCE})*+')"""
+_QUOTED = rf"""(?:"(?:[^<&"{_FORBIDDEN}]++|{_REFERENCE})*+"|'(?:[^<&'{_FORBIDDEN}]++|{_REFERENCE})*+')"""
 _CDATA = r"<!\[CDATA\[(?s:.*?)\]\]>"
 _REMARK = rf"<!--(?:[^-]++|-(?!-))*+-->|<\?(?!(?i:xml)[\s?]){_NAME}(?s:.*?)\?>"
 _DECLARATION = rf"<\?xml{_SPACE}++version[^?]*+\?>"
@@ -53,9 +52,11 @@ _WELL_FORMED = (
     + rf"{_MARGIN}\z"
 )
 
-_ABOVE_ONE = r'"(?!0|1")\d++"'
-_PLAIN_POSITION = rf'(?: m="(?!0)\d++" s={_ABOVE_ONE}| m={_ABOVE_ONE})?+'
-_PLAIN_CELL = rf"<(?<child>(?!\d)\w++){_PLAIN_POSITION}(?:>[^<>&\r{_FORBIDDEN}]*+</\k<child>>|/>)"
+_POSITIVE = r"""(?:"(?!0)\d++"|'(?!0)\d++')"""
+_PLAIN_POSITION = rf"(?: m=(?!.1\b.[/>]){_POSITIVE}(?: s=(?!.1\b){_POSITIVE})?+)?+"
+_PLAIN_RUN = rf"[^<>&\r{_FORBIDDEN}]*+"
+_PLAIN_TEXT = rf"{_PLAIN_RUN}(?:(?=&)(?:{'|'.join(_ENTITIES)}){_PLAIN_RUN})*+"
+_PLAIN_CELL = rf"<(?<child>(?!\d)\w++){_PLAIN_POSITION}(?:>{_PLAIN_TEXT}</\k<child>>|/>)"
 _PLAIN = r"\A" + _element("root", rf"{_PLAIN_CELL}|{_SPACE}++") + rf"{_SPACE}*+\z"
 
 _TAG = rf"""<(?![!?])(?:[^>"']++|{_QUOTED})*+>"""
@@ -73,13 +74,25 @@ def plain_form(payload: Column) -> Column:
 def scalar(plain: Column, tag: str) -> Column:
     """The text of ``tag`` at (1, 1); null if that is absent or empty."""
     start = f"<{re.escape(tag)}>"
-    return non_empty(_shown(F.regexp_extract(plain, rf"{start}(?<!\A{start})([^<]*+)", 1)))
+    return non_empty(_unescaped(F.regexp_extract(plain, rf"{start}(?<!\A{start})([^<]*+)", 1)))
+
+
+def first_cells(plain: Column) -> Column:
+    """The ``tags`` and ``texts`` of all filled cells at (1, 1): two passes, however many fields are then read."""
+    pattern = F.lit(r"<(?<!\A<)([^ />]++)>([^<]++)")
+    tags, texts = (F.regexp_extract_all(plain, pattern, group) for group in (1, 2))
+    return F.struct(tags.alias("tags"), texts.alias("texts"))
+
+
+def scalar_among(firsts: Column, tag: str) -> Column:
+    """As :func:`scalar`, from a payload's :func:`first_cells`."""
+    return _unescaped(F.get(firsts.texts, F.array_position(firsts.tags, tag).cast("int") - 1))
 
 
 def cells(plain: Column, tags: Sequence[str]) -> Column:
     """The sorted cells of the given tags, cut from the payload in one pass."""
     wanted = "|".join(re.escape(tag) for tag in tags)
-    elements = F.regexp_extract_all(plain, F.lit(rf"<(?!/)(?<!\A<)((?:{wanted})[ />][^<]*+)"), 1)
+    elements = F.regexp_extract_all(plain, F.lit(rf"<(?!/)(?<!\A<)((?:{wanted})(?: [^/>]*+)?+(?:>[^<]*+|/>))"), 1)
     return F.sort_array(F.transform(elements, _cell))
 
 
@@ -95,9 +108,10 @@ def _cell(element: Column) -> Column:
     def build(head: Column) -> Column:
         m, s = (F.coalesce(F.get(head, i).try_cast("int"), F.lit(1)) for i in (1, 3))
         tag = F.substring_index(F.substring_index(head[0], " ", 1), "/", 1)
-        return cell(m, s, tag, _shown(F.substr(element, F.instr(element, ">") + 1)))
+        return cell(m, s, tag, _unescaped(F.substr(element, F.instr(element, ">") + 1)))
 
-    return let(F.split(F.substring_index(element, ">", 1), '"'), build)
+    start_tag = F.replace(F.substring_index(element, ">", 1), F.lit("'"), F.lit('"'))
+    return let(F.split(start_tag, '"'), build)
 
 
 def _rewritten(payload: Column) -> Column:
@@ -111,11 +125,9 @@ def _rewritten(payload: Column) -> Column:
 
 
 def _rewritten_part(part: Column) -> Column:
-    entities = F.create_map(*[F.lit(text) for pair in _ENTITIES.items() for text in pair])
     return (
-        F.when(part.startswith("&#"), _hidden(_character(part)))
-        .when(part.startswith("&"), _hidden(entities[part]))
-        .when(part.startswith("<![CDATA["), _hidden(F.regexp_extract(part, r"(?s)\A.{9}(.*).{3}\z", 1)))
+        F.when(part.startswith("&#"), _escaped(_character(part)))
+        .when(part.startswith("<![CDATA["), _escaped(F.regexp_extract(part, r"(?s)\A.{9}(.*).{3}\z", 1)))
         .when(part.rlike(r"\A<[!?]"), "")
         .otherwise(F.regexp_replace(part, _START_TAG, '<$1 m="$2" s="$3"$4>'))
     )
@@ -134,9 +146,11 @@ def _character(reference: Column) -> Column:
     return let(number, character)
 
 
-def _hidden(text: Column) -> Column:
-    return F.replace(text, F.lit("<"), F.lit(_HIDDEN_BRACKET))
+def _escaped(text: Column) -> Column:
+    return F.replace(F.replace(text, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
 
 
-def _shown(text: Column) -> Column:
-    return F.replace(text, F.lit(_HIDDEN_BRACKET), F.lit("<"))
+def _unescaped(text: Column) -> Column:
+    for entity, character in _ENTITIES.items():
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return text

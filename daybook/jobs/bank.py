@@ -10,7 +10,7 @@ from daybook.operators.control import Control, Dating
 from daybook.operators.envelope import STAGE_COLUMNS, with_audit
 from daybook.operators.records import LIST_SUFFIX, BinaryRecord, PayloadRecord, XmlRecord
 from daybook.sources import schemas
-from daybook.sources.changes import read_changes, union_feeds
+from daybook.sources.changes import read_changes, spread, union_feeds
 from daybook.sources.dictionary import Dictionary, read_dictionaries
 from daybook.sources.schemas import PAYLOAD, PayloadKind
 
@@ -58,6 +58,10 @@ class Bank:
         """One raw change feed."""
         return read_changes(self.spark, self._path(name), FEEDS[name])
 
+    def to_decode(self, name: str) -> DataFrame:
+        """One raw change feed, for a job that decodes it before any shuffle of its own."""
+        return spread(self.feed(name))
+
     def audited(self, name: str) -> DataFrame:
         """One feed with its typed audit columns."""
         return with_audit(self.feed(name))

@@ -15,10 +15,13 @@ from daybook.plans.job import Job
 from daybook.runtime.threads import run_together
 from daybook.runtime.workspace import new_folder, stored
 from daybook.sinks.topic import from_json_messages, to_messages
-from daybook.sources.changes import land_changes, read_landed, union_feeds
+from daybook.sources.changes import land_changes, read_landed, spread, union_feeds
 from daybook.sources.messages import Codec, unreadable, unwrap
 from daybook.sources.schemas import ENVELOPE, PAYLOAD
 
+MESSAGE_ID = ("msg_partition", "msg_offset")
+OUTGOING_TRANSFER_FIELDS = (Field("DEBIT_ACCT_NO"), Field("CREDIT_ACCT_NO"), Field("AMOUNT", "double"))
+
 
 def source_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Land a text and a binary feed as JSON lines and read them back, with a digest that shows nothing was lost."""
@@ -58,16 +61,29 @@ def sink_topic_json(spark: SparkSession, folder: str) -> DataFrame:
 def avro_topic_job(spark: SparkSession, folder: str) -> DataFrame:
     """Message to message: Avro transfer changes in, typed and dated Avro sink messages out."""
     bank, path = Bank(spark, folder), new_folder(spark, "topic")
-    origin = ["msg_partition", "msg_offset"]
-    fields = [Field("DEBIT_ACCT_NO"), Field("CREDIT_ACCT_NO"), Field("AMOUNT", "double")]
-    job = Job(bank.record(TRANSFERS), fields, carry=origin)
-    incoming = unwrap(bank.messages("transfer.avro"), Codec.AVRO)
-    members = ["lookup_key", "recid", "commit_ts", "commit_scn", "commit_action", *job.columns, "banking_date"]
-    outgoing = to_messages(job.rows(incoming.where("is_readable"), bank.control()), Codec.AVRO, members, keep=origin)
+    incoming = unwrap(spread(bank.messages("transfer.avro")), Codec.AVRO)
+    outgoing = transfer_messages(transfer_job(bank).rows(incoming.where("is_readable"), bank.control()))
     writes = [partial(stored, outgoing, f"{path}/messages"), partial(stored, unreadable(incoming), f"{path}/unreadable")]
     topic, _ = run_together(spark, writes)
-    return topic.select(*origin, F.col("key").cast("string").alias("rowkey"), F.hex("value").alias("value_hex"))
+    return in_hex(topic)
+
+
+def transfer_job(bank: Bank) -> Job:
+    """The job behind the outgoing transfer topic. Its rows remember the message they came from."""
+    return Job(bank.record(TRANSFERS), OUTGOING_TRANSFER_FIELDS, carry=MESSAGE_ID)
+
+
+def transfer_messages(rows: DataFrame) -> DataFrame:
+    """That job's sink rows as Avro messages."""
+    fields = [field.column for field in OUTGOING_TRANSFER_FIELDS]
+    members = ["lookup_key", "recid", "commit_ts", "commit_scn", "commit_action", *fields, "banking_date"]
+    return to_messages(rows, Codec.AVRO, members, keep=MESSAGE_ID)
+
+
+def in_hex(topic: DataFrame) -> DataFrame:
+    """Published transfer messages in a printable form."""
+    return topic.select(*MESSAGE_ID, F.col("key").cast("string").alias("rowkey"), F.hex("value").alias("value_hex"))
 
 
 def _as_changes(unwrapped: DataFrame) -> DataFrame:
-    return unwrapped.select("msg_partition", "msg_offset", "is_readable", *ENVELOPE, PAYLOAD)
+    return unwrapped.select(*MESSAGE_ID, "is_readable", *ENVELOPE, PAYLOAD)

@@ -53,7 +53,7 @@ def daily_balance_totals(spark: SparkSession, folder: str) -> DataFrame:
     """End-of-day balances per banking date and currency."""
     bank = Bank(spark, folder)
     job = Job(bank.record(ACCOUNTS), [Field("CURRENCY"), BALANCE], carry=["pos"])
-    return balances.daily_balance_totals(job.rows(bank.feed(ACCOUNTS), bank.control(Dating.AT_DELIVERY)))
+    return balances.daily_balance_totals(job.rows(bank.to_decode(ACCOUNTS), bank.control(Dating.AT_DELIVERY)))
 
 
 def applicable_rate_tier(spark: SparkSession, folder: str, day: date = date(2024, 3, 25)) -> DataFrame:

@@ -33,7 +33,7 @@ def conversion_failures(spark: SparkSession, folder: str) -> DataFrame:
         Field("OPENING_DATE", "date"),
         Field("DATE_TIME", "timestamp"),
     ]
-    return payloads.conversion_failures(bank.feed(ACCOUNTS), bank.record(ACCOUNTS), fields)
+    return payloads.conversion_failures(bank.to_decode(ACCOUNTS), bank.record(ACCOUNTS), fields)
 
 
 def field_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +70,7 @@ def stale_live_positions(spark: SparkSession, folder: str) -> DataFrame:
     """The interest tiers that a plain upsert leaves live after their record dropped them."""
     bank = Bank(spark, folder)
     fields = [Field("CR_BASIC_RATE", level=Level.VM), Field("CR_LIMIT_AMT", level=Level.VM)]
-    rows = Job(bank.record(RATES), fields, carry=["pos"]).rows(bank.feed(RATES), bank.control())
+    rows = Job(bank.record(RATES), fields, carry=["pos"]).rows(bank.to_decode(RATES), bank.control())
     return delivery.stale_live_positions(rows).drop("v_s")
 
 
@@ -88,7 +88,7 @@ def out_of_order_changes(spark: SparkSession, folder: str) -> DataFrame:
 def version_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The account changes lost in capture, as told by gaps in each record's version counter."""
     bank = Bank(spark, folder)
-    versions = Job(bank.record(ACCOUNTS), [Field("CURR_NO", "int")], carry=["recid"]).values(bank.feed(ACCOUNTS))
+    versions = Job(bank.record(ACCOUNTS), [Field("CURR_NO", "int")], carry=["recid"]).values(bank.to_decode(ACCOUNTS))
     return delivery.version_gaps(versions, "curr_no")
 
 
@@ -104,4 +104,4 @@ def close_window_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _record_feeds(bank: Bank) -> dict[str, RecordFeed]:
-    return {name: RecordFeed(bank.feed(name), bank.record(name)) for name in RECORD_FEEDS}
+    return {name: RecordFeed(bank.to_decode(name), bank.record(name)) for name in RECORD_FEEDS}

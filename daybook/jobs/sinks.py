@@ -123,11 +123,15 @@ def mapped_sink_job(spark: SparkSession, folder: str) -> DataFrame:
 def requested_jobs_run(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and run every declared request, and report each column of each written sink."""
     bank = Bank(spark, folder)
-    return run_and_report(bank, bank.requests(), RequestReader(bank.dictionaries))
+    return _run_and_report(bank, bank.requests(), RequestReader(bank.dictionaries))
 
 
-def run_and_report(bank: Bank, requests: DataFrame, reader: RequestReader) -> DataFrame:
-    """Run a table of requests over the bank's feeds, and report on their sinks."""
+def run_free_sql_requests(bank: Bank, requests: DataFrame) -> DataFrame:
+    """As :func:`requested_jobs_run`, for requests that may hold any streaming SQL and call the bank's functions."""
+    return _run_and_report(bank, requests, RequestReader(bank.dictionaries, free_sql=True, functions=SITE_FUNCTIONS))
+
+
+def _run_and_report(bank: Bank, requests: DataFrame, reader: RequestReader) -> DataFrame:
     declared = [row.asDict(recursive=True) for row in declarations(requests)]
     feeds = {name: bank.feed(name) for name in FEEDS}
     outcomes = run_requests(declared, reader, feeds, bank.control(), new_folder(bank.spark, "requests"), RUN_CLOCK)

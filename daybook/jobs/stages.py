@@ -62,7 +62,7 @@ def multivalue_stage(spark: SparkSession, folder: str) -> DataFrame:
     bank = Bank(spark, folder)
     tiers = [Field("CR_BASIC_RATE", level=Level.VM), Field("CR_LIMIT_AMT", level=Level.VM), Field("FEE_CODE", level=Level.VS)]
     job = Job(bank.record(RATES), [Field("CR_MINIMUM_BAL"), *tiers], carry=["pos"])
-    stage = stored(job.multivalue_stage(bank.feed(RATES), RUN_CLOCK), new_folder(spark, "multivalue"))
+    stage = stored(job.multivalue_stage(bank.to_decode(RATES), RUN_CLOCK), new_folder(spark, "multivalue"))
     change = ["pos", "recid", "commit_action", "cr_minimum_bal"]
     return stage.select(*change, "marker_recid", "idx", "idx_s", *[field.column for field in tiers])
 
@@ -80,7 +80,7 @@ def explode_subvalues_only(spark: SparkSession, folder: str) -> DataFrame:
     bank = Bank(spark, folder)
     fields = [Field("FEE_CODE", level=Level.VS), Field("FEE_AMT", MONEY, level=Level.VS)]
     job = Job(bank.record(RATES), fields, carry=["pos"])
-    return job.rows(bank.feed(RATES)).select("pos", "recid", "v_m", "v_s", *job.columns, "flag_status")
+    return job.rows(bank.to_decode(RATES)).select("pos", "recid", "v_m", "v_s", *job.columns, "flag_status")
 
 
 def explode_packed_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +103,7 @@ def carry_single_values(spark: SparkSession, folder: str) -> DataFrame:
         Field("ALT_ACCT_ID", level=Level.VM),
     ]
     job = Job(bank.record(ACCOUNTS), fields, carry=["pos"])
-    return job.rows(bank.feed(ACCOUNTS)).select("pos", "recid", *job.columns, "v_m")
+    return job.rows(bank.to_decode(ACCOUNTS)).select("pos", "recid", *job.columns, "v_m")
 
 
 def tombstone_removed(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,5 +116,5 @@ def tombstone_removed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _published_fields(bank: Bank, feed: str) -> DataFrame:
-    stage = mapped_stage(bank.feed(feed), bank.record(feed), RUN_CLOCK).drop("cells")
+    stage = mapped_stage(bank.to_decode(feed), bank.record(feed), RUN_CLOCK).drop("cells")
     return field_rows(stored(stage, new_folder(bank.spark, "mapped")).drop("current_ts"))

@@ -33,6 +33,11 @@ def lag_regression(spark: SparkSession, folder: str) -> DataFrame:
     return stored(lag_model.fit_lag_model(Bank(spark, folder).all_changes()), new_folder(spark, "lag-model"))
 
 
+def slow_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The changes that took far longer to arrive than the lag model expects for their size and hour."""
+    return lag_model.slow_deliveries(Bank(spark, folder).all_changes(), lag_regression(spark, folder))
+
+
 def volume_forecast(spark: SparkSession, folder: str, week: date = date(2024, 3, 18), training_days: int = 14) -> DataFrame:
     """Each feed's hourly volume in the week from ``week``: as forecast from the days before it, and as it was."""
     first_day = week - timedelta(training_days)

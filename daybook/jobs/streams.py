@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from daybook.fields import Field, Level, SqlColumn
 from daybook.functions.convert import AUDIT_TIME_PATTERN, parse_timestamp
 from daybook.jobs.bank import ACCOUNTS, COLLATERAL, ENTRIES, MONEY, RATES, TRANSFERS, Bank
+from daybook.jobs.connectors import in_hex, transfer_job, transfer_messages
 from daybook.jobs.sinks import SEGMENT_TEXT
 from daybook.jobs.warehouse import ACCOUNT_TABLE_FIELDS, RATE_TIER_FIELDS, new_warehouse
 from daybook.operators.control import Control, Dating
@@ -163,12 +164,22 @@ def stream_topic_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     bank = Bank(spark, folder)
     job = Job(bank.record(TRANSFERS), TRANSFER_FIELDS)
     warehouse = new_warehouse(spark, job, order=[*CHANGE_ORDER, "msg_offset", "msg_partition"])
-    replay = Replay(bank.messages("transfer.json"), cut_at(F.col("msg_ts"), WEEK_STARTS), new_folder(spark, "replay"))
+    replay = _replay_topic(bank, "transfer.json")
     control, unreadable = partial(bank.control, Dating.AT_DELIVERY), _new_sink(spark, "unreadable")
     _run_with_restart(replay, writers.messages_to_warehouse(replay.stream, Codec.JSON, warehouse, control, unreadable))
     return warehouse.content().select("recid", "banking_date", *job.columns, "commit_scn", "commit_action")
 
 
+def stream_avro_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """From the Avro transfer topic to the Avro sink topic, as one stream."""
+    bank = Bank(spark, folder)
+    replay, topic = _replay_topic(bank, "transfer.avro"), _new_sink(spark, "topic")
+    job, unreadable = transfer_job(bank), _new_sink(spark, "unreadable")
+    writer = writers.messages_to_topic(replay.stream, Codec.AVRO, job, bank.control, transfer_messages, topic, unreadable)
+    _run_with_restart(replay, writer)
+    return in_hex(topic.read())
+
+
 def stream_drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The account feed with each change once, although its copies arrive in different batches."""
     replay = Replay(Bank(spark, folder).feed(ACCOUNTS), scattered(3), new_folder(spark, "replay"))
@@ -193,6 +204,10 @@ def _replay(changes: DataFrame, *cuts: datetime) -> Replay:
     return Replay(changes, cut_at(delivered, cuts or WEEK_STARTS), new_folder(changes.sparkSession, "replay"))
 
 
+def _replay_topic(bank: Bank, topic: str) -> Replay:
+    return Replay(bank.messages(topic), cut_at(F.col("msg_ts"), WEEK_STARTS), new_folder(bank.spark, "replay"))
+
+
 def _run_with_restart(replay: Replay, *chain: DataStreamWriter) -> None:
     replay.run(*chain, deliveries=1)
     replay.run(*chain)

@@ -125,7 +125,7 @@ def raw_expression(spark: SparkSession, folder: str) -> DataFrame:
         ),
     ]
     job = Job(bank.record(ACCOUNTS), columns, carry=["pos"])
-    return job.rows(bank.feed(ACCOUNTS), bank.control()).select("pos", *job.columns)
+    return job.rows(bank.to_decode(ACCOUNTS), bank.control()).select("pos", *job.columns)
 
 
 def transform_exploded(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,12 +139,12 @@ def transform_exploded(spark: SparkSession, folder: str) -> DataFrame:
         Field("FEE_CODE", level=Level.VS, transform=call("token_field"), alias="fee_kind"),
     ]
     job = Job(bank.record(RATES), fields, carry=["pos"])
-    return job.rows(bank.feed(RATES)).select("pos", "recid", "v_m", "v_s", *job.columns)
+    return job.rows(bank.to_decode(RATES)).select("pos", "recid", "v_m", "v_s", *job.columns)
 
 
 def _of_accounts(bank: Bank, fields: Sequence[Field]) -> DataFrame:
     job = Job(bank.record(ACCOUNTS), fields, carry=["pos", "recid"], functions=SITE_FUNCTIONS)
-    return job.values(bank.feed(ACCOUNTS))
+    return job.values(bank.to_decode(ACCOUNTS))
 
 
 def _of_customers(bank: Bank, fields: Sequence[Field], carry: Sequence[str] = ("msg_id",)) -> DataFrame:

@@ -46,7 +46,7 @@ def account_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """The account table: each record's newest change on each banking date."""
     bank = Bank(spark, folder)
     warehouse = new_warehouse(spark, Job(bank.record(ACCOUNTS), ACCOUNT_TABLE_FIELDS))
-    warehouse.load(bank.feed(ACCOUNTS), bank.control(), RUN_CLOCK)
+    warehouse.load(bank.to_decode(ACCOUNTS), bank.control(), RUN_CLOCK)
     return warehouse.content()
 
 
@@ -54,16 +54,19 @@ def rate_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """The exploded rate table, keyed by record, banking date and position."""
     bank = Bank(spark, folder)
     warehouse = new_warehouse(spark, Job(bank.record(RATES), [Field("CR_MINIMUM_BAL", MONEY), *RATE_TIER_FIELDS]))
-    warehouse.load(bank.feed(RATES), bank.control(), RUN_CLOCK)
+    warehouse.load(bank.to_decode(RATES), bank.control(), RUN_CLOCK)
     return warehouse.content()
 
 
 def collateral_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """The exploded table of pledges over all history, in which a pledge that a change removes is flagged."""
-    bank = Bank(spark, folder)
-    warehouse = new_warehouse(spark, Job(bank.record(COLLATERAL), PLEDGE_FIELDS), flag_removed=True)
-    warehouse.load(bank.feed(COLLATERAL), bank.control(Dating.AT_DELIVERY), RUN_CLOCK)
-    return warehouse.content()
+    return _loaded_pledges(Bank(spark, folder)).content()
+
+
+def pledges_as_of_date(spark: SparkSession, folder: str, day: date = date(2024, 3, 15)) -> DataFrame:
+    """The pledges that stood at the end of a past banking date, read back from the loaded pledge table."""
+    pledges = _loaded_pledges(Bank(spark, folder)).as_of(day)
+    return pledges.select("recid", "v_m", "account_no", "share_pct", "commit_scn", "banking_date")
 
 
 def entry_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +81,7 @@ def warehouse_merge_stored(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the stored account table with the feed merged in. An older change never replaces a newer row."""
     bank = Bank(spark, folder)
     warehouse = _copy_of_stored_accounts(bank)
-    warehouse.load(bank.feed(ACCOUNTS), bank.control(Dating.AT_DELIVERY), RUN_CLOCK)
+    warehouse.load(bank.to_decode(ACCOUNTS), bank.control(Dating.AT_DELIVERY), RUN_CLOCK)
     return warehouse.content()
 
 
@@ -148,10 +151,16 @@ def warehouse_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys of the exploded rate table that a plain insert would violate: why it needs an upsert."""
     bank = Bank(spark, folder)
     job = Job(bank.record(RATES), [Field("CR_BASIC_RATE", level=Level.VM), Field("FEE_AMT", level=Level.VS)], carry=["pos"])
-    rows = job.rows(bank.feed(RATES), bank.control(Dating.AT_DELIVERY)).dropna(subset=["recid", "banking_date"])
+    rows = job.rows(bank.to_decode(RATES), bank.control(Dating.AT_DELIVERY)).dropna(subset=["recid", "banking_date"])
     return duplicate_keys(rows, ["recid", "banking_date", "v_m", "v_s"])
 
 
+def _loaded_pledges(bank: Bank) -> WarehouseLoad:
+    warehouse = new_warehouse(bank.spark, Job(bank.record(COLLATERAL), PLEDGE_FIELDS), flag_removed=True)
+    warehouse.load(bank.feed(COLLATERAL), bank.control(Dating.AT_DELIVERY), RUN_CLOCK)
+    return warehouse
+
+
 def _copy_of_stored_accounts(bank: Bank) -> WarehouseLoad:
     warehouse = new_warehouse(bank.spark, Job(bank.record(ACCOUNTS), ACCOUNT_TABLE_FIELDS))
     warehouse.table.replace(bank.stored_accounts())

@@ -35,7 +35,7 @@ RATE_TABLE = statement(f"""
     FROM {newest(dated(exploded("rates", ["CR_BASIC_RATE", "CR_LIMIT_AMT"], ["FEE_AMT"])), _POSITION_KEY, FITS_TABLE)}
 """)
 
-PLEDGE_TABLE = statement(f"""
+_PLEDGE_ROWS = f"""
     WITH own AS (FROM {exploded("collaterals", ["ACCOUNT_NO", "SHARE_PCT"], rows=once("collaterals"))}),
     yielded AS (
         FROM own
@@ -48,6 +48,13 @@ PLEDGE_TABLE = statement(f"""
     SELECT recid, v_m, v_s, vm['ACCOUNT_NO'] AS account_no, {number("vm['SHARE_PCT']", "DECIMAL(5, 2)")} AS share_pct,
         commit_scn, commit_action, flag_status, {_TIMES}
     FROM {newest(dated("yielded", at_delivery=True), _POSITION_KEY, FITS_TABLE)}
+"""
+PLEDGE_TABLE = statement(_PLEDGE_ROWS)
+
+STANDING_PLEDGES = statement(f"""
+    SELECT recid, v_m, account_no, share_pct, commit_scn, banking_date
+    FROM {newest(f"({_PLEDGE_ROWS})", "recid, v_m", "banking_date <= DATE '2024-03-15'", "banking_date DESC")}
+    WHERE flag_status = 'LIVE'
 """)
 
 ENTRY_TABLE = statement(f"""

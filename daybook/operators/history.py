@@ -1,7 +1,7 @@
 """Ordered windows over each key's history that hold when one key has a large share of all rows.
 
 A plain window sends a key's every row to one task. Here the history of a hot key is cut into
-consecutive ranges of about one task's share. Windows run within each range, and a one-row summary
+consecutive ranges smaller than one task's share. Windows run within each range, and a one-row summary
 per range carries the result across the cuts. Cut points are estimated, but they only steer the
 partitioning: any cut points give the same, exact result.
 """
@@ -20,8 +20,10 @@ from daybook.runtime.session import shuffle_partitions
 # A history shorter than this is never worth cutting.
 MIN_RANGE_ROWS = 5_000
 
-_RANGES_PER_PARTITION = 2
-_PROBES_PER_RANGE = 40
+# Ranges reach their tasks by hashing, which balances only if each task gets several.
+_RANGES_PER_PARTITION = 16
+_MAX_RANGES = 20_000
+_PROBES_PER_RANGE = 20
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,7 @@ class History:
 
     @property
     def n_cuts(self) -> int:
-        """How many cuts were made: at most about twice the number of shuffle partitions."""
+        """How many cuts were made: a number that does not grow with the data."""
         return len(self._cuts)
 
     def range_no(self) -> Column:
@@ -135,7 +137,8 @@ class History:
     def _find_cuts(self, rows: DataFrame, min_range_rows: int) -> list[dict]:
         """Probe a number of rows that depends on the partition count only, and cut at every n-th of a key."""
         total = rows.count()
-        range_rows = max(min_range_rows, total // (_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+        n_ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_RANGES)
+        range_rows = max(min_range_rows, total // n_ranges)
         if total <= range_rows:
             return []
         step = min(_PROBES_PER_RANGE, range_rows)

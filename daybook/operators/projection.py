@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,13 +24,15 @@ TRANSFORMS: Functions = {
     "trim": trim,
 }
 
+# Source times have no zone, and requests name text without a length.
+_TYPE_NAMES = {"timestamp": "timestamp_ntz", "varchar": "string"}
 _PLACEHOLDER = re.compile(r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|\$""", re.DOTALL)
 
 
 def record_text(field: Field, record: Record) -> Column:
     """What a field reads from the whole record."""
     if field.name == INPUTTER_HISTORY:
-        return packed.inputter_history(record.packed("INPUTTER"))
+        return packed.inputter_history(record.packed(field.source))
     if field.entry is None and field.join is None:
         return F.col("recid") if field.name == RECID else record.scalar(field.name)
     return _from_list(field, packed.entries(F.col("recid")) if field.name == RECID else record.entries(field.name))
@@ -70,8 +73,11 @@ def fill_placeholder(sql: str, value: str) -> str:
 
 
 def data_type(name: str) -> T.DataType:
-    """The Spark type of a declared type name. Source times have no zone, so ``timestamp`` has none."""
-    return T.TimestampNTZType() if name.strip().lower() == "timestamp" else T.DataType.fromDDL(name)
+    """The Spark type of a declared type name."""
+    try:
+        return T.DataType.fromDDL(_TYPE_NAMES.get(name.lower(), name))
+    except ParseException as error:
+        raise DeclarationError(f"unknown type {name!r}") from error
 
 
 def _from_list(field: Field, entries: Column) -> Column:

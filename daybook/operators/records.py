@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.fields import SEGMENT
 from daybook.functions import binary, cells, packed, xml
+from daybook.functions.arrays import once
 from daybook.functions.binary import Marks
 from daybook.functions.cells import LIST_SEPARATOR
 from daybook.functions.text import null_text, utf8
@@ -19,17 +20,11 @@ from daybook.sources.schemas import PAYLOAD, PayloadKind
 
 LIST_SUFFIX = "_multivalue"
 SEGMENT_NO = "_segment_no"
+# Searching the payload once per field is fastest for narrow records, but quadratic for wide ones.
+WIDE_RECORD_FIELDS = 24
 
 _DECODED = "_decoded"
-
-
-def with_computed(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is computed exactly once per row.
-
-    The optimizer copies a plain column's expression into every filter or join that mentions it. It
-    cannot do so across a generator, even one that emits a single row.
-    """
-    return frame.withColumn(name, F.explode(F.array(value)))
+_FIRSTS = "_firsts"
 
 
 class Record(ABC):
@@ -106,10 +101,15 @@ class XmlRecord(PayloadRecord):
 
     def decode(self, changes: DataFrame) -> DataFrame:
         payload = utf8(F.col(PAYLOAD)) if dict(changes.dtypes)[PAYLOAD] == "binary" else F.col(PAYLOAD)
-        return with_computed(changes, _DECODED, xml.plain_form(payload))
+        decoded = changes.withColumn(_DECODED, once(xml.plain_form(payload)))
+        return decoded.withColumn(_FIRSTS, once(xml.first_cells(F.col(_DECODED)))) if self._is_wide else decoded
 
     def scalar(self, name: str) -> Column:
-        return xml.scalar(F.col(_DECODED), self.places[name]) if name in self.places else null_text()
+        if name not in self.places:
+            return null_text()
+        if self._is_wide:
+            return xml.scalar_among(F.col(_FIRSTS), self.places[name])
+        return xml.scalar(F.col(_DECODED), self.places[name])
 
     def is_damaged(self) -> Column:
         return F.coalesce(F.octet_length(PAYLOAD) > 0, F.lit(False)) & ~self.is_decodable()
@@ -120,6 +120,10 @@ class XmlRecord(PayloadRecord):
     def _cells_at(self, places: Sequence[str]) -> Column:
         return xml.cells(F.col(_DECODED), places)
 
+    @property
+    def _is_wide(self) -> bool:
+        return len(self.places) > WIDE_RECORD_FIELDS
+
 
 class BinaryRecord(PayloadRecord):
     """Delimited binary payloads with one segment per field, found by number."""
@@ -135,7 +139,7 @@ class BinaryRecord(PayloadRecord):
         return {field.name: str(field.position) for field in self.dictionary}
 
     def decode(self, changes: DataFrame) -> DataFrame:
-        return with_computed(changes, _DECODED, binary.segments(F.col(PAYLOAD), self.marks.segment))
+        return changes.withColumn(_DECODED, once(binary.segments(F.col(PAYLOAD), self.marks.segment)))
 
     def scalar(self, name: str) -> Column:
         return binary.scalar(self._segment(self.places[name]), self.marks) if name in self.places else null_text()

@@ -32,6 +32,7 @@ FUNCTIONS = {
 }
 _WORDS = {
     "->": ".",
+    r"\(\s*(\w+)\s*\)\s*=>": r"\1 ->",
     "=>": "->",
     r"\bSCP\.": "control.",
     r"\bAS\s+VARCHAR\b(?:\s*\(\d+\))?": "AS string",

@@ -153,7 +153,7 @@ class Job:
 
     def _per_change(self, changes: DataFrame) -> DataFrame:
         """Decode, and finish the record-level fields before their row is repeated for each position."""
-        names = {field.name for field in self._read.values()}
+        names = {field.source for field in self._read.values()}
         reads_payload = self._splits or any(name in names or name in self._sql_text for name in self.record.places)
         rows = (self.record.decode(changes) if reads_payload else changes).withColumns(self._record_texts)
         if self._splits:

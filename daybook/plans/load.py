@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from daybook.operators.constraints import fits_table, with_reasons
 from daybook.operators.control import Control
-from daybook.operators.envelope import CHANGE_ORDER, with_audit
+from daybook.operators.envelope import CHANGE_ORDER, is_delete, with_audit
 from daybook.operators.newest import newest
+from daybook.operators.positions import LIVE
 from daybook.plans.job import Job
 from daybook.runtime.threads import run_together
 from daybook.sinks.batches import BatchFolder
@@ -58,6 +59,15 @@ class WarehouseLoad:
         """What the table holds now."""
         return self.table.read().select(*[f"`{name}`" for name in self.columns])
 
+    def as_of(self, day: date) -> DataFrame:
+        """The source table at the end of a banking date: each key's last row up to it, unless that is deleted.
+
+        Later dates are not read. For an exploded table this is complete only with ``flag_removed``.
+        """
+        known = self.content().where(F.col("banking_date") <= F.lit(day))
+        latest = newest(known, [name for name in self.key if name != "banking_date"], ["banking_date"])
+        return latest.where(F.col("flag_status") == LIVE if self.job.is_exploded else ~is_delete())
+
     def load(
         self, changes: DataFrame, control: Control, clock: datetime | None = None, batch_id: int | str | None = None
     ) -> None:
@@ -67,11 +77,11 @@ class WarehouseLoad:
         run_together(changes.sparkSession, steps)
 
     def reload_date(self, changes: DataFrame, control: Control, day: date, clock: datetime | None = None) -> None:
-        """Rebuild one banking date of a Parquet table from the feed, whatever it held. No other date is touched."""
+        """Rebuild one banking date from the feed, whatever it held. No other date is touched."""
         dated = control.date(with_audit(changes), keep_unmatched=True)
         is_due = F.col("banking_date") == F.lit(day)
-        rebuilt = newest(self._table_rows(dated, clock).where(is_due), self.key, self.order)
-        steps = [lambda: self.table.replace(rebuilt, also_clear=[day]), lambda: self.set_aside(dated.where(is_due))]
+        rows = self._table_rows(dated, clock).where(is_due)
+        steps = [lambda: self.table.rebuild(day, rows, self.key, self.order), lambda: self.set_aside(dated.where(is_due))]
         run_together(changes.sparkSession, steps)
 
     def upsert(self, dated: DataFrame, clock: datetime | None = None) -> None:

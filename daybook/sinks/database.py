@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, replace
+from datetime import date
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -75,30 +76,27 @@ class DatabaseTable:
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        with self._connect() as connection:
-            tables = connection.getMetaData().getTables(None, connection.getSchema(), self.name.upper(), None)
-            with closing(tables):
-                while tables.next():
-                    if tables.getString("TABLE_NAME") == self.name.upper():
-                        return True
-        return False
+        return bool(self._stored_columns())
 
     def upsert(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], touched: DataFrame | None = None) -> None:
         """Insert new keys, and update stored ones from rows that are later in ``order``.
 
-        The table is created if need be. ``touched`` is not needed: the database finds rows by its index.
+        The table and new columns are created if need be. ``touched`` is not needed: the index finds the rows.
         """
-        winners = newest(rows, key, order)
-        if self.dialect.loose_text:
-            lengths = {name + _LENGTH_SUFFIX: F.length(name) for name, dtype in rows.select(*key).dtypes if dtype == "string"}
-            winners, key = winners.withColumns(lengths), [*key, *lengths]
-        if not self.exists():
-            self._execute(create_statement(self.name, winners.schema, self.dialect, key))
-
-        with self._scratch_table(winners.schema, self.dialect) as staged:
-            self._fill(staged, winners)
+        winners, key = self._with_exact_key(newest(rows, key, order), key)
+        with self._staged(winners, key) as staged:
             self._execute(merge_statement(self.name, staged, winners.columns, key, order, self.dialect))
 
+    def rebuild(self, day: date, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+        """Replace all rows of one banking date by the last of ``rows`` per key, in one transaction."""
+        winners, key = self._with_exact_key(newest(rows, key, order), key)
+        table, columns = _quoted(self.name), ", ".join(map(_quoted, winners.columns))
+        with self._staged(winners, key) as staged:
+            self._execute(
+                f"DELETE FROM {table} WHERE {_quoted('banking_date')} = {{d '{day:%Y-%m-%d}'}}",
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {_quoted(staged)}",
+            )
+
     def read(self, split_by: str = "commit_scn") -> DataFrame:
         """The table's rows, fetched in parallel over ranges of the number column ``split_by``."""
         table, column = _quoted(self.name), _quoted(split_by)
@@ -111,14 +109,42 @@ class DatabaseTable:
         names = [name for name in rows.columns if not name.lower().endswith(_LENGTH_SUFFIX)]
         return rows.select(*[F.col(f"`{name}`").alias(name.lower(), metadata={}) for name in names])
 
-    def _fill(self, table: str, rows: DataFrame) -> None:
-        """Insert distinct rows once each, although a task that is run again inserts its rows again."""
+    def _stored_columns(self) -> set[str]:
+        names = set()
+        with self._connect() as connection:
+            found = connection.getMetaData().getColumns(None, connection.getSchema(), self.name.upper(), None)
+            while found.next():
+                if found.getString("TABLE_NAME") == self.name.upper():
+                    names.add(found.getString("COLUMN_NAME"))
+        return names
+
+    def _create_or_widen(self, schema: T.StructType, key: Sequence[str]) -> None:
+        known = self._stored_columns()
+        if not known:
+            self._execute(create_statement(self.name, schema, self.dialect, key))
+            return
+        for field in schema:
+            if field.name.upper() not in known:
+                column = f"{_quoted(field.name)} {_column_type(field, self.dialect)}"
+                self._execute(f"ALTER TABLE {_quoted(self.name)} ADD {column}")
+
+    def _with_exact_key(self, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        texts = [name for name, dtype in rows.select(*key).dtypes if dtype == "string" and self.dialect.loose_text]
+        lengths = {name + _LENGTH_SUFFIX: F.length(name) for name in texts}
+        return rows.withColumns(lengths), [*key, *lengths]
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, key: Sequence[str]) -> Iterator[str]:
+        """A table that holds each of the rows once, although a task that is run again inserts its rows again."""
+        self._create_or_widen(rows.schema, key)
         clobs = [name for name, dtype in rows.dtypes if dtype == "string" and self.dialect.sends_clobs]
-        with self._scratch_table(rows.schema, replace(self.dialect, text="CLOB") if clobs else self.dialect) as landed:
+        as_sent = replace(self.dialect, text="CLOB") if clobs else self.dialect
+        with self._scratch_table(rows.schema, as_sent) as sent, self._scratch_table(rows.schema, self.dialect) as staged:
             writer = rows.toDF(*map(str.upper, rows.columns)).write.option("numPartitions", self._connections)
-            writer.jdbc(self._url, _quoted(landed), "append", self._properties)
+            writer.jdbc(self._url, _quoted(sent), "append", self._properties)
             values = [_CLOB_AS_TEXT.format(_quoted(name)) if name in clobs else _quoted(name) for name in rows.columns]
-            self._execute(f"INSERT INTO {_quoted(table)} SELECT DISTINCT {', '.join(values)} FROM {_quoted(landed)}")
+            self._execute(f"INSERT INTO {_quoted(staged)} SELECT DISTINCT {', '.join(values)} FROM {_quoted(sent)}")
+            yield staged
 
     @contextmanager
     def _scratch_table(self, schema: T.StructType, dialect: SqlDialect) -> Iterator[str]:
@@ -129,9 +155,16 @@ class DatabaseTable:
         finally:
             self._execute(f"DROP TABLE {_quoted(name)}")
 
-    def _execute(self, sql: str) -> None:
-        with self._connect() as connection, closing(connection.createStatement()) as statement:
-            statement.executeUpdate(sql)
+    def _execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self._connect() as connection, closing(connection.createStatement()) as runner:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    runner.executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def _connect(self) -> closing[JavaObject]:
         jvm = self._spark._jvm

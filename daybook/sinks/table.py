@@ -65,9 +65,13 @@ class ParquetTable:
             candidates = candidates.unionByName(held.withColumn("_is_stored", F.lit(True)), allowMissingColumns=True)
         self._commit(manifest, newest(candidates, key, [*order, "_is_stored"]).drop("_is_stored"))
 
-    def replace(self, rows: DataFrame, also_clear: Collection[object] = ()) -> None:
-        """Replace the partitions that ``rows`` has. Those in ``also_clear`` are emptied if it has none for them."""
-        self._commit(self._manifest(), rows, also_clear)
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` has, whatever they held."""
+        self._commit(self._manifest(), rows)
+
+    def rebuild(self, value: object, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
+        """Replace one partition by the last of ``rows`` per key. Without rows it is emptied."""
+        self._commit(self._manifest(), newest(rows, key, order), also_clear=[value])
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The distinct partition values in a frame, as text. There is one per folder, so they are few."""

@@ -1,6 +1,7 @@
 """Sink rows as keyed messages, in the columns ``key`` and ``value`` that Spark's ``kafka`` sink takes."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,18 @@ from daybook.sources.messages import AVRO_HEADER_BYTES, AVRO_MAGIC, Codec
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A Kafka topic as a sink of messages. Needs Spark's Kafka package on the classpath."""
+
+    servers: str
+    name: str
+
+    def append(self, messages: DataFrame, batch_id: int | str) -> None:
+        """Send a batch. Unlike a folder, a topic takes a repeated batch again: delivery is at least once."""
+        messages.write.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
+
+
 def to_messages(
     rows: DataFrame,
     codec: Codec,

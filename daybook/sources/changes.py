@@ -8,13 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daybook.functions.arrays import once
+from daybook.functions.json import read_object
 from daybook.sources.schemas import PayloadKind, change_schema
 
-# Spark's JSON reader accepts these extensions by default; the source never writes them.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-_UNPARSED = "unparsed_line"
-
 
 class Landed(NamedTuple):
     """The content of a landing folder: its changes, and the lines that did not parse."""
@@ -28,6 +25,16 @@ def read_changes(spark: SparkSession, path: str, kind: PayloadKind) -> DataFrame
     return spark.read.schema(change_schema(kind)).parquet(path)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a file scan or a micro-batch out to all cores if it has fewer splits than that; else leave it be.
+
+    Decoding costs far more per byte than reading, so a small file is worth one shuffle. A large
+    feed has splits enough and is never shuffled for this.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def stream_changes(spark: SparkSession, path: str, kind: PayloadKind, max_bytes: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere under a folder, at most about ``max_bytes`` per batch."""
     return stream_files(spark, path, change_schema(kind), max_bytes)
@@ -45,11 +52,12 @@ def land_changes(changes: DataFrame, path: str) -> None:
 
 
 def read_landed(spark: SparkSession, path: str, kind: PayloadKind) -> Landed:
-    """Read landed JSON lines. A line that does not parse is kept whole, with what could be read of it."""
-    schema = change_schema(kind).add(_UNPARSED, T.StringType())
-    lines = spark.read.schema(schema).options(columnNameOfCorruptRecord=_UNPARSED, **STRICT_JSON).json(path)
-    unparsed = lines.where(F.col(_UNPARSED).isNotNull()).withColumn("file", F.col("_metadata.file_path"))
-    return Landed(lines.where(F.col(_UNPARSED).isNull()).drop(_UNPARSED), unparsed)
+    """Read landed JSON lines. A line that is not one whole object is kept as it is, with the name of its file."""
+    schema = change_schema(kind)
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    parsed = lines.where(F.trim("line") != "").withColumn("change", once(read_object(F.col("line"), schema)))
+    changes = parsed.where(F.col("change").isNotNull()).select(*[f"change.{name}" for name in schema.names])
+    return Landed(changes, parsed.where(F.col("change").isNull()).drop("change"))
 
 
 def union_feeds(feeds: Mapping[str, DataFrame], label: str = "feed") -> DataFrame:

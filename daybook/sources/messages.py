@@ -2,15 +2,14 @@
 
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.functions import avro
-from daybook.functions.arrays import let
+from daybook.functions.arrays import let, once
+from daybook.functions.json import read_object
 from daybook.functions.text import utf8
-from daybook.operators.records import with_computed
-from daybook.sources.changes import STRICT_JSON
 from daybook.sources.schemas import PayloadKind, change_schema
 
 MESSAGE_COLUMNS = ("topic", "msg_partition", "msg_offset", "msg_ts", "msg_key", "msg_value")
@@ -26,6 +25,12 @@ class Codec(Enum):
     AVRO = "avro"
 
 
+def stream_topic(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
+    """A Kafka topic's messages from its earliest offsets on. Needs Spark's Kafka package on the classpath."""
+    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest", **options}
+    return from_kafka(spark.readStream.format("kafka").options(**settings).load())
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Give the rows of Spark's ``kafka`` source, batch or streaming, this library's message columns."""
     time = F.col("timestamp").cast("timestamp_ntz")
@@ -38,8 +43,8 @@ def unwrap(messages: DataFrame, codec: Codec, kind: PayloadKind = PayloadKind.TE
     A value that does not decode wholly gives ten nulls, even where its beginning could be read.
     """
     members = T.StructType([field for field in change_schema(kind) if field.name != "rowkey"])
-    read = _read_json if codec is Codec.JSON else _read_avro
-    decoded = with_computed(messages, "_change", read(F.col("msg_value"), members))
+    read = read_object if codec is Codec.JSON else _read_avro
+    decoded = messages.withColumn("_change", once(read(F.col("msg_value"), members)))
     return decoded.select(
         *messages.columns,
         F.col("_change").isNotNull().alias("is_readable"),
@@ -53,21 +58,6 @@ def unreadable(unwrapped: DataFrame) -> DataFrame:
     return unwrapped.where(~F.col("is_readable")).select(*MESSAGE_COLUMNS)
 
 
-def _read_json(value: Column, members: T.StructType) -> Column:
-    """The members of one complete JSON object, else null.
-
-    ``from_json`` stops at the end of the first value and overlooks what follows. So the text is
-    parsed as the first of two array elements, the second being a seal that the text cannot forge.
-    """
-    text, seal = utf8(value), F.xxhash64(value)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    schema = T.ArrayType(T.StructType([*members, T.StructField("_seal", T.LongType())]))
-    return let(
-        F.from_json(sealed, schema, STRICT_JSON),
-        lambda parsed: F.when(F.get(parsed, 1)["_seal"] == seal, F.get(parsed, 0)),
-    )
-
-
 def _read_avro(value: Column, members: T.StructType) -> Column:
     """The members of one framed Avro record whose texts are all valid UTF-8, else null."""
 

@@ -13,6 +13,7 @@ from daybook.operators.newest import newest
 from daybook.operators.positions import LIVE
 from daybook.plans.job import Job
 from daybook.sinks.table import ParquetTable
+from daybook.sources.changes import spread
 from daybook.streaming.writers import to_stage
 
 # Set these while starting a query whose state grows with the feed, to keep that state off the heap.
@@ -66,8 +67,8 @@ def live_positions(changes: DataFrame, job: Job, table: ParquetTable, buckets: i
     ordered_job = job.replace(carry=["pos"])
 
     def write(batch: DataFrame, _: int) -> None:
-        keyed = batch.where(F.col("recid").isNotNull())
-        rows = ordered_job.rows(keyed).select(*kept, bucket)
+        keyed = batch.dropna(subset="recid")
+        rows = ordered_job.rows(spread(keyed)).select(*kept, bucket)
         if table.exists():
             rows = rows.unionByName(table.read(table.partitions_of(keyed.select(bucket))), allowMissingColumns=True)
         table.replace(_flag_superseded(newest(rows, ["recid", "v_m", "v_s"]), job.columns))

@@ -1,0 +1,60 @@
+"""The stored requests' report, against the same columns written out by hand in SQL."""
+
+import pytest
+
+from daybook.jobs import sinks
+from daybook.jobs.terms_sql import dated, day, exploded, inputters, joined, minute, number, statement, token, whole
+from tests.support import run_sql, tuples
+
+REFUSED = ["ACCOUNT_KEYS", "LOAN_CORE", "RATE_LIMITS"]
+SINKS = {
+    ("ACCOUNT_CORE", "accounts"): {
+        "CUSTOMER": "sv['CUSTOMER']",
+        "CATEGORY": whole("sv['CATEGORY']"),
+        "ACCOUNT_TITLE": joined("lists['ACCOUNT_TITLE']"),
+        "CCY": "upper(trim(sv['CURRENCY'], ' '))",
+        "OPENING_DATE": day("sv['OPENING_DATE']"),
+        "WORKING_BALANCE": number("coalesce(sv['WORKING_BALANCE'], '0')"),
+        "CHANNEL": token("sv['LOCALREF_CHANNEL']"),
+        "INPUTTER_HIS": inputters("packed['INPUTTER']"),
+        "RISK_CLASS": "NULL",
+    },
+    ("ACCOUNT_ALT_IDS", exploded("accounts", ["ALT_ACCT_TYPE", "ALT_ACCT_ID"])): {
+        "ACCOUNT_TITLE": "lists['ACCOUNT_TITLE'][2]",
+        "CHANNEL": "sv['LOCALREF_CHANNEL']",
+        "CHANGED_AT": minute("lists['DATE_TIME'][1]"),
+        "ALT_ACCT_TYPE": "vm['ALT_ACCT_TYPE']",
+        "ALT_ACCT_ID": "vm['ALT_ACCT_ID']",
+    },
+    ("RATE_FEES", exploded("rates", ["CR_BASIC_RATE"], ["FEE_AMT", "FEE_CODE"])): {
+        "CR_MINIMUM_BAL": number("sv['CR_MINIMUM_BAL']", "DOUBLE"),
+        "ACCOUNT_NO": token("recid", "-", 1),
+        "CR_BASIC_RATE": joined("vm_lists['CR_BASIC_RATE']", "*"),
+        "FEE_AMT": number("vs['FEE_AMT']"),
+        "FEE_CODE": token("vs['FEE_CODE']"),
+    },
+    ("COLLATERAL_CORE", "collaterals"): {
+        "COLLATERAL_TYPE": whole("sv['COLLATERAL_TYPE']"),
+        "DESCRIPTION": "left(sv['DESCRIPTION'], 35)",
+        "VALUE_DATE": day("sv['VALUE_DATE']"),
+        "SECOND_LINE": "left(lists['DESCRIPTION'][2], 10)",
+        "DATE_TIME": minute("sv['DATE_TIME']"),
+    },
+    ("COLLATERAL_REVIEWS", exploded("collaterals", vs=["REVIEW_DATE", "REVIEW_VALUE"])): {
+        "CURRENCY": "sv['CURRENCY']",
+        "REVIEW_DATE": day("vs['REVIEW_DATE']"),
+        "REVIEW_VALUE": number("vs['REVIEW_VALUE']"),
+    },
+    ("ENTRY_LIST", "segments"): {"ACCOUNT_RANGE": "left(recid, 8)"},
+}
+
+
+@pytest.mark.parametrize("tables", ["sample", "hostile"])
+def test_every_column_of_every_request_is_reported(request, spark, tables):
+    folder = request.getfixturevalue(tables)
+    expected = [(name, 0, None, None, None, None) for name in REFUSED]
+    for (name, source), columns in SINKS.items():
+        figures = ", ".join(f"[count(*), count({sql}), count(DISTINCT {sql})] AS {column}" for column, sql in columns.items())
+        counted = run_sql(folder, statement(f"SELECT {figures} FROM {dated(source)}")).to_pylist()[0]
+        expected += [(name, number, column, *counted[column]) for number, column in enumerate(columns, 1)]
+    assert tuples(sinks.requested_jobs_run(spark, folder)) == sorted(expected, key=lambda row: row[:2])

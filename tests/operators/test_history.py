@@ -1,0 +1,71 @@
+import random
+
+import pytest
+from pyspark.sql import functions as F
+
+from daybook.operators.history import History, earlier_max, neighbour, row_count
+from daybook.operators.rekey import key_by_rowkey, number_in_partitions
+from daybook.runtime.session import configured
+from tests.support import frame
+
+
+@pytest.mark.parametrize("min_range_rows", [1, 50, 10_000])
+def test_measures_do_not_depend_on_where_histories_are_cut(spark, min_range_rows):
+    rng = random.Random(3)
+    rows = [
+        (rng.choice(["hot", "hot", None, f"k{rng.randrange(50)}"]), rng.choice([None, *range(9)]), i, rng.choice([None, i % 97]))
+        for i in range(900)
+    ]
+    expected = {}
+    for key in {row[0] for row in rows}:
+        own = sorted((row for row in rows if row[0] == key), key=lambda row: (row[1] is not None, row[1], row[2]))
+        values = [None, *[row[3] for row in own], None]
+        for n, row in enumerate(own):
+            highest = max((value for value in values[: n + 1] if value is not None), default=None)
+            expected[row[2]] = (values[n], values[n + 2], n, len(own) - n - 1, highest)
+
+    table = frame(spark, rows, "key string, scn int, pos int, value int")
+    history = History(table, ["key"], ["scn", "pos"], min_range_rows)
+    value = F.col("value")
+    measured = history.annotate(
+        table,
+        before=neighbour(value),
+        after=neighbour(value, forward=True),
+        n_before=row_count(),
+        n_after=row_count(forward=True),
+        highest=earlier_max(value),
+    )
+    assert (history.n_cuts > 5) == (min_range_rows < len(rows))
+    assert {row.pos: row[4:] for row in measured.collect()} == expected
+
+
+def skewed_changes(spark, hot_scn, hot_pos):
+    is_hot = F.col("id") % 3 == 0
+    return spark.range(0, 240_000, numPartitions=12).select(
+        F.when(is_hot, "hot").otherwise((F.col("id") % 5_000).cast("string")).alias("rowkey"),
+        F.when(is_hot, F.expr(hot_scn)).otherwise(F.col("id")).alias("commit_scn"),
+        F.when(is_hot, F.expr(hot_pos)).otherwise(F.col("id")).cast("string").alias("pos"),
+    )
+
+
+@pytest.mark.parametrize(("scn", "pos"), [("id", "id"), ("NULL", "id"), ("1", "1")], ids=["versions", "no-scn", "copies"])
+def test_rekeying_spreads_a_key_with_a_third_of_the_rows_and_keeps_the_others_whole(spark, scn, pos):
+    changes = skewed_changes(spark, scn, pos)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = key_by_rowkey(changes, changes).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(placed) == 240_000
+    assert placed.task.value_counts().max() < len(placed) / 4
+    tasks_per_key = placed.groupby("rowkey").task.nunique()
+    assert list(tasks_per_key[tasks_per_key > 1].index) == ["hot"]
+    assert placed.fillna(-1).groupby(["task", "rowkey"]).commit_scn.is_monotonic_increasing.all()
+
+
+def test_topic_partitions_follow_from_the_key_and_sequence_numbers_have_no_gaps(spark):
+    changes = skewed_changes(spark, "id", "id")
+    numbered = number_in_partitions(changes, changes, partitions=5).toPandas().sort_values("commit_scn")
+    by_key = numbered.groupby("rowkey")
+    assert (numbered.seq_no == by_key.cumcount() + 1).all()
+    assert by_key.partition_no.nunique().max() == 1
+    shares = by_key.partition_no.first().value_counts(normalize=True)
+    assert sorted(shares.index) == [0, 1, 2, 3, 4]
+    assert shares.min() > 0.15
