@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.graph import connected_components, resolve_roots
+from daybook.operators.skew import HotKeys
 from daybook.runtime.workspace import new_folder, stored
 
 
@@ -30,7 +31,8 @@ def shared_member_groups(records: DataFrame, members: str) -> DataFrame:
     holdings = records.select("recid", F.explode("members").alias("member"))
     holders = holdings.groupBy("member").agg(F.min("recid").alias("holder"))
     holders = stored(holders, f"{folder}/holders")
-    components = connected_components(holdings.join(holders, "member").select("recid", "holder").toDF("a", "b"))
+    edges = HotKeys(holdings, "member").join(holdings, holders, "member", spread_by="recid")
+    components = connected_components(edges.select("recid", "holder").toDF("a", "b"))
 
     # Each member is counted once, on its holder.
     held = holders.groupBy(F.col("holder").alias("recid")).count()
@@ -40,4 +42,5 @@ def shared_member_groups(records: DataFrame, members: str) -> DataFrame:
     groups = labelled.groupBy("component").agg(
         F.min("recid").alias("group_id"), F.count("*").alias("n_records"), F.zeroifnull(F.sum("count")).alias("n_members")
     )
-    return labelled.join(stored(groups, f"{folder}/groups"), "component").drop("component", "count")
+    grouped = HotKeys(labelled, "component").join(labelled, groups, "component", spread_by="recid")
+    return grouped.drop("component", "count")

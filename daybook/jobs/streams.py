@@ -22,10 +22,9 @@ from daybook.operators.envelope import CHANGE_ORDER, with_audit
 from daybook.operators.positions import POSITION_COLUMNS
 from daybook.operators.records import SegmentList, XmlRecord
 from daybook.plans.job import Job
-from daybook.runtime.session import configured, shuffle_partitions
+from daybook.runtime.session import configured, cores
 from daybook.runtime.workspace import new_folder
 from daybook.sinks.batches import BatchFolder
-from daybook.sinks.table import ParquetTable
 from daybook.sources.changes import read_changes
 from daybook.sources.messages import Codec
 from daybook.sources.schemas import PayloadKind
@@ -35,6 +34,8 @@ from daybook.streaming.replay import Replay, cut_at, scattered
 WEEK_STARTS = (datetime(2024, 3, 11), datetime(2024, 3, 18))
 # When the control table is brought up to date, and when the job with more fields takes over.
 CHANGEOVER = datetime(2024, 3, 15)
+# Lag is summed before its shuffle, and the state has one row per company and hour at any volume.
+LAG_STATE_PARTITIONS = 4
 
 ACCOUNT_STREAM_FIELDS = (
     Field("CUSTOMER"),
@@ -123,8 +124,8 @@ def stream_live_positions(spark: SparkSession, folder: str) -> DataFrame:
     bank = Bank(spark, folder)
     job = Job(bank.record(RATES), [Field("CR_BASIC_RATE", level=Level.VM), Field("FEE_CODE", level=Level.VS)])
     replay = _replay(bank.feed(RATES))
-    table = ParquetTable(spark, new_folder(spark, "positions"), state.POSITIONS_PARTITION)
-    _run_with_restart(replay, state.live_positions(replay.stream, job, table, buckets=shuffle_partitions(spark)))
+    table = state.positions_table(spark, new_folder(spark, "positions"))
+    _run_with_restart(replay, state.live_positions(replay.stream, job, table, buckets=cores(spark)))
     return table.read().select("recid", "v_m", "v_s", *job.columns, "flag_status", "commit_scn")
 
 
@@ -184,7 +185,7 @@ def stream_drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The account feed with each change once, although its copies arrive in different batches."""
     replay = Replay(Bank(spark, folder).feed(ACCOUNTS), scattered(3), new_folder(spark, "replay"))
     sink = new_folder(spark, "distinct")
-    with configured(spark, state.LARGE_STATE_SETTINGS):
+    with configured(spark, state.state_settings(cores(spark), off_heap=True)):
         _run_with_restart(replay, state.drop_redeliveries(replay.stream, sink))
     changes = with_audit(read_changes(spark, sink, PayloadKind.TEXT))
     return changes.select("pos", "rowkey", "lookup_key", "recid", "commit_scn", "commit_action", "commit_ts")
@@ -193,9 +194,10 @@ def stream_drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 def stream_lag_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Replication lag of the account feed per company and commit hour, kept current by a stream."""
     replay = _replay(Bank(spark, folder).feed(ACCOUNTS))
-    table = ParquetTable(spark, new_folder(spark, "lag"), state.LAG_PARTITION)
-    _run_with_restart(replay, state.lag_windows(replay.stream, table))
-    return table.read().drop(state.LAG_PARTITION)
+    table = state.lag_table(spark, new_folder(spark, "lag"))
+    with configured(spark, state.state_settings(LAG_STATE_PARTITIONS)):
+        _run_with_restart(replay, state.lag_windows(replay.stream, table))
+    return table.read().drop(table.partition)
 
 
 def _replay(changes: DataFrame, *cuts: datetime) -> Replay:

@@ -1,8 +1,8 @@
 """Follow links between records to any depth, in a logarithmic number of passes.
 
 Each pass is written to the shared folder, which cuts its lineage and lets it outlive executors.
-Every join has one side that is unique on the join key, so the rows of a hub are never multiplied
-and adaptive execution can split their partition.
+Every join has one side that is unique on the join key, so the rows of a hub are never multiplied,
+and hubs are salted, so they never meet in one task.
 """
 
 from itertools import count
@@ -10,6 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.skew import HotKeys
 from daybook.runtime.workspace import new_folder, stored
 
 
@@ -24,14 +25,16 @@ def resolve_roots(links: DataFrame) -> DataFrame:
     """
     folder = new_folder(links.sparkSession, "roots")
     links = stored(links.select("node", "parent"), f"{folder}/links")
-    linked = links.where(F.col("parent").isNotNull())
-    targets = links.select(F.col("node").alias("parent"), F.col("node").alias("target"))
-    checked = linked.join(targets, "parent", "left").unionByName(links.where(F.col("parent").isNull()), True)
-    step = checked.select(
+    # A node without a parent looks itself up, so that the many of them do not share the null key.
+    asking = links.select("node", "parent", F.coalesce("parent", "node").alias("sought"))
+    nodes = links.select(F.col("node").alias("sought"), F.lit(True).alias("found"))
+    is_top = F.col("parent").isNull() | F.col("found").isNull()
+    step = HotKeys(asking, "sought").join(asking, nodes, "sought", spread_by="node", how="left")
+    step = step.select(
         "node",
-        F.coalesce("target", "node").alias("root"),
-        F.col("target").isNotNull().cast("long").alias("depth"),
-        F.col("target").isNull().alias("done"),
+        F.when(is_top, F.col("node")).otherwise(F.col("parent")).alias("root"),
+        (~is_top).cast("long").alias("depth"),
+        is_top.alias("done"),
     )
 
     resolved = None
@@ -39,10 +42,12 @@ def resolve_roots(links: DataFrame) -> DataFrame:
         step = stored(step, f"{folder}/pass-{number}")
         done, pending = step.where("done"), step.where(~F.col("done"))
         resolved = done if resolved is None else resolved.unionByName(done)
-        if not all(step.agg(F.bool_or("done"), F.bool_or(~F.col("done"))).first()):
+        n_done, n_pending = step.agg(F.count_if("done"), F.count_if(~F.col("done"))).first()
+        if not (n_done and n_pending):
             return resolved.drop("done").unionByName(pending.select("node"), allowMissingColumns=True)
         ahead = resolved.unionByName(pending).toDF("root", "next_root", "next_depth", "next_done")
-        step = pending.join(ahead, "root").select(
+        step = HotKeys(pending, "root", n_pending).join(pending, ahead, "root", spread_by="node")
+        step = step.select(
             "node",
             F.col("next_root").alias("root"),
             (F.col("depth") + F.col("next_depth")).alias("depth"),
@@ -61,27 +66,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stored(edges.where(F.col("a") != F.col("b")).select(F.inline(both_ways)), f"{folder}/edges")
     labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).where(F.lit(False))
 
-    merges = []
-    while not edges.isEmpty():
-        number = len(merges)
-        merged = stored(_merge_neighbourhoods(edges, seed=number), f"{folder}/merged-{number}")
-        renamed = edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
-        between = renamed.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")).where(F.col("a") != F.col("b"))
+    passes = []
+    while n_edges := edges.count():
+        number = len(passes)
+        hubs = HotKeys(edges, "a", n_edges)
+        merged = stored(_merge_neighbourhoods(edges, hubs, seed=number), f"{folder}/merged-{number}")
+        renamed = hubs.join(edges, merged.toDF("a", "new_a"), "a", spread_by="b")
+        renamed = hubs.join(renamed, merged.toDF("b", "new_b"), "b", spread_by="a")
+        between = renamed.select("new_a", "new_b").toDF("a", "b").where(F.col("a") != F.col("b"))
         edges = stored(between.distinct(), f"{folder}/edges-{number}")
-        merges.append(merged)
+        passes.append((merged, n_edges))
 
-    for merged in reversed(merges):
-        later = merged.toDF("node", "into").join(labels.toDF("into", "component"), "into", "left")
+    for merged, n_edges in reversed(passes):
+        later = HotKeys(merged, "into", n_edges).join(merged, labels.toDF("into", "component"), "into", "node", "left")
         labels = later.select("node", F.coalesce("component", "into").alias("component"))
     return labels
 
 
-def _merge_neighbourhoods(edges: DataFrame, seed: int) -> DataFrame:
-    """Map each node to the first, in a pseudo-random order, of its first neighbour and that one's."""
+def _merge_neighbourhoods(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
+    """Map each ``node`` ``into`` the first, in a pseudo-random order, of its first neighbour and that one's."""
 
     def ranked(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), node).alias("rank"), F.col(node).alias("node"))
 
-    firsts = edges.groupBy("a").agg(F.min(ranked("b")).node.alias("first"))
-    two_steps = firsts.join(firsts.toDF("first", "second"), "first")
-    return two_steps.select("a", F.least(ranked("first"), ranked("second")).node.alias("into"))
+    firsts = edges.groupBy(F.col("a").alias("node")).agg(F.min(ranked("b")).node.alias("first"))
+    two_steps = hubs.join(firsts, firsts.toDF("first", "second"), "first", spread_by="node")
+    return two_steps.select("node", F.least(ranked("first"), ranked("second")).node.alias("into"))

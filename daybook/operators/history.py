@@ -15,15 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.functions.arrays import count_below
-from daybook.runtime.session import shuffle_partitions
-
-# A history shorter than this is never worth cutting.
-MIN_RANGE_ROWS = 5_000
-
-# Ranges reach their tasks by hashing, which balances only if each task gets several.
-_RANGES_PER_PARTITION = 16
-_MAX_RANGES = 20_000
-_PROBES_PER_RANGE = 20
+from daybook.operators.skew import probe
 
 
 @dataclass(frozen=True)
@@ -83,15 +75,13 @@ class History:
     that has them: the raw feed rather than the decoded one. Null is a key like any other.
     """
 
-    def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_range_rows: int | None = None
-    ) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self.keys = list(keys)
         self.order = list(order)
         self._key_hash = F.xxhash64(*keys)
         self._point = F.struct(self._key_hash.alias("_hash"), *order)
         self._point_type = rows.select(self._point).schema[0].dataType
-        self._cuts = self._find_cuts(rows, min_range_rows or MIN_RANGE_ROWS)
+        self._cuts = self._find_cuts(rows)
 
     @property
     def n_cuts(self) -> int:
@@ -134,15 +124,11 @@ class History:
     def _is_hot(self) -> Column:
         return self._key_hash.isin(sorted({cut["_hash"] for cut in self._cuts}))
 
-    def _find_cuts(self, rows: DataFrame, min_range_rows: int) -> list[dict]:
-        """Probe a number of rows that depends on the partition count only, and cut at every n-th of a key."""
-        total = rows.count()
-        n_ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_RANGES)
-        range_rows = max(min_range_rows, total // n_ranges)
-        if total <= range_rows:
+    def _find_cuts(self, rows: DataFrame) -> list[dict]:
+        """Cut each key's history after every piece's worth of its probed rows."""
+        drawn = probe(rows.select(*self.keys, *self.order))
+        if drawn is None:
             return []
-        step = min(_PROBES_PER_RANGE, range_rows)
-        probes = rows.select(*self.keys, *self.order).sample(step / range_rows, seed=0)
-        by_key = probes.groupBy(*self.keys).agg(F.sort_array(F.collect_list(self._point)).alias("points"))
-        cuts = by_key.select(F.explode(F.filter("points", lambda _, i: (i > 0) & (i % step == 0))).alias("cut"))
+        by_key = drawn.rows.groupBy(*self.keys).agg(F.sort_array(F.collect_list(self._point)).alias("points"))
+        cuts = by_key.select(F.explode(F.filter("points", lambda _, i: (i > 0) & (i % drawn.step == 0))).alias("cut"))
         return [json.loads(row[0]) for row in cuts.select(F.to_json("cut")).collect()]

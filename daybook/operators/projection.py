@@ -1,14 +1,14 @@
 """Turn declared fields into columns: read the text, then transform, wrap and convert it."""
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.errors import ParseException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.fields import INPUTTER_HISTORY, RECID, DeclarationError, Field, Level
+from daybook.fields import INPUTTER_HISTORY, RECID, DeclarationError, Field, Level, SqlColumn
 from daybook.functions import cells, packed
 from daybook.functions.convert import convert, parse_date, parse_timestamp
 from daybook.functions.text import token, trim, truncate
@@ -24,6 +24,7 @@ TRANSFORMS: Functions = {
     "trim": trim,
 }
 
+_TIME_PARSERS = (parse_date, parse_timestamp)
 # Source times have no zone, and requests name text without a length.
 _TYPE_NAMES = {"timestamp": "timestamp_ntz", "varchar": "string"}
 _PLACEHOLDER = re.compile(r"""('(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|\$""", re.DOTALL)
@@ -67,6 +68,14 @@ def with_values(rows: DataFrame, fields: Mapping[str, Field], functions: Functio
     return rows
 
 
+def check_time_patterns(spark: SparkSession, fields: Iterable[Field | SqlColumn]) -> None:
+    """Fail now on a faulty explicit time pattern, which Spark would notice only at the first row."""
+    for field in fields:
+        called = field.transform if isinstance(field, Field) else None
+        if called and called.args and (parse := TRANSFORMS.get(called.name.lower())) in _TIME_PARSERS:
+            spark.range(1).select(parse(F.lit(""), *called.args)).first()
+
+
 def fill_placeholder(sql: str, value: str) -> str:
     """Put ``value`` for every ``$`` in Spark SQL that is not inside a quoted text."""
     return _PLACEHOLDER.sub(lambda match: match[1] or value, sql)
@@ -93,7 +102,7 @@ def _transform(text: Column, field: Field, functions: Functions, strict: bool) -
         value = function(text, *args)
     except (TypeError, ValueError) as error:
         raise DeclarationError(f"{field.column}: {name} does not take the arguments {args}: {error}") from error
-    return _checked(text, value, field) if strict and function in (parse_date, parse_timestamp) else value
+    return _checked(text, value, field) if strict and function in _TIME_PARSERS else value
 
 
 def _wrap(column: str, field: Field) -> Column:

@@ -27,11 +27,20 @@ class ParquetTable:
 
     A load writes new folders for the partitions it changes and then publishes the next manifest
     with one rename. Stored rows are never overwritten, so a load that stops midway loses nothing
-    and shows nothing. There is one writer at a time. Partition values are dates or numbers.
+    and shows nothing. There is one writer at a time.
+
+    Args:
+        spark: The session.
+        path: The table's folder.
+        partition: The column that the table is laid out by. Its values are dates or numbers.
+        single_files: Write each partition as one file. Only for partitions that one task can hold.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: str = "banking_date") -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition: str = "banking_date", single_files: bool = False
+    ) -> None:
         self.partition = partition
+        self._single_files = single_files
         self._spark = spark
         self._folder = Folder(spark, path)
         self._written: set[str] = set()
@@ -94,7 +103,8 @@ class ParquetTable:
 
     def _commit(self, base: _Manifest, rows: DataFrame, also_clear: Collection[object] = ()) -> None:
         load = f"n{base.number + 1}-{uuid.uuid4().hex[:12]}"
-        writer = rows.withColumn(_LOAD, F.lit(load)).write.mode("append")
+        laid_out = rows.repartition(self.partition) if self._single_files else rows
+        writer = laid_out.withColumn(_LOAD, F.lit(load)).write.mode("append")
         writer.partitionBy(self.partition, _LOAD).parquet(self._folder.path)
 
         prefix = f"{self.partition}="

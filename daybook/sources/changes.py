@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from daybook.functions.arrays import once
 from daybook.functions.json import read_object
+from daybook.runtime.session import cores
 from daybook.sources.schemas import PayloadKind, change_schema
 
 
@@ -31,8 +32,8 @@ def spread(scan: DataFrame) -> DataFrame:
     Decoding costs far more per byte than reading, so a small file is worth one shuffle. A large
     feed has splits enough and is never shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    tasks = cores(scan.sparkSession)
+    return scan.repartition(tasks) if scan.rdd.getNumPartitions() < tasks else scan
 
 
 def stream_changes(spark: SparkSession, path: str, kind: PayloadKind, max_bytes: int | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 None of them has a watermark. Changes arrive days late, or with no usable time at all, and none may be lost.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,16 +16,31 @@ from daybook.sinks.table import ParquetTable
 from daybook.sources.changes import spread
 from daybook.streaming.writers import to_stage
 
-# Set these while starting a query whose state grows with the feed, to keep that state off the heap.
-LARGE_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_DAY = "commit_day"
+_BUCKET = "bucket"
+_OFF_HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-LAG_PARTITION = "commit_day"
-POSITIONS_PARTITION = "bucket"
+
+def state_settings(partitions: int, off_heap: bool = False) -> dict[str, str]:
+    """Session settings under which to start a stateful query. Its first start fixes them for good.
+
+    Every state partition is a task and a file in every batch. Use ``off_heap`` for state that grows with the feed.
+    """
+    settings = {"spark.sql.shuffle.partitions": str(partitions)}
+    if off_heap:
+        settings["spark.sql.streaming.stateStore.providerClass"] = _OFF_HEAP_STORE
+        settings["spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"] = "true"
+    return settings
+
+
+def lag_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The table that :func:`lag_windows` keeps, laid out by commit day."""
+    return ParquetTable(spark, path, _DAY, single_files=True)
+
+
+def positions_table(spark: SparkSession, path: str) -> ParquetTable:
+    """The table that :func:`live_positions` keeps, laid out by hash bucket of the record id."""
+    return ParquetTable(spark, path, _BUCKET)
 
 
 def drop_redeliveries(changes: DataFrame, path: str) -> DataStreamWriter:
@@ -34,7 +49,7 @@ def drop_redeliveries(changes: DataFrame, path: str) -> DataStreamWriter:
 
 
 def lag_windows(changes: DataFrame, table: ParquetTable, slow_seconds: int = 60) -> DataStreamWriter:
-    """Keep replication lag figures per company and commit hour, in a table partitioned by ``LAG_PARTITION``."""
+    """Keep replication lag figures per company and commit hour, in a :func:`lag_table`."""
     lag = F.col("lag_us")
     timed = with_audit(changes).select("lookup_key", "commit_ts", lag_micros().alias("lag_us")).dropna()
     figures = timed.groupBy("lookup_key", hour_start(F.col("commit_ts")).alias("window_start")).agg(
@@ -46,7 +61,7 @@ def lag_windows(changes: DataFrame, table: ParquetTable, slow_seconds: int = 60)
     )
 
     def write(updated: DataFrame, _: int) -> None:
-        rows = updated.withColumn(LAG_PARTITION, F.col("window_start").cast("date")).persist()
+        rows = updated.withColumn(_DAY, F.col("window_start").cast("date")).persist()
         try:
             table.upsert(rows, key=["lookup_key", "window_start"], order=["n_rows"])
         finally:
@@ -58,12 +73,11 @@ def lag_windows(changes: DataFrame, table: ParquetTable, slow_seconds: int = 60)
 def live_positions(changes: DataFrame, job: Job, table: ParquetTable, buckets: int) -> DataStreamWriter:
     """Keep one row per record and position it ever had, live only while its newest change has it.
 
-    The table itself is the state. It is partitioned by ``POSITIONS_PARTITION``, one of ``buckets``
-    hash buckets of the record id, and a batch rewrites only the buckets it touches. Keep
-    ``buckets`` the same for the life of the table.
+    The :func:`positions_table` itself is the state. A batch rewrites only the buckets it touches,
+    each in one task. Keep the number of ``buckets`` the same for the life of the table.
     """
     kept = ["recid", "v_m", "v_s", *job.columns, "flag_status", *CHANGE_ORDER]
-    bucket = F.pmod(F.xxhash64("recid"), F.lit(buckets)).cast("int").alias(POSITIONS_PARTITION)
+    bucket = F.pmod(F.xxhash64("recid"), F.lit(buckets)).cast("int").alias(_BUCKET)
     ordered_job = job.replace(carry=["pos"])
 
     def write(batch: DataFrame, _: int) -> None:
@@ -82,7 +96,8 @@ def _flag_superseded(positions: DataFrame, fields: list[str]) -> DataFrame:
     There is one row per position by now, so a window holds a record's positions, not its changes.
     """
     change = F.struct(*CHANGE_ORDER)
-    rows = positions.withColumn("_latest", F.max(change).over(Window.partitionBy("recid")))
+    # One shuffle serves both the window and the table's layout.
+    rows = positions.repartition(_BUCKET).withColumn("_latest", F.max(change).over(Window.partitionBy(_BUCKET, "recid")))
     is_live = (change == F.col("_latest")) & (F.col("flag_status") == LIVE)
     return rows.withColumns(
         {

@@ -72,7 +72,7 @@ def test_hot_keys_miss_no_heavy_key_and_name_no_light_one(spark, tables):
             shares = changes[column].value_counts() / len(changes)
             assert set(shares.index[shares >= 0.02]) <= set(found.index) <= set(shares.index[shares >= 0.01])
             assert (found.feed_rows == len(changes)).all()
-            assert (found.approx_rows / len(changes) - shares[found.index]).abs().max() <= 0.005
+            assert (abs(found.approx_rows / len(changes) - shares[found.index]) <= 0.005).all()
 
 
 def test_the_lag_model_is_the_least_squares_fit_and_finds_the_slow_changes(spark, tables):

@@ -119,8 +119,8 @@ def results(request, spark):
         return job(spark.newSession(), folder).toArrow()
 
     with pytest.MonkeyPatch.context() as patch:
-        # Let even these short histories be cut into ranges.
-        patch.setattr("daybook.operators.history.MIN_RANGE_ROWS", 10)
+        # Let the busiest keys of even these small tables count as hot.
+        patch.setattr("daybook.operators.skew.MIN_PIECE_ROWS", 10)
         pool = ThreadPoolExecutor(4)
         yield {(p["job"], p["tables"]): pool.submit(run, p["job"], request.getfixturevalue(p["tables"])) for p in selected}
         pool.shutdown(cancel_futures=True)

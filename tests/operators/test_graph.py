@@ -1,10 +1,17 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from daybook.operators.graph import connected_components, resolve_roots
 from tests.support import frame, tuples
 
 
+@pytest.fixture(autouse=True)
+def salt_small_hubs(monkeypatch):
+    monkeypatch.setattr("daybook.operators.skew.MIN_PIECE_ROWS", 50)
+
+
 def walk(parents, node):
     for depth in range(len(parents)):
         if parents[node] not in parents:

@@ -3,14 +3,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.operators import skew
 from daybook.operators.history import History, earlier_max, neighbour, row_count
 from daybook.operators.rekey import key_by_rowkey, number_in_partitions
 from daybook.runtime.session import configured
 from tests.support import frame
 
 
-@pytest.mark.parametrize("min_range_rows", [1, 50, 10_000])
-def test_measures_do_not_depend_on_where_histories_are_cut(spark, min_range_rows):
+@pytest.mark.parametrize("piece_rows", [1, 50, 10_000])
+def test_measures_do_not_depend_on_where_histories_are_cut(spark, monkeypatch, piece_rows):
+    monkeypatch.setattr(skew, "MIN_PIECE_ROWS", piece_rows)
     rng = random.Random(3)
     rows = [
         (rng.choice(["hot", "hot", None, f"k{rng.randrange(50)}"]), rng.choice([None, *range(9)]), i, rng.choice([None, i % 97]))
@@ -25,7 +27,7 @@ def test_measures_do_not_depend_on_where_histories_are_cut(spark, min_range_rows
             expected[row[2]] = (values[n], values[n + 2], n, len(own) - n - 1, highest)
 
     table = frame(spark, rows, "key string, scn int, pos int, value int")
-    history = History(table, ["key"], ["scn", "pos"], min_range_rows)
+    history = History(table, ["key"], ["scn", "pos"])
     value = F.col("value")
     measured = history.annotate(
         table,
@@ -35,7 +37,7 @@ def test_measures_do_not_depend_on_where_histories_are_cut(spark, min_range_rows
         n_after=row_count(forward=True),
         highest=earlier_max(value),
     )
-    assert (history.n_cuts > 5) == (min_range_rows < len(rows))
+    assert (history.n_cuts > 5) == (piece_rows < len(rows))
     assert {row.pos: row[4:] for row in measured.collect()} == expected
 
 
@@ -60,6 +62,16 @@ def test_rekeying_spreads_a_key_with_a_third_of_the_rows_and_keeps_the_others_wh
     assert placed.fillna(-1).groupby(["task", "rowkey"]).commit_scn.is_monotonic_increasing.all()
 
 
+def test_a_join_on_a_hot_key_is_spread_and_loses_no_row(spark):
+    changes = skewed_changes(spark, "id", "id")
+    sizes = changes.groupBy("rowkey").count()
+    with configured(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = skew.HotKeys(changes, "rowkey").join(changes, sizes, "rowkey", spread_by="pos")
+        placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert (placed["count"] == placed.groupby("rowkey").pos.transform("size")).all()
+    assert placed.task.value_counts().max() < 240_000 / 4 == len(placed) / 4
+
+
 def test_topic_partitions_follow_from_the_key_and_sequence_numbers_have_no_gaps(spark):
     changes = skewed_changes(spark, "id", "id")
     numbered = number_in_partitions(changes, changes, partitions=5).toPandas().sort_values("commit_scn")

@@ -72,7 +72,7 @@ def test_positions_are_current_after_every_batch_and_restart(spark, tmp_path):
     ]
     replay = replay_of(spark, tmp_path, *[[row] for row, _ in steps])
     for _, expected in steps:
-        table = ParquetTable(spark, tmp_path / "table", state.POSITIONS_PARTITION)
+        table = state.positions_table(spark, tmp_path / "table")
         replay.run(state.live_positions(replay.stream, RATES, table, buckets=4), deliveries=1)
         assert tuples(table.read(), "v_m", "rate", "flag_status", "commit_scn") == expected
 
@@ -81,7 +81,7 @@ def test_lag_figures_take_in_late_rows_after_a_restart(spark, tmp_path):
     later_day = change(2, None, op_ts="2024-02-01 00:00:00.000000", current_ts="2024-02-01 00:00:00.000000")
     late = change(3, None, current_ts="2024-01-15 10:31:00.123457")
     replay = replay_of(spark, tmp_path, [change(1, None), later_day], [late])
-    table = ParquetTable(spark, tmp_path / "table", state.LAG_PARTITION)
+    table = state.lag_table(spark, tmp_path / "table")
     for expected in [(1, 0, 1_876_544), (2, 1, 60_000_001)]:
         replay.run(state.lag_windows(replay.stream, table), deliveries=1)
         figures = tuples(table.read(), "window_start", "n_rows", "n_slow", "max_lag_us")
@@ -91,7 +91,7 @@ def test_lag_figures_take_in_late_rows_after_a_restart(spark, tmp_path):
 def test_a_copy_is_dropped_across_a_restart(spark, tmp_path):
     changes = feed(spark, change(1, "<r/>"), change(2, "<r/>"), change(1, "<r/>")).coalesce(1)
     replay = Replay(changes, Deliveries(F.monotonically_increasing_id(), 3), str(tmp_path / "replay"))
-    with configured(spark, state.LARGE_STATE_SETTINGS):
+    with configured(spark, state.state_settings(2, off_heap=True)):
         for deliveries in (2, 1):
             replay.run(state.drop_redeliveries(replay.stream, str(tmp_path / "sink")), deliveries=deliveries)
     assert tuples(spark.read.parquet(str(tmp_path / "sink"))) == tuples(changes.distinct())
