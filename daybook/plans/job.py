@@ -19,6 +19,7 @@ from daybook.operators.envelope import (
     with_audit,
     with_clock,
 )
+from daybook.operators.free_sql import FreeSql
 from daybook.operators.history import History
 from daybook.operators.positions import (
     POSITION,
@@ -30,10 +31,12 @@ from daybook.operators.positions import (
     with_segment_columns,
 )
 from daybook.operators.projection import Functions, position_reading, record_text, with_values
-from daybook.operators.records import LIST_SUFFIX, SEGMENT_NO, Record, SegmentList
+from daybook.operators.records import SEGMENT_NO, Record, SegmentList
 from daybook.operators.rekey import key_by_rowkey
 from daybook.runtime.workspace import stored
-from daybook.sources.schemas import PAYLOAD
+
+# Marks the extra member of a position row that holds a field's plain value, for free SQL.
+_AS_READ = "_as_read"
 
 
 class Job:
@@ -68,6 +71,7 @@ class Job:
         # Until the last projection a field lives in a numbered column, which no input name can clash with.
         self._slots = {f"_field_{i}": field for i, field in enumerate(self.fields)}
         self._read = {slot: field for slot, field in self._slots.items() if isinstance(field, Field)}
+        self._sql = FreeSql(self.fields)
         self._splits = isinstance(record, SegmentList)
         self.has_positions = not self._splits and any(field.level is not Level.SV for field in self.fields)
         self._per_position = {
@@ -133,7 +137,7 @@ class Job:
 
         A change without positions has one row, whose position is null and whose ``marker_recid`` says so.
         """
-        if not self.has_positions or self._sql_text:
+        if not self.has_positions or self._sql:
             raise DeclarationError("a multivalue stage needs VM or VS fields, and cannot serve SQL over the record")
         texts = self.record.decode(normalize_envelope(changes)).withColumns(self._record_texts)
         rows = with_clock(self._with_position_texts(explode_positions(texts, self._positions)), clock)
@@ -154,7 +158,7 @@ class Job:
     def _per_change(self, changes: DataFrame) -> DataFrame:
         """Decode, and finish the record-level fields before their row is repeated for each position."""
         names = {field.source for field in self._read.values()}
-        reads_payload = self._splits or any(name in names or name in self._sql_text for name in self.record.places)
+        reads_payload = self._splits or any(name in names or self._sql.mentions(name) for name in self.record.places)
         rows = (self.record.decode(changes) if reads_payload else changes).withColumns(self._record_texts)
         if self._splits:
             rows = with_segment_columns(rows, F.col(SEGMENT_NO))
@@ -170,7 +174,7 @@ class Job:
 
     def _finish(self, rows: DataFrame, untyped: dict[str, Field], clock: datetime | None) -> DataFrame:
         rows = with_clock(rows, clock)
-        if self._sql_text:
+        if self._sql:
             free = {slot: F.expr(field.sql) for slot, field in self._slots.items() if isinstance(field, SqlColumn)}
             rows = rows.withColumn("data", self._data()).withColumns(free)
         rows = with_values(rows, untyped, self.functions, self.strict)
@@ -181,24 +185,14 @@ class Job:
         return [F.col(slot).alias(field.column) for slot, field in self._slots.items()]
 
     def _data(self) -> Column:
-        """What free SQL sees as ``data``. Only the record entries that the SQL names are decoded."""
-        entries = {RECID: F.col("recid")}
-        for name in self.record.places:
-            if name in self._sql_text:
-                entries |= {name: self.record.scalar(name), name + LIST_SUFFIX: self.record.packed(name)}
+        of_row = {}
         if self.is_exploded:
-            entries |= {"IDX": F.col("v_m").cast("string"), "IDX_S": F.col("v_s").cast("string")}
+            of_row |= {"IDX": F.col("v_m").cast("string"), "IDX_S": F.col("v_s").cast("string")}
         if self.has_positions:
-            entries[RECID] = marker_recid()
-            entries |= {field.name: F.col(POSITION)[f"{slot}_plain"] for slot, field in self._per_position.items()}
-        named = {key: text for key, text in entries.items() if key == RECID or key in self._sql_text}
-        record = F.create_map(*[part for key, text in named.items() for part in (F.lit(key), text)])
-        carried = [
-            text.alias(self._read[slot].column)
-            for slot, text in self._record_texts.items()
-            if f"data.{self._read[slot].column}".lower() in self._sql_text.lower()
-        ]
-        return F.struct(*SINK_COLUMNS, *carried, record.alias(PAYLOAD))
+            of_row[RECID] = marker_recid()
+            of_row |= {field.name: F.col(POSITION)[slot + _AS_READ] for slot, field in self._per_position.items()}
+        of_change = {self._read[slot].column: text for slot, text in self._record_texts.items()}
+        return self._sql.data(self.record, of_row, of_change)
 
     @property
     def _position_columns(self) -> Sequence[str]:
@@ -209,12 +203,6 @@ class Job:
         """The fields that can be finished only once their sink row exists."""
         return {slot: field for slot, field in self._read.items() if slot in self._per_position or field.reads_row}
 
-    @cached_property
-    def _sql_text(self) -> str:
-        """All SQL that looks beyond a single value."""
-        free = [field.sql for field in self.fields if isinstance(field, SqlColumn)]
-        return "\n".join([*free, *[field.wrap for field in self._read.values() if field.reads_row]])
-
     @cached_property
     def _record_texts(self) -> dict[str, Column]:
         return {slot: record_text(f, self.record) for slot, f in self._read.items() if slot not in self._per_position}
@@ -222,8 +210,8 @@ class Job:
     @cached_property
     def _positions(self) -> Column:
         fields = dict(self._per_position)
-        if self._sql_text:
-            fields |= {f"{slot}_plain": Field(f.name, level=f.level) for slot, f in self._per_position.items()}
+        if self._sql:
+            fields |= {slot + _AS_READ: Field(f.name, level=f.level) for slot, f in self._per_position.items()}
 
         def readings(level: Level) -> dict[str, Reading]:
             return {slot: position_reading(f, self.record) for slot, f in fields.items() if f.level is level}
