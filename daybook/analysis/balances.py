@@ -23,7 +23,9 @@ def daily_balance_totals(rows: DataFrame) -> DataFrame:
     """
     currency = F.when(~is_delete(), F.col("currency")).alias("currency")
     keyed = rows.dropna(subset=["recid", "banking_date"])
-    states = newest(keyed.select("recid", "banking_date", *CHANGE_ORDER, currency, "working_balance"), ["recid", "banking_date"])
+    states = newest(
+        keyed.select("recid", "banking_date", *CHANGE_ORDER, currency, "working_balance"), ["recid", "banking_date"]
+    )
     # An account has one state per banking date by now, however many changes it had.
     spans = states.withColumn("until", F.lead("banking_date").over(Window.partitionBy("recid").orderBy("banking_date")))
     moves = spans.select("currency", "working_balance", F.inline(F.array(_move("banking_date", 1), _move("until", -1))))
@@ -44,7 +46,9 @@ def daily_balance_totals(rows: DataFrame) -> DataFrame:
     )
     calendar = daily.agg(F.collect_set("day")).scalar()
     held = F.filter("calendar", lambda day: (day >= F.col("day")) & F.coalesce(day < F.col("next_day"), F.lit(True)))
-    dated = running.where(F.col("n_accounts") > 0).withColumn("calendar", calendar).withColumn("banking_date", F.explode(held))
+    dated = running.where(F.col("n_accounts") > 0).withColumn("calendar", calendar).withColumn(
+        "banking_date", F.explode(held)
+    )
     n_changed = F.when(F.col("banking_date") == F.col("day"), F.col("changed")).otherwise(0)
     return dated.select("banking_date", "currency", "n_accounts", n_changed.alias("n_changed"), "total_balance")
 
@@ -52,7 +56,9 @@ def daily_balance_totals(rows: DataFrame) -> DataFrame:
 def conditions_in_force(conditions: DataFrame, day: date) -> DataFrame:
     """Of rate conditions with ids ``account-yyyyMMdd``, each ``account``'s latest that is not after ``day``."""
     parts = {"account": token(F.col("recid"), "-", 1), "effective": parse_date(token(F.col("recid"), "-", 2))}
-    return newest(conditions.withColumns(parts).where(F.col("effective") <= F.lit(day)), ["account"], ["effective", "recid"])
+    return newest(
+        conditions.withColumns(parts).where(F.col("effective") <= F.lit(day)), ["account"], ["effective", "recid"]
+    )
 
 
 def applicable_tiers(accounts: DataFrame, tiers: DataFrame) -> DataFrame:
@@ -67,7 +73,9 @@ def applicable_tiers(accounts: DataFrame, tiers: DataFrame) -> DataFrame:
     balance = F.col("working_balance")
     fits = F.coalesce("tier.cr_limit_amt", balance) >= balance
     best = accounts.join(offered, "recid", "left").groupBy("recid", "working_balance", "rate_recid")
-    return best.agg(F.min(F.when(fits, F.col("tier"))).alias("tier")).select("recid", "working_balance", "rate_recid", "tier.*")
+    return best.agg(F.min(F.when(fits, F.col("tier"))).alias("tier")).select(
+        "recid", "working_balance", "rate_recid", "tier.*"
+    )
 
 
 def collateral_cover(pledges: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -143,13 +143,16 @@ def close_window_activity(changes: DataFrame, control: Control) -> DataFrame:
     )
     closes = control.periods().where(~F.col("is_cob_completed"))
     windows = closes.select("update_id", control.key, "valid_from", "valid_until")
-    return windows.toDF("update_id", "lookup_key", "window_start", "window_end").join(counts, "update_id", "left").fillna(0)
+    windows = windows.toDF("update_id", "lookup_key", "window_start", "window_end")
+    return windows.join(counts, "update_id", "left").fillna(0)
 
 
 def stale_live_positions(rows: DataFrame) -> DataFrame:
-    """Of exploded sink rows that carry ``pos``, those a plain upsert leaves live although the day's last change lacks them."""
+    """Of exploded sink rows with ``pos``, those an upsert leaves live although the day's last change lacks them."""
     keyed = rows.dropna(subset=["recid", "banking_date"])
-    needed = keyed.select("recid", "banking_date", "v_m", "v_s", *CHANGE_ORDER, "flag_status", is_delete().alias("deletes"))
+    needed = keyed.select(
+        "recid", "banking_date", "v_m", "v_s", *CHANGE_ORDER, "flag_status", is_delete().alias("deletes")
+    )
     stored = newest(needed, ["recid", "banking_date", "v_m", "v_s"])
     # The newest change wins every row it yields, so it is found among the stored rows, one per position.
     last = F.max(F.struct(*CHANGE_ORDER, "deletes")).over(Window.partitionBy("recid", "banking_date"))

@@ -40,7 +40,9 @@ def shared_member_groups(records: DataFrame, members: str) -> DataFrame:
     labelled = labelled.select("recid", F.coalesce("component", "recid").alias("component"), "count")
     labelled = stored(labelled, f"{folder}/labelled")
     groups = labelled.groupBy("component").agg(
-        F.min("recid").alias("group_id"), F.count("*").alias("n_records"), F.zeroifnull(F.sum("count")).alias("n_members")
+        F.min("recid").alias("group_id"),
+        F.count("*").alias("n_records"),
+        F.zeroifnull(F.sum("count")).alias("n_members"),
     )
     grouped = HotKeys(labelled, "component").join(labelled, groups, "component", spread_by="recid")
     return grouped.drop("component", "count")

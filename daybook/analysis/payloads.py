@@ -51,7 +51,9 @@ def faulty_changes(feeds: Mapping[str, RecordFeed]) -> DataFrame:
 
 def conversion_failures(changes: DataFrame, record: PayloadRecord, fields: Sequence[Field]) -> DataFrame:
     """Every text, in the envelope or in a typed record-level field, that conversion would turn into null."""
-    texts = [replace(field, dtype="string", transform=None, wrap=None, alias=f"{field.column}_text") for field in fields]
+    texts = [
+        replace(field, dtype="string", transform=None, wrap=None, alias=f"{field.column}_text") for field in fields
+    ]
     job = Job(record, [*fields, *texts], carry=["pos", "recid", *_AUDIT_VALUES, *_AUDIT_VALUES.values()])
     pairs = [(text, text, value) for text, value in _AUDIT_VALUES.items()]
     pairs += [(field.column, text.column, field.column) for field, text in zip(fields, texts)]
@@ -94,9 +96,8 @@ def field_profile(feeds: Mapping[str, RecordFeed]) -> DataFrame:
         .when(F.col("max_m") > 1, Level.VM.name)
         .when(F.col("n_cells") > 0, Level.SV.name)
     )
-    return fields.join(figures, ["feed", "place"], "left").select(
-        "feed", "field_name", *[F.zeroifnull(name).alias(name) for name in counts], *maxima, level.alias("suggested_level")
-    )
+    profile = fields.join(figures, ["feed", "place"], "left").fillna(0, list(counts))
+    return profile.drop("place").withColumn("suggested_level", level)
 
 
 def dictionary_drift(feeds: Mapping[str, RecordFeed]) -> DataFrame:

@@ -35,15 +35,16 @@ def change_traits(changes: DataFrame, record: PayloadRecord, amount: str, routin
         routine: Fields that every change edits, such as its time stamp.
     """
     kept = ["pos", "recid", "commit_scn", "commit_ts"]
+    routine_places = [record.places[name] for name in routine if name in record.places]
     edited = with_edits(changes, record, carry=["commit_ts"])
-    edited = edited.withColumn("edits", F.filter("edits", lambda edit: ~edit.field_name.isin(*routine)))
+    edited = edited.withColumn("edits", F.filter("edits", lambda edit: ~edit.place.isin(routine_places)))
     retyped = F.filter("edits", lambda edit: _kind(edit.old_text) != _kind(edit.new_text))
-    amount_edit = F.get(F.filter("edits", lambda edit: edit.field_name == amount), 0)
+    amount_edit = F.get(F.filter("edits", lambda edit: edit.place == record.places.get(amount)), 0)
     comparable = edited.select(
         *kept,
-        F.coalesce(_field_names(F.col("edits")), F.lit("(first)")).alias("edited_fields"),
+        F.coalesce(_field_names(F.col("edits"), record), F.lit("(first)")).alias("edited_fields"),
         let(amount_edit, _move).alias("amount_move"),
-        _field_names(retyped).alias("retyped_fields"),
+        _field_names(retyped, record).alias("retyped_fields"),
     )
 
     case = F.when(is_delete(), "(delete)").when(F.col("recid").isNull(), "(no id)")
@@ -54,7 +55,8 @@ def change_traits(changes: DataFrame, record: PayloadRecord, amount: str, routin
 
 def fit_trait_model(traits: DataFrame) -> DataFrame:
     """How many changes have each value of each trait."""
-    return traits.unpivot([], list(TRAITS), "trait", "value").groupBy("trait", "value").agg(F.count("*").alias("n_changes"))
+    values = traits.unpivot([], list(TRAITS), "trait", "value")
+    return values.groupBy("trait", "value").agg(F.count("*").alias("n_changes"))
 
 
 def score_changes(traits: DataFrame, model: DataFrame) -> DataFrame:
@@ -85,15 +87,18 @@ def _bursts(scored: DataFrame) -> DataFrame:
     windows = timed.groupBy("_window").agg(F.count("*").alias("total"))
     observed, expected = F.col("count"), F.col("_share") * F.col("total")
     surprise = observed * F.log2(observed / expected) - (observed - expected) / F.log(F.lit(2.0))
-    return alike.join(windows, "_window").where(observed > expected).select(_burst_key().alias(KEY), surprise.alias("burst"))
+    return alike.join(windows, "_window").where(observed > expected).select(
+        _burst_key().alias(KEY), surprise.alias("burst")
+    )
 
 
 def _burst_key() -> Column:
     return F.struct("_window", *TRAITS)
 
 
-def _field_names(edits: Column) -> Column:
-    return F.array_join(F.sort_array(F.array_distinct(edits.field_name)), ",")
+def _field_names(edits: Column, record: PayloadRecord) -> Column:
+    names = F.flatten(F.transform(F.array_distinct(edits.place), lambda place: record.names_at(place)))
+    return F.array_join(F.sort_array(names), ",")
 
 
 def _kind(text: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.fields import Field
 from daybook.functions import binary
-from daybook.functions.arrays import runs
+from daybook.functions.arrays import let, runs
 from daybook.functions.binary import Marks
 from daybook.functions.text import null_text
 from daybook.operators.envelope import CHANGE_ORDER, distinct_changes, is_delete
@@ -33,7 +33,9 @@ def history_intervals(changes: DataFrame, record: PayloadRecord, names: Sequence
     telling = record.decode(keyed.dropna(subset="commit_scn")).where(record.is_decodable() | is_delete())
     states = telling.select("recid", *CHANGE_ORDER, F.when(~is_delete(), values).alias("state"))
     # Both windows and their range summaries read these rows; store them so that they are decoded once.
-    commits = stored(newest(states, ["recid", "commit_scn"], ["pos"]).drop("pos"), new_folder(changes.sparkSession, "states"))
+    commits = stored(
+        newest(states, ["recid", "commit_scn"], ["pos"]).drop("pos"), new_folder(changes.sparkSession, "states")
+    )
 
     marked = history.annotate(commits, before=neighbour(F.col("state")), later=row_count(forward=True))
     starts = marked.where(~F.col("state").eqNullSafe(F.col("before")))
@@ -50,25 +52,26 @@ def history_intervals(changes: DataFrame, record: PayloadRecord, names: Sequence
 def with_edits(changes: DataFrame, record: PayloadRecord, carry: Sequence[str] = ()) -> DataFrame:
     """Each distinct, readable change that is no delete, with ``previous_pos`` and its ``edits`` since that one.
 
-    ``edits`` holds ``field_name``, ``v_m``, ``v_s``, ``old_text`` and ``new_text`` for every cell
-    that differs, absent and empty being equal. Both are null on a record's first change.
+    ``edits`` holds ``place``, ``v_m``, ``v_s``, ``old_text`` and ``new_text`` for every cell that
+    differs, absent and empty being equal. Both columns are null on a record's first change.
     """
     keyed = changes.where(F.col("recid").isNotNull() & ~is_delete())
     history = History(keyed, ["recid"], CHANGE_ORDER)
     kept = ["recid", *CHANGE_ORDER, *carry]
-    decoded = record.decode(distinct_changes(keyed.select(*kept, PAYLOAD))).where(record.is_decodable())
-    # As one text each, cells shuffle at a third of the size and can be compared by hashing.
-    lines = F.transform(
-        F.filter(record.cells(), lambda c: c.text != ""), lambda c: F.concat_ws(" ", c.place, c.m, c.s, c.text)
-    )
-    paired = history.annotate(decoded.select(*kept, lines.alias("lines")), before=neighbour(F.struct("pos", "lines")))
+    decoded = record.decode(distinct_changes(keyed.select(*kept, PAYLOAD), within=["recid"]))
+    readable = decoded.where(record.is_decodable()).select(*kept, record.lines().alias("lines"))
+    paired = history.annotate(readable, before=neighbour(F.struct("pos", "lines")))
     edits = _edits(F.col("before.lines"), F.col("lines"), record)
     return paired.select(*kept, F.col("before.pos").alias("previous_pos"), edits.alias("edits"))
 
 
 def cell_changes(changes: DataFrame, record: PayloadRecord) -> DataFrame:
     """The audit trail: one row per change and cell that it edited."""
-    return with_edits(changes, record).select("pos", "recid", "previous_pos", F.inline("edits"))
+    change = ["pos", "recid", "previous_pos"]
+    # A plain inline makes the optimizer add a size filter, which would compute the edits twice more.
+    edits = with_edits(changes, record).select(*change, F.inline_outer("edits"))
+    field_name = F.explode(record.names_at(F.col("place"))).alias("field_name")
+    return edits.select(*change, field_name, "v_m", "v_s", "old_text", "new_text")
 
 
 def list_deltas(changes: DataFrame, delimiter: str = Marks.segment) -> DataFrame:
@@ -78,7 +81,7 @@ def list_deltas(changes: DataFrame, delimiter: str = Marks.segment) -> DataFrame
     nothing = F.array().cast("array<string>")
     texts = F.transform(binary.segments(F.col(PAYLOAD), delimiter), lambda segment: binary.text_of(segment))
     members = F.coalesce(F.when(~is_delete(), F.array_except(texts, F.array(F.lit(""), null_text()))), nothing)
-    sets = distinct_changes(keyed).select("pos", "recid", "commit_scn", members.alias("members"))
+    sets = distinct_changes(keyed, within=["recid"]).select("pos", "recid", "commit_scn", members.alias("members"))
     paired = history.annotate(sets, before=neighbour(F.col("members")))
 
     before = F.coalesce("before", nothing)
@@ -89,22 +92,21 @@ def list_deltas(changes: DataFrame, delimiter: str = Marks.segment) -> DataFrame
 
 
 def _edits(old_lines: Column, new_lines: Column, record: PayloadRecord) -> Column:
-    """Pair up, by cell, the lines ``place m s text`` that only one of two versions has."""
+    """Parse just the lines that only one of two versions has, and pair them up by cell."""
 
     def only_in(lines: Column, others: Column, is_new: bool) -> Column:
-        def parsed(line: Column) -> Column:
-            cell = F.substring_index(line, " ", 3)
-            text = F.substr(line, F.length(cell) + 2)
-            return F.struct(cell.alias("cell"), F.lit(is_new).alias("is_new"), text.alias("text"))
+        def side(cell: Column) -> Column:
+            at = F.struct(cell.place.alias("place"), cell.m.alias("v_m"), cell.s.alias("v_s"))
+            text = F.when(cell.text != "", cell.text)
+            return F.struct(at.alias("at"), F.lit(is_new).alias("is_new"), text.alias("text"))
 
-        return F.transform(F.array_except(lines, others), parsed)
+        return F.transform(F.array_except(lines, others), lambda line: let(record.cell_of(line), side))
 
-    def edits_of(sides: Column) -> Column:
+    def edit(sides: Column) -> Column:
         old, new = sides[0], F.element_at(sides, -1)
-        place, m, s = (F.split(old.cell, " ")[i] for i in range(3))
-        members = [m.cast("int").alias("v_m"), s.cast("int").alias("v_s")]
-        members += [F.when(~old.is_new, old.text).alias("old_text"), F.when(new.is_new, new.text).alias("new_text")]
-        return F.transform(record.names_at(place), lambda name: F.struct(name.alias("field_name"), *members))
+        texts = F.when(~old.is_new, old.text).alias("old_text"), F.when(new.is_new, new.text).alias("new_text")
+        return F.struct(*[old.at[name].alias(name) for name in ("place", "v_m", "v_s")], *texts)
 
     differing = F.concat(only_in(old_lines, new_lines, is_new=False), only_in(new_lines, old_lines, is_new=True))
-    return F.flatten(F.transform(runs(F.sort_array(differing), "cell"), edits_of))
+    edits = F.transform(runs(F.sort_array(differing), "at"), edit)
+    return F.filter(edits, lambda found: ~found.old_text.eqNullSafe(found.new_text))

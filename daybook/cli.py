@@ -96,7 +96,9 @@ def _changes(spark: SparkSession, options: argparse.Namespace, job: Job) -> Data
 
 
 def _control(spark: SparkSession, options: argparse.Namespace) -> Control:
-    return Control(spark.read.schema(schemas.CONTROL).parquet(options.control), options.control_key, Dating(options.dating))
+    return Control(
+        spark.read.schema(schemas.CONTROL).parquet(options.control), options.control_key, Dating(options.dating)
+    )
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> WarehouseLoad:
@@ -155,7 +157,9 @@ def _add_request_options(parser: argparse.ArgumentParser, dating: Dating) -> arg
     parser.add_argument("--clock", type=datetime.fromisoformat, help="processing time to stamp; else the wall clock")
     parser.add_argument("--strict", action="store_true", help="fail on a field that does not convert")
     parser.add_argument("--free-sql", action="store_true", help="accept any streaming SQL as a transformation")
-    parser.add_argument("--synonym", nargs=2, action="append", default=[], metavar=("OWN", "KNOWN"), help="a site's name")
+    parser.add_argument(
+        "--synonym", nargs=2, action="append", default=[], metavar=("OWN", "KNOWN"), help="a site's name"
+    )
     return parser
 
 

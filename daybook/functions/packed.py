@@ -41,7 +41,8 @@ def unpack(text: Column, separator: str = LIST_SEPARATOR) -> Column:
         )
 
     def cells_of_block(block: Column) -> Column:
-        values = F.when(block.contains(separator), F.split(block, f"{cut}(?!{_SUBVALUE_TAG})")).otherwise(F.array(block))
+        at_untagged = F.split(block, f"{cut}(?!{_SUBVALUE_TAG})")
+        values = F.when(block.contains(separator), at_untagged).otherwise(F.array(block))
         return let(
             _tag_number(block, ""),
             lambda first_m: F.flatten(F.transform(values, lambda value, i: cells_of_value(value, first_m + i))),

@@ -22,7 +22,7 @@ from daybook.functions.text import non_empty
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&#39;": "'", "&amp;": "&"}
 
 # Control characters are listed one by one: Java tests a list by table, and ranges ten times slower.
-_FORBIDDEN = "".join(rf"\x{code:02X}" for code in range(32) if chr(code) not in "\t\n\r") + r"￾-￿"
+_FORBIDDEN = "".join(rf"\x{code:02X}" for code in range(32) if chr(code) not in "\t\n\r") + r"\uFFFE-\uFFFF"
 _SPACE = r"[ \t\r\n]"
 _EQUALS = rf"{_SPACE}*+={_SPACE}*+"
 _NAME = r"(?:(?!\d)\w|:|\p{L})(?:\w++|[-.:·]|\p{L}|\p{M}|\p{N})*+"
@@ -47,7 +47,7 @@ def _element(group: str, content: str) -> str:
 _CONTENT = rf"[^<&\]]++|\](?!\]>)|{_REFERENCE}|{_CDATA}|{_REMARK}"
 _MARGIN = rf"(?:{_SPACE}++|{_REMARK})*+"
 _WELL_FORMED = (
-    rf"\A(?=[^{_FORBIDDEN}]*+\z)﻿?+(?:{_DECLARATION})?+{_MARGIN}(?:{_DOCTYPE}{_MARGIN})?+"
+    rf"\A(?=[^{_FORBIDDEN}]*+\z)\uFEFF?+(?:{_DECLARATION})?+{_MARGIN}(?:{_DOCTYPE}{_MARGIN})?+"
     + _element("root", _element("child", _CONTENT) + "|" + _CONTENT)
     + rf"{_MARGIN}\z"
 )
@@ -89,11 +89,15 @@ def scalar_among(firsts: Column, tag: str) -> Column:
     return _unescaped(F.get(firsts.texts, F.array_position(firsts.tags, tag).cast("int") - 1))
 
 
-def cells(plain: Column, tags: Sequence[str]) -> Column:
-    """The sorted cells of the given tags, cut from the payload in one pass."""
+def elements(plain: Column, tags: Sequence[str]) -> Column:
+    """The elements of the given tags, unparsed, such as ``c3 m="2" s="4">text``; cut out in one pass."""
     wanted = "|".join(re.escape(tag) for tag in tags)
-    elements = F.regexp_extract_all(plain, F.lit(rf"<(?!/)(?<!\A<)((?:{wanted})(?: [^/>]*+)?+(?:>[^<]*+|/>))"), 1)
-    return F.sort_array(F.transform(elements, _cell))
+    return F.regexp_extract_all(plain, F.lit(rf"<(?!/)(?<!\A<)((?:{wanted})(?: [^/>]*+)?+(?:>[^<]*+|/>))"), 1)
+
+
+def cells(plain: Column, tags: Sequence[str]) -> Column:
+    """The sorted cells of the given tags."""
+    return F.sort_array(F.transform(elements(plain, tags), cell_of))
 
 
 def other_tags(plain: Column, tags: Sequence[str]) -> Column:
@@ -102,8 +106,8 @@ def other_tags(plain: Column, tags: Sequence[str]) -> Column:
     return F.array_distinct(F.regexp_extract_all(plain, F.lit(rf"<(?<!\A<)(?!/{unwanted})([^ />]++)"), 1))
 
 
-def _cell(element: Column) -> Column:
-    """``c3 m="2" s="4">text`` as a cell."""
+def cell_of(element: Column) -> Column:
+    """One of a payload's :func:`elements` as a cell."""
 
     def build(head: Column) -> Column:
         m, s = (F.coalesce(F.get(head, i).try_cast("int"), F.lit(1)) for i in (1, 3))

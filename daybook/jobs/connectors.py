@@ -63,7 +63,10 @@ def avro_topic_job(spark: SparkSession, folder: str) -> DataFrame:
     bank, path = Bank(spark, folder), new_folder(spark, "topic")
     incoming = unwrap(spread(bank.messages("transfer.avro")), Codec.AVRO)
     outgoing = transfer_messages(transfer_job(bank).rows(incoming.where("is_readable"), bank.control()))
-    writes = [partial(stored, outgoing, f"{path}/messages"), partial(stored, unreadable(incoming), f"{path}/unreadable")]
+    writes = [
+        partial(stored, outgoing, f"{path}/messages"),
+        partial(stored, unreadable(incoming), f"{path}/unreadable"),
+    ]
     topic, _ = run_together(spark, writes)
     return in_hex(topic)
 

@@ -30,6 +30,7 @@ _OUTGOING = {
     "amount": _avro_double,
     "(banking_date - DATE '1970-01-01')": _avro_long,
 }
+_BRANCHES = [f"if({value} IS NULL, '00', '02' || {write(value)})" for value, write in _OUTGOING.items()]
 
 LANDED_DIGESTS = """
     SELECT 'account_changes' AS feed, * EXCLUDE (xmlrecord),
@@ -52,8 +53,7 @@ PUBLISHED_JSON_MEMBERS = statement(f"""
 """)
 
 PUBLISHED_AVRO_MESSAGES = statement(f"""
-    SELECT msg_partition, msg_offset, rowkey,
-        {" || ".join(f"if({value} IS NULL, '00', '02' || {write(value)})" for value, write in _OUTGOING.items())} AS value_hex
+    SELECT msg_partition, msg_offset, rowkey, {" || ".join(_BRANCHES)} AS value_hex
     FROM (SELECT *, {number("sv['AMOUNT']", "DOUBLE")} AS amount FROM {dated("transfers")})
     WHERE topic = 'transfer.avro'
 """)

@@ -34,7 +34,9 @@ def account_current_state(spark: SparkSession, folder: str) -> DataFrame:
 def account_history_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Write the history of each account's owner, category and currency, as intervals of commit numbers."""
     bank = Bank(spark, folder)
-    intervals = versions.history_intervals(bank.audited(ACCOUNTS), bank.record(ACCOUNTS), ["CUSTOMER", "CATEGORY", "CURRENCY"])
+    intervals = versions.history_intervals(
+        bank.audited(ACCOUNTS), bank.record(ACCOUNTS), ["CUSTOMER", "CATEGORY", "CURRENCY"]
+    )
     return stored(intervals, new_folder(spark, "history"))
 
 

@@ -21,7 +21,8 @@ _IS_DECODABLE = "id IN (SELECT id FROM accounts_documents)"
 ACCOUNT_SNAPSHOT = statement(f"""
     SELECT recid, sv['CUSTOMER'] AS customer, {whole("sv['CATEGORY']")} AS category, sv['CURRENCY'] AS currency,
         {_BALANCE} AS working_balance, commit_scn, commit_ts, n_changes
-    FROM {live("accounts")} JOIN (SELECT recid, count(DISTINCT pos) AS n_changes FROM accounts GROUP BY recid) USING (recid)
+    FROM {live("accounts")}
+    JOIN (SELECT recid, count(DISTINCT pos) AS n_changes FROM accounts GROUP BY recid) USING (recid)
 """)
 
 ACCOUNT_INTERVALS = statement(f"""
@@ -50,7 +51,10 @@ EDITED_CELLS = statement(f"""
         FROM {once("accounts")} WHERE recid IS NOT NULL AND NOT is_delete AND {_IS_DECODABLE}
         QUALIFY previous_pos IS NOT NULL
     ),
-    filled AS (SELECT id, field AS field_name, m AS v_m, s AS v_s, text FROM accounts_cells WHERE field NOT NULL AND text <> '')
+    filled AS (
+        SELECT id, field AS field_name, m AS v_m, s AS v_s, text
+        FROM accounts_cells WHERE field IS NOT NULL AND text <> ''
+    )
     SELECT pos, recid, previous_pos, field_name, v_m, v_s, earlier.text AS old_text, later.text AS new_text
     FROM (FROM pairs JOIN filled ON id = previous_pos) earlier
     FULL JOIN (FROM pairs JOIN filled ON id = pos) later USING (pos, recid, previous_pos, field_name, v_m, v_s)
@@ -128,7 +132,9 @@ MASTER_ROOTS = statement(f"""
 """)
 
 COLLATERAL_GROUPS = statement(f"""
-    WITH RECURSIVE pledges AS (SELECT DISTINCT recid, unnest(lists['ACCOUNT_NO']) AS account FROM {live("collaterals")}),
+    WITH RECURSIVE pledges AS (
+        SELECT DISTINCT recid, unnest(lists['ACCOUNT_NO']) AS account FROM {live("collaterals")}
+    ),
     reached AS (
         SELECT account, min(recid) AS origin FROM pledges GROUP BY account
         UNION

@@ -38,7 +38,8 @@ def conversion_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 def field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """A profile of every dictionary field, for choosing its level, type and width before declaring it."""
-    return payloads.field_profile(_record_feeds(Bank(spark, folder)))
+    bank = Bank(spark, folder)
+    return payloads.field_profile({name: RecordFeed(bank.feed(name), bank.record(name)) for name in RECORD_FEEDS})
 
 
 def dictionary_drift(spark: SparkSession, folder: str) -> DataFrame:

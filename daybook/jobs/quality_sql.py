@@ -11,7 +11,8 @@ FAULTY_PAYLOADS = statement(f"""
         CASE WHEN payload_bytes = 0 THEN if(is_delete, NULL, 'NO_PAYLOAD')
             WHEN feed = 'account_changes' AND id NOT IN (SELECT id FROM accounts_documents) THEN 'MALFORMED'
             WHEN feed = 'rate_changes' AND id NOT IN (SELECT id FROM rates_documents) THEN 'MALFORMED'
-            WHEN feed = 'collateral_changes' AND id IN (SELECT id FROM collaterals_cells WHERE is_damaged) THEN 'BAD_TEXT'
+            WHEN feed = 'collateral_changes' AND id IN (SELECT id FROM collaterals_cells WHERE is_damaged)
+                THEN 'BAD_TEXT'
         END AS reason,
         payload_bytes
     FROM {once("all_changes")} WHERE feed <> 'entry_changes' AND reason IS NOT NULL

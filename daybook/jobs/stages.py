@@ -60,7 +60,11 @@ def mapped_stage_blob(spark: SparkSession, folder: str) -> DataFrame:
 def multivalue_stage(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the exploded, untyped stage of the rate feed, which marks records that have no tiers."""
     bank = Bank(spark, folder)
-    tiers = [Field("CR_BASIC_RATE", level=Level.VM), Field("CR_LIMIT_AMT", level=Level.VM), Field("FEE_CODE", level=Level.VS)]
+    tiers = [
+        Field("CR_BASIC_RATE", level=Level.VM),
+        Field("CR_LIMIT_AMT", level=Level.VM),
+        Field("FEE_CODE", level=Level.VS),
+    ]
     job = Job(bank.record(RATES), [Field("CR_MINIMUM_BAL"), *tiers], carry=["pos"])
     stage = stored(job.multivalue_stage(bank.to_decode(RATES), RUN_CLOCK), new_folder(spark, "multivalue"))
     change = ["pos", "recid", "commit_action", "cr_minimum_bal"]
@@ -86,7 +90,11 @@ def explode_subvalues_only(spark: SparkSession, folder: str) -> DataFrame:
 def explode_packed_lists(spark: SparkSession, folder: str) -> DataFrame:
     """One row per identity document and date of each customer change, aligned from ragged packed lists."""
     stage = Bank(spark, folder).customer_stage()
-    fields = [Field("DOC_TYPE", level=Level.VM), Field("DOC_NO", level=Level.VM), Field("DOC_DATE", "date", level=Level.VS)]
+    fields = [
+        Field("DOC_TYPE", level=Level.VM),
+        Field("DOC_NO", level=Level.VM),
+        Field("DOC_DATE", "date", level=Level.VS),
+    ]
     job = Job(PackedRecord(stage.columns), fields, carry=["msg_id"])
     return job.rows(stage).select("msg_id", "recid", "v_m", "v_s", *job.columns, "flag_status")
 

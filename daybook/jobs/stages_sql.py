@@ -29,7 +29,8 @@ DATES_AT_DELIVERY = statement(f"""
 
 # Without the partition number: which key goes where is the hash function's choice.
 SEQUENCE_WITHIN_KEYS = statement(f"""
-    SELECT pos, rowkey, commit_scn, banking_date, row_number() OVER (PARTITION BY rowkey ORDER BY {CHANGE_ORDER}) AS seq_no
+    SELECT pos, rowkey, commit_scn, banking_date,
+        row_number() OVER (PARTITION BY rowkey ORDER BY {CHANGE_ORDER}) AS seq_no
     FROM {dated(once("all_changes"))} WHERE feed = 'account_changes'
 """)
 
@@ -86,5 +87,7 @@ PRESENT_AND_REMOVED_POSITIONS = statement(f"""
         SELECT c.pos, c.recid, v_m, v_s, NULL, NULL, 'REMOVED', 'D'
         FROM ordered c JOIN own ON own.pos = c.before AND NOT is_tombstone
     )
-    QUALIFY row_number() OVER (PARTITION BY pos, v_m, v_s ORDER BY list_position(['PRESENT', 'REMOVED', 'EMPTY'], origin)) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY pos, v_m, v_s ORDER BY list_position(['PRESENT', 'REMOVED', 'EMPTY'], origin)
+    ) = 1
 """)

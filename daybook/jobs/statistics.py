@@ -38,7 +38,9 @@ def slow_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return lag_model.slow_deliveries(Bank(spark, folder).all_changes(), lag_regression(spark, folder))
 
 
-def volume_forecast(spark: SparkSession, folder: str, week: date = date(2024, 3, 18), training_days: int = 14) -> DataFrame:
+def volume_forecast(
+    spark: SparkSession, folder: str, week: date = date(2024, 3, 18), training_days: int = 14
+) -> DataFrame:
     """Each feed's hourly volume in the week from ``week``: as forecast from the days before it, and as it was."""
     first_day = week - timedelta(training_days)
     volume = forecast.hourly_volume(Bank(spark, folder).all_changes(), list(FEEDS), first_day, training_days + 7)
@@ -48,6 +50,8 @@ def volume_forecast(spark: SparkSession, folder: str, week: date = date(2024, 3,
 def unusual_change_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and store what account changes usually look like, and score each distinct change against that."""
     bank, path = Bank(spark, folder), new_folder(spark, "unusual")
-    traits = unusual.change_traits(bank.audited(ACCOUNTS), bank.record(ACCOUNTS), "WORKING_BALANCE", ROUTINE_ACCOUNT_FIELDS)
+    traits = unusual.change_traits(
+        bank.audited(ACCOUNTS), bank.record(ACCOUNTS), "WORKING_BALANCE", ROUTINE_ACCOUNT_FIELDS
+    )
     traits = stored(traits, f"{path}/traits")
     return unusual.score_changes(traits, stored(unusual.fit_trait_model(traits), f"{path}/model"))

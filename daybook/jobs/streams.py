@@ -81,7 +81,9 @@ def stream_staged_multivalue(spark: SparkSession, folder: str) -> DataFrame:
     bank = Bank(spark, folder)
     job = Job(bank.record(RATES), STAGED_RATE_FIELDS, carry=["pos"])
     replay, sink = _replay(bank.feed(RATES)), _new_sink(spark)
-    _run_with_restart(replay, *writers.through_stages(replay.stream, job, bank.control, new_folder(spark, "stages"), sink))
+    _run_with_restart(
+        replay, *writers.through_stages(replay.stream, job, bank.control, new_folder(spark, "stages"), sink)
+    )
     return sink.read().select("pos", "recid", "rep_ts", "commit_scn", *job.columns, *POSITION_COLUMNS, "banking_date")
 
 
@@ -116,7 +118,9 @@ def stream_multivalue_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed, exploded rate table, kept current by a stream."""
     bank = Bank(spark, folder)
     job = Job(bank.record(RATES), RATE_TIER_FIELDS)
-    return _upserted(bank, RATES, job).select("recid", "pos", "commit_scn", *job.columns, *POSITION_COLUMNS, "banking_date")
+    return _upserted(bank, RATES, job).select(
+        "recid", "pos", "commit_scn", *job.columns, *POSITION_COLUMNS, "banking_date"
+    )
 
 
 def stream_live_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +137,10 @@ def stream_control_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """A stream that sees the control table change under it, with no restart. Earlier rows keep their dates."""
     bank = Bank(spark, folder)
     is_late = f"coalesce({{}} >= TIMESTAMP_NTZ '{CHANGEOVER}', true)"
-    columns = [SqlColumn("phase", f"if({is_late.format('data.replicat_ts')}, 2, 1)"), SqlColumn("update_id", "control.update_id")]
+    columns = [
+        SqlColumn("phase", f"if({is_late.format('data.replicat_ts')}, 2, 1)"),
+        SqlColumn("update_id", "control.update_id"),
+    ]
     job = Job(XmlRecord(()), columns, carry=["pos"])
     replay, sink = _replay(bank.feed(ACCOUNTS), CHANGEOVER), _new_sink(spark)
     versions, published = bank.control().versions, _new_sink(spark, "control")
@@ -176,7 +183,9 @@ def stream_avro_topic(spark: SparkSession, folder: str) -> DataFrame:
     bank = Bank(spark, folder)
     replay, topic = _replay_topic(bank, "transfer.avro"), _new_sink(spark, "topic")
     job, unreadable = transfer_job(bank), _new_sink(spark, "unreadable")
-    writer = writers.messages_to_topic(replay.stream, Codec.AVRO, job, bank.control, transfer_messages, topic, unreadable)
+    writer = writers.messages_to_topic(
+        replay.stream, Codec.AVRO, job, bank.control, transfer_messages, topic, unreadable
+    )
     _run_with_restart(replay, writer)
     return in_hex(topic.read())
 

@@ -15,7 +15,7 @@ from textwrap import dedent
 CLOCK = "TIMESTAMP '2024-04-01 00:00:00'"
 NEWEST_FIRST = "commit_scn DESC NULLS LAST, pos DESC NULLS LAST"
 CHANGE_ORDER = "commit_scn NULLS FIRST, pos"
-FITS_TABLE = "(length(recid) <= 200 AND banking_date IS NOT NULL AND length(coalesce(commit_action, '')) <= 255) IS TRUE"
+FITS_TABLE = "(length(recid) <= 200 AND banking_date IS NOT NULL AND length(concat(commit_action)) <= 255) IS TRUE"
 SINK_ENVELOPE = f"""
     rowkey, lookup_key, recid, op_ts, rep_ts, '2024-04-01 00:00:00.000000' AS current_ts, commit_ts, replicat_ts,
     {CLOCK} AS stream_ts, table_name, commit_scn, commit_action"""
@@ -29,24 +29,25 @@ def whole(text: str, dtype: str = "INT") -> str:
 
 def number(text: str, dtype: str = "DECIMAL(18, 2)") -> str:
     """Text as a decimal or floating-point number."""
-    value = f"TRY_CAST(regexp_extract({text}, '^ *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?) *$', 1) AS {dtype})"
+    numeral = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
+    value = f"TRY_CAST(regexp_extract({text}, '^ *({numeral}) *$', 1) AS {dtype})"
     return f"nullif(nullif({value}, 'inf'), '-inf')" if dtype == "DOUBLE" else value
 
 
 def day(text: str) -> str:
     """Text ``yyyyMMdd`` as a date."""
-    return f"CASE WHEN {text} SIMILAR TO '[0-9]{{8}}' AND {text} >= '0001' THEN try_strptime({text}, '%Y%m%d')::DATE END"
+    return _time(text, "[0-9]{8}", "%Y%m%d") + "::DATE"
 
 
 def minute(text: str) -> str:
     """Text ``yyMMddHHmm`` as a timestamp."""
-    return f"CASE WHEN {text} SIMILAR TO '[0-9]{{10}}' THEN try_strptime('20' || {text}, '%Y%m%d%H%M') END"
+    return _time(f"('20' || {text})", "[0-9]{12}", "%Y%m%d%H%M")
 
 
 def instant(text: str) -> str:
     """A commit or delivery time as a timestamp."""
     shape = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{6}"
-    return f"CASE WHEN {text} SIMILAR TO '{shape}' AND {text} >= '0001' THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S.%f') END"
+    return _time(text, shape, "%Y-%m-%d %H:%M:%S.%f")
 
 
 def token(text: str, delimiter: str = "_", n: int = 2) -> str:
@@ -133,6 +134,10 @@ def statement(sql: str) -> str:
     return f"WITH RECURSIVE {', '.join(used)}\nSELECT * FROM ({sql})" if used else sql
 
 
+def _time(text: str, shape: str, pattern: str) -> str:
+    return f"if({text} SIMILAR TO '{shape}' AND {text} >= '0001', try_strptime({text}, '{pattern}'), NULL)"
+
+
 def _by_field(value: str) -> str:
     return f"map_from_entries(list((field, {value})))"
 
@@ -172,6 +177,7 @@ def _xml_source(name: str, rows: str, schema: str) -> dict[str, str]:
     document = rf"^\s*<(\w+){attributes}(?:/>|>((?:\s*{child})*)\s*</(\w+)>)\s*$"
     character = """CASE WHEN part LIKE '&#%' THEN chr(('0' || part[3:-2])::INT)
         ELSE coalesce(MAP {'&amp;': '&', '&lt;': '<', '&gt;': '>', '&quot;': '"', '&apos;': ''''}[part], part) END"""
+    resolved = f"list_transform(regexp_extract_all(c.text, '&[^;]*;|[^&]+'), lambda part: {character})"
     position = r"coalesce(TRY_CAST(regexp_extract(c.attributes, '\s{}\s*=\s*.([0-9]+)', 1) AS INT), 1)"
     return {
         f"{name}_documents": f"""
@@ -185,7 +191,7 @@ def _xml_source(name: str, rows: str, schema: str) -> dict[str, str]:
                 AND len(list_filter(children, lambda c: c.closing NOT IN ('', c.tag))) = 0""",
         f"{name}_cells": f"""
             SELECT id, c.tag AS place, field_name AS field, {position.format("m")} AS m, {position.format("s")} AS s,
-                {joined(f"list_transform(regexp_extract_all(c.text, '&[^;]*;|[^&]+'), lambda part: {character})", "")} AS text
+                {joined(resolved, "")} AS text
             FROM (SELECT id, unnest(children) AS c FROM {name}_documents)
             LEFT JOIN field_dictionary ON schema_name = '{schema}' AND xml_tag = c.tag""",
         name: _with_fields(rows, f"{name}_cells"),
@@ -195,7 +201,8 @@ def _xml_source(name: str, rows: str, schema: str) -> dict[str, str]:
 def _cut(source: str, piece: str, mark: str, number: str) -> str:
     """A row per piece of spaced hex text, cut at one byte."""
     pieces = f"string_split({piece}, '{mark} ')"
-    return f"(SELECT * REPLACE (unnest({pieces}) AS {piece}), generate_subscripts({pieces}, 1)::INT AS {number} FROM {source})"
+    numbers = f"generate_subscripts({pieces}, 1)::INT"
+    return f"(SELECT * REPLACE (unnest({pieces}) AS {piece}), {numbers} AS {number} FROM {source})"
 
 
 def _segments(table: str) -> str:

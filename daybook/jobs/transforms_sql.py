@@ -17,7 +17,8 @@ JOINED_AND_PICKED_LISTS = statement(f"""
 INPUTTER_HISTORIES = f"SELECT msg_id, recid, {inputters('inputter_multivalue')} AS inputter_his FROM customer_mapped"
 
 TRANSFORMED_ENTRIES = statement(f"""
-    SELECT msg_id, {day("lists['DOC_DATE'][1]")} AS first_doc_date, {minute("lists['DATE_TIME'][2]")} AS previous_change,
+    SELECT msg_id, {day("lists['DOC_DATE'][1]")} AS first_doc_date,
+        {minute("lists['DATE_TIME'][2]")} AS previous_change,
         left(lists['NAME'][2], 35) AS second_name, {token("lists['INPUTTER'][1]")} AS last_user,
         {token("lists['INPUTTER'][1]", n=1)} AS last_terminal, left(lists['STREET'][1], 10) AS street_start
     FROM customers
@@ -26,7 +27,8 @@ TRANSFORMED_ENTRIES = statement(f"""
 FUNCTION_COLUMNS = statement(f"""
     SELECT pos, recid, upper(sv['CURRENCY']) AS ccy, trim(sv['ACCOUNT_TITLE'], ' ') AS title_trimmed,
         length(sv['ACCOUNT_TITLE'])::INT AS title_length, substring(sv['ACCOUNT_TITLE'], 5, 10) AS title_middle,
-        replace(sv['AUTHORISER'], '_', '-') AS authoriser_dashed, {token("sv['LOCALREF_CHANNEL']", n=3)} AS channel_detail
+        replace(sv['AUTHORISER'], '_', '-') AS authoriser_dashed,
+        {token("sv['LOCALREF_CHANNEL']", n=3)} AS channel_detail
     FROM accounts
 """)
 

@@ -39,7 +39,9 @@ def new_warehouse(
 ) -> WarehouseLoad:
     """A load into a new, empty Parquet table, with a folder for its rejects beside it."""
     path = new_folder(spark, "warehouse")
-    return WarehouseLoad(job, ParquetTable(spark, f"{path}/table"), BatchFolder(spark, f"{path}/rejects"), order, flag_removed)
+    return WarehouseLoad(
+        job, ParquetTable(spark, f"{path}/table"), BatchFolder(spark, f"{path}/rejects"), order, flag_removed
+    )
 
 
 def account_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,7 +152,9 @@ def warehouse_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys of the exploded rate table that a plain insert would violate: why it needs an upsert."""
     bank = Bank(spark, folder)
-    job = Job(bank.record(RATES), [Field("CR_BASIC_RATE", level=Level.VM), Field("FEE_AMT", level=Level.VS)], carry=["pos"])
+    job = Job(
+        bank.record(RATES), [Field("CR_BASIC_RATE", level=Level.VM), Field("FEE_AMT", level=Level.VS)], carry=["pos"]
+    )
     rows = job.rows(bank.to_decode(RATES), bank.control(Dating.AT_DELIVERY)).dropna(subset=["recid", "banking_date"])
     return duplicate_keys(rows, ["recid", "banking_date", "v_m", "v_s"])
 

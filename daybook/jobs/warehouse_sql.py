@@ -41,7 +41,9 @@ _PLEDGE_ROWS = f"""
         FROM own
         UNION ALL BY NAME
         SELECT c.*, earlier.v_m, earlier.v_s, 'D' AS flag_status
-        FROM (SELECT *, lag(pos) OVER (PARTITION BY recid ORDER BY {CHANGE_ORDER}) AS before FROM {once("collaterals")}) c
+        FROM (
+            SELECT *, lag(pos) OVER (PARTITION BY recid ORDER BY {CHANGE_ORDER}) AS before FROM {once("collaterals")}
+        ) c
         JOIN own earlier ON earlier.pos = c.before AND NOT earlier.is_tombstone
         ANTI JOIN own ON own.pos = c.pos AND own.v_m = earlier.v_m
     )
@@ -67,7 +69,8 @@ MERGED_ACCOUNT_TABLE = statement(f"""
         SELECT *, true AS is_incoming FROM ({_account_rows(at_delivery=True)})
         UNION ALL BY NAME SELECT *, false AS is_incoming FROM dw_account
     )
-    SELECT * EXCLUDE (is_incoming) FROM {newest("candidates", _KEY, order="commit_scn DESC NULLS LAST, is_incoming DESC")}
+    SELECT * EXCLUDE (is_incoming)
+    FROM {newest("candidates", _KEY, order="commit_scn DESC NULLS LAST, is_incoming DESC")}
 """)
 
 RELOADED_ACCOUNT_TABLE = statement(f"""
@@ -76,7 +79,11 @@ RELOADED_ACCOUNT_TABLE = statement(f"""
 """)
 
 BACKFILL_TOTALS = statement(f"""
-    WITH records AS ({" UNION ALL ".join(f"SELECT * EXCLUDE (xmlrecord) FROM {name}" for name in ("accounts", "rates", "collaterals"))})
+    WITH records AS (
+        SELECT * EXCLUDE (xmlrecord) FROM accounts
+        UNION ALL SELECT * EXCLUDE (xmlrecord) FROM rates
+        UNION ALL SELECT * EXCLUDE (xmlrecord) FROM collaterals
+    )
     SELECT feed, banking_date, count(*) AS n_rows, count(*) FILTER (is_delete) AS n_deletes,
         coalesce(sum(list_count(map_values(sv))), 0)::BIGINT AS n_values, max(commit_scn) AS max_scn
     FROM {newest(dated("records", at_delivery=True), f"feed, {_KEY}", FITS_TABLE)}

@@ -70,5 +70,8 @@ def lag_micros() -> Column:
 
 
 def distinct_changes(changes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """One row per change. Delivery is at least once, and rows with the same ``pos`` are copies."""
+    """One row per change. Delivery is at least once, and rows with the same ``pos`` are copies.
+
+    Name ``feed`` in ``within`` where feeds are mixed, and any column whose filters should pass this step.
+    """
     return changes.dropDuplicates([*within, "pos"])

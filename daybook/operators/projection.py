@@ -64,7 +64,9 @@ def with_values(rows: DataFrame, fields: Mapping[str, Field], functions: Functio
         rows = rows.withColumns(wrapped)
     if typed := {name: field for name, field in fields.items() if field.dtype != "string"}:
         schema = rows.schema
-        rows = rows.withColumns({name: _cast(F.col(name), schema[name].dataType, f, strict) for name, f in typed.items()})
+        rows = rows.withColumns(
+            {name: _cast(F.col(name), schema[name].dataType, f, strict) for name, f in typed.items()}
+        )
     return rows
 
 

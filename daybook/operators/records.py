@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.fields import SEGMENT
 from daybook.functions import binary, cells, packed, xml
-from daybook.functions.arrays import once
+from daybook.functions.arrays import let, once
 from daybook.functions.binary import Marks
 from daybook.functions.cells import LIST_SEPARATOR
 from daybook.functions.text import null_text, utf8
@@ -89,6 +89,14 @@ class PayloadRecord(Record):
     def unknown_places(self) -> Column:
         """The distinct places in a payload that the dictionary does not name."""
 
+    def lines(self) -> Column:
+        """Every cell as one text, which is far cheaper to shuffle and to compare. Equal lines are equal cells."""
+        return F.transform(self.cells(), lambda c: F.concat_ws(" ", c.m, c.s, c.place, c.text))
+
+    def cell_of(self, line: Column) -> Column:
+        """One of the :meth:`lines` as a cell."""
+        return let(F.split(line, " ", 4), lambda p: cells.cell(p[0].cast("int"), p[1].cast("int"), p[2], p[3]))
+
 
 class XmlRecord(PayloadRecord):
     """XML payloads with one child element per cell, found by tag."""
@@ -117,6 +125,12 @@ class XmlRecord(PayloadRecord):
     def unknown_places(self) -> Column:
         return xml.other_tags(F.col(_DECODED), sorted(self.places.values()))
 
+    def lines(self) -> Column:
+        return xml.elements(F.col(_DECODED), sorted(self.places.values()))
+
+    def cell_of(self, line: Column) -> Column:
+        return xml.cell_of(line)
+
     def _cells_at(self, places: Sequence[str]) -> Column:
         return xml.cells(F.col(_DECODED), places)
 

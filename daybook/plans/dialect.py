@@ -40,9 +40,12 @@ _WORDS = {
 }
 _GIVES_TEXT = re.compile(
     r"(?is)(?:array_join|concat|concat_ws|format_date|format_timestamp|initcap|[lu]case|lower|[lr]pad|regexp_extract"
-    r"|regexp_replace|replace|substring|timestamptostring|token_field|trim|upper)\(|cast\(.*AS string\s*\)|.*xmlrecord\["
+    r"|regexp_replace|replace|substring|timestamptostring|token_field|trim|upper)\("
+    r"|cast\(.*AS string\s*\)|.*xmlrecord\["
+)
+_TEXT_OPERAND = re.compile(
+    r"(?i)__text\d|\$|\b(?:rowkey|lookup_key|recid|(?:op|rep|current)_ts|table_name|commit_action)\b"
 )
-_TEXT_OPERAND = re.compile(r"(?i)__text\d|\$|\b(?:rowkey|lookup_key|recid|(?:op|rep|current)_ts|table_name|commit_action)\b")
 _LITERAL = re.compile(r"'((?:[^']|'')*)'")
 _INNERMOST = re.compile(r"([\w.$]*)(?:\(([^][()]*)\)|\[([^][()]*)\])")
 _SUM = re.compile(r"[\w.$]+(?:\s*\+\s*[\w.$]+)+")
@@ -59,7 +62,9 @@ def to_spark_sql(sql: str, synonyms: Mapping[str, str] | None = None) -> str:
         return f"__{'text' if is_text else 'value'}{len(finished) - 1}"
 
     def restore(text: str) -> str:
-        joined = _SUM.sub(lambda chain: chain[0].replace("+", "||") if _TEXT_OPERAND.search(chain[0]) else chain[0], text)
+        joined = _SUM.sub(
+            lambda chain: chain[0].replace("+", "||") if _TEXT_OPERAND.search(chain[0]) else chain[0], text
+        )
         return _HELD.sub(lambda name: finished[int(name[1])], joined).strip()
 
     def respell(brackets: re.Match) -> str:

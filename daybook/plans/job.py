@@ -129,7 +129,8 @@ class Job:
             raise DeclarationError("only a job with VM or VS fields has positions to remove")
         keyed = changes.where(F.col("recid").isNotNull())
         history = History(keyed, ["recid"], CHANGE_ORDER)
-        rows = explode_with_removed(self._per_change(distinct_changes(keyed)), self._positions, history, earlier)
+        decoded = self._per_change(distinct_changes(keyed, within=["recid"]))
+        rows = explode_with_removed(decoded, self._positions, history, earlier)
         return self._finish(self._with_position_texts(rows), self._late, clock)
 
     def multivalue_stage(self, changes: DataFrame, clock: datetime | None = None) -> DataFrame:

@@ -81,7 +81,10 @@ class WarehouseLoad:
         dated = control.date(with_audit(changes), keep_unmatched=True)
         is_due = F.col("banking_date") == F.lit(day)
         rows = self._table_rows(dated, clock).where(is_due)
-        steps = [lambda: self.table.rebuild(day, rows, self.key, self.order), lambda: self.set_aside(dated.where(is_due))]
+        steps = [
+            lambda: self.table.rebuild(day, rows, self.key, self.order),
+            lambda: self.set_aside(dated.where(is_due)),
+        ]
         run_together(changes.sparkSession, steps)
 
     def upsert(self, dated: DataFrame, clock: datetime | None = None) -> None:
@@ -93,7 +96,9 @@ class WarehouseLoad:
     def set_aside(self, dated: DataFrame, batch_id: int | str | None = None) -> None:
         """Keep the dated changes that do not fit the table. Nothing is decoded for this."""
         rejected = dated.where(F.col("control").isNotNull() & ~fits_table())
-        self.rejects.append(with_reasons(rejected, self._tie_breaks), uuid.uuid4().hex if batch_id is None else batch_id)
+        self.rejects.append(
+            with_reasons(rejected, self._tie_breaks), uuid.uuid4().hex if batch_id is None else batch_id
+        )
 
     def _table_rows(self, dated: DataFrame, clock: datetime | None, earlier: DataFrame | None = None) -> DataFrame:
         if self.flag_removed:

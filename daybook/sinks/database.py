@@ -65,7 +65,12 @@ class DatabaseTable:
     """
 
     def __init__(
-        self, spark: SparkSession, url: str, name: str, properties: Mapping[str, str] | None = None, connections: int = 8
+        self,
+        spark: SparkSession,
+        url: str,
+        name: str,
+        properties: Mapping[str, str] | None = None,
+        connections: int = 8,
     ) -> None:
         self.name = name
         self.dialect = DIALECTS.get(url.split(":")[1], SqlDialect())
@@ -78,7 +83,9 @@ class DatabaseTable:
         """Whether the table has been created."""
         return bool(self._stored_columns())
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], touched: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], order: Sequence[str], touched: DataFrame | None = None
+    ) -> None:
         """Insert new keys, and update stored ones from rows that are later in ``order``.
 
         The table and new columns are created if need be. ``touched`` is not needed: the index finds the rows.
@@ -139,7 +146,7 @@ class DatabaseTable:
         self._create_or_widen(rows.schema, key)
         clobs = [name for name, dtype in rows.dtypes if dtype == "string" and self.dialect.sends_clobs]
         as_sent = replace(self.dialect, text="CLOB") if clobs else self.dialect
-        with self._scratch_table(rows.schema, as_sent) as sent, self._scratch_table(rows.schema, self.dialect) as staged:
+        with self._scratch(rows.schema, as_sent) as sent, self._scratch(rows.schema, self.dialect) as staged:
             writer = rows.toDF(*map(str.upper, rows.columns)).write.option("numPartitions", self._connections)
             writer.jdbc(self._url, _quoted(sent), "append", self._properties)
             values = [_CLOB_AS_TEXT.format(_quoted(name)) if name in clobs else _quoted(name) for name in rows.columns]
@@ -147,7 +154,7 @@ class DatabaseTable:
             yield staged
 
     @contextmanager
-    def _scratch_table(self, schema: T.StructType, dialect: SqlDialect) -> Iterator[str]:
+    def _scratch(self, schema: T.StructType, dialect: SqlDialect) -> Iterator[str]:
         name = f"stage_{uuid.uuid4().hex[:20]}"
         self._execute(create_statement(name, schema, dialect))
         try:

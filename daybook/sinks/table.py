@@ -60,7 +60,9 @@ class ParquetTable:
             raise FileNotFoundError(f"there is no table at {self._folder.path}")
         return self._read(manifest, partitions)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], order: Sequence[str], touched: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], order: Sequence[str], touched: DataFrame | None = None
+    ) -> None:
         """Keep, per key, the row that is last in ``order`` among the stored and the given ones.
 
         The stored row wins a tie, so applying the same rows again changes nothing. The key must

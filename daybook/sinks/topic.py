@@ -55,5 +55,7 @@ def to_messages(
 
 def from_json_messages(messages: DataFrame, members: T.StructType) -> DataFrame:
     """Read published JSON messages back: their key and value as text, then the typed members."""
-    texts = messages.select(F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("msg_value"))
+    texts = messages.select(
+        F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("msg_value")
+    )
     return texts.select("*", F.inline(F.array(F.from_json("msg_value", members, _JSON_OPTIONS))))

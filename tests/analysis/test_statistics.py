@@ -58,7 +58,9 @@ def test_distinct_records_are_within_five_percent(spark, tables):
 def test_any_range_of_days_is_estimated_from_the_sketches_alone(spark, sample):
     first, last = date(2024, 3, 6), date(2024, 3, 12)
     daily = sketches.daily_record_sketches(Bank(spark, sample).all_changes())
-    estimates = dict(tuples(sketches.distinct_records(daily, first, last).where("period_name = 'ALL'"), "feed", "approx_records"))
+    estimates = dict(
+        tuples(sketches.distinct_records(daily, first, last).where("period_name = 'ALL'"), "feed", "approx_records")
+    )
     changes = all_changes(sample).dropna(subset="commit_day")
     exact = changes[changes.commit_day.between(first, last)].groupby("feed").recid.nunique()
     assert estimates == pytest.approx(exact.to_dict(), rel=0.05)
@@ -83,7 +85,9 @@ def test_the_lag_model_is_the_least_squares_fit_and_finds_the_slow_changes(spark
         coefficients, squares, *_ = np.linalg.lstsq(design(normal), np.log(normal.lag / 1e6))
         error = np.sqrt(squares[0] / len(normal))
         assert models[name][1:] == pytest.approx((len(normal), *coefficients, error), rel=1e-8)
-        slow += [(name, pos) for pos in changes.pos[np.log(changes.lag / 1e6) - design(changes) @ coefficients >= 3 * error]]
+        slow += [
+            (name, pos) for pos in changes.pos[np.log(changes.lag / 1e6) - design(changes) @ coefficients >= 3 * error]
+        ]
     assert tuples(statistics.slow_deliveries(spark, tables), "feed", "pos") == sorted(slow)
 
 
@@ -92,7 +96,9 @@ def test_the_lag_model_is_the_least_squares_fit_and_finds_the_slow_changes(spark
 )
 def test_a_fit_that_is_not_unique_is_null(spark, points):
     changes = [
-        change(i, "x" * size, op_ts=f"2024-01-15 {hour}:00:00.000000", current_ts=f"2024-01-15 {hour}:00:0{i + 1}.000000")
+        change(
+            i, "x" * size, op_ts=f"2024-01-15 {hour}:00:00.000000", current_ts=f"2024-01-15 {hour}:00:0{i + 1}.000000"
+        )
         for i, (size, hour) in enumerate(points)
     ]
     model = lag_model.fit_lag_model(with_audit(feed(spark, *changes)).withColumn("feed", F.lit("f")))
@@ -115,7 +121,9 @@ def test_the_forecast_beats_repeating_last_week_on_held_out_hours(spark, tables)
 def test_the_forecast_does_not_look_ahead(spark, sample):
     def predictions(changes):
         volume = forecast.hourly_volume(changes, [*FEEDS, "silent"], date(2024, 3, 4), 21)
-        return tuples(forecast.forecast_volume(volume, FORECAST_START.date()), "feed", "hour_start", "predicted_changes")
+        return tuples(
+            forecast.forecast_volume(volume, FORECAST_START.date()), "feed", "hour_start", "predicted_changes"
+        )
 
     changes = Bank(spark, sample).all_changes()
     assert predictions(changes) == predictions(changes.where(F.col("op_ts") < str(FORECAST_START)).repartition(5))

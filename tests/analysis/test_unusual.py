@@ -25,10 +25,13 @@ FAULTS = {
 
 @pytest.mark.parametrize("fault", FAULTS)
 def test_a_planted_bulk_update_ranks_in_the_top_two_percent(spark, sample, tmp_path, fault):
-    sql = f"SELECT {', '.join(ENVELOPE)}, xmlrecord FROM {live('accounts')} WHERE sv['CURRENCY'] IS NOT NULL ORDER BY pos"
+    columns = ", ".join([*ENVELOPE, "xmlrecord"])
+    sql = f"SELECT {columns} FROM {live('accounts')} WHERE sv['CURRENCY'] IS NOT NULL ORDER BY pos"
     victims = [row for row in run_sql(sample, statement(sql)).to_pylist() if BALANCE.search(row["xmlrecord"])][:25]
     when = {"scn": str(10**15), "op_ts": "2024-03-25 10:01:00.000000"}
-    planted = [row | when | {"pos": f"bad{i}", "xmlrecord": FAULTS[fault](row["xmlrecord"])} for i, row in enumerate(victims)]
+    planted = [
+        row | when | {"pos": f"bad{i}", "xmlrecord": FAULTS[fault](row["xmlrecord"])} for i, row in enumerate(victims)
+    ]
 
     bank = Bank(spark, sample)
     changes = with_audit(bank.feed(ACCOUNTS).union(feed(spark, *planted)))

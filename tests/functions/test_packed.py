@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from daybook.functions import cells, packed
 from tests.support import evaluate
 
-PIECES = st.lists(st.sampled_from(["1", "2", "0", "s", ":", "1:", "s2:", "_", "A", "null", " "]), max_size=4).map("".join)
+PARTS = st.sampled_from(["1", "2", "0", "s", ":", "1:", "s2:", "_", "A", "null", " "])
+PIECES = st.lists(PARTS, max_size=4).map("".join)
 TEXTS = st.lists(st.lists(PIECES, min_size=1, max_size=6).map("#".join), min_size=60, max_size=60)
-examples = settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+examples = settings(
+    max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 
 
 def unpacked_by_hand(text):

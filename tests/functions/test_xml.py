@@ -22,9 +22,10 @@ WELL_FORMED = [
     "<row><a> padded </a><a m='2' s='3'>x</a><a s=\"2\" m=\"4\">y</a><a s='5'>z</a></row>",
     '<row><a m="1">explicit</a><ab m="1" s="1">ones</ab><ab m="10" s="1">ten</ab><ab m="1" s="11">eleven</ab></row>',
     '<row><a  m = "02"\n note="m=\'9\' >" >x</a ></row >\n',
-    "<row id='1' xml:space='preserve'><a>&amp;lt; &lt;&gt;&quot;&apos;&#39;&#38;amp;&#x3C;&#0065;&#x1F600;&#xFEFF;</a></row>",
+    "<row id='1' xml:space='preserve'><a>&amp;lt; &lt;&gt;&quot;&apos;&#39;</a></row>",
+    "<row><a>&#38;amp;&#x3C;&#0065;&#x1F600;&#xFEFF;</a></row>",
     "<row><a>one<!-- <a>hidden</a> -->two<![CDATA[<&amp;>]]>three<?note x?></a></row>",
-    '﻿<?xml version="1.0"?>\n<!-- c --><!DOCTYPE row><row>loose<a>a>b ]] c</a>text</row><!-- d -->',
+    '\uFEFF<?xml version="1.0"?>\n<!-- c --><!DOCTYPE row><row>loose<a>a>b ]] c</a>text</row><!-- d -->',
     "<row><a>line\r\nbreaks\r&#13;</a><A>upper</A><é>accent</é><a.b>dot</a.b><aXb>no dot</aXb></row>",
     "<row>" + "".join(f'<a m="{m}">{"&amp;x" * 50}</a>' for m in range(5000, 0, -1)) + "</row>",
     "<row><a><![CDATA[" + "long] " * 20000 + "]]>" + "&#233;" * 5000 + "</a></row>",
@@ -46,7 +47,7 @@ MALFORMED = [
     "<row><a>&#xD800;</a></row>",
     "<row><a>&#99999999999;</a></row>",
     "<row><a>\x01</a></row>",
-    "<row><a>￿</a></row>",
+    "<row><a>\uFFFF</a></row>",
     "<row><a>]]></a></row>",
     '<row><a m="2" m="3">x</a></row>',
     '<row id="1" id="2"/>',
@@ -66,7 +67,8 @@ def parsed_by_library(document):
         return None
     cells = sorted((int(child.get("m", 1)), int(child.get("s", 1)), child.tag, child.text or "") for child in root)
     first = next((text for m, s, tag, text in cells if (m, s, tag) == (1, 1, "a") and text), None)
-    return [cell for cell in cells if cell[2] in KNOWN], first, first, sorted({child.tag for child in root} - set(KNOWN))
+    others = sorted({child.tag for child in root} - set(KNOWN))
+    return [cell for cell in cells if cell[2] in KNOWN], first, first, others
 
 
 def parsed_by_spark(spark, documents):

@@ -18,11 +18,67 @@ from daybook.sources.schemas import ENVELOPE, PAYLOAD
 
 START = datetime(2024, 3, 4)
 ACCOUNT_IDS = ["79927398713", "18", "A", "A ", "a", "", "é😀", "😀" * 200, "x" * 201, *map(str, range(100, 112))]
-TEXTS = ["", " ", "Ann", " Ann ", "ann", "a#b", "1:x", "s2:y", "R&D <1>", "&amp;", "null", "1_Xnull", "7_ANN_X", "_", "SYS"]
-TEXTS += ["a|b~", "^*", "Nguyễn 😀", "it's \"so\"", "two\nlines\t", " ", "x" * 60]
-NUMBERS = ["0", "-0.00", "12", " 12 ", "+7", "007", "1.005", "-1.005", ".5", "5.", "1e3", "1E-2", "999.995", "50", "33.33"]
-NUMBERS += ["1,000.00", "1d", "NaN", "Infinity", "1e400", "0x1F", "١٢", "\t1", "2147483648", "99999999999999999", "", "-"]
-DATES = ["20240229", "20230229", "20240310", "2024011", "202401150", " 20240115", "2024-01-15", "00010101", "00000101", ""]
+TEXTS = [
+    "",
+    " ",
+    "Ann",
+    " Ann ",
+    "ann",
+    "a#b",
+    "1:x",
+    "s2:y",
+    "R&D <1>",
+    "&amp;",
+    "null",
+    "1_Xnull",
+    "7_ANN_X",
+    "_",
+    "SYS",
+]
+TEXTS += ["a|b~", "^*", "Nguyễn 😀", "it's \"so\"", "two\nlines\t", "\u00A0", "x" * 60]
+NUMBERS = [
+    "0",
+    "-0.00",
+    "12",
+    " 12 ",
+    "+7",
+    "007",
+    "1.005",
+    "-1.005",
+    ".5",
+    "5.",
+    "1e3",
+    "1E-2",
+    "999.995",
+    "50",
+    "33.33",
+]
+NUMBERS += [
+    "1,000.00",
+    "1d",
+    "NaN",
+    "Infinity",
+    "1e400",
+    "0x1F",
+    "١٢",
+    "\t1",
+    "2147483648",
+    "99999999999999999",
+    "",
+    "-",
+]
+DATES = [
+    "20240229",
+    "20230229",
+    "20240310",
+    "2024011",
+    "202401150",
+    " 20240115",
+    "2024-01-15",
+    "00010101",
+    "00000101",
+    "",
+]
 MINUTES = ["2403100230", "9901151030", "2413011030", "2401012400", "240101103", ""]
 KINDS = {
     "DATE_TIME": MINUTES,
@@ -103,7 +159,9 @@ class _Maker:
                     "scn": self.mostly(scn, None, "", " 099 ", "1.0", "-9223372036854775808", "9223372036854775808"),
                     "op_type": self.mostly(self.pick("IUUUUD"), None, "d", "D ", "U" * 255, "U" * 256),
                     "op_ts": self.time_text(committed),
-                    "current_ts": self.time_text(committed + timedelta(seconds=self.pick([0, 1.5, 60, 300, -5, 86400]))),
+                    "current_ts": self.time_text(
+                        committed + timedelta(seconds=self.pick([0, 1.5, 60, 300, -5, 86400]))
+                    ),
                     "pos": f"{number:020d}",
                     "xid": self.mostly(f"x{self.random.randrange(40)}", None, ""),
                     PAYLOAD: payload(),
@@ -175,7 +233,23 @@ class _Maker:
         return messages
 
     def packed(self, field):
-        tags = ["", "", "1:", "2:", "2:", "s2:", "s3:", "s1:", "0:", "s0:", ":", "s:", "007:", "999999999:", "1234567890:"]
+        tags = [
+            "",
+            "",
+            "1:",
+            "2:",
+            "2:",
+            "s2:",
+            "s3:",
+            "s1:",
+            "0:",
+            "s0:",
+            ":",
+            "s:",
+            "007:",
+            "999999999:",
+            "1234567890:",
+        ]
         return self.mostly("#".join(self.pick(tags) + self.text(field) for _ in range(self.random.randrange(6))), None)
 
     def customers(self, rows):

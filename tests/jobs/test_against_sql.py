@@ -122,7 +122,10 @@ def results(request, spark):
         # Let the busiest keys of even these small tables count as hot.
         patch.setattr("daybook.operators.skew.MIN_PIECE_ROWS", 10)
         pool = ThreadPoolExecutor(4)
-        yield {(p["job"], p["tables"]): pool.submit(run, p["job"], request.getfixturevalue(p["tables"])) for p in selected}
+        yield {
+            (case["job"], case["tables"]): pool.submit(run, case["job"], request.getfixturevalue(case["tables"]))
+            for case in selected
+        }
         pool.shutdown(cancel_futures=True)
 
 

@@ -30,7 +30,9 @@ def feed_scans(plan):
 
 @pytest.mark.parametrize("dating", Dating)
 @pytest.mark.parametrize(("name", "fields"), [(ACCOUNTS, sinks.ACCOUNT_FIELDS), (RATES, sinks.RATE_FEE_FIELDS)])
-def test_a_job_scans_and_decodes_once_in_the_jvm_and_shuffles_only_the_control_table(spark, sample, name, fields, dating):
+def test_a_job_scans_and_decodes_once_in_the_jvm_and_shuffles_only_the_control_table(
+    spark, sample, name, fields, dating
+):
     bank = Bank(spark, sample)
     job = Job(bank.record(name), fields)
     rows = job.rows(bank.feed(name), bank.control(dating))

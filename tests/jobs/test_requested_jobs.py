@@ -54,7 +54,9 @@ def test_every_column_of_every_request_is_reported(request, spark, tables):
     folder = request.getfixturevalue(tables)
     expected = [(name, 0, None, None, None, None) for name in REFUSED]
     for (name, source), columns in SINKS.items():
-        figures = ", ".join(f"[count(*), count({sql}), count(DISTINCT {sql})] AS {column}" for column, sql in columns.items())
+        figures = ", ".join(
+            f"[count(*), count({sql}), count(DISTINCT {sql})] AS {column}" for column, sql in columns.items()
+        )
         counted = run_sql(folder, statement(f"SELECT {figures} FROM {dated(source)}")).to_pylist()[0]
         expected += [(name, number, column, *counted[column]) for number, column in enumerate(columns, 1)]
     assert tuples(sinks.requested_jobs_run(spark, folder)) == sorted(expected, key=lambda row: row[:2])

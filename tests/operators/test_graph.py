@@ -30,7 +30,8 @@ def test_roots_of_deep_chains_hubs_loops_and_dangling_links(spark):
 
 
 def test_nothing_but_loops_ends(spark):
-    assert tuples(resolve_roots(frame(spark, [(1, 2), (2, 1)], "node int, parent int"))) == [(1, None, None), (2, None, None)]
+    roots = resolve_roots(frame(spark, [(1, 2), (2, 1)], "node int, parent int"))
+    assert tuples(roots) == [(1, None, None), (2, None, None)]
 
 
 def test_components_of_a_long_chain_a_hub_and_random_clusters(spark):

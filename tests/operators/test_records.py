@@ -42,7 +42,9 @@ def test_payload_formats_agree(spark, record, payload):
 
 
 def test_decoded_stages_agree_with_the_payload(spark):
-    lists = frame(spark, [[packed for _, _, packed in FIELDS.values()]], ", ".join(f"{n}_multivalue string" for n in FIELDS))
+    lists = frame(
+        spark, [[packed for _, _, packed in FIELDS.values()]], ", ".join(f"{n}_multivalue string" for n in FIELDS)
+    )
     assert read_fields(PackedRecord(lists.columns), lists) == FIELDS
     stage = mapped_stage(feed(spark, change(1, XML)), XmlRecord(DICTIONARY))
     assert read_fields(StagedRecord(XmlRecord(DICTIONARY)), stage) == FIELDS
@@ -56,7 +58,9 @@ def test_the_mapped_stage_takes_a_separator_and_lists_fields_that_share_a_tag(sp
 
 def test_a_damaged_piece_empties_only_its_own_cell(spark):
     record = BinaryRecord(DICTIONARY)
-    decoded = record.decode(feed(spark, change(1, b"\xc3\xfd\xa9\xfe5.5"), change(2, b"a\xfe\xfe\xfe\xfe\xfeb"), change(3, None)))
+    decoded = record.decode(
+        feed(spark, change(1, b"\xc3\xfd\xa9\xfe5.5"), change(2, b"a\xfe\xfe\xfe\xfe\xfeb"), change(3, None))
+    )
     described = "pos", record.is_damaged(), record.packed("NAME"), record.scalar("RATE"), record.unknown_places()
     assert [row[1:] for row in tuples(decoded, *described)] == [
         (True, "1:#2:", "5.5", []),

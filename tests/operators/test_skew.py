@@ -15,7 +15,12 @@ def test_measures_do_not_depend_on_where_histories_are_cut(spark, monkeypatch, p
     monkeypatch.setattr(skew, "MIN_PIECE_ROWS", piece_rows)
     rng = random.Random(3)
     rows = [
-        (rng.choice(["hot", "hot", None, f"k{rng.randrange(50)}"]), rng.choice([None, *range(9)]), i, rng.choice([None, i % 97]))
+        (
+            rng.choice(["hot", "hot", None, f"k{rng.randrange(50)}"]),
+            rng.choice([None, *range(9)]),
+            i,
+            rng.choice([None, i % 97]),
+        )
         for i in range(900)
     ]
     expected = {}
@@ -50,7 +55,9 @@ def skewed_changes(spark, hot_scn, hot_pos):
     )
 
 
-@pytest.mark.parametrize(("scn", "pos"), [("id", "id"), ("NULL", "id"), ("1", "1")], ids=["versions", "no-scn", "copies"])
+@pytest.mark.parametrize(
+    ("scn", "pos"), [("id", "id"), ("NULL", "id"), ("1", "1")], ids=["versions", "no-scn", "copies"]
+)
 def test_rekeying_spreads_a_key_with_a_third_of_the_rows_and_keeps_the_others_whole(spark, scn, pos):
     changes = skewed_changes(spark, scn, pos)
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

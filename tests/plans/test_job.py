@@ -12,10 +12,16 @@ from tests.support import CLOCK, DICTIONARY, change, control, feed, tuples
 
 RECORD = XmlRecord(DICTIONARY)
 FULL = """<row><NAME>Ann</NAME><RATE>5.5</RATE><RATE m="2">6.0</RATE><RATE m="3">6.5</RATE>
-<FEE>10</FEE><FEE m="1" s="2">11</FEE><FEE m="2">20</FEE><INPUTTER>1_ANN</INPUTTER><INPUTTER m="2">2_BOB</INPUTTER></row>"""
+<FEE>10</FEE><FEE m="1" s="2">11</FEE><FEE m="2">20</FEE>
+<INPUTTER>1_ANN</INPUTTER><INPUTTER m="2">2_BOB</INPUTTER></row>"""
 TIERS = [Field("RATE", level=Level.VM), Field("FEE", level=Level.VS)]
 POSITION_ROW = ("v_m", "v_s", "rate", "fee", "flag_status")
-FULL_ROWS = [(1, 1, "5.5", "10", "LIVE"), (1, 2, "5.5", "11", "LIVE"), (2, 1, "6.0", "20", "LIVE"), (3, 1, "6.5", None, "LIVE")]
+FULL_ROWS = [
+    (1, 1, "5.5", "10", "LIVE"),
+    (1, 2, "5.5", "11", "LIVE"),
+    (2, 1, "6.0", "20", "LIVE"),
+    (3, 1, "6.5", None, "LIVE"),
+]
 
 
 def declared(spark, fields, payload=FULL, **options):
@@ -78,7 +84,9 @@ def test_tombstones_deletes_and_gaps(spark, payload, op_type, expected):
 
 def test_removed_positions_get_one_tombstone_each(spark):
     shrunk = "<row><RATE>1</RATE></row>"
-    changes = feed(spark, change(3, FULL, scn=9), change(1, shrunk, scn=10), change(2, None, scn=10), change(4, None, scn=11))
+    changes = feed(
+        spark, change(3, FULL, scn=9), change(1, shrunk, scn=10), change(2, None, scn=10), change(4, None, scn=11)
+    )
     rows = Job(RECORD, TIERS, carry=["pos", "origin"]).shape_with_removed(with_audit(changes.union(changes)))
     assert tuples(rows.where("commit_scn > 9"), F.col("pos").cast("int"), "v_m", "v_s", "origin", "flag_status") == [
         (1, 1, 1, "PRESENT", "LIVE"),
@@ -150,7 +158,9 @@ def test_free_sql_sees_the_envelope_the_row_and_the_control_row(spark):
 
 def test_columns_may_be_named_like_working_columns_or_have_dots(spark):
     names = ["POS", "XMLRECORD", "CONTROL", "DATA", "ORIGIN", "SHORT.NAME"]
-    job = Job(XmlRecord([DictionaryField(name, 1, "NAME") for name in names]), [Field(n, level=Level.VM) for n in names])
+    job = Job(
+        XmlRecord([DictionaryField(name, 1, "NAME") for name in names]), [Field(n, level=Level.VM) for n in names]
+    )
     assert job.rows(feed(spark, change(1, FULL)), control(spark)).first()[12:18] == ("Ann",) * 6
 
 

@@ -2,7 +2,18 @@ from datetime import date, datetime
 
 import pytest
 
-from daybook import Backfill, BatchFolder, DatabaseTable, Dating, Field, Job, Level, ParquetTable, WarehouseLoad, XmlRecord
+from daybook import (
+    Backfill,
+    BatchFolder,
+    DatabaseTable,
+    Dating,
+    Field,
+    Job,
+    Level,
+    ParquetTable,
+    WarehouseLoad,
+    XmlRecord,
+)
 from daybook.sinks.database import embedded_database
 from tests.support import CLOCK, DICTIONARY, change, control, feed, tuples, version
 
@@ -33,12 +44,15 @@ def test_the_newest_change_wins_in_whatever_order_loads_come(spark, load):
     load.load(feed(spark, named(8, "late", scn=9), named(7, "no scn", scn=None), named(1, "b", scn=10)), table)
     assert tuples(load.content(), "banking_date", "name", "time_update") == [(OLD_DAY, "c", CLOCK)]
     load.load(feed(spark, named(3, "d", scn=10), change(4, None, op_type="D")), table)
-    assert tuples(load.content(), "banking_date", "name", "commit_action") == [(OLD_DAY, "d", "U"), (NEW_DAY, None, "D")]
+    stored = tuples(load.content(), "banking_date", "name", "commit_action")
+    assert stored == [(OLD_DAY, "d", "U"), (NEW_DAY, None, "D")]
 
 
 def test_a_repeated_load_changes_nothing_and_repeats_no_rejects(spark, load):
     recids = ["A", "A ", "a", "", "😀" * 200, "x" * 201, None]
-    changes = feed(spark, *[named(i, "é", recid=recid) for i, recid in enumerate(recids)], named(9, "x", op_type="U" * 256))
+    changes = feed(
+        spark, *[named(i, "é", recid=recid) for i, recid in enumerate(recids)], named(9, "x", op_type="U" * 256)
+    )
     load.load(changes, control(spark), batch_id=1)
     first = tuples(load.content())
     load.load(changes, control(spark), batch_id=1)

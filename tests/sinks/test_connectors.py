@@ -16,7 +16,9 @@ PAYLOADS = {PayloadKind.TEXT: ['<r a="é">\n\\ 😀</r>', "", None], PayloadKind
 
 
 def odd_changes(spark, kind):
-    return feed(spark, *[change(i, payload, scn=" 007", xid="", op_ts=None) for i, payload in enumerate(PAYLOADS[kind])])
+    return feed(
+        spark, *[change(i, payload, scn=" 007", xid="", op_ts=None) for i, payload in enumerate(PAYLOADS[kind])]
+    )
 
 
 def as_consumed(messages):
@@ -47,9 +49,21 @@ def test_changes_survive_a_topic(spark, codec, kind):
 
 def test_only_one_complete_json_object_is_readable(spark):
     whole = b'{"recid": "A"}'
-    damaged = [None, b"", b"null", b"7", b"[]", b"[" + whole + b"]", whole[:-1], b"{'recid': 'A'}", b'{"recid": "\xff"}']
+    damaged = [
+        None,
+        b"",
+        b"null",
+        b"7",
+        b"[]",
+        b"[" + whole + b"]",
+        whole[:-1],
+        b"{'recid': 'A'}",
+        b'{"recid": "\xff"}',
+    ]
     damaged += [whole + rest for rest in (b"x", b"]", b",", whole, b"," + whole, b',{"_seal": 0}]')]
-    messages = frame(spark, [(None, value) for value in [*damaged, b" " + whole + b"\n", b"{}"]], "key binary, value binary")
+    messages = frame(
+        spark, [(None, value) for value in [*damaged, b" " + whole + b"\n", b"{}"]], "key binary, value binary"
+    )
     consumed = unwrap(as_consumed(messages), Codec.JSON)
     assert tuples(consumed, "is_readable", "recid") == [(False, None)] * len(damaged) + [(True, None), (True, "A")]
 

@@ -9,7 +9,7 @@ from daybook import DatabaseTable
 from daybook.sinks.database import DIALECTS, SqlDialect, create_statement, embedded_database, merge_statement
 from tests.support import frame, tuples
 
-SCHEMA = "recid string, v_m int, amount decimal(18,2), rate double, commit_scn long, at timestamp_ntz, banking_date date"
+SCHEMA = "recid string, v_m int, fee decimal(18,2), rate double, commit_scn long, at timestamp_ntz, banking_date date"
 KEY = ["recid", "banking_date", "v_m"]
 
 
@@ -32,7 +32,9 @@ def test_values_come_back_exactly_from_a_parallel_read(spark, table):
 def test_rows_inserted_twice_by_a_repeated_task_are_merged_once(spark, table, monkeypatch):
     insert = DataFrameWriter.jdbc
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: [insert(*arguments) for _ in range(2)])
-    table.upsert(frame(spark, [{"recid": "a", "v_m": 1, "banking_date": date(2024, 1, 15)}], SCHEMA), KEY, ["commit_scn"])
+    table.upsert(
+        frame(spark, [{"recid": "a", "v_m": 1, "banking_date": date(2024, 1, 15)}], SCHEMA), KEY, ["commit_scn"]
+    )
     assert table.read().count() == 1
 
 

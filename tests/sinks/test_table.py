@@ -29,7 +29,7 @@ def test_only_dates_that_receive_rows_are_rewritten(spark, tmp_path):
     upsert(table, rows_of(spark, ("a", 2, TUESDAY), ("b", None, TUESDAY)))
     assert table.read([MONDAY]).inputFiles() == monday
     assert tuples(table.read()) == [("a", 1, MONDAY), ("a", 2, TUESDAY), ("b", None, TUESDAY)]
-    assert {path.name for path in tmp_path.glob("banking_date=*")} == {f"banking_date={day}" for day in (MONDAY, TUESDAY)}
+    assert {path.name for path in tmp_path.glob("*=*")} == {f"banking_date={day}" for day in (MONDAY, TUESDAY)}
 
 
 @pytest.mark.parametrize("stop", ["writing", "publishing"])

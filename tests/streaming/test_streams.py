@@ -42,7 +42,9 @@ def test_a_crash_after_writing_a_batch_neither_loses_nor_doubles_it(spark, tmp_p
 
 
 def test_damaged_payloads_are_kept_raw_and_stop_nothing(spark, tmp_path):
-    replay = replay_of(spark, tmp_path, [change(1, b"\xc3\xfe1"), change(2, b"\xff", lookup_key="none")], [change(3, b"b")])
+    replay = replay_of(
+        spark, tmp_path, [change(1, b"\xc3\xfe1"), change(2, b"\xff", lookup_key="none")], [change(3, b"b")]
+    )
     sink, damaged = BatchFolder(spark, tmp_path / "sink"), BatchFolder(spark, tmp_path / "damaged")
     job = NAMES.replace(record=BinaryRecord(DICTIONARY))
     replay.run(writers.to_sink(replay.stream, job, partial(control, spark), sink, damaged=damaged))
@@ -63,7 +65,11 @@ def test_stages_are_published_and_a_separator_inside_a_value_survives_them(spark
 
 
 def test_positions_are_current_after_every_batch_and_restart(spark, tmp_path):
-    two, one, late = ('<r><RATE>a</RATE><RATE m="2">b</RATE></r>', "<r><RATE>c</RATE></r>", '<r><RATE m="3">d</RATE></r>')
+    two, one, late = (
+        '<r><RATE>a</RATE><RATE m="2">b</RATE></r>',
+        "<r><RATE>c</RATE></r>",
+        '<r><RATE m="3">d</RATE></r>',
+    )
     steps = [
         (change(1, two, scn=2), [(1, "a", "LIVE", 2), (2, "b", "LIVE", 2)]),
         (change(2, one, scn=3), [(1, "c", "LIVE", 3), (2, None, "D", 3)]),

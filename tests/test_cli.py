@@ -14,7 +14,9 @@ REQUEST = {
     "schemaName": "S",
     "procType": "OWN_BLOB",
     "blobDelim": "7C",
-    "procData": [{"name": "RATE", "should_parse_sv": True, "transformation": "", "nested": "", "type": ["null", "double"]}],
+    "procData": [
+        {"name": "RATE", "should_parse_sv": True, "transformation": "", "nested": "", "type": ["null", "double"]}
+    ],
 }
 
 
@@ -26,7 +28,9 @@ def command(spark, tmp_path):
     (tmp_path / "request.json").write_text(json.dumps(REQUEST))
 
     def run(name, folders=(), options=("--synonym", "OWN_BLOB", "BLOB_PARSE")):
-        paths = [f"--{folder}={tmp_path / folder}" for folder in ("source", "control", "dictionary", "target", *folders)]
+        paths = [
+            f"--{folder}={tmp_path / folder}" for folder in ("source", "control", "dictionary", "target", *folders)
+        ]
         main([*name.split(), str(tmp_path / "request.json"), *paths, "--clock", str(CLOCK), *options])
 
     with configured(spark, {"spark.sql.session.timeZone": SETTINGS["spark.sql.session.timeZone"]}):
