@@ -93,7 +93,7 @@ def version_gaps(versions: DataFrame, counter: str) -> DataFrame:
     """
     number = F.col(counter).cast("long")
     blocks = (
-        versions.dropna(subset=["recid", counter])
+        versions.dropna(subset="recid")
         .groupBy("recid", F.shiftright(number, _BLOCK_BITS).alias("block"))
         .agg(F.sort_array(F.collect_set(number)).alias("seen"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.arrays import once
 from daybook.operators.envelope import lag_micros
 from daybook.operators.joins import KEY, Lookup
 from daybook.sources.schemas import PAYLOAD
@@ -18,8 +19,8 @@ def fit_lag_model(changes: DataFrame) -> DataFrame:
     ``size`` is ln(1 + payload bytes). One aggregation gathers the covariances, and the two normal
     equations are solved on its result. Where they have no unique solution, the figures are null.
     """
-    lag = lag_micros() / 1e6
-    normal = changes.where((lag > 0) & (lag <= MAX_NORMAL_LAG_SECONDS))
+    lag = F.col("lag")
+    normal = changes.withColumn("lag", once(lag_micros() / 1e6)).where((lag > 0) & (lag <= MAX_NORMAL_LAG_SECONDS))
     points = normal.select("feed", "pos", F.log(lag).alias("y"), _size().alias("x"), _evening().alias("e")).distinct()
 
     def spread_of_size(evening: int) -> Column:
@@ -58,7 +59,7 @@ def slow_deliveries(changes: DataFrame, model: DataFrame, min_excess: float = 3.
         "commit_ts",
         lag.alias("lag_seconds"),
         F.exp(expected).alias("expected_seconds"),
-        F.try_divide(F.log(lag) - expected, "rmse").alias("excess"),
+        once(F.try_divide(F.log(lag) - expected, "rmse")).alias("excess"),
     )
     return scored.where(F.col("excess") >= min_excess).distinct()
 

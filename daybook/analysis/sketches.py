@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.arrays import once
 from daybook.operators.envelope import lag_micros
 
 # A quantile's rank is off by at most one part in this many.
@@ -18,7 +19,7 @@ HOT_KEY_COUNTERS = 4_096
 
 def lag_percentiles(changes: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Per feed and commit day, the exact count and maximum of replication lag, and its estimated percentiles."""
-    timed = changes.select("feed", _commit_day(), lag_micros().alias("lag")).dropna()
+    timed = changes.select("feed", _commit_day(), once(lag_micros()).alias("lag")).dropna(subset="lag")
     figures = timed.groupBy("feed", "commit_day").agg(
         F.count("*").alias("n_rows"),
         F.max("lag").alias("max_lag_us"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from daybook.functions.arrays import once
 from daybook.functions.convert import hour_start
 from daybook.operators.envelope import CHANGE_ORDER, DELETE, distinct_changes, lag_micros, with_audit
 from daybook.operators.newest import newest
@@ -51,7 +52,7 @@ def drop_redeliveries(changes: DataFrame, path: str) -> DataStreamWriter:
 def lag_windows(changes: DataFrame, table: ParquetTable, slow_seconds: int = 60) -> DataStreamWriter:
     """Keep replication lag figures per company and commit hour, in a :func:`lag_table`."""
     lag = F.col("lag_us")
-    timed = with_audit(changes).select("lookup_key", "commit_ts", lag_micros().alias("lag_us")).dropna()
+    timed = with_audit(changes).select("lookup_key", "commit_ts", once(lag_micros()).alias("lag_us")).dropna()
     figures = timed.groupBy("lookup_key", hour_start(F.col("commit_ts")).alias("window_start")).agg(
         F.count("*").alias("n_rows"),
         F.count_if(lag > slow_seconds * 1_000_000).alias("n_slow"),
