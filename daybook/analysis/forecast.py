@@ -52,14 +52,20 @@ def forecast_volume(volume: DataFrame, first_day: date) -> DataFrame:
     rows = rows.withColumn("usual", _over(F.median("regular"), "is_weekend", "hour"))
     ceiling = F.col("usual") + BURST_DEVIATIONS * F.sqrt(F.col("usual") + 1)
     rows = rows.withColumn("calm", F.when(F.col("regular") > ceiling, ceiling).otherwise(F.col("regular")))
-    rows = rows.withColumn("profile", _over(F.avg("calm"), "is_weekend", "hour"))
+    rows = rows.withColumn("profile", _mean("calm", "is_weekend", "hour"))
 
     observed_days = _over(F.count("calm"), "weekday") / 24
-    own_level = F.try_divide(_over(F.avg("calm"), "weekday"), _over(F.avg("profile"), "weekday"))
+    own_level = F.try_divide(_mean("calm", "weekday"), _mean("profile", "weekday"))
     level = (observed_days * F.coalesce(own_level, F.lit(1)) + LEVEL_PRIOR_DAYS) / (observed_days + LEVEL_PRIOR_DAYS)
     predicted = rows.withColumn("predicted_changes", F.zeroifnull("profile") * level)
     return predicted.where(~is_past).select(*volume.columns, "predicted_changes")
 
 
+def _mean(column: str, *keys: str) -> Column:
+    """Summed in a fixed order, so that a forecast repeats to the last digit."""
+    hours = Window.partitionBy("feed", *keys).orderBy("hour_start")
+    return F.avg(column).over(hours.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+
 def _over(aggregate: Column, *keys: str) -> Column:
     return aggregate.over(Window.partitionBy("feed", *keys))

@@ -6,6 +6,7 @@ otherwise. Times carry no zone, and no result depends on the session's time zone
 """
 
 import re
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ DATE_PATTERN = "yyyyMMdd"
 RECORD_TIME_PATTERN = "yyMMddHHmm"
 AUDIT_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+_EPOCH = datetime(1970, 1, 1)
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 _MANTISSA = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)"
 _PLAIN_NUMERAL = _MANTISSA + r" *+\z"
@@ -57,7 +59,7 @@ def parse_timestamp(text: Column, pattern: str = RECORD_TIME_PATTERN) -> Column:
     if pattern == AUDIT_TIME_PATTERN:
         return shaped.try_cast("timestamp_ntz")
     instant = F.try_to_timestamp(F.concat(shaped, F.lit(" Z")), F.lit(f"{pattern} X"))
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), zoneless(_EPOCH))
 
 
 def micros_between(start: Column, end: Column) -> Column:
@@ -67,7 +69,7 @@ def micros_between(start: Column, end: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to a zoneless time."""
-    return micros_between(_epoch(), time)
+    return micros_between(zoneless(_EPOCH), time)
 
 
 def hour_start(time: Column) -> Column:
@@ -75,8 +77,9 @@ def hour_start(time: Column) -> Column:
     return F.timestamp_add("HOUR", F.hour(time), time.cast("date").cast("timestamp_ntz"))
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01").cast("timestamp_ntz")
+def zoneless(time: datetime) -> Column:
+    """A time as a literal without a zone. ``lit`` would place it in this machine's."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
 def _shaped_like(text: Column, pattern: str) -> Column:

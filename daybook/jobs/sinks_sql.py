@@ -1,6 +1,20 @@
 """What the end-to-end batch jobs return, in DuckDB SQL."""
 
-from daybook.jobs.terms_sql import SINK_ENVELOPE, dated, day, exploded, joined, minute, number, statement, token, whole
+from collections.abc import Mapping
+
+from daybook.jobs.terms_sql import (
+    SINK_ENVELOPE,
+    dated,
+    day,
+    exploded,
+    inputters,
+    joined,
+    minute,
+    number,
+    statement,
+    token,
+    whole,
+)
 
 ACCOUNT_SINK_ROWS = statement(f"""
     SELECT {SINK_ENVELOPE}, sv['CUSTOMER'] AS customer, {whole("sv['CATEGORY']")} AS category,
@@ -54,3 +68,63 @@ CUSTOMER_SINK_ROWS = statement(f"""
         lists['DOC_NO'][1] AS doc_no, {day("lists['DOC_DATE'][1]")} AS doc_date, banking_date
     FROM {dated("customers")}
 """)
+
+# SQL cannot follow a request, so the stored ones are written out: by name and rows, each column's value.
+_STORED_REQUESTS = {
+    ("ACCOUNT_CORE", "accounts"): {
+        "CUSTOMER": "sv['CUSTOMER']",
+        "CATEGORY": whole("sv['CATEGORY']"),
+        "ACCOUNT_TITLE": joined("lists['ACCOUNT_TITLE']"),
+        "CCY": "upper(trim(sv['CURRENCY'], ' '))",
+        "OPENING_DATE": day("sv['OPENING_DATE']"),
+        "WORKING_BALANCE": number("coalesce(sv['WORKING_BALANCE'], '0')"),
+        "CHANNEL": token("sv['LOCALREF_CHANNEL']"),
+        "INPUTTER_HIS": inputters("packed['INPUTTER']"),
+        "RISK_CLASS": "NULL",
+    },
+    ("ACCOUNT_ALT_IDS", exploded("accounts", ["ALT_ACCT_TYPE", "ALT_ACCT_ID"])): {
+        "ACCOUNT_TITLE": "lists['ACCOUNT_TITLE'][2]",
+        "CHANNEL": "sv['LOCALREF_CHANNEL']",
+        "CHANGED_AT": minute("lists['DATE_TIME'][1]"),
+        "ALT_ACCT_TYPE": "vm['ALT_ACCT_TYPE']",
+        "ALT_ACCT_ID": "vm['ALT_ACCT_ID']",
+    },
+    ("RATE_FEES", exploded("rates", ["CR_BASIC_RATE"], ["FEE_AMT", "FEE_CODE"])): {
+        "CR_MINIMUM_BAL": number("sv['CR_MINIMUM_BAL']", "DOUBLE"),
+        "ACCOUNT_NO": token("recid", "-", 1),
+        "CR_BASIC_RATE": joined("vm_lists['CR_BASIC_RATE']", "*"),
+        "FEE_AMT": number("vs['FEE_AMT']"),
+        "FEE_CODE": token("vs['FEE_CODE']"),
+    },
+    ("COLLATERAL_CORE", "collaterals"): {
+        "COLLATERAL_TYPE": whole("sv['COLLATERAL_TYPE']"),
+        "DESCRIPTION": "left(sv['DESCRIPTION'], 35)",
+        "VALUE_DATE": day("sv['VALUE_DATE']"),
+        "SECOND_LINE": "left(lists['DESCRIPTION'][2], 10)",
+        "DATE_TIME": minute("sv['DATE_TIME']"),
+    },
+    ("COLLATERAL_REVIEWS", exploded("collaterals", vs=["REVIEW_DATE", "REVIEW_VALUE"])): {
+        "CURRENCY": "sv['CURRENCY']",
+        "REVIEW_DATE": day("vs['REVIEW_DATE']"),
+        "REVIEW_VALUE": number("vs['REVIEW_VALUE']"),
+    },
+    ("ENTRY_LIST", "segments"): {"ACCOUNT_RANGE": "left(recid, 8)"},
+}
+_REFUSED_REQUESTS = ["ACCOUNT_KEYS", "LOAN_CORE", "RATE_LIMITS"]
+
+
+def request_columns(added: Mapping[tuple[str, str], Mapping[str, str]]) -> str:
+    """The report on the stored requests, and on further ones written out in the same way."""
+    parts = []
+    for (name, rows), columns in {**_STORED_REQUESTS, **added}.items():
+        figures = [
+            f"{{column_no: {i}, column_name: '{column}', n_rows: count(*), n_filled: count({value}),"
+            f" n_distinct: count(DISTINCT {value})}}"
+            for i, (column, value) in enumerate(columns.items(), 1)
+        ]
+        listed = f"unnest([{', '.join(figures)}], recursive := true)"
+        parts.append(f"SELECT '{name}' AS proc_name, {listed} FROM {dated(rows)}")
+    return statement(" UNION ALL ".join([*parts, f"SELECT unnest({_REFUSED_REQUESTS}), 0, NULL, NULL, NULL, NULL"]))
+
+
+REQUEST_COLUMNS = request_columns({})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.fields import Field, Level, SqlColumn
-from daybook.functions.convert import AUDIT_TIME_PATTERN, parse_timestamp
+from daybook.functions.convert import AUDIT_TIME_PATTERN, parse_timestamp, zoneless
 from daybook.jobs.bank import ACCOUNTS, COLLATERAL, ENTRIES, MONEY, RATES, TRANSFERS, Bank
 from daybook.jobs.connectors import in_hex, transfer_job, transfer_messages
 from daybook.jobs.sinks import SEGMENT_TEXT
@@ -136,22 +136,19 @@ def stream_live_positions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_control_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """A stream that sees the control table change under it, with no restart. Earlier rows keep their dates."""
     bank = Bank(spark, folder)
-    is_late = f"coalesce({{}} >= TIMESTAMP_NTZ '{CHANGEOVER}', true)"
-    columns = [
-        SqlColumn("phase", f"if({is_late.format('data.replicat_ts')}, 2, 1)"),
-        SqlColumn("update_id", "control.update_id"),
-    ]
+    columns = [SqlColumn("phase", "control.phase"), SqlColumn("update_id", "control.update_id")]
     job = Job(XmlRecord(()), columns, carry=["pos"])
     replay, sink = _replay(bank.feed(ACCOUNTS), CHANGEOVER), _new_sink(spark)
     versions, published = bank.control().versions, _new_sink(spark, "control")
+    is_early = F.col("valid_from") < zoneless(CHANGEOVER)
 
     def read_control() -> Control:
-        return Control(published.read(versions.schema))
+        return Control(published.read(versions.schema).withColumn("phase", F.lit(len(published.batch_ids()))))
 
     with replay.running(writers.to_sink(replay.stream, job, read_control, sink)) as deliver:
-        for phase, late in enumerate((False, True), 1):
-            published.append(versions.where(F.expr(is_late.format("valid_from")) == late), batch_id=phase)
-            deliver()
+        for phase, is_due in enumerate((is_early, ~is_early), 1):
+            published.append(versions.where(is_due), batch_id=phase)
+            deliver(2)
     return sink.read().select("pos", "recid", "lookup_key", "commit_scn", *job.columns, "banking_date")
 
 
@@ -163,7 +160,7 @@ def stream_redeploy_fields(spark: SparkSession, folder: str) -> DataFrame:
     replay, sink = _replay(bank.feed(ACCOUNTS), CHANGEOVER), _new_sink(spark)
     for number, fields in enumerate((first, second), 1):
         job = Job(bank.record(ACCOUNTS), [SqlColumn("deployment", str(number)), *fields], carry=["pos"])
-        replay.run(writers.to_sink(replay.stream, job, bank.control, sink), deliveries=1)
+        replay.run(writers.to_sink(replay.stream, job, bank.control, sink), deliveries=2)
     return sink.read().select("pos", "recid", "commit_scn", *job.columns, "banking_date")
 
 
@@ -210,9 +207,10 @@ def stream_lag_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _replay(changes: DataFrame, *cuts: datetime) -> Replay:
-    """The feed in order of delivery time: cut at the given instants, or else week by week."""
+    """The feed in order of delivery time: week by week, and also cut at the given instants."""
     delivered = parse_timestamp(F.col("current_ts"), AUDIT_TIME_PATTERN)
-    return Replay(changes, cut_at(delivered, cuts or WEEK_STARTS), new_folder(changes.sparkSession, "replay"))
+    deliveries = cut_at(delivered, [*WEEK_STARTS, *cuts])
+    return Replay(changes, deliveries, new_folder(changes.sparkSession, "replay"))
 
 
 def _replay_topic(bank: Bank, topic: str) -> Replay:

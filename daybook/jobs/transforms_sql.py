@@ -41,12 +41,13 @@ WRAPPED_COLUMNS = statement(f"""
     FROM accounts
 """)
 
-CHECKED_AND_MASKED_COLUMNS = statement("""
-    SELECT pos, recid,
-        CASE WHEN recid SIMILAR TO '[0-9]{2,}' THEN list_sum(list_transform(
-            string_split(reverse(recid), ''), lambda d, i: if(i % 2 = 0, 2 * d::INT - if(d > '4', 9, 0), d::INT)
-        )) % 10 = 0 WHEN recid IS NOT NULL THEN false END AS check_ok,
-        repeat('*', length(lists['ALT_ACCT_ID'][1]) - 4) || right(lists['ALT_ACCT_ID'][1], 4) AS masked_alt_id,
+PASSES_LUHN = """CASE WHEN recid SIMILAR TO '[0-9]{2,}' THEN list_sum(list_transform(
+    string_split(reverse(recid), ''), lambda d, i: if(i % 2 = 0, 2 * d::INT - if(d > '4', 9, 0), d::INT)
+)) % 10 = 0 WHEN recid IS NOT NULL THEN false END"""
+MASKED_ALT_ID = "repeat('*', length(lists['ALT_ACCT_ID'][1]) - 4) || right(lists['ALT_ACCT_ID'][1], 4)"
+
+CHECKED_AND_MASKED_COLUMNS = statement(f"""
+    SELECT pos, recid, {PASSES_LUHN} AS check_ok, {MASKED_ALT_ID} AS masked_alt_id,
         repeat('*', length(sv['ACCOUNT_TITLE']) - 2) || right(sv['ACCOUNT_TITLE'], 2) AS masked_title
     FROM accounts
 """)

@@ -1,9 +1,9 @@
 """Ordered windows over each key's history that hold when one key has a large share of all rows.
 
 A plain window sends a key's every row to one task. Here the history of a hot key is cut into
-consecutive ranges smaller than one task's share. Windows run within each range, and a one-row summary
-per range carries the result across the cuts. Cut points are estimated, but they only steer the
-partitioning: any cut points give the same, exact result.
+consecutive ranges, each smaller than one task's share. Every range gets one extra row that sums up
+all ranges before it, and the window runs within the range. Cut points are estimated, but they only
+steer the partitioning: any cut points give the same, exact result.
 """
 
 import json
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.functions.arrays import count_below
-from daybook.operators.skew import probe
+from daybook.operators.skew import Probe, probe
 
 
 @dataclass(frozen=True)
@@ -26,15 +26,19 @@ class Measure:
         value: What each row contributes.
         fold: Folds the values before a row in a window; serves rows and range summaries alike.
         summarize: Reduces a range's values, given their order, to one.
-        combine: Joins the result within a row's range to that of the ranges before it.
+        finish: Turns a row's folded value into its result.
     """
 
     value: Column
     fold: Callable[[Column, WindowSpec], Column]
     summarize: Callable[[Column, Column], Column]
-    combine: Callable[[Column, Column], Column]
+    finish: Callable[[Column], Column]
     forward: bool = False
 
+    def sorted_by(self, order: Sequence[str]) -> list[Column]:
+        """The order in which this measure goes through the rows."""
+        return [F.desc_nulls_last(name) if self.forward else F.asc_nulls_first(name) for name in order]
+
 
 def neighbour(value: Column, forward: bool = False) -> Measure:
     """The value on the previous row, or on the next; null where there is none."""
@@ -42,7 +46,7 @@ def neighbour(value: Column, forward: bool = False) -> Measure:
         F.struct(value.alias("value")),
         lambda values, window: F.lag(values).over(window),
         F.min_by if forward else F.max_by,
-        lambda near, far: F.coalesce(near, far)["value"],
+        lambda folded: folded["value"],
         forward,
     )
 
@@ -53,7 +57,7 @@ def row_count(forward: bool = False) -> Measure:
         F.lit(1),
         lambda values, window: F.sum(values).over(window.rowsBetween(Window.unboundedPreceding, -1)),
         lambda values, _: F.sum(values),
-        lambda near, far: F.zeroifnull(near) + F.zeroifnull(far),
+        F.zeroifnull,
         forward,
     )
 
@@ -64,24 +68,25 @@ def earlier_max(value: Column) -> Measure:
         value,
         lambda values, window: F.max(values).over(window.rowsBetween(Window.unboundedPreceding, -1)),
         lambda values, _: F.max(values),
-        F.greatest,
+        lambda folded: folded,
     )
 
 
 class History:
     """The order of each key's rows, and where the histories of hot keys are cut.
 
-    Creating it counts ``rows`` and probes their key and order columns, so pass the cheapest frame
-    that has them: the raw feed rather than the decoded one. Null is a key like any other.
+    Creating it probes the key and order columns of ``rows``, and counts them unless ``n_rows`` is
+    known. So pass the cheapest frame that has those: the raw feed rather than the decoded one.
+    Null is a key like any other.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], n_rows: int | None = None) -> None:
         self.keys = list(keys)
         self.order = list(order)
         self._key_hash = F.xxhash64(*keys)
         self._point = F.struct(self._key_hash.alias("_hash"), *order)
         self._point_type = rows.select(self._point).schema[0].dataType
-        self._cuts = self._find_cuts(rows)
+        self._cuts = self._find_cuts(probe(rows.select(*keys, *order), n_rows))
 
     @property
     def n_cuts(self) -> int:
@@ -97,36 +102,35 @@ class History:
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per named measure. The order columns must be unique within a key."""
-        if not self._cuts:
-            whole = {name: self._fold(m, m.value, self.keys, self.order) for name, m in measures.items()}
-            return rows.withColumns({name: m.combine(whole[name], F.lit(None)) for name, m in measures.items()})
-
+        is_seed = F.col("_seed").isNotNull()
         ranged = rows.withColumn("_range", self.range_no())
-        within = {name: self._fold(m, m.value, [*self.keys, "_range"], self.order) for name, m in measures.items()}
-        # One row per range of a hot key, so at most two per cut.
-        carried = F.broadcast(self._carried(ranged, measures))
-        joined = ranged.withColumns(within).join(carried, F.struct(*self.keys, "_range") == F.col("_of"), "left")
-        combined = {name: m.combine(F.col(name), F.col("_carried")[name]) for name, m in measures.items()}
-        return joined.withColumns(combined).drop("_range", "_of", "_carried")
-
-    def _carried(self, ranged: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        seeded = ranged.unionByName(self._seeds(ranged, measures), allowMissingColumns=True)
+
+        def result(name: str, measure: Measure) -> Column:
+            window = Window.partitionBy(*self.keys, "_range").orderBy(is_seed.desc(), *measure.sorted_by(self.order))
+            return measure.finish(measure.fold(F.when(is_seed, F.col("_seed")[name]).otherwise(measure.value), window))
+
+        # Shuffling first keeps the windows' inputs, which repeat other columns, out of the shuffle.
+        placed = seeded.repartition(*self.keys, "_range")
+        measured = placed.withColumns({name: result(name, measure) for name, measure in measures.items()})
+        return measured.where(~is_seed).drop("_range", "_seed")
+
+    def _seeds(self, ranged: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each range of a hot key, what the ranges before it contribute."""
         summaries = [m.summarize(m.value, F.struct(*self.order)).alias(name) for name, m in measures.items()]
         ranges = ranged.where(self._is_hot()).groupBy(*self.keys, "_range").agg(*summaries)
-        folded = [self._fold(m, F.col(name), self.keys, ["_range"]).alias(name) for name, m in measures.items()]
-        return ranges.select(F.struct(*self.keys, "_range").alias("_of"), F.struct(*folded).alias("_carried"))
-
-    @staticmethod
-    def _fold(measure: Measure, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
-        direction = F.desc_nulls_last if measure.forward else F.asc_nulls_first
-        return measure.fold(value, Window.partitionBy(*keys).orderBy(*map(direction, order)))
+        by_key = Window.partitionBy(*self.keys)
+        folded = [
+            m.fold(F.col(name), by_key.orderBy(*m.sorted_by(["_range"]))).alias(name) for name, m in measures.items()
+        ]
+        return ranges.select(*self.keys, "_range", F.struct(*folded).alias("_seed"))
 
     def _is_hot(self) -> Column:
-        return self._key_hash.isin(sorted({cut["_hash"] for cut in self._cuts}))
+        hashes = sorted({cut["_hash"] for cut in self._cuts})
+        return self._key_hash.isin(hashes) if hashes else F.lit(False)
 
-    def _find_cuts(self, rows: DataFrame) -> list[dict]:
+    def _find_cuts(self, drawn: Probe | None) -> list[dict]:
         """Cut each key's history after every piece's worth of its probed rows."""
-        drawn = probe(rows.select(*self.keys, *self.order))
         if drawn is None:
             return []
         by_key = drawn.rows.groupBy(*self.keys).agg(F.sort_array(F.collect_list(self._point)).alias("points"))

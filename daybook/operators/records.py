@@ -108,8 +108,9 @@ class XmlRecord(PayloadRecord):
         return {field.name: field.xml_tag for field in self.dictionary}
 
     def decode(self, changes: DataFrame) -> DataFrame:
-        payload = utf8(F.col(PAYLOAD)) if dict(changes.dtypes)[PAYLOAD] == "binary" else F.col(PAYLOAD)
-        decoded = changes.withColumn(_DECODED, once(xml.plain_form(payload)))
+        is_bytes = dict(changes.dtypes)[PAYLOAD] == "binary"
+        plain = xml.plain_form(utf8(F.col(PAYLOAD))) if is_bytes else self._plain_form
+        decoded = changes.withColumn(_DECODED, once(plain))
         return decoded.withColumn(_FIRSTS, once(xml.first_cells(F.col(_DECODED)))) if self._is_wide else decoded
 
     def scalar(self, name: str) -> Column:
@@ -134,6 +135,11 @@ class XmlRecord(PayloadRecord):
     def _cells_at(self, places: Sequence[str]) -> Column:
         return xml.cells(F.col(_DECODED), places)
 
+    @cached_property
+    def _plain_form(self) -> Column:
+        """Built once, as a stream asks for it in every batch."""
+        return xml.plain_form(F.col(PAYLOAD))
+
     @property
     def _is_wide(self) -> bool:
         return len(self.places) > WIDE_RECORD_FIELDS

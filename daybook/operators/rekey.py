@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from daybook.operators.envelope import CHANGE_ORDER
 from daybook.operators.history import History, row_count
+from daybook.runtime.session import shuffle_partitions
 
 MESSAGE_KEY = "rowkey"
 # The number of partitions of a sink topic.
 TOPIC_PARTITIONS = 3
 
+# Re-keyed changes are decoded next. Spark would size their tasks by bytes, and make too few for that.
+_MIN_TASK_ROWS = 1_500
+
 
 def key_by_rowkey(dated: DataFrame, source: DataFrame) -> DataFrame:
     """Bring each key's changes together, in change order. A hot key fills several consecutive runs.
@@ -19,8 +23,10 @@ def key_by_rowkey(dated: DataFrame, source: DataFrame) -> DataFrame:
     order = [name for name in CHANGE_ORDER if name in dated.columns]
     # The input split tells copies of one change apart, should those alone outgrow a task.
     split = {"_split": F.spark_partition_id()}
-    history = History(source.withColumns(split), [MESSAGE_KEY], [*order, "_split"])
-    keyed = dated.withColumns(split).repartition(F.col(MESSAGE_KEY), history.range_no())
+    n_rows = source.count()
+    history = History(source.withColumns(split), [MESSAGE_KEY], [*order, "_split"], n_rows)
+    tasks = min(n_rows // _MIN_TASK_ROWS + 1, shuffle_partitions(dated.sparkSession))
+    keyed = dated.withColumns(split).repartition(tasks, F.col(MESSAGE_KEY), history.range_no())
     return keyed.drop("_split").sortWithinPartitions(MESSAGE_KEY, *order)
 
 

@@ -100,13 +100,17 @@ class Job:
         audited = with_audit(changes)
         return self.shape(control.date(audited) if control else audited, clock)
 
-    def run(self, changes: DataFrame, control: Control, target: str, clock: datetime | None = None) -> DataFrame:
-        """Write the sink rows to the new Parquet folder ``target``, keyed by ``rowkey``, and return them.
+    def keyed_rows(self, changes: DataFrame, control: Control, clock: datetime | None = None) -> DataFrame:
+        """The sink rows of a batch, with each ``rowkey``'s rows together and in change order.
 
         Changes are re-keyed before they are decoded, while there is still one row for each.
         """
         audited = with_audit(changes)
-        return stored(self.shape(key_by_rowkey(control.date(audited), audited), clock), target)
+        return self.shape(key_by_rowkey(control.date(audited), audited), clock)
+
+    def run(self, changes: DataFrame, control: Control, target: str, clock: datetime | None = None) -> DataFrame:
+        """Write the :meth:`keyed_rows` to the new Parquet folder ``target``, and return them as read from there."""
+        return stored(self.keyed_rows(changes, control, clock), target)
 
     def shape(self, changes: DataFrame, clock: datetime | None = None) -> DataFrame:
         """The sink rows of changes that are already audited, and perhaps dated."""

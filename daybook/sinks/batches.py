@@ -7,6 +7,8 @@ from pyspark.sql import types as T
 
 from daybook.runtime.files import Folder
 
+_PREFIX = "batch="
+
 
 class BatchFolder:
     """Rows in sub-folders ``batch=<id>``, which any Parquet reader sees as one table.
@@ -21,12 +23,16 @@ class BatchFolder:
 
     def append(self, rows: DataFrame, batch_id: int | str) -> None:
         """Add a batch, unless one of that id is already there."""
-        name = f"batch={batch_id}"
+        name = f"{_PREFIX}{batch_id}"
         if not self._folder.exists(name):
             draft = f"_drafts/{uuid.uuid4().hex}"
             rows.write.parquet(self._folder / draft)
             self._folder.publish(draft, name)
 
+    def batch_ids(self) -> list[str]:
+        """The ids of the batches that are there, as text."""
+        return [name.removeprefix(_PREFIX) for name in self._folder.names() if name.startswith(_PREFIX)]
+
     def read(self, schema: T.StructType | None = None) -> DataFrame:
         """All batches as one table. Columns that only later batches have are null in earlier rows."""
         reader = self._spark.read.option("recursiveFileLookup", "true")

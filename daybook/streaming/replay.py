@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from daybook.functions.convert import zoneless
 from daybook.runtime.files import Folder
 from daybook.sources.changes import stream_files
 
@@ -26,7 +27,7 @@ class Deliveries(NamedTuple):
 
 def cut_at(time: Column, cuts: Sequence[datetime]) -> Deliveries:
     """Deliveries in the order of ``time``, a new one from each cut on. Rows without a time come last."""
-    passed = [F.coalesce(time >= F.lit(cut.isoformat()).cast("timestamp_ntz"), F.lit(True)).cast("int") for cut in cuts]
+    passed = [F.coalesce(time >= zoneless(cut), F.lit(True)).cast("int") for cut in cuts]
     return Deliveries(sum(passed, F.lit(0)), len(cuts) + 1)
 
 
@@ -52,24 +53,24 @@ class Replay:
         self.stream = stream_files(rows.sparkSession, self._folder / "delivered", rows.schema)
 
     @contextmanager
-    def running(self, *writers: DataStreamWriter) -> Iterator[Callable[[], None]]:
-        """Run a chain of queries for the length of a block. Yields a function that passes one delivery through."""
+    def running(self, *writers: DataStreamWriter) -> Iterator[Callable[[int], None]]:
+        """Run a chain of queries for the length of a block. Yields a function that passes n deliveries through."""
         with ExitStack() as stack:
             queries = []
             for number, writer in enumerate(writers):
                 queries.append(writer.option("checkpointLocation", self._folder / f"progress/{number}").start())
                 stack.callback(queries[-1].stop)
 
-            def deliver() -> None:
-                name = self._waiting.pop(0)
-                self._folder.publish(f"waiting/{name}", f"delivered/{name}")
-                for query in queries:
-                    query.processAllAvailable()
+            def deliver(count: int) -> None:
+                for _ in range(count):
+                    name = self._waiting.pop(0)
+                    self._folder.publish(f"waiting/{name}", f"delivered/{name}")
+                    for query in queries:
+                        query.processAllAvailable()
 
             yield deliver
 
     def run(self, *writers: DataStreamWriter, deliveries: int | None = None) -> None:
         """Start the queries, pass some deliveries through, by default all that are left, and stop."""
         with self.running(*writers) as deliver:
-            for _ in range(len(self._waiting) if deliveries is None else deliveries):
-                deliver()
+            deliver(len(self._waiting) if deliveries is None else deliveries)

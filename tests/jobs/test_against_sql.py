@@ -32,6 +32,7 @@ STATEMENTS = {
     sinks.blob_multivalue_job: sinks_sql.COLLATERAL_REVIEW_SINK_ROWS,
     sinks.blob_split_job: sinks_sql.ENTRY_SINK_ROWS,
     sinks.mapped_sink_job: sinks_sql.CUSTOMER_SINK_ROWS,
+    sinks.requested_jobs_run: sinks_sql.REQUEST_COLUMNS,
     warehouse.account_warehouse_load: warehouse_sql.ACCOUNT_TABLE,
     warehouse.rate_warehouse_load: warehouse_sql.RATE_TABLE,
     warehouse.collateral_warehouse_load: warehouse_sql.PLEDGE_TABLE,

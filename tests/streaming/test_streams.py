@@ -25,10 +25,11 @@ def replay_of(spark, path, *deliveries):
     return Replay(feed(spark, *changes), Deliveries(F.col("xid"), len(deliveries)), str(path / "replay"))
 
 
-def test_a_crash_after_writing_a_batch_neither_loses_nor_doubles_it(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("keyed", [False, True])
+def test_a_crash_after_writing_a_batch_neither_loses_nor_doubles_it(spark, tmp_path, monkeypatch, keyed):
     replay = replay_of(spark, tmp_path, [change(1, "<r><NAME>a</NAME></r>")], [], [change(2, "<r><NAME>b</NAME></r>")])
     sink = BatchFolder(spark, tmp_path / "sink")
-    writer = writers.to_sink(replay.stream, NAMES, partial(control, spark), sink)
+    writer = writers.to_sink(replay.stream, NAMES, partial(control, spark), sink, keyed=keyed)
 
     def append_and_crash(rows, batch_id):
         BatchFolder.append(sink, rows, batch_id)
