@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.fields import RECID, Field, SqlColumn
@@ -10,6 +10,9 @@ from daybook.operators.envelope import SINK_COLUMNS
 from daybook.operators.records import LIST_SUFFIX, Record
 from daybook.sources.schemas import PAYLOAD
 
+_ENTRIES = "_sql_entries"
+_TEXTS = "_sql_texts"
+
 
 class FreeSql:
     """All SQL of a field list that looks beyond a single value. False if there is none."""
@@ -25,20 +28,33 @@ class FreeSql:
         """Whether the SQL may refer to ``name``. Only what it spells out is decoded for it."""
         return name.lower() in self._text
 
-    def data(self, record: Record, of_row: Mapping[str, Column], of_change: Mapping[str, Column]) -> Column:
-        """The struct ``data``: the sink envelope, record-level texts and the map ``xmlrecord``.
+    def with_record(self, decoded: DataFrame, record: Record, texts: Mapping[str, Column]) -> DataFrame:
+        """Take what the SQL needs from each change's record, so that exploded rows need not carry the payload.
 
-        Args:
-            record: The format from which the map's ``NAME`` and ``NAME_multivalue`` entries are read.
-            of_row: Entries that hold for one exploded row only. They hide those of the whole record.
-            of_change: The untyped text of each record-level column, by its name.
+        ``texts`` holds the untyped text of each record-level column, by its name.
         """
         entries = {RECID: F.col("recid")}
         for name in filter(self.mentions, record.places):
             entries[name] = record.scalar(name)
             if self.mentions(name + LIST_SUFFIX):
                 entries[name + LIST_SUFFIX] = record.packed(name)
-        entries |= {key: text for key, text in of_row.items() if self.mentions(key)}
+        wanted = {name: text for name, text in texts.items() if self.mentions(f"data.{name}")}
+        return decoded.withColumns({_ENTRIES: _struct(entries), _TEXTS: _struct(wanted)})
+
+    def with_data(self, rows: DataFrame, of_row: Mapping[str, Column]) -> DataFrame:
+        """Add the struct ``data``: the sink envelope, the record-level texts and the map ``xmlrecord``.
+
+        ``of_row`` holds map entries of one exploded row, which hide those of the whole record.
+        """
+        entries = _members(rows, _ENTRIES) | {key: text for key, text in of_row.items() if self.mentions(key)}
         fields = F.create_map(*[part for key, text in entries.items() for part in (F.lit(key), text)])
-        carried = [text.alias(name) for name, text in of_change.items() if self.mentions(f"data.{name}")]
-        return F.struct(*SINK_COLUMNS, *carried, fields.alias(PAYLOAD))
+        envelope = {name: F.col(name) for name in SINK_COLUMNS}
+        return rows.withColumn("data", _struct(envelope | _members(rows, _TEXTS) | {PAYLOAD: fields}))
+
+
+def _struct(members: Mapping[str, Column]) -> Column:
+    return F.struct(*[value.alias(name) for name, value in members.items()])
+
+
+def _members(rows: DataFrame, struct: str) -> dict[str, Column]:
+    return {name: F.col(struct)[name] for name in rows.schema[struct].dataType.names}

@@ -167,6 +167,9 @@ class Job:
         rows = (self.record.decode(changes) if reads_payload else changes).withColumns(self._record_texts)
         if self._splits:
             rows = with_segment_columns(rows, F.col(SEGMENT_NO))
+        if self._sql:
+            texts = {self._read[slot].column: F.col(slot) for slot in self._record_texts}
+            rows = self._sql.with_record(rows, self.record, texts)
         early = {slot: field for slot, field in self._read.items() if slot not in self._late}
         return with_values(rows, early, self.functions, self.strict)
 
@@ -181,7 +184,7 @@ class Job:
         rows = with_clock(rows, clock)
         if self._sql:
             free = {slot: F.expr(field.sql) for slot, field in self._slots.items() if isinstance(field, SqlColumn)}
-            rows = rows.withColumn("data", self._data()).withColumns(free)
+            rows = self._sql.with_data(rows, self._row_entries()).withColumns(free)
         rows = with_values(rows, untyped, self.functions, self.strict)
         date = ["banking_date"] if "banking_date" in rows.columns else []
         return rows.select(*self.carry, *SINK_COLUMNS, *self._named(), *self._position_columns, *date)
@@ -189,15 +192,15 @@ class Job:
     def _named(self) -> list[Column]:
         return [F.col(slot).alias(field.column) for slot, field in self._slots.items()]
 
-    def _data(self) -> Column:
+    def _row_entries(self) -> dict[str, Column]:
+        """What free SQL finds in the record map of one exploded row."""
         of_row = {}
         if self.is_exploded:
             of_row |= {"IDX": F.col("v_m").cast("string"), "IDX_S": F.col("v_s").cast("string")}
         if self.has_positions:
             of_row[RECID] = marker_recid()
             of_row |= {field.name: F.col(POSITION)[slot + _AS_READ] for slot, field in self._per_position.items()}
-        of_change = {self._read[slot].column: text for slot, text in self._record_texts.items()}
-        return self._sql.data(self.record, of_row, of_change)
+        return of_row
 
     @property
     def _position_columns(self) -> Sequence[str]:
