@@ -1,11 +1,9 @@
-"""Flat XML records: ``<row><c3>5.5</c3><c3 m="2" s="2">6</c3><c4/></row>``.
+"""Cut cells from flat XML records: ``<row><c3>5.5</c3><c3 m="2" s="2">6</c3><c4/></row>``.
 
 ``from_xml`` does not fit this source. It accepts text after the root, matches tags in any case,
 loses text around comments, cannot list tags it was not told about, and parses every element even
-when a job reads three. So a payload is checked once and brought into *plain form*, from which
-single cells are cut by pattern. In plain form the root comes first, a cell at (1, 1) has no
-attributes, the others have ``m="N"`` or ``m="N" s="N"``, and text holds no markup but the usual
-entities. Nearly all payloads arrive that way and are not rewritten at all.
+when a job reads three. So a payload is brought once into the plain form of ``xml_form``, in which
+a cell can be found by a simple pattern.
 """
 
 import re
@@ -17,64 +15,13 @@ from pyspark.sql import functions as F
 from daybook.functions.arrays import let
 from daybook.functions.cells import cell
 from daybook.functions.text import non_empty
-
-# The references that plain form may hold, in the order in which they are resolved.
-_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&#39;": "'", "&amp;": "&"}
-
-# Control characters are listed one by one: Java tests a list by table, and ranges ten times slower.
-_FORBIDDEN = "".join(rf"\x{code:02X}" for code in range(32) if chr(code) not in "\t\n\r") + r"\uFFFE-\uFFFF"
-_SPACE = r"[ \t\r\n]"
-_EQUALS = rf"{_SPACE}*+={_SPACE}*+"
-_NAME = r"(?:(?!\d)\w|:|\p{L})(?:\w++|[-.:·]|\p{L}|\p{M}|\p{N})*+"
-_REFERENCE = r"&(?:amp|lt|gt|quot|apos|#\d++|#x\p{XDigit}++);"
-_QUOTED = rf"""(?:"(?:[^<&"{_FORBIDDEN}]++|{_REFERENCE})*+"|'(?:[^<&'{_FORBIDDEN}]++|{_REFERENCE})*+')"""
-_CDATA = r"<!\[CDATA\[(?s:.*?)\]\]>"
-_REMARK = rf"<!--(?:[^-]++|-(?!-))*+-->|<\?(?!(?i:xml)[\s?]){_NAME}(?s:.*?)\?>"
-_DECLARATION = rf"<\?xml{_SPACE}++version[^?]*+\?>"
-_DOCTYPE = rf"<!DOCTYPE{_SPACE}[^\[>]*+(?:\[[^\]]*+\]{_SPACE}*+)?>"
-
-
-def _attributes(group: str) -> str:
-    """Any attributes, none of them twice. ``group`` names the capture that finds repeats."""
-    repeated = rf"(?:{_SPACE}++{_NAME}{_EQUALS}{_QUOTED})*?{_SPACE}++\k<{group}>{_EQUALS}"
-    return rf"(?:{_SPACE}++(?<{group}>{_NAME}){_EQUALS}{_QUOTED}(?!{repeated}))*+{_SPACE}*+"
-
-
-def _element(group: str, content: str) -> str:
-    return rf"<(?<{group}>{_NAME}){_attributes(group + 'Attribute')}(?:/>|>(?:{content})*+</\k<{group}>{_SPACE}*+>)"
-
-
-_CONTENT = rf"[^<&\]]++|\](?!\]>)|{_REFERENCE}|{_CDATA}|{_REMARK}"
-_MARGIN = rf"(?:{_SPACE}++|{_REMARK})*+"
-_WELL_FORMED = (
-    rf"\A(?=[^{_FORBIDDEN}]*+\z)\uFEFF?+(?:{_DECLARATION})?+{_MARGIN}(?:{_DOCTYPE}{_MARGIN})?+"
-    + _element("root", _element("child", _CONTENT) + "|" + _CONTENT)
-    + rf"{_MARGIN}\z"
-)
-
-_POSITIVE = r"""(?:"(?!0)\d++"|'(?!0)\d++')"""
-_PLAIN_POSITION = rf"(?: m=(?!.1\b.[/>]){_POSITIVE}(?: s=(?!.1\b){_POSITIVE})?+)?+"
-_PLAIN_RUN = rf"[^<>&\r{_FORBIDDEN}]*+"
-_PLAIN_TEXT = rf"{_PLAIN_RUN}(?:(?=&)(?:{'|'.join(_ENTITIES)}){_PLAIN_RUN})*+"
-_PLAIN_CELL = rf"<(?<child>(?!\d)\w++){_PLAIN_POSITION}(?:>{_PLAIN_TEXT}</\k<child>>|/>)"
-_PLAIN = r"\A" + _element("root", rf"{_PLAIN_CELL}|{_SPACE}++") + rf"{_SPACE}*+\z"
-
-_TAG = rf"""<(?![!?])(?:[^>"']++|{_QUOTED})*+>"""
-_PARTS = rf"(?:[^<&]++|{_TAG})++|{_REFERENCE}|{_CDATA}|{_REMARK}|{_DECLARATION}|{_DOCTYPE}"
-_NUMBER = rf"""{_EQUALS}["'][\s+0]*+(\d++)\s*+["']"""
-_START_TAG = rf"<({_NAME})(?:{_SPACE}++(?:m{_NUMBER}|s{_NUMBER}|{_NAME}{_EQUALS}{_QUOTED}))*+{_SPACE}*+(/?)>"
-_NEEDLESS = r'\A[^<]++|(<[^ <>]++)(?: m="1?"|( m="\d++")) s="1?"'
-
-
-def plain_form(payload: Column) -> Column:
-    """The payload in plain form; null if it is null, empty, not well-formed or not flat."""
-    return F.when(payload.rlike(_PLAIN), payload).when(payload.rlike(_WELL_FORMED), _rewritten(payload))
+from daybook.functions.xml_form import unescaped
 
 
 def scalar(plain: Column, tag: str) -> Column:
     """The text of ``tag`` at (1, 1); null if that is absent or empty."""
     start = f"<{re.escape(tag)}>"
-    return non_empty(_unescaped(F.regexp_extract(plain, rf"{start}(?<!\A{start})([^<]*+)", 1)))
+    return non_empty(unescaped(F.regexp_extract(plain, rf"{start}(?<!\A{start})([^<]*+)", 1)))
 
 
 def first_cells(plain: Column) -> Column:
@@ -86,7 +33,7 @@ def first_cells(plain: Column) -> Column:
 
 def scalar_among(firsts: Column, tag: str) -> Column:
     """As :func:`scalar`, from a payload's :func:`first_cells`."""
-    return _unescaped(F.get(firsts.texts, F.array_position(firsts.tags, tag).cast("int") - 1))
+    return unescaped(F.get(firsts.texts, F.array_position(firsts.tags, tag).cast("int") - 1))
 
 
 def elements(plain: Column, tags: Sequence[str]) -> Column:
@@ -112,49 +59,7 @@ def cell_of(element: Column) -> Column:
     def build(head: Column) -> Column:
         m, s = (F.coalesce(F.get(head, i).try_cast("int"), F.lit(1)) for i in (1, 3))
         tag = F.substring_index(F.substring_index(head[0], " ", 1), "/", 1)
-        return cell(m, s, tag, _unescaped(F.substr(element, F.instr(element, ">") + 1)))
+        return cell(m, s, tag, unescaped(F.substr(element, F.instr(element, ">") + 1)))
 
     start_tag = F.replace(F.substring_index(element, ">", 1), F.lit("'"), F.lit('"'))
     return let(F.split(start_tag, '"'), build)
-
-
-def _rewritten(payload: Column) -> Column:
-    """A well-formed payload in plain form; null if it refers to a character that XML forbids."""
-    parts = F.regexp_extract_all(F.regexp_replace(payload, r"\r\n?", "\n"), F.lit(_PARTS), 0)
-    joined = let(
-        F.transform(parts, _rewritten_part),
-        lambda texts: F.when(F.forall(texts, lambda text: text.isNotNull()), F.array_join(texts, "")),
-    )
-    return F.regexp_replace(joined, _NEEDLESS, "$1$2")
-
-
-def _rewritten_part(part: Column) -> Column:
-    return (
-        F.when(part.startswith("&#"), _escaped(_character(part)))
-        .when(part.startswith("<![CDATA["), _escaped(F.regexp_extract(part, r"(?s)\A.{9}(.*).{3}\z", 1)))
-        .when(part.rlike(r"\A<[!?]"), "")
-        .otherwise(F.regexp_replace(part, _START_TAG, '<$1 m="$2" s="$3"$4>'))
-    )
-
-
-def _character(reference: Column) -> Column:
-    """The character that ``&#233;`` or ``&#xE9;`` names; null if XML does not allow it."""
-    digits = F.regexp_extract(reference, r"\A&#x?0*(\w{1,7});", 1)
-    number = F.when(reference.startswith("&#x"), F.conv(digits, 16, 10)).otherwise(digits).try_cast("int")
-
-    def character(code: Column) -> Column:
-        allowed = code.isin(9, 10, 13) | code.between(0x20, 0xD7FF) | code.between(0xE000, 0xFFFD)
-        allowed |= code.between(0x10000, 0x10FFFF)
-        return F.when(allowed, F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0"))), "UTF-32"))
-
-    return let(number, character)
-
-
-def _escaped(text: Column) -> Column:
-    return F.replace(F.replace(text, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;"))
-
-
-def _unescaped(text: Column) -> Column:
-    for entity, character in _ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return text

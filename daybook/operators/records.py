@@ -15,6 +15,7 @@ from daybook.functions.arrays import let, once
 from daybook.functions.binary import Marks
 from daybook.functions.cells import LIST_SEPARATOR
 from daybook.functions.text import null_text, utf8
+from daybook.functions.xml_form import plain_form
 from daybook.sources.dictionary import Dictionary
 from daybook.sources.schemas import PAYLOAD, PayloadKind
 
@@ -109,7 +110,7 @@ class XmlRecord(PayloadRecord):
 
     def decode(self, changes: DataFrame) -> DataFrame:
         is_bytes = dict(changes.dtypes)[PAYLOAD] == "binary"
-        plain = xml.plain_form(utf8(F.col(PAYLOAD))) if is_bytes else self._plain_form
+        plain = plain_form(utf8(F.col(PAYLOAD))) if is_bytes else self._plain_form
         decoded = changes.withColumn(_DECODED, once(plain))
         return decoded.withColumn(_FIRSTS, once(xml.first_cells(F.col(_DECODED)))) if self._is_wide else decoded
 
@@ -138,7 +139,7 @@ class XmlRecord(PayloadRecord):
     @cached_property
     def _plain_form(self) -> Column:
         """Built once, as a stream asks for it in every batch."""
-        return xml.plain_form(F.col(PAYLOAD))
+        return plain_form(F.col(PAYLOAD))
 
     @property
     def _is_wide(self) -> bool:

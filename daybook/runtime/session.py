@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM only interprets longer methods, which a job with many fields would otherwise generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site per expression makes planning a wide field list several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

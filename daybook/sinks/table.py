@@ -2,16 +2,22 @@
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daybook.operators.joins import MAX_BROADCAST_ROWS
 from daybook.operators.newest import newest
 from daybook.runtime.files import Folder
+from daybook.sources.literals import literal_rows
 
+IS_STORED = "_is_stored"
+
+# Stored rows must outnumber incoming ones by this much to be worth reading twice instead of shuffling.
+_SMALL_BATCH_RATIO = 10
 _LOAD = "load_id"
 _MANIFESTS = "_manifests"
 
@@ -32,7 +38,7 @@ class ParquetTable:
     Args:
         spark: The session.
         path: The table's folder.
-        partition: The column that the table is laid out by. Its values are dates or numbers.
+        partition: The column that the table is laid out by. Its values are dates or numbers, never null.
         single_files: Write each partition as one file. Only for partitions that one task can hold.
     """
 
@@ -49,10 +55,6 @@ class ParquetTable:
         """Whether the table has been created."""
         return bool(self._manifest_names())
 
-    def partitions(self) -> list[str]:
-        """The partition values that have rows, as text."""
-        return sorted(self._manifest().loads)
-
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
         manifest = self._manifest()
@@ -66,15 +68,30 @@ class ParquetTable:
         """Keep, per key, the row that is last in ``order`` among the stored and the given ones.
 
         The stored row wins a tie, so applying the same rows again changes nothing. The key must
-        determine the partition. Only partitions that receive rows are read and rewritten; they are
-        looked up in ``touched``, if there is a frame that tells them more cheaply than ``rows``.
+        determine the partition. For ``touched`` see :meth:`merge`.
+        """
+        self.merge(rows, lambda rivals: newest(rivals, key, [*order, IS_STORED]), key[0], touched)
+
+    def merge(
+        self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], by: str, touched: DataFrame | None = None
+    ) -> None:
+        """Combine rows with the stored ones. Only the partitions that receive rows are read and rewritten.
+
+        Args:
+            rows: The incoming rows.
+            resolve: Turns incoming and stored rows, told apart by the column ``IS_STORED``, into the rows to keep.
+            by: A stored row can be affected only by incoming rows that agree with it in this column.
+            touched: A frame with the same partitions and ``by`` values as ``rows``, if one is cheaper to compute.
         """
         manifest = self._manifest()
-        candidates = rows.withColumn("_is_stored", F.lit(False))
+        incoming = rows.withColumn(IS_STORED, F.lit(False))
         if manifest.loads:
-            held = self._read(manifest, self.partitions_of(rows if touched is None else touched))
-            candidates = candidates.unionByName(held.withColumn("_is_stored", F.lit(True)), allowMissingColumns=True)
-        self._commit(manifest, newest(candidates, key, [*order, "_is_stored"]).drop("_is_stored"))
+            affected, unaffected = self._stored_for(manifest, rows if touched is None else touched, by)
+            rivals = incoming.unionByName(affected.withColumn(IS_STORED, F.lit(True)), allowMissingColumns=True)
+            result = resolve(rivals).unionByName(unaffected, allowMissingColumns=True)
+        else:
+            result = resolve(incoming)
+        self._commit(manifest, result.drop(IS_STORED))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has, whatever they held."""
@@ -84,26 +101,36 @@ class ParquetTable:
         """Replace one partition by the last of ``rows`` per key. Without rows it is emptied."""
         self._commit(self._manifest(), newest(rows, key, order), also_clear=[value])
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The distinct partition values in a frame, as text. There is one per folder, so they are few."""
-        return sorted(str(row[0]) for row in rows.select(self.partition).distinct().collect())
-
     def obsolete_folders(self) -> list[str]:
-        """The folders that earlier runs left behind and no longer count, for a retention job to remove."""
+        """The folders that no longer count, for a retention job to remove while no load is running."""
         partitions = [name for name in self._folder.names() if name.startswith(f"{self.partition}=")]
         found = {f"{partition}/{load}" for partition in partitions for load in self._folder.names(partition)}
         return [self._folder / name for name in sorted(found - self._files_of(self._manifest()))]
 
+    def _stored_for(self, manifest: _Manifest, touched: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
+        """The stored rows of the touched partitions: those that may be affected, and those that cannot be.
+
+        A stream's batch is small beside the partitions it goes into. The hashes of its keys are then
+        broadcast, and the stored rows that they do not match are copied without a shuffle.
+        """
+        sizes = dict(touched.groupBy(self.partition).count().collect())
+        held, n_incoming = self._read(manifest, sizes), sum(sizes.values())
+        if n_incoming > MAX_BROADCAST_ROWS or held.count() <= _SMALL_BATCH_RATIO * n_incoming:
+            return held, held.where(F.lit(False))
+        hashes = F.broadcast(touched.select(F.xxhash64(by).alias("_hash")).distinct())
+        is_touched = F.xxhash64(by) == F.col("_hash")
+        return held.join(hashes, is_touched, "left_semi"), held.join(hashes, is_touched, "left_anti")
+
     def _read(self, manifest: _Manifest, partitions: Collection[object] | None) -> DataFrame:
         wanted = manifest.loads.keys() if partitions is None else manifest.loads.keys() & map(str, partitions)
         folders = [self._folder / self._load_folder(value, manifest.loads[value]) for value in sorted(wanted)]
-        reader = self._spark.read.schema(manifest.schema)
         if not folders:
-            return reader.parquet()
-        rows = reader.option("basePath", self._folder.path).parquet(*folders)
+            return literal_rows(self._spark, [], manifest.schema)
+        rows = self._spark.read.schema(manifest.schema).option("basePath", self._folder.path).parquet(*folders)
         return rows.select(*[f"`{name}`" for name in manifest.schema.names])
 
     def _commit(self, base: _Manifest, rows: DataFrame, also_clear: Collection[object] = ()) -> None:
+        schema = _widened(base.schema, rows.schema)
         load = f"n{base.number + 1}-{uuid.uuid4().hex[:12]}"
         laid_out = rows.repartition(self.partition) if self._single_files else rows
         writer = laid_out.withColumn(_LOAD, F.lit(load)).write.mode("append")
@@ -113,8 +140,7 @@ class ParquetTable:
         values = [name.removeprefix(prefix) for name in self._folder.names() if name.startswith(prefix)]
         fresh = {value: load for value in values if self._folder.exists(self._load_folder(value, load))}
         kept = {value: old for value, old in base.loads.items() if value not in map(str, also_clear)}
-        dropped_columns = [field for field in base.schema if field.name not in rows.columns]
-        manifest = _Manifest(base.number + 1, T.StructType([*rows.schema, *dropped_columns]), kept | fresh)
+        manifest = _Manifest(base.number + 1, schema, kept | fresh)
         self._publish(manifest)
         self._written |= self._files_of(manifest) - self._files_of(base)
 
@@ -152,3 +178,11 @@ class ParquetTable:
     @staticmethod
     def _manifest_file(number: int) -> str:
         return f"{_MANIFESTS}/{number:012d}.json"
+
+
+def _widened(stored: T.StructType, incoming: T.StructType) -> T.StructType:
+    """All columns of either schema. A column cannot change its type, as untouched partitions keep the old one."""
+    for field in incoming:
+        if field.name in stored.names and stored[field.name].dataType.simpleString() != field.dataType.simpleString():
+            raise ValueError(f"column {field.name} is stored as {stored[field.name].dataType.simpleString()}")
+    return T.StructType([*incoming, *[field for field in stored if field.name not in incoming.names]])

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: T.StructType | str) -> DataFrame:
     """A frame of a few constant rows. Unlike ``createDataFrame`` it needs no Python worker."""
-    row_type = T.StructType.fromDDL(schema)
+    row_type = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     text = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows])
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), T.ArrayType(row_type))))

@@ -74,19 +74,20 @@ def lag_windows(changes: DataFrame, table: ParquetTable, slow_seconds: int = 60)
 def live_positions(changes: DataFrame, job: Job, table: ParquetTable, buckets: int) -> DataStreamWriter:
     """Keep one row per record and position it ever had, live only while its newest change has it.
 
-    The :func:`positions_table` itself is the state. A batch rewrites only the buckets it touches,
-    each in one task. Keep the number of ``buckets`` the same for the life of the table.
+    The :func:`positions_table` itself is the state. A batch rewrites only the buckets it touches.
+    Keep the number of ``buckets`` the same for the life of the table.
     """
     kept = ["recid", "v_m", "v_s", *job.columns, "flag_status", *CHANGE_ORDER]
     bucket = F.pmod(F.xxhash64("recid"), F.lit(buckets)).cast("int").alias(_BUCKET)
     ordered_job = job.replace(carry=["pos"])
 
+    def resolve(rivals: DataFrame) -> DataFrame:
+        return _flag_superseded(newest(rivals, ["recid", "v_m", "v_s"]), job.columns)
+
     def write(batch: DataFrame, _: int) -> None:
         keyed = batch.dropna(subset="recid")
         rows = ordered_job.rows(spread(keyed)).select(*kept, bucket)
-        if table.exists():
-            rows = rows.unionByName(table.read(table.partitions_of(keyed.select(bucket))), allowMissingColumns=True)
-        table.replace(_flag_superseded(newest(rows, ["recid", "v_m", "v_s"]), job.columns))
+        table.merge(rows, resolve, by="recid", touched=keyed.select("recid", bucket))
 
     return changes.writeStream.foreachBatch(write)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions import xml
 from daybook.functions.arrays import let
+from daybook.functions.xml_form import plain_form
 from tests.support import evaluate
 
 TAGS = ["a", "ab", "A", "a.b", "é"]
@@ -76,7 +77,7 @@ def parsed_by_spark(spark, documents):
         readings = xml.scalar(plain, "a"), xml.scalar_among(xml.first_cells(plain), "a"), xml.other_tags(plain, KNOWN)
         return F.when(plain.isNotNull(), F.struct(xml.cells(plain, KNOWN), *readings))
 
-    results = evaluate(spark, lambda document: let(xml.plain_form(document), read), documents)
+    results = evaluate(spark, lambda document: let(plain_form(document), read), documents)
     return [row and ([tuple(cell) for cell in row[0]], row[1], row[2], sorted(row[3])) for row in results]
 
 

@@ -63,20 +63,41 @@ def test_a_writer_clears_only_its_own_superseded_loads(spark, tmp_path):
     assert tuples(table.read()) == [("a", 4, MONDAY)]
 
 
-def test_a_second_writer_cannot_undo_the_first(spark, tmp_path, monkeypatch):
+def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
     slow, quick = ParquetTable(spark, tmp_path), ParquetTable(spark, tmp_path)
     upsert(quick, rows_of(spark, ("a", 1, MONDAY)))
 
-    def overtaken(_):
+    def overtaken(rivals):
         upsert(quick, rows_of(spark, ("b", 1, MONDAY)))
-        return [MONDAY]
+        return rivals
 
-    monkeypatch.setattr(slow, "partitions_of", overtaken)
     with pytest.raises(RuntimeError, match="another writer"):
-        upsert(slow, rows_of(spark, ("c", 1, MONDAY)))
+        slow.merge(rows_of(spark, ("c", 1, MONDAY)), overtaken, by="id")
     assert tuples(slow.read(), "id") == [("a",), ("b",)]
 
 
+def test_a_small_batch_contests_only_the_stored_rows_of_its_own_keys(spark, tmp_path):
+    table = ParquetTable(spark, tmp_path)
+    held = [(f"{n:03d}", 5, MONDAY) for n in range(200)]
+    upsert(table, rows_of(spark, *held))
+    upsert(table, rows_of(spark, ("000", 6, MONDAY), ("001", 4, MONDAY), ("new", 1, MONDAY)))
+    assert tuples(table.read()) == [("000", 6, MONDAY), *held[1:], ("new", 1, MONDAY)]
+
+    def only_two(rivals):
+        assert tuples(rivals, "id") == [("007",), ("007",)]
+        return rivals.where(F.lit(False))
+
+    table.merge(rows_of(spark, ("007", 1, MONDAY)), only_two, by="id")
+    assert table.read().count() == 200
+
+
+def test_a_column_cannot_change_its_type(spark, tmp_path):
+    table = ParquetTable(spark, tmp_path)
+    upsert(table, rows_of(spark, ("a", 1, MONDAY)))
+    with pytest.raises(ValueError, match="scn is stored as int"):
+        upsert(table, rows_of(spark, ("a", 1, TUESDAY)).withColumn("scn", F.lit(0.5)))
+
+
 def test_reading_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         ParquetTable(spark, tmp_path / "missing").read()
