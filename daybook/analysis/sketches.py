@@ -16,6 +16,8 @@ DISTINCT_PRECISION = 14
 # With this many counters, a key's count is off by less than a thousandth of all rows.
 HOT_KEY_COUNTERS = 4_096
 
+_MERGE_GROUPS = 256
+
 
 def lag_percentiles(changes: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Per feed and commit day, the exact count and maximum of replication lag, and its estimated percentiles."""
@@ -48,11 +50,20 @@ def distinct_records(sketches: DataFrame, first: date = date.min, last: date = d
 def hot_keys(changes: DataFrame, key_columns: Sequence[str], share: float = 0.015) -> DataFrame:
     """Per feed and key column, the values that hold about ``share`` of the feed's rows or more.
 
-    Only the sketches are shuffled, where an exact count would shuffle every distinct key.
+    Only the sketches are shuffled, where an exact count would shuffle every distinct key. They are
+    merged in two steps, so that no task has to take one from every input split.
     """
     candidates, counters = F.lit(int(2 / share)), F.lit(max(HOT_KEY_COUNTERS, int(20 / share)))
-    tops = [F.call_function("approx_top_k", F.col(name), candidates, counters).alias(name) for name in key_columns]
-    per_feed = changes.groupBy("feed").agg(F.count("*").alias("feed_rows"), *tops)
+
+    def per_key_column(function: str, argument: Column) -> list[Column]:
+        return [F.call_function(function, F.col(name), argument).alias(name) for name in key_columns]
+
+    groups = changes.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("feed", "group")
+    per_group = groups.agg(F.count("*").alias("rows"), *per_key_column("approx_top_k_accumulate", counters))
+    merged = per_group.groupBy("feed").agg(
+        F.sum("rows").alias("feed_rows"), *per_key_column("approx_top_k_combine", counters)
+    )
+    per_feed = merged.select("feed", "feed_rows", *per_key_column("approx_top_k_estimate", candidates))
     per_column = per_feed.unpivot(["feed", "feed_rows"], list(key_columns), "key_column", "top")
     keys = per_column.select("feed", "key_column", "feed_rows", F.inline("top").alias("key_value", "approx_rows"))
     heavy = keys.where(F.col("key_value").isNotNull() & (F.col("approx_rows") >= share * F.col("feed_rows")))

@@ -40,7 +40,8 @@ def rekey_changes(spark: SparkSession, folder: str, partitions: int = TOPIC_PART
     """Write the dated account changes into topic partitions by message key, numbered in change order."""
     bank = Bank(spark, folder)
     changes = bank.audited(ACCOUNTS)
-    dated = distinct_changes(bank.control().date(changes).select(*ENVELOPE, PAYLOAD, "commit_scn", "banking_date"))
+    dated = bank.control().date(changes).select(*ENVELOPE, PAYLOAD, "commit_scn", "banking_date")
+    dated = distinct_changes(dated, within=["rowkey"])
     numbered = number_in_partitions(dated, changes, partitions).sortWithinPartitions("partition_no", "rowkey", "seq_no")
     written = stored(numbered, new_folder(spark, "rekeyed"), partition_by=["partition_no"])
     return written.select("pos", "rowkey", "commit_scn", "banking_date", "partition_no", "seq_no")

@@ -10,6 +10,8 @@ from daybook.runtime.session import shuffle_partitions
 
 # The most lookup rows that are sent to every executor: some 100 MB of control rows.
 MAX_BROADCAST_ROWS = 500_000
+# A salted join repeats the lookup table once per salt.
+_MAX_SALTS = 1_024
 
 KEY, START, END = "_key", "_start", "_end"
 
@@ -29,7 +31,7 @@ class Lookup:
         """
         if self.max_rows <= self.broadcast_limit:
             return facts.join(F.broadcast(self.rows), condition, how).drop(KEY)
-        salts = shuffle_partitions(facts.sparkSession)
+        salts = min(shuffle_partitions(facts.sparkSession), _MAX_SALTS)
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         same_salt = F.pmod(F.xxhash64(spread_by), F.lit(salts)) == F.col("_salt")
         return facts.join(copies.hint("merge"), condition & same_salt, how).drop(KEY, "_salt")
