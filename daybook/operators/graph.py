@@ -24,35 +24,21 @@ def resolve_roots(links: DataFrame) -> DataFrame:
     resolves nothing, everything that is left leads into a loop.
     """
     folder = new_folder(links.sparkSession, "roots")
-    links = stored(links.select("node", "parent"), f"{folder}/links")
-    # A node without a parent looks itself up, so that the many of them do not share the null key.
-    asking = links.select("node", "parent", F.coalesce("parent", "node").alias("sought"))
-    nodes = links.select(F.col("node").alias("sought"), F.lit(True).alias("found"))
-    is_top = F.col("parent").isNull() | F.col("found").isNull()
-    step = HotKeys(asking, "sought").join(asking, nodes, "sought", spread_by="node", how="left")
-    step = step.select(
-        "node",
-        F.when(is_top, F.col("node")).otherwise(F.col("parent")).alias("root"),
-        (~is_top).cast("long").alias("depth"),
-        is_top.alias("done"),
-    )
-
-    resolved = None
+    step = _first_step(stored(links.select("node", "parent"), f"{folder}/links"))
+    resolved = step.where(F.lit(False))
     for number in count():
         step = stored(step, f"{folder}/pass-{number}")
-        done, pending = step.where("done"), step.where(~F.col("done"))
-        resolved = done if resolved is None else resolved.unionByName(done)
+        resolved, pending = resolved.unionByName(step.where("done")), step.where(~F.col("done"))
         n_done, n_pending = step.agg(F.count_if("done"), F.count_if(~F.col("done"))).first()
         if not (n_done and n_pending):
-            return resolved.drop("done").unionByName(pending.select("node"), allowMissingColumns=True)
-        ahead = resolved.unionByName(pending).toDF("root", "next_root", "next_depth", "next_done")
-        step = HotKeys(pending, "root", n_pending).join(pending, ahead, "root", spread_by="node")
-        step = step.select(
-            "node",
-            F.col("next_root").alias("root"),
-            (F.col("depth") + F.col("next_depth")).alias("depth"),
-            F.col("next_done").alias("done"),
-        )
+            in_loops = pending.select("node")
+            return resolved.select("node", "root", "depth").unionByName(in_loops, allowMissingColumns=True)
+
+        parents = resolved.unionByName(pending).where("is_parent")
+        ahead = parents.select(F.col("node").alias("root"), F.struct("root", "depth", "done").alias("ahead"))
+        jumped = HotKeys(pending, "root", n_pending).join(pending, ahead, "root", spread_by="node")
+        depth = F.col("depth") + F.col("ahead.depth")
+        step = jumped.select("node", "is_parent", "ahead.root", depth.alias("depth"), "ahead.done")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -83,6 +69,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _first_step(links: DataFrame) -> DataFrame:
+    """Each node one link up, or ``done`` where it is. Only nodes with ``is_parent`` are ever looked up again."""
+    is_parent = F.lit(True).alias("is_parent")
+    named = links.select(F.col("parent").alias("node"), is_parent).distinct()
+    marked = links.join(named, "node", "left")
+    # A node without a parent looks itself up, so that the many of them do not share the null key.
+    sought = F.coalesce("parent", "node").alias("sought")
+    existing = marked.where("is_parent").select(F.col("node").alias("sought"), F.lit(True).alias("found"))
+    asked = HotKeys(links.select(sought), "sought").join(marked.select("*", sought), existing, "sought", "node", "left")
+    is_top = F.col("parent").isNull() | F.col("found").isNull()
+    root = F.when(is_top, F.col("node")).otherwise(F.col("parent"))
+    return asked.select(
+        "node", "is_parent", root.alias("root"), (~is_top).cast("long").alias("depth"), is_top.alias("done")
+    )
+
+
 def _merge_neighbourhoods(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     """Map each ``node`` ``into`` the first, in a pseudo-random order, of its first neighbour and that one's."""
 

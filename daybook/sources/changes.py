@@ -26,14 +26,15 @@ def read_changes(spark: SparkSession, path: str, kind: PayloadKind) -> DataFrame
     return spark.read.schema(change_schema(kind)).parquet(path)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a file scan or a micro-batch out to all cores if it has fewer splits than that; else leave it be.
+def spread(scan: DataFrame, batches: int = 1) -> DataFrame:
+    """Deal a file scan or a micro-batch out to all cores if it has too few splits to occupy them; else leave it be.
 
     Decoding costs far more per byte than reading, so a small file is worth one shuffle. A large
-    feed has splits enough and is never shuffled for this.
+    feed has splits enough and is never shuffled for this. ``batches`` is the number of parts in
+    which the rows will be processed.
     """
     tasks = cores(scan.sparkSession)
-    return scan.repartition(tasks) if scan.rdd.getNumPartitions() < tasks else scan
+    return scan.repartition(tasks) if scan.rdd.getNumPartitions() < tasks * batches else scan
 
 
 def stream_changes(spark: SparkSession, path: str, kind: PayloadKind, max_bytes: int | None = None) -> DataFrame:

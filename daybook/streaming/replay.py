@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.functions.convert import zoneless
 from daybook.runtime.files import Folder
-from daybook.sources.changes import stream_files
+from daybook.sources.changes import spread, stream_files
 
 
 class Deliveries(NamedTuple):
@@ -45,7 +45,8 @@ class Replay:
     def __init__(self, rows: DataFrame, deliveries: Deliveries, path: str) -> None:
         self._folder = Folder(rows.sparkSession, path)
         self._waiting = [f"delivery={number}" for number in range(deliveries.count)]
-        rows.withColumn("delivery", deliveries.number).write.partitionBy("delivery").parquet(self._folder / "waiting")
+        numbered = spread(rows.withColumn("delivery", deliveries.number), deliveries.count)
+        numbered.write.partitionBy("delivery").parquet(self._folder / "waiting")
         for name in self._waiting:
             if not self._folder.exists(f"waiting/{name}"):
                 rows.where(F.lit(False)).write.parquet(self._folder / f"waiting/{name}")
