@@ -1,7 +1,7 @@
 """How changes were delivered and dated: what was dropped, lost, late, overtaken or left stale.
 
-Unless a function says otherwise, ``changes`` are audited changes with a ``feed`` column. These
-reports read the envelope only, so the payload column is never scanned.
+Unless a function says otherwise, ``changes`` are audited changes with a ``feed`` column. Only
+their envelope is used, so the payload column need not be scanned.
 """
 
 from collections.abc import Sequence
@@ -118,18 +118,16 @@ def version_gaps(versions: DataFrame, counter: str) -> DataFrame:
 def transaction_summary(changes: DataFrame) -> DataFrame:
     """One row per source transaction across all feeds: its size, its commit and its span of delivery."""
     parts = changes.select("xid", "feed", "pos", "recid", "commit_scn", "replicat_ts", is_delete().alias("is_delete"))
-    totals = {
-        "n_changes": (F.sum, F.lit(1)),
-        "n_deletes": (F.sum, F.col("is_delete").cast("int")),
-        "commit_scn": (F.max, F.col("commit_scn")),
-        "first_delivery": (F.min, F.col("replicat_ts")),
-        "last_delivery": (F.max, F.col("replicat_ts")),
-    }
-    per_record = parts.dropna(subset="xid").distinct().groupBy("xid", "feed", "recid")
-    per_record = per_record.agg(*[total(value).alias(name) for name, (total, value) in totals.items()])
-    n_changes, *others = [total(name).alias(name) for name, (total, _) in totals.items()]
-    n_feeds = F.array_size(F.collect_set("feed")).cast("long").alias("n_feeds")
-    return per_record.groupBy("xid").agg(n_changes, n_feeds, F.count("recid").alias("n_records"), *others)
+    by_transaction = parts.dropna(subset="xid").distinct().groupBy("xid")
+    return by_transaction.agg(
+        F.count("*").alias("n_changes"),
+        F.array_size(F.collect_set("feed")).cast("long").alias("n_feeds"),
+        F.count_distinct("feed", "recid").alias("n_records"),
+        F.count_if("is_delete").alias("n_deletes"),
+        F.max("commit_scn").alias("commit_scn"),
+        F.min("replicat_ts").alias("first_delivery"),
+        F.max("replicat_ts").alias("last_delivery"),
+    )
 
 
 def close_window_activity(changes: DataFrame, control: Control) -> DataFrame:
@@ -149,19 +147,14 @@ def close_window_activity(changes: DataFrame, control: Control) -> DataFrame:
 
 def stale_live_positions(rows: DataFrame) -> DataFrame:
     """Of exploded sink rows with ``pos``, those an upsert leaves live although the day's last change lacks them."""
-    keyed = rows.dropna(subset=["recid", "banking_date"])
-    needed = keyed.select(
-        "recid", "banking_date", "v_m", "v_s", *CHANGE_ORDER, "flag_status", is_delete().alias("deletes")
-    )
-    stored = newest(needed, ["recid", "banking_date", "v_m", "v_s"])
+    key = ["recid", "banking_date", "v_m", "v_s"]
+    needed = rows.dropna(subset=key[:2]).select(*key, *CHANGE_ORDER, "flag_status", is_delete().alias("deletes"))
     # The newest change wins every row it yields, so it is found among the stored rows, one per position.
     last = F.max(F.struct(*CHANGE_ORDER, "deletes")).over(Window.partitionBy("recid", "banking_date"))
-    stale = stored.withColumn("last", last).where((F.col("flag_status") == LIVE) & (F.col("pos") != F.col("last.pos")))
+    stored = newest(needed, key).withColumn("last", last)
+    stale = stored.where((F.col("flag_status") == LIVE) & (F.col("pos") != F.col("last.pos")))
     return stale.select(
-        "recid",
-        "banking_date",
-        "v_m",
-        "v_s",
+        *key,
         F.col("pos").alias("stale_pos"),
         F.col("last.pos").alias("newest_pos"),
         F.when(F.col("last.deletes"), "DELETED").otherwise("SHRUNK").alias("cause"),

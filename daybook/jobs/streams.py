@@ -34,6 +34,8 @@ from daybook.streaming.replay import Replay, cut_at, scattered
 WEEK_STARTS = (datetime(2024, 3, 11), datetime(2024, 3, 18))
 # When the control table is brought up to date, and when the job with more fields takes over.
 CHANGEOVER = datetime(2024, 3, 15)
+# One week starts before the changeover, and one after it.
+DELIVERIES_PER_PHASE = 2
 # Lag is summed before its shuffle, and the state has one row per company and hour at any volume.
 LAG_STATE_PARTITIONS = 4
 
@@ -81,9 +83,8 @@ def stream_staged_multivalue(spark: SparkSession, folder: str) -> DataFrame:
     bank = Bank(spark, folder)
     job = Job(bank.record(RATES), STAGED_RATE_FIELDS, carry=["pos"])
     replay, sink = _replay(bank.feed(RATES)), _new_sink(spark)
-    _run_with_restart(
-        replay, *writers.through_stages(replay.stream, job, bank.control, new_folder(spark, "stages"), sink)
-    )
+    chain = writers.through_stages(replay.stream, job, bank.control, new_folder(spark, "stages"), sink)
+    _run_with_restart(replay, *chain)
     return sink.read().select("pos", "recid", "rep_ts", "commit_scn", *job.columns, *POSITION_COLUMNS, "banking_date")
 
 
@@ -118,9 +119,8 @@ def stream_multivalue_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed, exploded rate table, kept current by a stream."""
     bank = Bank(spark, folder)
     job = Job(bank.record(RATES), RATE_TIER_FIELDS)
-    return _upserted(bank, RATES, job).select(
-        "recid", "pos", "commit_scn", *job.columns, *POSITION_COLUMNS, "banking_date"
-    )
+    table = _upserted(bank, RATES, job)
+    return table.select("recid", "pos", "commit_scn", *job.columns, *POSITION_COLUMNS, "banking_date")
 
 
 def stream_live_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,7 +148,7 @@ def stream_control_refresh(spark: SparkSession, folder: str) -> DataFrame:
     with replay.running(writers.to_sink(replay.stream, job, read_control, sink)) as deliver:
         for phase, is_due in enumerate((is_early, ~is_early), 1):
             published.append(versions.where(is_due), batch_id=phase)
-            deliver(2)
+            deliver(DELIVERIES_PER_PHASE)
     return sink.read().select("pos", "recid", "lookup_key", "commit_scn", *job.columns, "banking_date")
 
 
@@ -160,7 +160,7 @@ def stream_redeploy_fields(spark: SparkSession, folder: str) -> DataFrame:
     replay, sink = _replay(bank.feed(ACCOUNTS), CHANGEOVER), _new_sink(spark)
     for number, fields in enumerate((first, second), 1):
         job = Job(bank.record(ACCOUNTS), [SqlColumn("deployment", str(number)), *fields], carry=["pos"])
-        replay.run(writers.to_sink(replay.stream, job, bank.control, sink), deliveries=2)
+        replay.run(writers.to_sink(replay.stream, job, bank.control, sink), deliveries=DELIVERIES_PER_PHASE)
     return sink.read().select("pos", "recid", "commit_scn", *job.columns, "banking_date")
 
 

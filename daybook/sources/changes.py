@@ -44,7 +44,8 @@ def stream_changes(spark: SparkSession, path: str, kind: PayloadKind, max_bytes:
 
 def stream_files(spark: SparkSession, path: str, schema: T.StructType, max_bytes: int | None = None) -> DataFrame:
     """As :func:`stream_changes`, for files of any declared schema."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    # By default Spark passes over a file that is a week older than the newest it has seen.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(path)
 
 

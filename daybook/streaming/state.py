@@ -99,9 +99,8 @@ def _flag_superseded(positions: DataFrame, fields: list[str]) -> DataFrame:
     """
     change = F.struct(*CHANGE_ORDER)
     # One shuffle serves both the window and the table's layout.
-    rows = positions.repartition(_BUCKET).withColumn(
-        "_latest", F.max(change).over(Window.partitionBy(_BUCKET, "recid"))
-    )
+    by_record = Window.partitionBy(_BUCKET, "recid")
+    rows = positions.repartition(_BUCKET).withColumn("_latest", F.max(change).over(by_record))
     is_live = (change == F.col("_latest")) & (F.col("flag_status") == LIVE)
     return rows.withColumns(
         {

@@ -119,6 +119,8 @@ def results(request, spark):
     def run(job, folder):
         return job(spark.newSession(), folder).toArrow()
 
+    # PySpark sets up its batch callbacks on first use, which is not safe from several threads at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
     with pytest.MonkeyPatch.context() as patch:
         # Let the busiest keys of even these small tables count as hot.
         patch.setattr("daybook.operators.skew.MIN_PIECE_ROWS", 10)

@@ -1,5 +1,6 @@
 """What streams do between batches: crashes, restarts and side outputs. Damaged bytes are made up for the test."""
 
+import os
 from datetime import datetime
 from functools import partial
 
@@ -42,6 +43,20 @@ def test_a_crash_after_writing_a_batch_neither_loses_nor_doubles_it(spark, tmp_p
     assert tuples(sink.read(), "name") == [("a",), ("b",)]
 
 
+def test_a_file_that_arrives_long_after_it_was_written_is_still_read(spark, tmp_path):
+    replay = replay_of(spark, tmp_path, [change(1, None)], [change(2, None)])
+    for path in tmp_path.glob("replay/waiting/delivery=1/*.parquet"):
+        os.utime(path, (1e9, 1e9))
+    replay.run(writers.to_stage(replay.stream, str(tmp_path / "stage")))
+    assert spark.read.parquet(str(tmp_path / "stage")).count() == 2
+
+
+def test_a_job_also_runs_directly_on_a_streaming_frame(spark, tmp_path):
+    replay = replay_of(spark, tmp_path, [change(1, '<r><RATE m="2">a</RATE></r>')])
+    replay.run(writers.to_stage(RATES.rows(replay.stream, control(spark)), str(tmp_path / "sink")))
+    assert tuples(spark.read.parquet(str(tmp_path / "sink")), "v_m", "rate") == [(2, "a")]
+
+
 def test_damaged_payloads_are_kept_raw_and_stop_nothing(spark, tmp_path):
     replay = replay_of(
         spark, tmp_path, [change(1, b"\xc3\xfe1"), change(2, b"\xff", lookup_key="none")], [change(3, b"b")]
