@@ -2,7 +2,7 @@
 
 A change is described by three traits: which fields it edits, how far it moves an amount, and which
 fields it turns into another kind of text. The model is simply how often each trait occurs. A score
-is in bits: the rarity of the change's traits, plus the excess of such changes in its few minutes.
+is the rarity of the change's traits, in bits, plus a measure of how many like it came at once.
 """
 
 from collections.abc import Sequence
@@ -24,6 +24,8 @@ BURST_MINUTES = 10
 # Fewer like changes than this in one window are no bulk update, however rare they are.
 MIN_BURST_CHANGES = 5
 
+_FIRST = "(first)"
+
 
 def change_traits(changes: DataFrame, record: PayloadRecord, amount: str, routine: Sequence[str] = ()) -> DataFrame:
     """One row per distinct audited change, with its ``TRAITS``.
@@ -42,7 +44,7 @@ def change_traits(changes: DataFrame, record: PayloadRecord, amount: str, routin
     amount_edit = F.get(F.filter("edits", lambda edit: edit.place == record.places.get(amount)), 0)
     comparable = edited.select(
         *kept,
-        F.coalesce(_field_names(F.col("edits"), record), F.lit("(first)")).alias("edited_fields"),
+        F.coalesce(_field_names(F.col("edits"), record), F.lit(_FIRST)).alias("edited_fields"),
         let(amount_edit, _move).alias("amount_move"),
         _field_names(retyped, record).alias("retyped_fields"),
     )
@@ -81,15 +83,17 @@ def score_changes(traits: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def _bursts(scored: DataFrame) -> DataFrame:
-    """The windows in which like changes exceed their usual share, with the Poisson surprise of that in bits."""
+    """The windows in which like changes exceed their usual share: log2 of the excess, times log2 of their number.
+
+    A test of significance would not do: in a large feed it flags the slightest drift of a common
+    pattern. First sightings are left out, as they crowd the start of every feed.
+    """
     timed = scored.dropna(subset="_window")
-    alike = timed.groupBy("_window", "_share", *TRAITS).count().where(F.col("count") >= MIN_BURST_CHANGES)
+    alike = timed.where(F.col("edited_fields") != _FIRST).groupBy("_window", "_share", *TRAITS).count()
     windows = timed.groupBy("_window").agg(F.count("*").alias("total"))
     observed, expected = F.col("count"), F.col("_share") * F.col("total")
-    surprise = observed * F.log2(observed / expected) - (observed - expected) / F.log(F.lit(2.0))
-    return alike.join(windows, "_window").where(observed > expected).select(
-        _burst_key().alias(KEY), surprise.alias("burst")
-    )
+    bulk = alike.join(windows, "_window").where((observed >= MIN_BURST_CHANGES) & (observed > expected))
+    return bulk.select(_burst_key().alias(KEY), (F.log2(observed / expected) * F.log2(observed)).alias("burst"))
 
 
 def _burst_key() -> Column:
