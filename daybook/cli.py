@@ -2,13 +2,16 @@
 
 import argparse
 import importlib
+import inspect
 import json
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook import jobs
 from daybook.fields import DeclarationError
 from daybook.operators.control import Control, Dating
 from daybook.plans.backfill import Backfill
@@ -78,7 +81,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ready_made(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the jobs in daybook.jobs over a folder of tables."""
-    result = options.job(spark, options.tables)
+    result = _ready_made_jobs()[options.job](spark, options.tables)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -107,12 +110,14 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> WarehouseLoa
     return WarehouseLoad(_job(spark, options), table, rejects, flag_removed=options.flag_removed)
 
 
-def _named_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    module, _, function = name.rpartition(".")
-    try:
-        return getattr(importlib.import_module(f"daybook.jobs.{module}"), function)
-    except (ImportError, AttributeError) as error:
-        raise argparse.ArgumentTypeError(f"there is no job {name!r}") from error
+def _ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every function in ``daybook.jobs`` that takes a session and a folder of tables, by name."""
+    found = {}
+    for listed in pkgutil.iter_modules(jobs.__path__, prefix=f"{jobs.__name__}."):
+        for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
+            if list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]:
+                found[name] = function
+    return found
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -140,7 +145,10 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--batch-bytes", type=int, help="about how much of the feed one batch may take")
 
     job = add("job", _ready_made)
-    job.add_argument("job", type=_named_job, help="module.function, such as quality.field_profile")
+    purposes = {name: function.__doc__.splitlines()[0] for name, function in _ready_made_jobs().items()}
+    job.formatter_class = argparse.RawDescriptionHelpFormatter
+    job.epilog = "jobs:\n" + "\n".join(f"  {name:28}{purpose}" for name, purpose in purposes.items())
+    job.add_argument("job", choices=purposes, metavar="job", help="one of the jobs below")
     job.add_argument("tables", help="folder of the Parquet tables")
     job.add_argument("--output", help="new Parquet folder for the result; else its first rows are shown")
     return parser

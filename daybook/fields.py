@@ -120,6 +120,11 @@ def in_output_order(fields: Sequence[Field | SqlColumn], reserved: Collection[st
         raise DeclarationError("every column needs a name")
     if repeated := sorted(name for name, count in names.items() if count > 1):
         raise DeclarationError(f"column names repeat: {', '.join(repeated)}")
-    if taken := sorted(names.keys() & set(reserved)):
-        raise DeclarationError(f"column names belong to the sink's standard columns: {', '.join(taken)}")
+    refuse_reserved(names, reserved)
     return tuple(sorted(fields, key=lambda field: field.level))
+
+
+def refuse_reserved(columns: Collection[str], reserved: Collection[str]) -> None:
+    """Refuse declared columns that are named like ones their output always has."""
+    if taken := sorted({name.lower() for name in columns} & set(reserved)):
+        raise DeclarationError(f"column names belong to the standard columns: {', '.join(taken)}")

@@ -7,7 +7,16 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.fields import INPUTTER_HISTORY, RECID, DeclarationError, Field, Level, SqlColumn, in_output_order
+from daybook.fields import (
+    INPUTTER_HISTORY,
+    RECID,
+    DeclarationError,
+    Field,
+    Level,
+    SqlColumn,
+    in_output_order,
+    refuse_reserved,
+)
 from daybook.functions.cells import Reading, position_rows
 from daybook.operators.control import Control
 from daybook.operators.envelope import (
@@ -37,6 +46,7 @@ from daybook.runtime.workspace import stored
 
 # Marks the extra member of a position row that holds a field's plain value, for free SQL.
 _AS_READ = "_as_read"
+_STAGE_MARKS = ("marker_recid", "idx", "idx_s")
 
 
 class Job:
@@ -118,6 +128,8 @@ class Job:
 
     def values(self, changes: DataFrame) -> DataFrame:
         """Only the carried, declared and position columns, for reports that need no sink envelope."""
+        if self._sql:
+            raise DeclarationError("free SQL sees the sink envelope, so it needs whole sink rows")
         rows = with_values(self._per_row(changes), self._late, self.functions, self.strict)
         return rows.select(*self.carry, *self._named(), *self._position_columns)
 
@@ -144,16 +156,11 @@ class Job:
         """
         if not self.has_positions or self._sql:
             raise DeclarationError("a multivalue stage needs VM or VS fields, and cannot serve SQL over the record")
+        refuse_reserved(self.columns, _STAGE_MARKS)
         texts = self.record.decode(normalize_envelope(changes)).withColumns(self._record_texts)
         rows = with_clock(self._with_position_texts(explode_positions(texts, self._positions)), clock)
-        return rows.select(
-            *self.carry,
-            *STAGE_COLUMNS,
-            *self._named(),
-            marker_recid().alias("marker_recid"),
-            F.col(POSITION).m.alias("idx"),
-            F.col(POSITION).s.alias("idx_s"),
-        )
+        marks = zip((marker_recid(), F.col(POSITION).m, F.col(POSITION).s), _STAGE_MARKS)
+        return rows.select(*self.carry, *STAGE_COLUMNS, *self._named(), *[mark.alias(name) for mark, name in marks])
 
     def shape_stage(self, stage: DataFrame, clock: datetime | None = None) -> DataFrame:
         """As :meth:`shape`, for the rows of this job's :meth:`multivalue_stage`."""

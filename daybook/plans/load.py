@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.fields import refuse_reserved
 from daybook.operators.constraints import fits_table, with_reasons
 from daybook.operators.control import Control
 from daybook.operators.envelope import CHANGE_ORDER, is_delete, with_audit
@@ -18,7 +19,7 @@ from daybook.plans.job import Job
 from daybook.runtime.threads import run_together
 from daybook.sinks.batches import BatchFolder
 from daybook.sinks.database import DatabaseTable
-from daybook.sinks.table import ParquetTable
+from daybook.sinks.table import LOAD_ID, ParquetTable
 
 
 @dataclass
@@ -43,6 +44,9 @@ class WarehouseLoad:
     order: Sequence[str] = CHANGE_ORDER
     flag_removed: bool = False
 
+    def __post_init__(self) -> None:
+        refuse_reserved(self.job.columns, ["time_update", LOAD_ID, *self.order])
+
     @property
     def key(self) -> list[str]:
         """The table's primary key."""

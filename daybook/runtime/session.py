@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM only interprets longer methods, which a job with many fields would otherwise generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One batch of a load generates more classes than the default cache holds, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site per expression makes planning a wide field list several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

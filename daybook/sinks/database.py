@@ -16,9 +16,6 @@ from daybook.operators.constraints import MAX_LENGTHS
 from daybook.operators.newest import newest
 from daybook.runtime.session import is_local
 
-# Width of text columns that have no limit of their own.
-DEFAULT_TEXT_LENGTH = 4000
-
 _CLOB_AS_TEXT = "CAST({} AS VARCHAR(32672))"
 _DISCARD_LOG = "java.io.OutputStream.nullOutputStream"
 _LENGTH_SUFFIX = "__length"
@@ -38,6 +35,7 @@ class SqlDialect:
 
     Attributes:
         text: The text type, with a place for its length.
+        text_length: The width of text columns that have no limit of their own. Longer text fails the load.
         long: The type of a 64-bit number.
         loose_text: The database ignores trailing spaces in comparisons and measures text in UTF-16
             units. Text keys are then stored with their length, which keeps the key and its limit exact.
@@ -46,6 +44,7 @@ class SqlDialect:
     """
 
     text: str = "VARCHAR({})"
+    text_length: int = 4000
     long: str = "BIGINT"
     loose_text: bool = False
     update_where: bool = False
@@ -62,6 +61,14 @@ class DatabaseTable:
     """Executors insert into a staging table in parallel, and one ``MERGE`` applies it.
 
     So the table changes in a single transaction, and no row passes through the planning process.
+
+    Args:
+        spark: The session.
+        url: The JDBC URL.
+        name: The table's name.
+        properties: JDBC properties, such as the user.
+        connections: How many tasks may read or write at once.
+        dialect: By default the one that the URL names, or else standard SQL.
     """
 
     def __init__(
@@ -71,9 +78,10 @@ class DatabaseTable:
         name: str,
         properties: Mapping[str, str] | None = None,
         connections: int = 8,
+        dialect: SqlDialect | None = None,
     ) -> None:
         self.name = name
-        self.dialect = DIALECTS.get(url.split(":")[1], SqlDialect())
+        self.dialect = dialect or DIALECTS.get(url.split(":")[1], SqlDialect())
         self._spark = spark
         self._url = url
         self._properties = dict(properties or {})
@@ -235,7 +243,7 @@ def _is_later(order: Sequence[str]) -> str:
 def _column_type(field: T.StructField, dialect: SqlDialect) -> str:
     match field.dataType:
         case T.StringType():
-            length = MAX_LENGTHS.get(field.name, DEFAULT_TEXT_LENGTH)
+            length = MAX_LENGTHS.get(field.name, dialect.text_length)
             return dialect.text.format(2 * length if dialect.loose_text else length)
         case T.LongType():
             return dialect.long

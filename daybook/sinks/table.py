@@ -15,10 +15,10 @@ from daybook.runtime.files import Folder
 from daybook.sources.literals import literal_rows
 
 IS_STORED = "_is_stored"
+LOAD_ID = "load_id"
 
 # Stored rows must outnumber incoming ones by this much to be worth reading twice instead of shuffling.
 _SMALL_BATCH_RATIO = 10
-_LOAD = "load_id"
 _MANIFESTS = "_manifests"
 
 
@@ -133,8 +133,8 @@ class ParquetTable:
         schema = _widened(base.schema, rows.schema)
         load = f"n{base.number + 1}-{uuid.uuid4().hex[:12]}"
         laid_out = rows.repartition(self.partition) if self._single_files else rows
-        writer = laid_out.withColumn(_LOAD, F.lit(load)).write.mode("append")
-        writer.partitionBy(self.partition, _LOAD).parquet(self._folder.path)
+        writer = laid_out.withColumn(LOAD_ID, F.lit(load)).write.mode("append")
+        writer.partitionBy(self.partition, LOAD_ID).parquet(self._folder.path)
 
         prefix = f"{self.partition}="
         values = [name.removeprefix(prefix) for name in self._folder.names() if name.startswith(prefix)]
@@ -173,7 +173,7 @@ class ParquetTable:
         return folders | {self._manifest_file(manifest.number)}
 
     def _load_folder(self, value: str, load: str) -> str:
-        return f"{self.partition}={value}/{_LOAD}={load}"
+        return f"{self.partition}={value}/{LOAD_ID}={load}"
 
     @staticmethod
     def _manifest_file(number: int) -> str:

@@ -65,6 +65,12 @@ def test_a_repeated_load_changes_nothing_and_repeats_no_rejects(spark, load):
     ]
 
 
+@pytest.mark.parametrize("name", ["TIME_UPDATE", "LOAD_ID", "POS"])
+def test_a_field_cannot_take_the_name_of_a_table_column(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="standard columns"):
+        warehouse(spark, tmp_path, [Field(name)])
+
+
 def test_an_empty_feed_creates_an_empty_table(spark, load):
     load.load(feed(spark), control(spark))
     assert load.content().columns == load.columns

@@ -59,8 +59,9 @@ def test_a_refused_request_ends_with_its_reason(command, capsys):
 
 
 @pytest.mark.usefixtures("command")
-def test_ready_made_jobs_are_run_by_name(sample, capsys):
-    main(["job", "stages.current_control", sample])
+def test_ready_made_jobs_are_listed_and_run_by_name(sample, capsys):
+    main(["job", "current_control", sample])
     assert "control_key" in capsys.readouterr().out
     with pytest.raises(SystemExit):
-        main(["job", "stages.nothing", sample])
+        main(["job", "--help"])
+    assert "xml_single_job" in capsys.readouterr().out
