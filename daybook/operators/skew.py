@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from daybook.runtime.session import shuffle_partitions
 
 # A key is split into pieces of at least this many rows; smaller inputs are not even probed.
-MIN_PIECE_ROWS = 5_000
+MIN_PIECE_ROWS = 1_000
 
 # Pieces reach their tasks by hashing, which balances only if each task gets several.
 _PIECES_PER_PARTITION = 16

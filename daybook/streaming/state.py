@@ -3,6 +3,7 @@
 None of them has a watermark. Changes arrive days late, or with no usable time at all, and none may be lost.
 """
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -45,8 +46,18 @@ def positions_table(spark: SparkSession, path: str) -> ParquetTable:
 
 
 def drop_redeliveries(changes: DataFrame, path: str) -> DataStreamWriter:
-    """Publish each change once, whole, however far apart its copies arrive. The state holds one ``pos`` per change."""
-    return to_stage(distinct_changes(changes), path)
+    """Publish each change once, whole, however far apart its copies arrive. The state holds one ``pos`` per change.
+
+    On a stream, Spark shuffles every copy to its key's state partition, and offers no built-in way
+    to thin them out first. A vectorised filter that sees only ``pos`` does that within each task.
+    """
+
+    @F.pandas_udf("boolean")
+    def is_first_nearby(pos: pd.Series) -> pd.Series:
+        return ~pos.duplicated()
+
+    thinned = changes.where(is_first_nearby.asNondeterministic()("pos"))
+    return to_stage(distinct_changes(thinned), path)
 
 
 def lag_windows(changes: DataFrame, table: ParquetTable, slow_seconds: int = 60) -> DataStreamWriter:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from daybook import BatchFolder, BinaryRecord, Field, Job, Level, ParquetTable, WarehouseLoad, XmlRecord
 from daybook.runtime.session import configured
 from daybook.sources import schemas
+from daybook.sources.changes import stream_changes
 from daybook.sources.messages import Codec
+from daybook.sources.schemas import PayloadKind
 from daybook.streaming import state, writers
 from daybook.streaming.replay import Deliveries, Replay
 from tests.support import DICTIONARY, change, control, feed, frame, tuples
@@ -119,6 +121,16 @@ def test_a_copy_is_dropped_across_a_restart(spark, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "sink"))) == tuples(changes.distinct())
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tmp_path):
+    feed(spark, *[change(1, None)] * 5000, change(2, None)).coalesce(1).write.parquet(str(tmp_path / "inbox"))
+    changes = stream_changes(spark, str(tmp_path / "inbox"), PayloadKind.TEXT)
+    writer = state.drop_redeliveries(changes, str(tmp_path / "sink")).trigger(availableNow=True)
+    query = writer.option("checkpointLocation", str(tmp_path / "progress")).start()
+    query.awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "sink")).count() == 2
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+
+
 def test_unreadable_messages_and_rejected_changes_keep_their_offsets(spark, tmp_path):
     values = [b'{"lookup_key": "L1", "recid": "R1"}', b"heartbeat", b'{"lookup_key": "L1"}']
     messages = frame(spark, [{"msg_offset": i, "msg_value": value} for i, value in enumerate(values)], schemas.MESSAGES)
