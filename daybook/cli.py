@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -32,6 +33,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run its command."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("daybook").setLevel(logging.INFO)
     try:
         options.command(build_session(), options)
     except DeclarationError as error:

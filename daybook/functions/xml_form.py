@@ -7,11 +7,16 @@ way and cost one pattern match. The rest are matched against the whole grammar a
 Repetitions are possessive (``*+``), so matching takes linear time and no stack, however long the payload.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from daybook.functions.arrays import let
 
+# The attributes that number a cell's value and its sub-value.
+POSITION_ATTRIBUTES = ("m", "s")
+
 # The references that plain form may hold, in the order in which they are resolved.
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&#39;": "'", "&amp;": "&"}
 
@@ -50,25 +55,33 @@ _WELL_FORMED = (
     + rf"{_MARGIN}\z"
 )
 
-# A document in plain form. The lookaheads rule out a lone m="1" and any s="1".
-_POSITIVE = r"""(?:"(?!0)\d++"|'(?!0)\d++')"""
-_PLAIN_POSITION = rf"(?: m=(?!.1\b.[/>]){_POSITIVE}(?: s=(?!.1\b){_POSITIVE})?+)?+"
-_PLAIN_RUN = rf"[^<>&\r{_FORBIDDEN}]*+"
-_PLAIN_TEXT = rf"{_PLAIN_RUN}(?:(?=&)(?:{'|'.join(_ENTITIES)}){_PLAIN_RUN})*+"
-_PLAIN_CELL = rf"<(?<child>(?!\d)\w++){_PLAIN_POSITION}(?:>{_PLAIN_TEXT}</\k<child>>|/>)"
-_PLAIN = r"\A" + _element("root", rf"{_PLAIN_CELL}|{_SPACE}++") + rf"{_SPACE}*+\z"
-
 # Rewriting cuts a document into parts, gives every start tag both m and s, and then drops the needless ones.
 _TAG = rf"""<(?![!?])(?:[^>"']++|{_QUOTED})*+>"""
 _PARTS = rf"(?:[^<&]++|{_TAG})++|{_REFERENCE}|{_CDATA}|{_REMARK}|{_DECLARATION}|{_DOCTYPE}"
-_NUMBER = rf"""{_EQUALS}["'][\s+0]*+(\d++)\s*+["']"""
-_START_TAG = rf"<({_NAME})(?:{_SPACE}++(?:m{_NUMBER}|s{_NUMBER}|{_NAME}{_EQUALS}{_QUOTED}))*+{_SPACE}*+(/?)>"
 _NEEDLESS = r'\A[^<]++|(<[^ <>]++)(?: m="1?"|( m="\d++")) s="1?"'
 
 
-def plain_form(payload: Column) -> Column:
+def _plain(m: str, s: str) -> str:
+    """A document in plain form. The lookaheads on its positions rule out a lone m="1" and any s="1"."""
+    number = r"""(?:"(?!0)\d++"|'(?!0)\d++')"""
+    position = rf"(?: {m}=(?!.1\b.[/>]){number}(?: {s}=(?!.1\b){number})?+)?+"
+    run = rf"[^<>&\r{_FORBIDDEN}]*+"
+    text = rf"{run}(?:(?=&)(?:{'|'.join(_ENTITIES)}){run})*+"
+    cell = rf"<(?<child>(?!\d)\w++){position}(?:>{text}</\k<child>>|/>)"
+    return r"\A" + _element("root", rf"{cell}|{_SPACE}++") + rf"{_SPACE}*+\z"
+
+
+def _start_tag(m: str, s: str) -> str:
+    """Any start tag. Its groups are the name, m, s and the slash of an empty element."""
+    number = rf"""{_EQUALS}["'][\s+0]*+(\d++)\s*+["']"""
+    return rf"<({_NAME})(?:{_SPACE}++(?:{m}{number}|{s}{number}|{_NAME}{_EQUALS}{_QUOTED}))*+{_SPACE}*+(/?)>"
+
+
+def plain_form(payload: Column, attributes: tuple[str, str] = POSITION_ATTRIBUTES) -> Column:
     """The payload in plain form; null if it is null, empty, not well-formed or not flat."""
-    return F.when(payload.rlike(_PLAIN), payload).when(payload.rlike(_WELL_FORMED), _rewritten(payload))
+    m, s = map(re.escape, attributes)
+    rewritten = _rewritten(payload, _start_tag(m, s))
+    return F.when(payload.rlike(_plain(m, s)), payload).when(payload.rlike(_WELL_FORMED), rewritten)
 
 
 def unescaped(text: Column) -> Column:
@@ -78,22 +91,22 @@ def unescaped(text: Column) -> Column:
     return text
 
 
-def _rewritten(payload: Column) -> Column:
+def _rewritten(payload: Column, start_tag: str) -> Column:
     """A well-formed payload in plain form; null if it refers to a character that XML forbids."""
     parts = F.regexp_extract_all(F.regexp_replace(payload, r"\r\n?", "\n"), F.lit(_PARTS), 0)
     joined = let(
-        F.transform(parts, _rewritten_part),
+        F.transform(parts, lambda part: _rewritten_part(part, start_tag)),
         lambda texts: F.when(F.forall(texts, lambda text: text.isNotNull()), F.array_join(texts, "")),
     )
     return F.regexp_replace(joined, _NEEDLESS, "$1$2")
 
 
-def _rewritten_part(part: Column) -> Column:
+def _rewritten_part(part: Column, start_tag: str) -> Column:
     return (
         F.when(part.startswith("&#"), _escaped(_character(part)))
         .when(part.startswith("<![CDATA["), _escaped(F.regexp_extract(part, r"(?s)\A.{9}(.*).{3}\z", 1)))
         .when(part.rlike(r"\A<[!?]"), "")
-        .otherwise(F.regexp_replace(part, _START_TAG, '<$1 m="$2" s="$3"$4>'))
+        .otherwise(F.regexp_replace(part, start_tag, '<$1 m="$2" s="$3"$4>'))
     )
 
 

@@ -15,7 +15,7 @@ from daybook.functions.arrays import let, once
 from daybook.functions.binary import Marks
 from daybook.functions.cells import LIST_SEPARATOR
 from daybook.functions.text import null_text, utf8
-from daybook.functions.xml_form import plain_form
+from daybook.functions.xml_form import POSITION_ATTRIBUTES, plain_form
 from daybook.sources.dictionary import Dictionary
 from daybook.sources.schemas import PAYLOAD, PayloadKind
 
@@ -100,17 +100,21 @@ class PayloadRecord(Record):
 
 
 class XmlRecord(PayloadRecord):
-    """XML payloads with one child element per cell, found by tag."""
+    """XML payloads with one child element per cell, found by tag and numbered by two ``attributes``."""
 
     payload_kind = PayloadKind.TEXT
 
+    def __init__(self, dictionary: Dictionary, attributes: tuple[str, str] = POSITION_ATTRIBUTES) -> None:
+        super().__init__(dictionary)
+        self.attributes = attributes
+
     @cached_property
     def places(self) -> dict[str, str]:
         return {field.name: field.xml_tag for field in self.dictionary}
 
     def decode(self, changes: DataFrame) -> DataFrame:
         is_bytes = dict(changes.dtypes)[PAYLOAD] == "binary"
-        plain = plain_form(utf8(F.col(PAYLOAD))) if is_bytes else self._plain_form
+        plain = plain_form(utf8(F.col(PAYLOAD)), self.attributes) if is_bytes else self._plain_form
         decoded = changes.withColumn(_DECODED, once(plain))
         return decoded.withColumn(_FIRSTS, once(xml.first_cells(F.col(_DECODED)))) if self._is_wide else decoded
 
@@ -139,7 +143,7 @@ class XmlRecord(PayloadRecord):
     @cached_property
     def _plain_form(self) -> Column:
         """Built once, as a stream asks for it in every batch."""
-        return plain_form(F.col(PAYLOAD))
+        return plain_form(F.col(PAYLOAD), self.attributes)
 
     @property
     def _is_wide(self) -> bool:

@@ -1,6 +1,7 @@
 """Fill a warehouse table from a feed's whole history, in steps that survive a stop."""
 
 import json
+import logging
 import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -16,6 +17,8 @@ from daybook.runtime.files import Folder
 
 _REJECTS = "rejects"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Backfill:
@@ -34,12 +37,12 @@ class Backfill:
 
         Use a control that dates at delivery, so that history gets the dates the live stream gave it.
         """
-        log = Folder(changes.sparkSession, self.progress)
-        finished = {item for name in log.names() if name.endswith(".json") for item in json.loads(log.read_text(name))}
+        steps = Folder(changes.sparkSession, self.progress)
+        finished = _recorded(steps)
         dated = control.date(with_audit(changes))
         if _REJECTS not in finished:
             self.load.set_aside(dated, batch_id="backfill")
-            _record(log, [_REJECTS])
+            _record(steps, [_REJECTS])
 
         pending = [day for day in _delivery_spans(dated) if str(day.banking_date) not in finished]
         for start in range(0, len(pending), self.dates_per_step):
@@ -49,7 +52,8 @@ class Backfill:
             delivered = F.col("rep_ts").between(min(day.first for day in step), max(day.last for day in step))
             in_step = (delivered | F.col("rep_ts").isNull()) & F.col("banking_date").isin(dates)
             self.load.upsert(dated.where(in_step), clock)
-            _record(log, [str(day) for day in dates])
+            _record(steps, [str(day) for day in dates])
+            _log.info("backfill: %d of %d pending dates are loaded", start + len(step), len(pending))
         if not self.load.table.exists():
             self.load.upsert(dated.where(F.lit(False)), clock)
         return [day.banking_date for day in pending]
@@ -62,7 +66,11 @@ def _delivery_spans(dated: DataFrame) -> list[Row]:
     return sorted(spans.agg(F.min(delivery).alias("first"), F.max(delivery).alias("last")).collect())
 
 
-def _record(log: Folder, items: list[str]) -> None:
+def _recorded(steps: Folder) -> set[str]:
+    return {item for name in steps.names() if name.endswith(".json") for item in json.loads(steps.read_text(name))}
+
+
+def _record(steps: Folder, items: list[str]) -> None:
     name = uuid.uuid4().hex
-    log.write_text(f"{name}.draft", json.dumps(items))
-    log.publish(f"{name}.draft", f"{name}.json")
+    steps.write_text(f"{name}.draft", json.dumps(items))
+    steps.publish(f"{name}.draft", f"{name}.json")

@@ -1,6 +1,7 @@
 """A keyed Parquet table that is updated one partition at a time."""
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
@@ -21,6 +22,8 @@ LOAD_ID = "load_id"
 _SMALL_BATCH_RATIO = 10
 _MANIFESTS = "_manifests"
 
+_log = logging.getLogger(__name__)
+
 
 class _Manifest(NamedTuple):
     number: int
@@ -142,6 +145,7 @@ class ParquetTable:
         kept = {value: old for value, old in base.loads.items() if value not in map(str, also_clear)}
         manifest = _Manifest(base.number + 1, schema, kept | fresh)
         self._publish(manifest)
+        _log.info("%s: load %s wrote %s %s", self._folder.path, load, self.partition, sorted(fresh))
         self._written |= self._files_of(manifest) - self._files_of(base)
 
         # A long-running stream would otherwise pile up its own loads. Readers of the last state may finish.

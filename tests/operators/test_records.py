@@ -32,10 +32,12 @@ def read_fields(record, changes):
         (XmlRecord(DICTIONARY), XML),
         (XmlRecord(DICTIONARY), XML.encode()),
         (XmlRecord(WIDE), XML),
+        (XmlRecord(DICTIONARY, ("no", "m")), XML.replace(" m=", " no=").replace(" s=", " m=")),
+        (XmlRecord(DICTIONARY, ("no", "m")), XML.replace(" m=", " no = ").replace(" s=", " m=")),
         (BinaryRecord(DICTIONARY), BINARY),
         (BinaryRecord(DICTIONARY, Marks("7C", "2a", "5E")), "Nguyễn|5.5**6.5|10^11*20".encode()),
     ],
-    ids=["xml", "xml-as-bytes", "wide-xml", "binary", "other-marks"],
+    ids=["xml", "xml-as-bytes", "wide-xml", "other-attributes", "spaced-attributes", "binary", "other-marks"],
 )
 def test_payload_formats_agree(spark, record, payload):
     assert read_fields(record, feed(spark, change(1, payload))) == FIELDS
