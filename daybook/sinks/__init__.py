@@ -1 +1 @@
-"""Writers. None of them overwrites or removes anything that it did not write itself."""
+"""Writers. None of them overwrites or removes a file that it did not write itself."""

@@ -88,21 +88,24 @@ class ParquetTable:
         """
         manifest = self._manifest()
         incoming = rows.withColumn(IS_STORED, F.lit(False))
-        if manifest.loads:
-            affected, unaffected = self._stored_for(manifest, rows if touched is None else touched, by)
-            rivals = incoming.unionByName(affected.withColumn(IS_STORED, F.lit(True)), allowMissingColumns=True)
-            result = resolve(rivals).unionByName(unaffected, allowMissingColumns=True)
-        else:
-            result = resolve(incoming)
-        self._commit(manifest, result.drop(IS_STORED))
+        if not manifest.loads:
+            self._commit(manifest, resolve(incoming).drop(IS_STORED))
+            return
+        touched = rows if touched is None else touched
+        sizes = dict(touched.groupBy(self.partition).count().collect())
+        affected, unaffected = _split(self._read(manifest, sizes), touched.select(by), sum(sizes.values()))
+        rivals = incoming.unionByName(affected.withColumn(IS_STORED, F.lit(True)), allowMissingColumns=True)
+        result = resolve(rivals).drop(IS_STORED).unionByName(unaffected, allowMissingColumns=True)
+        self._commit(manifest, result, replacing=sizes)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has, whatever they held."""
-        self._commit(self._manifest(), rows)
+        """Make ``rows`` the table's whole content."""
+        manifest = self._manifest()
+        self._commit(manifest, rows, replacing=manifest.loads)
 
     def rebuild(self, value: object, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
         """Replace one partition by the last of ``rows`` per key. Without rows it is emptied."""
-        self._commit(self._manifest(), newest(rows, key, order), also_clear=[value])
+        self._commit(self._manifest(), newest(rows, key, order), replacing=[value])
 
     def obsolete_folders(self) -> list[str]:
         """The folders that no longer count, for a retention job to remove while no load is running."""
@@ -110,20 +113,6 @@ class ParquetTable:
         found = {f"{partition}/{load}" for partition in partitions for load in self._folder.names(partition)}
         return [self._folder / name for name in sorted(found - self._files_of(self._manifest()))]
 
-    def _stored_for(self, manifest: _Manifest, touched: DataFrame, by: str) -> tuple[DataFrame, DataFrame]:
-        """The stored rows of the touched partitions: those that may be affected, and those that cannot be.
-
-        A stream's batch is small beside the partitions it goes into. The hashes of its keys are then
-        broadcast, and the stored rows that they do not match are copied without a shuffle.
-        """
-        sizes = dict(touched.groupBy(self.partition).count().collect())
-        held, n_incoming = self._read(manifest, sizes), sum(sizes.values())
-        if n_incoming > MAX_BROADCAST_ROWS or held.count() <= _SMALL_BATCH_RATIO * n_incoming:
-            return held, held.where(F.lit(False))
-        hashes = F.broadcast(touched.select(F.xxhash64(by).alias("_hash")).distinct())
-        is_touched = F.xxhash64(by) == F.col("_hash")
-        return held.join(hashes, is_touched, "left_semi"), held.join(hashes, is_touched, "left_anti")
-
     def _read(self, manifest: _Manifest, partitions: Collection[object] | None) -> DataFrame:
         wanted = manifest.loads.keys() if partitions is None else manifest.loads.keys() & map(str, partitions)
         folders = [self._folder / self._load_folder(value, manifest.loads[value]) for value in sorted(wanted)]
@@ -132,7 +121,8 @@ class ParquetTable:
         rows = self._spark.read.schema(manifest.schema).option("basePath", self._folder.path).parquet(*folders)
         return rows.select(*[f"`{name}`" for name in manifest.schema.names])
 
-    def _commit(self, base: _Manifest, rows: DataFrame, also_clear: Collection[object] = ()) -> None:
+    def _commit(self, base: _Manifest, rows: DataFrame, replacing: Collection[object] = ()) -> None:
+        """Write rows as one load, and publish it in place of the partitions in ``replacing``."""
         schema = _widened(base.schema, rows.schema)
         load = f"n{base.number + 1}-{uuid.uuid4().hex[:12]}"
         laid_out = rows.repartition(self.partition) if self._single_files else rows
@@ -142,7 +132,9 @@ class ParquetTable:
         prefix = f"{self.partition}="
         values = [name.removeprefix(prefix) for name in self._folder.names() if name.startswith(prefix)]
         fresh = {value: load for value in values if self._folder.exists(self._load_folder(value, load))}
-        kept = {value: old for value, old in base.loads.items() if value not in map(str, also_clear)}
+        kept = {value: old for value, old in base.loads.items() if value not in map(str, replacing)}
+        if unexpected := sorted(fresh.keys() & kept.keys()):
+            raise RuntimeError(f"the load has rows for {unexpected}, whose stored rows it did not take into account")
         manifest = _Manifest(base.number + 1, schema, kept | fresh)
         self._publish(manifest)
         _log.info("%s: load %s wrote %s %s", self._folder.path, load, self.partition, sorted(fresh))
@@ -184,6 +176,20 @@ class ParquetTable:
         return f"{_MANIFESTS}/{number:012d}.json"
 
 
+def _split(held: DataFrame, keys: DataFrame, n_keys: int) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that one column of incoming keys may affect, and those that it cannot.
+
+    A stream's batch is small beside the partitions it goes into. The hashes of its keys are then
+    broadcast, and the stored rows that they do not match are copied without a shuffle.
+    """
+    if n_keys > MAX_BROADCAST_ROWS or held.count() <= _SMALL_BATCH_RATIO * n_keys:
+        return held, held.where(F.lit(False))
+    key_hash = F.xxhash64(*keys.columns)
+    hashes = F.broadcast(keys.select(key_hash.alias("_hash")).distinct())
+    is_touched = key_hash == F.col("_hash")
+    return held.join(hashes, is_touched, "left_semi"), held.join(hashes, is_touched, "left_anti")
+
+
 def _widened(stored: T.StructType, incoming: T.StructType) -> T.StructType:
     """All columns of either schema. A column cannot change its type, as untouched partitions keep the old one."""
     for field in incoming:

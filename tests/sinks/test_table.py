@@ -91,6 +91,14 @@ def test_a_small_batch_contests_only_the_stored_rows_of_its_own_keys(spark, tmp_
     assert table.read().count() == 200
 
 
+def test_a_load_never_replaces_a_partition_that_it_has_not_read(spark, tmp_path):
+    table = ParquetTable(spark, tmp_path)
+    upsert(table, rows_of(spark, ("a", 1, MONDAY)))
+    with pytest.raises(RuntimeError, match=str(MONDAY)):
+        table.upsert(rows_of(spark, ("b", 1, MONDAY)), ["id"], ["scn"], touched=rows_of(spark, ("b", 1, TUESDAY)))
+    assert tuples(table.read()) == [("a", 1, MONDAY)]
+
+
 def test_a_column_cannot_change_its_type(spark, tmp_path):
     table = ParquetTable(spark, tmp_path)
     upsert(table, rows_of(spark, ("a", 1, MONDAY)))

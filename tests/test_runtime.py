@@ -21,6 +21,14 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
         new_folder(session, "x")
 
 
+def test_a_local_session_without_the_setting_gets_one_folder_of_its_own():
+    made = []
+    context = SimpleNamespace(master="local[2]", setCheckpointDir=made.append, getCheckpointDir=lambda: "".join(made))
+    folders = [new_folder(SimpleNamespace(conf={}, sparkContext=context), "x") for _ in range(2)]
+    assert len(made) == 1
+    assert all(folder.startswith(made[0]) for folder in folders)
+
+
 def test_publishing_never_replaces(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     for name in ("draft", "final"):
