@@ -105,7 +105,9 @@ def position_rows(cells: Column, values: Mapping[str, Reading], subvalues: Mappi
         return F.struct(run[0].m.alias("m"), F.lit(1).alias("s"), *members(values, run))
 
     def rows_of_subvalues(run: Column) -> Column:
-        slots = runs(_subvalue_cells(run, _places(values), _places(subvalues)), "s")
+        is_single = (run[0].s == 1) & (F.element_at(run, -1).s == 1)
+        several = runs(_subvalue_cells(run, _places(values), _places(subvalues)), "s")
+        slots = F.when(is_single, F.array(run)).otherwise(several)
 
         def row(value: Column, slot: Column) -> Column:
             repeated = [value[name].alias(name) for name in values]
