@@ -47,14 +47,14 @@ def load_reconciliation(changes: DataFrame, feeds: Sequence[str], control: Contr
     change = ["feed", "pos", "lookup_key", "recid", "commit_scn", "commit_action", "replicat_ts"]
     dated = control.date(changes.groupBy(*change).count(), keep_unmatched=True)
     # Changes that do not reach the table share the null key, and are only counted.
-    table_key = F.when(fits_table(), F.struct("recid", "banking_date")).alias("table_key")
-    per_key = dated.groupBy("feed", table_key).agg(
+    table_key = [F.when(fits_table(), F.col(name)).alias(name) for name in ("recid", "banking_date")]
+    per_key = dated.groupBy(*table_key, "feed").agg(
         F.sum("count").alias("rows"),
         F.count("*").alias("changes"),
         F.count_if(F.col("control").isNull()).alias("unmatched"),
         F.max_by(is_delete(), F.struct(*CHANGE_ORDER)).alias("ends_deleted"),
     )
-    is_stored = F.col("table_key").isNotNull()
+    is_stored = F.col("recid").isNotNull()
     totals = per_key.groupBy("feed").agg(
         F.sum("rows").alias("n_rows"),
         F.sum(F.col("rows") - F.col("changes")).alias("n_copies"),

@@ -96,16 +96,21 @@ def _edits(old_lines: Column, new_lines: Column, record: PayloadRecord) -> Colum
 
     def only_in(lines: Column, others: Column, is_new: bool) -> Column:
         def side(cell: Column) -> Column:
-            at = F.struct(cell.place.alias("place"), cell.m.alias("v_m"), cell.s.alias("v_s"))
-            text = F.when(cell.text != "", cell.text)
-            return F.struct(at.alias("at"), F.lit(is_new).alias("is_new"), text.alias("text"))
+            # A text, because comparing nested structs inside a lambda is many times slower.
+            at = F.concat_ws(" ", cell.place, cell.m, cell.s)
+            return F.struct(at.alias("at"), F.lit(is_new).alias("is_new"), cell.alias("cell"))
 
         return F.transform(F.array_except(lines, others), lambda line: let(record.cell_of(line), side))
 
     def edit(sides: Column) -> Column:
         old, new = sides[0], F.element_at(sides, -1)
-        texts = F.when(~old.is_new, old.text).alias("old_text"), F.when(new.is_new, new.text).alias("new_text")
-        return F.struct(*[old.at[name].alias(name) for name in ("place", "v_m", "v_s")], *texts)
+        return F.struct(
+            old.cell.place.alias("place"),
+            old.cell.m.alias("v_m"),
+            old.cell.s.alias("v_s"),
+            F.when(~old.is_new & (old.cell.text != ""), old.cell.text).alias("old_text"),
+            F.when(new.is_new & (new.cell.text != ""), new.cell.text).alias("new_text"),
+        )
 
     differing = F.concat(only_in(old_lines, new_lines, is_new=False), only_in(new_lines, old_lines, is_new=True))
     edits = F.transform(runs(F.sort_array(differing), "at"), edit)

@@ -53,15 +53,19 @@ def unpack(text: Column, separator: str = LIST_SEPARATOR) -> Column:
 
 def cells(text: Column, place: str, separator: str = LIST_SEPARATOR) -> Column:
     """The text as sorted cells. Where it names a position twice, the first piece counts."""
-    numbered = F.transform(
-        unpack(text, separator),
-        lambda c, i: F.struct(F.struct(c.m.alias("m"), c.s.alias("s")).alias("at"), i.alias("i"), c.text.alias("text")),
-    )
-    firsts = let(
-        F.sort_array(numbered),
-        lambda ordered: F.filter(ordered, lambda c, i: ~c.at.eqNullSafe(F.get(ordered, i - 1).at)),
-    )
-    return F.transform(firsts, lambda c: cell(c.at.m, c.at.s, F.lit(place), c.text))
+
+    def numbered(piece: Column, i: Column) -> Column:
+        return F.struct(piece.m.alias("m"), piece.s.alias("s"), i.alias("i"), piece.text.alias("text"))
+
+    def firsts(ordered: Column) -> Column:
+        def is_first(piece: Column, i: Column) -> Column:
+            before = F.get(ordered, i - 1)
+            return (i == 0) | (piece.m != before.m) | (piece.s != before.s)
+
+        return F.filter(ordered, is_first)
+
+    distinct = let(F.sort_array(F.transform(unpack(text, separator), numbered)), firsts)
+    return F.transform(distinct, lambda c: cell(c.m, c.s, F.lit(place), c.text))
 
 
 def inputter_history(text: Column, separator: str = LIST_SEPARATOR) -> Column:
