@@ -85,6 +85,13 @@ def test_a_longer_field_list_keeps_earlier_rows_readable(spark, tmp_path, load):
     assert tuples(longer.content(), "recid", "name", "rate") == [("R1", "n", None), ("R1", "n", None), ("R2", "n", 5)]
 
 
+def test_the_table_tells_what_a_record_was_on_any_date(spark, load):
+    changes = feed(spark, named(1, "a", scn=1), change(2, None, op_type="D"), named(3, "b", recid="R2", scn=1))
+    load.load(changes, control(spark))
+    days = (date(2024, 1, 1), OLD_DAY, NEW_DAY)
+    assert [tuples(load.as_of(day), "name") for day in days] == [[], [("a",), ("b",)], [("b",)]]
+
+
 def test_reloading_a_date_ignores_what_it_held_and_can_empty_it(spark, load):
     table = control(spark)
     load.load(feed(spark, named(1, "kept", scn=1), named(2, "wrong", scn=900), named(3, "gone", recid="R2")), table)
