@@ -84,7 +84,7 @@ DISTINCT_ACCOUNT_CHANGES = statement("""
 
 HOURLY_LAG = statement("""
     SELECT lookup_key, date_trunc('hour', commit_ts) AS window_start, count(*) AS n_rows,
-        count(*) FILTER (lag > 60000000) AS n_slow, max(lag) AS max_lag_us, avg(lag) AS mean_lag_us
+        count(*) FILTER (lag > 60000000) AS n_slow, max(lag) AS max_lag_us, sum(lag)::DOUBLE / count(*) AS mean_lag_us
     FROM (SELECT *, epoch_us(replicat_ts) - epoch_us(commit_ts) AS lag FROM all_changes)
     WHERE feed = 'account_changes' AND lookup_key IS NOT NULL AND lag IS NOT NULL
     GROUP BY ALL
