@@ -29,15 +29,22 @@ _EQUALS = rf"{_SPACE}*+={_SPACE}*+"
 _NAME = r"(?:(?!\d)\w|:|\p{L})(?:\w++|[-.:·]|\p{L}|\p{M}|\p{N})*+"
 _REFERENCE = r"&(?:amp|lt|gt|quot|apos|#\d++|#x\p{XDigit}++);"
 _QUOTED = rf"""(?:"(?:[^<&"{_FORBIDDEN}]++|{_REFERENCE})*+"|'(?:[^<&'{_FORBIDDEN}]++|{_REFERENCE})*+')"""
+_ATTRIBUTE = rf"{_SPACE}++{_NAME}{_EQUALS}{_QUOTED}"
+_NUMBER = rf"""{_EQUALS}["'][\s+0]*+(\d++)\s*+["']"""
 _CDATA = r"<!\[CDATA\[(?s:.*?)\]\]>"
-_REMARK = rf"<!--(?:[^-]++|-(?!-))*+-->|<\?(?!(?i:xml)[\s?]){_NAME}(?s:.*?)\?>"
+_REMARK = rf"<!--(?:[^-]++|-(?!-))*+-->|<\?(?!(?i:xml)[\s?]){_NAME}(?:{_SPACE}(?s:.*?))?\?>"
 _DECLARATION = rf"<\?xml{_SPACE}++version[^?]*+\?>"
 _DOCTYPE = rf"<!DOCTYPE{_SPACE}[^\[>]*+(?:\[[^\]]*+\]{_SPACE}*+)?>"
 
+# Rewriting cuts a document into parts, gives every start tag both m and s, and then drops the needless ones.
+_TAG = rf"""<(?![!?])(?:[^>"']++|{_QUOTED})*+>"""
+_PARTS = rf"(?:[^<&]++|{_TAG})++|{_REFERENCE}|{_CDATA}|{_REMARK}|{_DECLARATION}|{_DOCTYPE}"
+_NEEDLESS = r'\A[^<]++|(<[^ <>]++)(?: m="1?"|( m="\d++")) s="1?"'
+
 
 def _attributes(group: str) -> str:
     """Any attributes, none of them twice. ``group`` names the capture that finds repeats."""
-    repeated = rf"(?:{_SPACE}++{_NAME}{_EQUALS}{_QUOTED})*?{_SPACE}++\k<{group}>{_EQUALS}"
+    repeated = rf"(?:{_ATTRIBUTE})*?{_SPACE}++\k<{group}>{_EQUALS}"
     return rf"(?:{_SPACE}++(?<{group}>{_NAME}){_EQUALS}{_QUOTED}(?!{repeated}))*+{_SPACE}*+"
 
 
@@ -46,19 +53,13 @@ def _element(group: str, content: str) -> str:
     return rf"<(?<{group}>{_NAME}){_attributes(group + 'Attribute')}(?:/>|>(?:{content})*+</\k<{group}>{_SPACE}*+>)"
 
 
-# Any flat document: a root whose children hold only text.
-_CONTENT = rf"[^<&\]]++|\](?!\]>)|{_REFERENCE}|{_CDATA}|{_REMARK}"
-_MARGIN = rf"(?:{_SPACE}++|{_REMARK})*+"
-_WELL_FORMED = (
-    rf"\A(?=[^{_FORBIDDEN}]*+\z)\uFEFF?+(?:{_DECLARATION})?+{_MARGIN}(?:{_DOCTYPE}{_MARGIN})?+"
-    + _element("root", _element("child", _CONTENT) + "|" + _CONTENT)
-    + rf"{_MARGIN}\z"
-)
-
-# Rewriting cuts a document into parts, gives every start tag both m and s, and then drops the needless ones.
-_TAG = rf"""<(?![!?])(?:[^>"']++|{_QUOTED})*+>"""
-_PARTS = rf"(?:[^<&]++|{_TAG})++|{_REFERENCE}|{_CDATA}|{_REMARK}|{_DECLARATION}|{_DOCTYPE}"
-_NEEDLESS = r'\A[^<]++|(<[^ <>]++)(?: m="1?"|( m="\d++")) s="1?"'
+def _well_formed(m: str, s: str) -> str:
+    """Any flat document: a root whose children hold only text, and whose positions are written in digits."""
+    content = rf"[^<&\]]++|\](?!\]>)|{_REFERENCE}|{_CDATA}|{_REMARK}"
+    misnumbered = rf"<{_NAME}(?:{_ATTRIBUTE})*?{_SPACE}++(?:{m}|{s})(?={_EQUALS})(?!{_NUMBER})"
+    root = _element("root", f"(?!{misnumbered}){_element('child', content)}|{content}")
+    margin = rf"(?:{_SPACE}++|{_REMARK})*+"
+    return rf"\A(?=[^{_FORBIDDEN}]*+\z)\uFEFF?+(?:{_DECLARATION})?+{margin}(?:{_DOCTYPE}{margin})?+{root}{margin}\z"
 
 
 def _plain(m: str, s: str) -> str:
@@ -73,15 +74,14 @@ def _plain(m: str, s: str) -> str:
 
 def _start_tag(m: str, s: str) -> str:
     """Any start tag. Its groups are the name, m, s and the slash of an empty element."""
-    number = rf"""{_EQUALS}["'][\s+0]*+(\d++)\s*+["']"""
-    return rf"<({_NAME})(?:{_SPACE}++(?:{m}{number}|{s}{number}|{_NAME}{_EQUALS}{_QUOTED}))*+{_SPACE}*+(/?)>"
+    return rf"<({_NAME})(?:{_SPACE}++(?:{m}{_NUMBER}|{s}{_NUMBER})|{_ATTRIBUTE})*+{_SPACE}*+(/?)>"
 
 
 def plain_form(payload: Column, attributes: tuple[str, str] = POSITION_ATTRIBUTES) -> Column:
     """The payload in plain form; null if it is null, empty, not well-formed or not flat."""
     m, s = map(re.escape, attributes)
     rewritten = _rewritten(payload, _start_tag(m, s))
-    return F.when(payload.rlike(_plain(m, s)), payload).when(payload.rlike(_WELL_FORMED), rewritten)
+    return F.when(payload.rlike(_plain(m, s)), payload).when(payload.rlike(_well_formed(m, s)), rewritten)
 
 
 def unescaped(text: Column) -> Column:
