@@ -39,9 +39,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a new small UTF-8 file. An existing one is an error."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a new small file. An existing one is an error."""
         stream = self._fs.create(self._at(name), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
