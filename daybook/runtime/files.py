@@ -15,6 +15,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def location(self) -> str:
+        """The folder as a full URI, which means the same on every machine."""
+        return self._fs.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+
     def exists(self, name: str) -> bool:
         """Whether there is such a file or folder."""
         return self._fs.exists(self._at(name))
