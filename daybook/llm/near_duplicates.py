@@ -171,7 +171,7 @@ class _Deduplication:
         large = self._store(large.where("n_blocks > 1"))
         placed = self._with_texts(self._attach(members, large, "neighbourhood", "left"), members.count())
         own_block = F.array(F.pmod(F.xxhash64("doc_id"), F.coalesce("n_blocks", F.lit(1))))
-        blocks = F.when(F.col("doc_id") == F.col("pivot"), _below("n_blocks")).otherwise(own_block)
+        blocks = F.when(F.col("doc_id") == F.col("pivot"), _below(F.col("n_blocks"))).otherwise(own_block)
         minhash = self._minhash
 
         def label_block(block: pa.Table) -> Columns:
@@ -198,8 +198,9 @@ class _Deduplication:
         shaped = self._attach(members, self._store(shapes.where("n_outer > 0")), "neighbourhood")
         draw = F.xxhash64("doc_id")
         side = F.when(in_core, F.col("n_outer") + F.pmod(draw, "n_core")).otherwise(F.pmod(draw, "n_outer"))
+        n_others = F.col("n_outer") + F.when(in_core, 0).otherwise(F.col("n_core"))
         dealt = self._with_texts(shaped, members.count()).select(
-            "neighbourhood", "label", "text", side.alias("side"), F.explode(_below("n_outer")).alias("other")
+            "neighbourhood", "label", "text", side.alias("side"), F.explode(_below(n_others)).alias("other")
         )
         minhash = self._minhash
 
@@ -237,8 +238,8 @@ def _size() -> Column:
     return F.count("*").alias("size")
 
 
-def _below(limit: str) -> Column:
-    return F.sequence(F.lit(0).cast("long"), F.col(limit) - 1)
+def _below(limit: Column) -> Column:
+    return F.sequence(F.lit(0).cast("long"), limit - 1)
 
 
 def _rows_as_lists(rows: np.ndarray) -> pa.Array:
