@@ -88,6 +88,7 @@ def pack_documents(
     A null text is empty, so it is its end id alone, and a long one runs over consecutive sequences. Every
     row is packed, also repeated ones and those without an id. Ties go to the smaller ``doc_id``.
     """
+    tokenizer.require_id(end_id)
     dtype = tokenizer.dtype
 
     def encode(part: pa.RecordBatch) -> Columns:

@@ -38,6 +38,7 @@ def write_token_files(
     A null text is empty, so it is stored as its end id alone. Every row is written: rows without an id
     come first, and rows with equal ids in the order of their texts. An empty table gives no shards.
     """
+    tokenizer.require_id(end_id)
     target = Folder(documents.sparkSession, folder)
     if target.exists(MANIFEST):
         raise FileExistsError(f"{folder} already holds token files")
