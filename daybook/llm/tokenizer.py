@@ -1,13 +1,15 @@
 """Encode texts with a ``tokenizers`` file, asking the library only once for each distinct word.
 
-A byte-pair tokenizer never merges across the space before a word. So a text can be cut there, and
-its ids are those of its pieces. Nearly all pieces of a corpus are repeats, which are looked up.
+A byte-pair tokenizer never merges across the space before a word, nor from a word into the punctuation
+or line end after it. So a text can be cut there, and its ids are those of its pieces. Nearly all pieces
+of a corpus are repeats, which are looked up.
 """
 
 import json
 import os
+import string
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +26,7 @@ _MAX_KNOWN_IDS = 16_000_000
 _WORDS_PER_STEP = 1 << 15
 # The first UTF-8 bytes of all Unicode white space.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_TRIAL_TEXTS = ["It's  12 345 o'clock ,\n\n and\t ΟΔΟΣ  é ́ (of the) 漢 字 !\n ", " of the", "New York"]
+_TRIAL_TEXTS = ["It's  12 345 o'clock ,\n\n and\t ΟΔΟΣ  é ́ (of the) 漢 字 !\n ", " of the", "New York.\nU.S. (a-b)"]
 
 
 class TokenizerFile:
@@ -63,6 +65,7 @@ class Encoder:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._starts_word = np.ones(256, bool)
         self._starts_word[[*_SPACE_LEADS, *(content.encode()[0] for content in added)]] = False
+        self._ends_word = _word_ends(added)
         self._known = _KnownWords(self.dtype)
         splits_words = '"ByteLevel"' in json.dumps(json.loads(definition)["pre_tokenizer"])
         self._by_word = splits_words and not any(" " in content for content in added) and self._passes_trial()
@@ -82,6 +85,7 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
         raw = Ragged.from_binary(texts, np.uint8)
         is_cut = np.zeros(len(raw.values) + 1, bool)
+        is_cut[1:-1] = self._ends_word.take(raw.values[:-1].astype(np.uint16) << 8 | raw.values[1:])
         spaces = np.flatnonzero(raw.values[:-1] == ord(" "))
         is_cut[spaces] = self._starts_word[raw.values[spaces + 1]]
         is_cut[raw.offsets] = True
@@ -147,6 +151,17 @@ class _KnownWords:
         return Ragged(self._pool.take(ranges(entries["start"], lengths)), prefix_sums(lengths))
 
 
+def _word_ends(added_tokens: list[str]) -> np.ndarray:
+    """For each pair of bytes, whether a word ends between them for certain, and not inside an added token."""
+    table = np.zeros((256, 256), bool)
+    after_word = string.punctuation.replace("'", "") + "\n"
+    table[np.ix_(list(string.ascii_letters.encode()), list(after_word.encode()))] = True
+    for token in added_tokens:
+        for before, after in (*pairwise(token.lower().encode()), *pairwise(token.upper().encode())):
+            table[before, after] = False
+    return table
+
+
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> Encoder:
     """One encoder per worker process, so that its known words serve every task that the worker runs."""

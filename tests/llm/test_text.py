@@ -64,6 +64,7 @@ def test_cached_words_give_the_ids_of_the_library(file, monkeypatch):
     monkeypatch.setattr(tokenizer, "_WORDS_PER_STEP", 16)
     definition = Path(os.environ["TOKENIZER_DIR"], file).read_text(encoding="utf-8")
     encoder, library = tokenizer.Encoder(definition), Tokenizer.from_str(definition)
+    monkeypatch.delattr(tokenizer.Encoder, "_encode_whole")
 
     @given(TEXTS | st.just([prose(1, 500)]))
     @settings(deadline=None, max_examples=400)
