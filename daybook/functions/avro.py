@@ -17,6 +17,9 @@ _NULL_BRANCH = 0x00
 _VALUE_BRANCH = 0x02
 # A length is a variable-width number of at most this many bytes, seven bits in each.
 _LENGTH_BYTES = 5
+_LONG_DIGITS = 18
+# The leading bytes of a two's-complement number, in hex, that only repeat its sign.
+_SIGN_BYTES = "^(?:(?:00)+(?=[0-7])|(?:FF)+(?=[89A-F]))"
 
 _AVRO_TYPES = {
     T.StringType: "string",
@@ -70,11 +73,17 @@ def write_record(members: Sequence[T.StructField]) -> Column:
 
 
 def schema_of(members: Sequence[T.StructField], name: str) -> dict:
-    """The Avro schema that consumers need. Decimals travel as exact text."""
-    fields = [{"name": m.name, "type": ["null", _AVRO_TYPES[type(m.dataType)]], "default": None} for m in members]
+    """The Avro schema that consumers need. Decimals of more than 18 digits travel as exact text."""
+    fields = [{"name": m.name, "type": ["null", _avro_type(m.dataType)], "default": None} for m in members]
     return {"type": "record", "name": name, "fields": fields}
 
 
+def _avro_type(dtype: T.DataType) -> str | dict:
+    if isinstance(dtype, T.DecimalType) and dtype.precision <= _LONG_DIGITS:
+        return {"type": "bytes", "logicalType": "decimal", "precision": dtype.precision, "scale": dtype.scale}
+    return _AVRO_TYPES[type(dtype)]
+
+
 def _head(data: Column, at: Column) -> Column:
     """A member's branch byte and the bytes that may hold its length, as one number."""
     size = 1 + _LENGTH_BYTES
@@ -96,6 +105,9 @@ def _encoded(value: Column, dtype: T.DataType) -> Column:
     match dtype:
         case T.StringType() | T.BinaryType():
             return F.concat(_number(F.octet_length(value)), value.cast("binary"))
+        case T.DecimalType(precision=precision, scale=scale) if precision <= _LONG_DIGITS:
+            unscaled = F.lpad(F.hex((value * F.lit(10**scale).cast("decimal(19,0)")).cast("long")), 16, "0")
+            return _encoded(F.unhex(F.regexp_replace(unscaled, _SIGN_BYTES, "")), T.BinaryType())
         case T.DecimalType():
             return _encoded(value.cast("string"), T.StringType())
         case T.BooleanType():

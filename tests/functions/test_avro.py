@@ -6,6 +6,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from py4j.java_gateway import JavaObject
 
 from daybook.functions import avro
 from tests.hostile_tables import avro_strings
@@ -18,8 +19,13 @@ def read_with_avro_library(spark, schema, data):
     decoder = library.io.DecoderFactory.get().binaryDecoder(bytearray(data), None)
     record = reader.read(None, decoder)
     assert decoder.isEnd()
-    members = [record.get(i) for i in range(len(schema["fields"]))]
-    return tuple(member.toString() if hasattr(member, "toString") else member for member in members)
+
+    def plain(member, kind):
+        if not isinstance(member, JavaObject):
+            return member
+        return member.toString() if kind == "string" else bytes(member.array())
+
+    return tuple(plain(record.get(i), field["type"][1]) for i, field in enumerate(schema["fields"]))
 
 
 def test_written_records_are_read_by_the_avro_library(spark):
@@ -31,10 +37,20 @@ def test_written_records_are_read_by_the_avro_library(spark):
     table = frame(spark, rows, "a string, b long, c int, d double, e boolean, f decimal(5,2), g date, h timestamp_ntz")
     written = [row[0] for row in table.select(avro.write_record(table.schema.fields)).collect()]
     read = [read_with_avro_library(spark, avro.schema_of(table.schema.fields, "row"), data) for data in written]
-    assert read == [(*rows[0][:5], "1.50", -1, 1_000_005), (*rows[1][:5], "-2.00", 0, 0), rows[2]]
+    assert read == [(*rows[0][:5], b"\x00\x96", -1, 1_000_005), (*rows[1][:5], b"\xff\x38", 0, 0), rows[2]]
     assert struct.pack("<d", -0.0) in written[0]
 
 
+def test_decimals_take_the_fewest_bytes_that_hold_them(spark):
+    units = [0, 1, -1, 127, 128, -128, -129, 255, 32_768, -32_768, 10**18 - 1, 1 - 10**18]
+    rows = [(Decimal(n).scaleb(-2), Decimal(n).scaleb(-18), Decimal(n)) for n in units]
+    table = frame(spark, rows, "a decimal(18,2), b decimal(18,18), wide decimal(30,0)")
+    written = [row[0] for row in table.select(avro.write_record(table.schema.fields)).collect()]
+    shortest = [n.to_bytes(max(n, ~n).bit_length() // 8 + 1, signed=True) for n in units]
+    read = [read_with_avro_library(spark, avro.schema_of(table.schema.fields, "row"), data) for data in written]
+    assert read == [(data, data, str(n)) for data, n in zip(shortest, units)]
+
+
 def test_unsupported_columns_are_refused(spark):
     with pytest.raises(ValueError, match="array"):
         avro.write_record(frame(spark, [], "a array<int>").schema.fields)
