@@ -11,6 +11,7 @@ from daybook.plans.requests import RequestReader
 from daybook.runtime.session import build_session
 from daybook.sinks.batches import BatchFolder
 from daybook.sinks.database import DatabaseTable
+from daybook.sinks.log import KeyedLog
 from daybook.sinks.table import ParquetTable
 from daybook.sources.changes import read_changes, stream_changes
 from daybook.sources.dictionary import DictionaryField, read_dictionaries
@@ -27,6 +28,7 @@ __all__ = [
     "DictionaryField",
     "Field",
     "Job",
+    "KeyedLog",
     "Level",
     "Marks",
     "PackedRecord",

@@ -22,9 +22,10 @@ from daybook.plans.requests import RequestReader
 from daybook.runtime.session import build_session
 from daybook.sinks.batches import BatchFolder
 from daybook.sinks.database import DatabaseTable
+from daybook.sinks.log import KeyedLog
 from daybook.sinks.table import ParquetTable
 from daybook.sources import schemas
-from daybook.sources.changes import read_changes, stream_changes
+from daybook.sources.changes import ANY_AGE, read_changes, stream_changes
 from daybook.sources.dictionary import read_dictionaries
 from daybook.streaming import writers
 
@@ -69,7 +70,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a request over arriving files: into a sink folder or, given --rejects, into a warehouse table."""
     job = _job(spark, options)
-    changes = stream_changes(spark, options.source, job.record.payload_kind, options.batch_bytes)
+    changes = stream_changes(spark, options.source, job.record.payload_kind, options.batch_bytes, options.max_file_age)
 
     def control() -> Control:
         return _control(spark, options)
@@ -77,7 +78,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.rejects:
         writer = writers.to_warehouse(changes, _warehouse(spark, options), control, options.clock)
     else:
-        writer = writers.to_sink(changes, job, control, BatchFolder(spark, options.target), options.clock)
+        target, partitions = options.target, options.partitions
+        sink = KeyedLog(spark, target, partitions) if partitions else BatchFolder(spark, target)
+        writer = writers.to_sink(changes, job, control, sink, options.clock)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer.trigger(**trigger).option("checkpointLocation", options.progress).start().awaitTermination()
 
@@ -146,6 +149,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--progress", required=True, help="the stream's checkpoint folder")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'; else catch up and stop")
     stream.add_argument("--batch-bytes", type=int, help="about how much of the feed one batch may take")
+    stream.add_argument("--max-file-age", default=ANY_AGE, help="how long arrived files are remembered, such as 90d")
+    stream.add_argument("--partitions", type=int, help="write the sink as a log with so many partitions by message key")
 
     job = add("job", _ready_made)
     purposes = {name: function.__doc__.splitlines()[0] for name, function in _ready_made_jobs().items()}
@@ -167,7 +172,7 @@ def _add_request_options(parser: argparse.ArgumentParser, dating: Dating) -> arg
     parser.add_argument("--dating", choices=[way.value for way in Dating], default=dating.value)
     parser.add_argument("--clock", type=datetime.fromisoformat, help="processing time to stamp; else the wall clock")
     parser.add_argument("--strict", action="store_true", help="fail on a field that does not convert")
-    parser.add_argument("--free-sql", action="store_true", help="accept any streaming SQL as a transformation")
+    parser.add_argument("--free-sql", action="store_true", help="accept any Spark SQL expression as a transformation")
     parser.add_argument(
         "--synonym", nargs=2, action="append", default=[], metavar=("OWN", "KNOWN"), help="a site's name"
     )

@@ -63,6 +63,7 @@ class Field:
         transform: A function to apply; see :func:`call`.
         wrap: SQL in which ``$`` stands for the value, or a function from Column to Column.
         alias: The output name; by default ``name`` in lower case, without a local prefix.
+        max_length: The most characters that a warehouse table takes of this text. A longer one is rejected.
     """
 
     name: str
@@ -74,6 +75,7 @@ class Field:
     transform: Call | None = None
     wrap: str | Callable[[Column], Column] | None = None
     alias: str | None = None
+    max_length: int | None = None
 
     def __post_init__(self) -> None:
         if self.entry is not None and self.entry < 1:

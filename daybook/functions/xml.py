@@ -24,18 +24,6 @@ def scalar(plain: Column, tag: str) -> Column:
     return non_empty(unescaped(F.regexp_extract(plain, rf"{start}(?<!\A{start})([^<]*+)", 1)))
 
 
-def first_cells(plain: Column) -> Column:
-    """The ``tags`` and ``texts`` of all filled cells at (1, 1): two passes, however many fields are then read."""
-    pattern = F.lit(r"<(?<!\A<)([^ />]++)>([^<]++)")
-    tags, texts = (F.regexp_extract_all(plain, pattern, group) for group in (1, 2))
-    return F.struct(tags.alias("tags"), texts.alias("texts"))
-
-
-def scalar_among(firsts: Column, tag: str) -> Column:
-    """As :func:`scalar`, from a payload's :func:`first_cells`."""
-    return unescaped(F.get(firsts.texts, F.array_position(firsts.tags, tag).cast("int") - 1))
-
-
 def elements(plain: Column, tags: Sequence[str]) -> Column:
     """The elements of the given tags, unparsed, such as ``c3 m="2" s="4">text``; cut out in one pass."""
     wanted = "|".join(re.escape(tag) for tag in tags)

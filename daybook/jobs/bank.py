@@ -11,7 +11,7 @@ from daybook.operators.envelope import STAGE_COLUMNS, with_audit
 from daybook.operators.records import LIST_SUFFIX, BinaryRecord, PayloadRecord, XmlRecord
 from daybook.sources import schemas
 from daybook.sources.changes import read_changes, spread, union_feeds
-from daybook.sources.dictionary import Dictionary, read_dictionaries
+from daybook.sources.dictionary import Dictionary, declarations, read_dictionaries
 from daybook.sources.schemas import PAYLOAD, PayloadKind
 
 ACCOUNTS = "account_changes"
@@ -92,9 +92,9 @@ class Bank:
         """The account warehouse table that an earlier loader left."""
         return self._table("dw_account", _STORED_ACCOUNTS)
 
-    def requests(self) -> DataFrame:
+    def requests(self) -> list[dict]:
         """The jobs that users have declared."""
-        return self._table("job_requests", schemas.REQUESTS)
+        return [row.asDict(recursive=True) for row in declarations(self._table("job_requests", schemas.REQUESTS))]
 
     @cached_property
     def dictionaries(self) -> dict[str, Dictionary]:

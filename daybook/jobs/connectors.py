@@ -1,25 +1,30 @@
 """Getting changes in and rows out: landed files, and topics of JSON and Avro messages.
 
-A Parquet folder of key and value pairs stands in for an outgoing topic.
+A Parquet folder of key and value pairs stands in for a topic.
 """
 
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.fields import Field
-from daybook.jobs.bank import ACCOUNTS, COLLATERAL, FEEDS, MONEY, TRANSFERS, Bank
+from daybook.jobs.bank import ACCOUNTS, COLLATERAL, FEEDS, MONEY, RUN_CLOCK, TRANSFERS, Bank
+from daybook.jobs.sinks import COLLATERAL_REVIEW_FIELDS
 from daybook.operators.envelope import distinct_changes
 from daybook.plans.job import Job
 from daybook.runtime.threads import run_together
 from daybook.runtime.workspace import new_folder, stored
-from daybook.sinks.topic import from_json_messages, to_messages
+from daybook.sinks.topic import from_json_messages, to_messages, write_topic_folder
 from daybook.sources.changes import land_changes, read_landed, spread, union_feeds
-from daybook.sources.messages import Codec, unreadable, unwrap
+from daybook.sources.messages import Codec, from_topic_folder, readable_changes, unwrap
 from daybook.sources.schemas import ENVELOPE, PAYLOAD
 
 MESSAGE_ID = ("msg_partition", "msg_offset")
+# The id under which the schema registry knows the envelope with a binary payload.
+COLLATERAL_SCHEMA_ID = 2
 OUTGOING_TRANSFER_FIELDS = (Field("DEBIT_ACCT_NO"), Field("CREDIT_ACCT_NO"), Field("AMOUNT", "double"))
 
 
@@ -29,8 +34,7 @@ def source_landed_files(spark: SparkSession, folder: str) -> DataFrame:
 
     def land_and_read(feed: str) -> DataFrame:
         land_changes(bank.feed(feed), f"{landing}/{feed}")
-        landed = read_landed(spark, f"{landing}/{feed}", FEEDS[feed])
-        landed.unparsed.write.parquet(f"{landing}/{feed}-unparsed")
+        landed = read_landed(spark, f"{landing}/{feed}", FEEDS[feed], keep_in=f"{landing}/{feed}-parsed")
         size, digest = F.octet_length(PAYLOAD), F.sha2(F.col(PAYLOAD).cast("binary"), 256)
         return landed.changes.select(*ENVELOPE, size.alias("payload_bytes"), digest.alias("payload_sha256"))
 
@@ -61,14 +65,24 @@ def sink_topic_json(spark: SparkSession, folder: str) -> DataFrame:
 def avro_topic_job(spark: SparkSession, folder: str) -> DataFrame:
     """Message to message: Avro transfer changes in, typed and dated Avro sink messages out."""
     bank, path = Bank(spark, folder), new_folder(spark, "topic")
-    incoming = unwrap(spread(bank.messages("transfer.avro")), Codec.AVRO)
-    outgoing = transfer_messages(transfer_job(bank).rows(incoming.where("is_readable"), bank.control()))
-    writes = [
-        partial(stored, outgoing, f"{path}/messages"),
-        partial(stored, unreadable(incoming), f"{path}/unreadable"),
-    ]
-    topic, _ = run_together(spark, writes)
-    return in_hex(topic)
+    changes = readable_changes(unwrap(spread(bank.messages("transfer.avro")), Codec.AVRO), f"{path}/consumed")
+    outgoing = transfer_messages(transfer_job(bank).keyed_rows(changes, bank.control()))
+    return in_hex(write_topic_folder(outgoing, f"{path}/outgoing"))
+
+
+def blob_topic_job(spark: SparkSession, folder: str, clock: datetime | None = RUN_CLOCK) -> DataFrame:
+    """Binary topic to exploded topic: collateral changes in, a keyed Avro message per pledge and review out.
+
+    Each sink row is stored beside its message. Without a ``clock`` the rows are stamped with the wall clock.
+    """
+    bank, path = Bank(spark, folder), new_folder(spark, "topic")
+    published = to_messages(bank.to_decode(COLLATERAL), Codec.AVRO, schema_id=COLLATERAL_SCHEMA_ID)
+    messages = from_topic_folder(stored(published, f"{path}/incoming"), "collateral.avro")
+    changes = readable_changes(unwrap(messages, Codec.AVRO, FEEDS[COLLATERAL]), f"{path}/consumed")
+
+    rows = Job(bank.record(COLLATERAL), COLLATERAL_REVIEW_FIELDS).keyed_rows(changes, bank.control(), clock)
+    members = rows.drop("rowkey").columns
+    return in_hex(write_topic_folder(to_messages(rows, Codec.AVRO, keep=members), f"{path}/outgoing"), after=members)
 
 
 def transfer_job(bank: Bank) -> Job:
@@ -83,9 +97,10 @@ def transfer_messages(rows: DataFrame) -> DataFrame:
     return to_messages(rows, Codec.AVRO, members, keep=MESSAGE_ID)
 
 
-def in_hex(topic: DataFrame) -> DataFrame:
-    """Published transfer messages in a printable form."""
-    return topic.select(*MESSAGE_ID, F.col("key").cast("string").alias("rowkey"), F.hex("value").alias("value_hex"))
+def in_hex(topic: DataFrame, after: Sequence[str] = ()) -> DataFrame:
+    """Published messages in a printable form: where they came from, their key, further columns and their value."""
+    origin = [name for name in MESSAGE_ID if name in topic.columns]
+    return topic.select(*origin, F.col("key").cast("string").alias("rowkey"), *after, F.hex("value").alias("value_hex"))
 
 
 def _as_changes(unwrapped: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """What the file and topic connectors return, in DuckDB SQL."""
 
+from collections.abc import Callable
+
+from daybook.jobs.sinks_sql import COLLATERAL_REVIEW_SINK_ROWS
 from daybook.jobs.terms_sql import MEMBERS, dated, joined, number, once, statement
 
 _CHANGE = f"msg_partition, msg_offset, is_readable, rowkey, {', '.join(MEMBERS)}"
@@ -19,6 +22,16 @@ def _avro_double(value: str) -> str:
     return f"array_to_string(list_reverse(regexp_extract_all(hex({value}::BIT::BLOB), '..')), '')"
 
 
+def _avro_cents(value: str) -> str:
+    cents = f"({value}::DECIMAL(38, 2) * 100)::BIGINT"
+    size = f"[n FOR n IN range(1, 9) IF {cents} >> (8 * n - 1) IN (0, -1)][1]"
+    return f"printf('%02X', 2 * {size}) || right(lpad(hex({cents}), 16, '0'), 2 * {size})"
+
+
+def _avro_record(members: dict[str, Callable[[str], str]]) -> str:
+    return " || ".join(f"if({value} IS NULL, '00', '02' || {write(value)})" for value, write in members.items())
+
+
 _OUTGOING = {
     "lookup_key": _avro_string,
     "recid": _avro_string,
@@ -30,7 +43,23 @@ _OUTGOING = {
     "amount": _avro_double,
     "(banking_date - DATE '1970-01-01')": _avro_long,
 }
-_BRANCHES = [f"if({value} IS NULL, '00', '02' || {write(value)})" for value, write in _OUTGOING.items()]
+_OUTGOING_REVIEWS = {
+    **dict.fromkeys(["lookup_key", "recid", "op_ts", "rep_ts", "current_ts"], _avro_string),
+    **dict.fromkeys(["epoch_us(commit_ts)", "epoch_us(replicat_ts)", "epoch_us(stream_ts)"], _avro_long),
+    "table_name": _avro_string,
+    "commit_scn": _avro_long,
+    "commit_action": _avro_string,
+    "currency": _avro_string,
+    "nominal_value": _avro_cents,
+    "account_no": _avro_string,
+    "share_pct": _avro_cents,
+    "(review_date - DATE '1970-01-01')": _avro_long,
+    "review_value": _avro_cents,
+    "v_m": _avro_long,
+    "v_s": _avro_long,
+    "flag_status": _avro_string,
+    "(banking_date - DATE '1970-01-01')": _avro_long,
+}
 
 LANDED_DIGESTS = """
     SELECT 'account_changes' AS feed, * EXCLUDE (xmlrecord),
@@ -53,7 +82,11 @@ PUBLISHED_JSON_MEMBERS = statement(f"""
 """)
 
 PUBLISHED_AVRO_MESSAGES = statement(f"""
-    SELECT msg_partition, msg_offset, rowkey, {" || ".join(_BRANCHES)} AS value_hex
+    SELECT msg_partition, msg_offset, rowkey, {_avro_record(_OUTGOING)} AS value_hex
     FROM (SELECT *, {number("sv['AMOUNT']", "DOUBLE")} AS amount FROM {dated("transfers")})
     WHERE topic = 'transfer.avro'
 """)
+
+PUBLISHED_REVIEW_MESSAGES = f"""
+    SELECT *, {_avro_record(_OUTGOING_REVIEWS)} AS value_hex FROM ({COLLATERAL_REVIEW_SINK_ROWS})
+"""

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.fields import SEGMENT, Field, Level, call
 from daybook.jobs.bank import ACCOUNTS, COLLATERAL, ENTRIES, FEEDS, MONEY, RATES, RUN_CLOCK, Bank
-from daybook.jobs.site_functions import SITE_FUNCTIONS
 from daybook.operators.control import Control
 from daybook.operators.records import PackedRecord, SegmentList
 from daybook.plans.job import Job
 from daybook.plans.requests import RequestReader
 from daybook.plans.runner import column_report, run_requests
 from daybook.runtime.workspace import new_folder
-from daybook.sources.dictionary import declarations
 
 ACCOUNT_FIELDS = (
     Field("CUSTOMER"),
@@ -124,19 +122,9 @@ def mapped_sink_job(spark: SparkSession, folder: str) -> DataFrame:
 def requested_jobs_run(spark: SparkSession, folder: str) -> DataFrame:
     """Validate and run every declared request, and report each column of each written sink."""
     bank = Bank(spark, folder)
-    return _run_and_report(bank, bank.requests(), RequestReader(bank.dictionaries))
-
-
-def run_free_sql_requests(bank: Bank, requests: DataFrame) -> DataFrame:
-    """As :func:`requested_jobs_run`, for requests that may hold any streaming SQL and call the bank's functions."""
-    return _run_and_report(bank, requests, RequestReader(bank.dictionaries, free_sql=True, functions=SITE_FUNCTIONS))
-
-
-def _run_and_report(bank: Bank, requests: DataFrame, reader: RequestReader) -> DataFrame:
-    declared = [row.asDict(recursive=True) for row in declarations(requests)]
-    feeds = {name: bank.feed(name) for name in FEEDS}
-    outcomes = run_requests(declared, reader, feeds, bank.control(), new_folder(bank.spark, "requests"), RUN_CLOCK)
-    return column_report(bank.spark, outcomes)
+    reader, feeds = RequestReader(bank.dictionaries), {name: bank.feed(name) for name in FEEDS}
+    outcomes = run_requests(bank.requests(), reader, feeds, bank.control(), new_folder(spark, "requests"), RUN_CLOCK)
+    return column_report(spark, outcomes)
 
 
 def _write_sink(job: Job, changes: DataFrame, control: Control) -> DataFrame:

@@ -1,7 +1,5 @@
 """What the end-to-end batch jobs return, in DuckDB SQL."""
 
-from collections.abc import Mapping
-
 from daybook.jobs.terms_sql import (
     SINK_ENVELOPE,
     dated,
@@ -70,7 +68,7 @@ CUSTOMER_SINK_ROWS = statement(f"""
 """)
 
 # SQL cannot follow a request, so the stored ones are written out: by name and rows, each column's value.
-_STORED_REQUESTS = {
+STORED_REQUESTS = {
     ("ACCOUNT_CORE", "accounts"): {
         "CUSTOMER": "sv['CUSTOMER']",
         "CATEGORY": whole("sv['CATEGORY']"),
@@ -110,13 +108,12 @@ _STORED_REQUESTS = {
     },
     ("ENTRY_LIST", "segments"): {"ACCOUNT_RANGE": "left(recid, 8)"},
 }
-_REFUSED_REQUESTS = ["ACCOUNT_KEYS", "LOAN_CORE", "RATE_LIMITS"]
+REFUSED_REQUESTS = ["ACCOUNT_KEYS", "LOAN_CORE", "RATE_LIMITS"]
 
 
-def request_columns(added: Mapping[tuple[str, str], Mapping[str, str]]) -> str:
-    """The report on the stored requests, and on further ones written out in the same way."""
+def _request_columns() -> str:
     parts = []
-    for (name, rows), columns in {**_STORED_REQUESTS, **added}.items():
+    for (name, rows), columns in STORED_REQUESTS.items():
         figures = [
             f"{{column_no: {i}, column_name: '{column}', n_rows: count(*), n_filled: count({value}),"
             f" n_distinct: count(DISTINCT {value})}}"
@@ -124,7 +121,7 @@ def request_columns(added: Mapping[tuple[str, str], Mapping[str, str]]) -> str:
         ]
         listed = f"unnest([{', '.join(figures)}], recursive := true)"
         parts.append(f"SELECT '{name}' AS proc_name, {listed} FROM {dated(rows)}")
-    return statement(" UNION ALL ".join([*parts, f"SELECT unnest({_REFUSED_REQUESTS}), 0, NULL, NULL, NULL, NULL"]))
+    return statement(" UNION ALL ".join([*parts, f"SELECT unnest({REFUSED_REQUESTS}), 0, NULL, NULL, NULL, NULL"]))
 
 
-REQUEST_COLUMNS = request_columns({})
+REQUEST_COLUMNS = _request_columns()

@@ -42,7 +42,7 @@ def rekey_changes(spark: SparkSession, folder: str, partitions: int = TOPIC_PART
     changes = bank.audited(ACCOUNTS)
     dated = bank.control().date(changes).select(*ENVELOPE, PAYLOAD, "commit_scn", "banking_date")
     dated = distinct_changes(dated, within=["rowkey"])
-    numbered = number_in_partitions(dated, changes, partitions).sortWithinPartitions("partition_no", "rowkey", "seq_no")
+    numbered = number_in_partitions(dated, changes, partitions)
     written = stored(numbered, new_folder(spark, "rekeyed"), partition_by=["partition_no"])
     return written.select("pos", "rowkey", "commit_scn", "banking_date", "partition_no", "seq_no")
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from daybook.fields import Field, Level, SqlColumn
 from daybook.functions.convert import AUDIT_TIME_PATTERN, parse_timestamp, zoneless
-from daybook.jobs.bank import ACCOUNTS, COLLATERAL, ENTRIES, MONEY, RATES, TRANSFERS, Bank
+from daybook.jobs.bank import ACCOUNTS, COLLATERAL, ENTRIES, FEEDS, MONEY, RATES, RUN_CLOCK, TRANSFERS, Bank
 from daybook.jobs.connectors import in_hex, transfer_job, transfer_messages
 from daybook.jobs.sinks import SEGMENT_TEXT
 from daybook.jobs.warehouse import ACCOUNT_TABLE_FIELDS, RATE_TIER_FIELDS, new_warehouse
@@ -21,15 +21,22 @@ from daybook.operators.control import Control, Dating
 from daybook.operators.envelope import CHANGE_ORDER, with_audit
 from daybook.operators.positions import POSITION_COLUMNS
 from daybook.operators.records import SegmentList, XmlRecord
+from daybook.operators.rekey import TOPIC_PARTITIONS
 from daybook.plans.job import Job
+from daybook.plans.requests import RequestReader
 from daybook.runtime.session import configured, cores
+from daybook.runtime.threads import run_together
 from daybook.runtime.workspace import new_folder
 from daybook.sinks.batches import BatchFolder
+from daybook.sinks.log import KeyedLog
 from daybook.sources.changes import read_changes
 from daybook.sources.messages import Codec
 from daybook.sources.schemas import PayloadKind
 from daybook.streaming import state, writers
+from daybook.streaming.chain import StageChain
+from daybook.streaming.removals import to_warehouse_with_removals
 from daybook.streaming.replay import Replay, cut_at, scattered
+from daybook.streaming.requests import deploy_requests, stage_report
 
 WEEK_STARTS = (datetime(2024, 3, 11), datetime(2024, 3, 18))
 # When the control table is brought up to date, and when the job with more fields takes over.
@@ -83,11 +90,38 @@ def stream_staged_multivalue(spark: SparkSession, folder: str) -> DataFrame:
     bank = Bank(spark, folder)
     job = Job(bank.record(RATES), STAGED_RATE_FIELDS, carry=["pos"])
     replay, sink = _replay(bank.feed(RATES)), _new_sink(spark)
-    chain = writers.through_stages(replay.stream, job, bank.control, new_folder(spark, "stages"), sink)
-    _run_with_restart(replay, *chain)
+    chain = StageChain(replay.stream, job, bank.control, new_folder(spark, "stages"), sink)
+    _run_with_restart(replay, *chain.writers)
     return sink.read().select("pos", "recid", "rep_ts", "commit_scn", *job.columns, *POSITION_COLUMNS, "banking_date")
 
 
+def stream_requested_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every declared request as a chain of streams, from its feed to its keyed sink and table, and what each holds."""
+    bank = Bank(spark, folder)
+    replays = dict(zip(FEEDS, run_together(spark, [partial(_replay, bank.feed(name)) for name in FEEDS])))
+    feeds = {name: replay.stream for name, replay in replays.items()}
+    reader, target = RequestReader(bank.dictionaries), new_folder(spark, "deployed")
+    deployments = deploy_requests(bank.requests(), reader, feeds, bank.control, target, RUN_CLOCK)
+
+    def catch_up(feed: str) -> None:
+        chains = [deployment.chain for deployment in deployments if deployment.feed == feed]
+        _run_with_restart(replays[feed], *[writer for chain in chains for writer in chain.writers])
+
+    run_together(spark, [partial(catch_up, feed) for feed in FEEDS])
+    return stage_report(spark, deployments)
+
+
+def stream_rekeyed_sink(spark: SparkSession, folder: str, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """The account feed streamed into a log that is partitioned by message key, with each row's place in it."""
+    bank = Bank(spark, folder)
+    job = Job(bank.record(ACCOUNTS), [Field("WORKING_BALANCE", MONEY)], carry=["pos"])
+    replay, log = _replay(bank.feed(ACCOUNTS)), KeyedLog(spark, new_folder(spark, "log"), partitions)
+    _run_with_restart(replay, writers.to_sink(replay.stream, job, bank.control, log))
+    place = ["batch_no", "partition_no", "sink_offset"]
+    rows = log.read(job.rows(bank.feed(ACCOUNTS), bank.control()).schema)
+    return rows.select("pos", "rowkey", "recid", "commit_scn", *job.columns, "banking_date", *place)
+
+
 def stream_blob_record(spark: SparkSession, folder: str) -> DataFrame:
     """Binary collateral records as a stream. Damaged ones are marked, kept raw on the side, and stop nothing."""
     bank = Bank(spark, folder)
@@ -129,10 +163,20 @@ def stream_live_positions(spark: SparkSession, folder: str) -> DataFrame:
     job = Job(bank.record(RATES), [Field("CR_BASIC_RATE", level=Level.VM), Field("FEE_CODE", level=Level.VS)])
     replay = _replay(bank.feed(RATES))
     table = state.positions_table(spark, new_folder(spark, "positions"))
-    _run_with_restart(replay, state.live_positions(replay.stream, job, table, buckets=cores(spark)))
+    _run_with_restart(replay, state.live_positions(replay.stream, job, table))
     return table.read().select("recid", "v_m", "v_s", *job.columns, "flag_status", "commit_scn")
 
 
+def stream_removed_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The dated rate table from a stream, in which a tier or fee that a change removes is flagged, however late."""
+    bank = Bank(spark, folder)
+    job = Job(bank.record(RATES), [Field("CR_BASIC_RATE", level=Level.VM), Field("FEE_AMT", MONEY, level=Level.VS)])
+    replay, warehouse = _replay(bank.feed(RATES)), new_warehouse(spark, job)
+    control, journal = partial(bank.control, Dating.AT_DELIVERY), _new_sink(spark, "journal")
+    _run_with_restart(replay, to_warehouse_with_removals(replay.stream, warehouse, control, journal))
+    return warehouse.table.read().select(*warehouse.key, "pos", "commit_scn", *job.columns, "flag_status")
+
+
 def stream_control_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """A stream that sees the control table change under it, with no restart. Earlier rows keep their dates."""
     bank = Bank(spark, folder)
@@ -187,11 +231,14 @@ def stream_avro_topic(spark: SparkSession, folder: str) -> DataFrame:
     return in_hex(topic.read())
 
 
-def stream_drop_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The account feed with each change once, although its copies arrive in different batches."""
+def stream_drop_redeliveries(spark: SparkSession, folder: str, state_partitions: int | None = None) -> DataFrame:
+    """The account feed with each change once, although its copies arrive in different batches.
+
+    The first start fixes ``state_partitions`` for good, by default at one per core. Choose it for the feed's lifetime.
+    """
     replay = Replay(Bank(spark, folder).feed(ACCOUNTS), scattered(3), new_folder(spark, "replay"))
     sink = new_folder(spark, "distinct")
-    with configured(spark, state.state_settings(cores(spark), off_heap=True)):
+    with configured(spark, state.state_settings(state_partitions or cores(spark), off_heap=True)):
         _run_with_restart(replay, state.drop_redeliveries(replay.stream, sink))
     changes = with_audit(read_changes(spark, sink, PayloadKind.TEXT))
     return changes.select("pos", "rowkey", "lookup_key", "recid", "commit_scn", "commit_action", "commit_ts")

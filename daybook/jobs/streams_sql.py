@@ -1,6 +1,19 @@
 """What the streaming jobs' sinks hold in the end, in DuckDB SQL. None of it knows about batches."""
 
-from daybook.jobs.terms_sql import FITS_TABLE, NEWEST_FIRST, dated, day, exploded, joined, newest, number, statement
+from daybook.jobs.sinks_sql import REFUSED_REQUESTS, STORED_REQUESTS
+from daybook.jobs.terms_sql import (
+    CHANGE_ORDER,
+    FITS_TABLE,
+    NEWEST_FIRST,
+    dated,
+    day,
+    exploded,
+    joined,
+    newest,
+    number,
+    once,
+    statement,
+)
 
 _IS_EARLY = "(replicat_ts < TIMESTAMP '2024-03-15') IS TRUE"
 
@@ -52,6 +65,49 @@ LIVE_POSITIONS = statement(f"""
     LEFT JOIN own ON own.pos = latest.pos AND own.v_m = ever.v_m AND own.v_s = ever.v_s AND own.flag_status = 'LIVE'
 """)
 
+RATE_TABLE_WITH_REMOVALS = statement(f"""
+    WITH remaining AS (
+        SELECT *, lag(pos) OVER (PARTITION BY recid ORDER BY {CHANGE_ORDER}) AS before
+        FROM {dated(once("rates"), at_delivery=True)} WHERE {FITS_TABLE}
+    ),
+    own AS (FROM {exploded("rates", ["CR_BASIC_RATE"], ["FEE_AMT"], rows="remaining")}),
+    yielded AS (
+        FROM own
+        UNION ALL BY NAME
+        SELECT c.*, earlier.v_m, earlier.v_s, 'D' AS flag_status
+        FROM remaining c JOIN own earlier ON earlier.pos = c.before AND NOT earlier.is_tombstone
+        ANTI JOIN own ON own.pos = c.pos AND own.v_m = earlier.v_m AND own.v_s = earlier.v_s
+    )
+    SELECT recid, banking_date, v_m, v_s, pos, commit_scn, vm['CR_BASIC_RATE'] AS cr_basic_rate,
+        {number("vs['FEE_AMT']")} AS fee_amt, flag_status
+    FROM {newest("yielded", "recid, banking_date, v_m, v_s")}
+""")
+
+# Without a row's batch, partition and offset, which are the writer's choice.
+LOGGED_ACCOUNTS = statement(f"""
+    SELECT pos, rowkey, recid, commit_scn, {number("sv['WORKING_BALANCE']")} AS working_balance, banking_date
+    FROM {dated("accounts")}
+""")
+
+
+def _request_stages() -> str:
+    mapped = {"ACCOUNT": "accounts", "RATE": "rates", "COLLATERAL": "collaterals", "ENTRY": "segments"}
+    parts = []
+    for (name, rows), columns in STORED_REQUESTS.items():
+        source = mapped[name.split("_")[0]]
+        key = "recid, banking_date" + (", v_m, v_s" if rows != source or rows == "segments" else "")
+        undated = "NULL::BIGINT AS n_values, NULL::BIGINT AS n_dates"
+        figures = " + ".join(f"count({value})" for value in columns.values()) + ", count(DISTINCT banking_date)"
+        stages = [("MAPPED", source, undated), *([("MULTIVALUE", rows, undated)] if rows != source else [])]
+        stages += [("SINK", dated(rows), figures), ("TABLE", newest(dated(rows), key, FITS_TABLE), figures)]
+        counts = "count(*) AS n_rows, count(DISTINCT recid) AS n_records"
+        parts += [f"SELECT '{name}' AS proc_name, '{s}' AS stage, {counts}, {more} FROM {of}" for s, of, more in stages]
+    refused = f"SELECT unnest({REFUSED_REQUESTS}), 'REFUSED', NULL, NULL, NULL, NULL"
+    return statement(" UNION ALL ".join([*parts, refused]))
+
+
+REQUEST_STAGES = _request_stages()
+
 DATES_BY_CONTROL_PHASE = statement(f"""
     WITH early_control AS (FROM cob_control WHERE valid_from < TIMESTAMP '2024-03-15')
     SELECT pos, recid, lookup_key, commit_scn, phase, control.update_id, banking_date

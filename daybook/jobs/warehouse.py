@@ -7,12 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.analysis.audit import compare_with_feed
 from daybook.fields import Field, Level
 from daybook.jobs.bank import ACCOUNTS, COLLATERAL, ENTRIES, MONEY, RATES, RECORD_FEEDS, RUN_CLOCK, Bank
 from daybook.jobs.sinks import SEGMENT_TEXT
 from daybook.operators.constraints import duplicate_keys, with_reasons
 from daybook.operators.control import Dating
-from daybook.operators.envelope import CHANGE_ORDER, distinct_changes, is_delete
+from daybook.operators.envelope import CHANGE_ORDER, distinct_changes, is_delete, with_audit
 from daybook.operators.records import SegmentList
 from daybook.plans.backfill import Backfill
 from daybook.plans.job import Job
@@ -25,6 +26,7 @@ from daybook.sinks.table import ParquetTable
 from daybook.sources.changes import union_feeds
 
 ACCOUNT_TABLE_FIELDS = (Field("CUSTOMER"), Field("CURRENCY"), Field("WORKING_BALANCE", MONEY))
+ADDED_ACCOUNT_FIELDS = (Field("CATEGORY", "int"), Field("ACCOUNT_TITLE", join=" "), Field("OPENING_DATE", "date"))
 RATE_TIER_FIELDS = (
     Field("CR_BASIC_RATE", level=Level.VM),
     Field("CR_LIMIT_AMT", MONEY, level=Level.VM),
@@ -48,7 +50,7 @@ def account_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """The account table: each record's newest change on each banking date."""
     bank = Bank(spark, folder)
     warehouse = new_warehouse(spark, Job(bank.record(ACCOUNTS), ACCOUNT_TABLE_FIELDS))
-    warehouse.load(bank.to_decode(ACCOUNTS), bank.control(), RUN_CLOCK)
+    warehouse.load(bank.feed(ACCOUNTS), bank.control(), RUN_CLOCK)
     return warehouse.content()
 
 
@@ -56,7 +58,7 @@ def rate_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
     """The exploded rate table, keyed by record, banking date and position."""
     bank = Bank(spark, folder)
     warehouse = new_warehouse(spark, Job(bank.record(RATES), [Field("CR_MINIMUM_BAL", MONEY), *RATE_TIER_FIELDS]))
-    warehouse.load(bank.to_decode(RATES), bank.control(), RUN_CLOCK)
+    warehouse.load(bank.feed(RATES), bank.control(), RUN_CLOCK)
     return warehouse.content()
 
 
@@ -67,7 +69,7 @@ def collateral_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def pledges_as_of_date(spark: SparkSession, folder: str, day: date = date(2024, 3, 15)) -> DataFrame:
     """The pledges that stood at the end of a past banking date, read back from the loaded pledge table."""
-    pledges = _loaded_pledges(Bank(spark, folder)).as_of(day)
+    pledges = _loaded_pledges(Bank(spark, folder)).as_of(day).dropna(subset="account_no")
     return pledges.select("recid", "v_m", "account_no", "share_pct", "commit_scn", "banking_date")
 
 
@@ -83,7 +85,7 @@ def warehouse_merge_stored(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the stored account table with the feed merged in. An older change never replaces a newer row."""
     bank = Bank(spark, folder)
     warehouse = _copy_of_stored_accounts(bank)
-    warehouse.load(bank.to_decode(ACCOUNTS), bank.control(Dating.AT_DELIVERY), RUN_CLOCK)
+    warehouse.load(bank.feed(ACCOUNTS), bank.control(Dating.AT_DELIVERY), RUN_CLOCK)
     return warehouse.content()
 
 
@@ -95,6 +97,21 @@ def warehouse_reload_date(spark: SparkSession, folder: str, day: date = date(202
     return warehouse.content()
 
 
+def warehouse_add_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """A copy of the stored account table with three more fields, filled for its history from the feed."""
+    bank = Bank(spark, folder)
+    warehouse = _copy_of_stored_accounts(bank, ADDED_ACCOUNT_FIELDS)
+    warehouse.add_fields(bank.feed(ACCOUNTS), BatchFolder(spark, new_folder(spark, "without-source")), RUN_CLOCK)
+    return warehouse.content()
+
+
+def warehouse_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Key by key, whether the stored account table is equal to, behind or ahead of what the feed says."""
+    bank = Bank(spark, folder)
+    dated = bank.control(Dating.AT_DELIVERY).date(with_audit(bank.to_decode(ACCOUNTS)))
+    return compare_with_feed(bank.stored_accounts(), dated, Job(bank.record(ACCOUNTS), ACCOUNT_TABLE_FIELDS))
+
+
 def warehouse_backfill(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Fill a table of every dictionary field for each record feed, and report what each date holds.
 
@@ -165,7 +182,7 @@ def _loaded_pledges(bank: Bank) -> WarehouseLoad:
     return warehouse
 
 
-def _copy_of_stored_accounts(bank: Bank) -> WarehouseLoad:
-    warehouse = new_warehouse(bank.spark, Job(bank.record(ACCOUNTS), ACCOUNT_TABLE_FIELDS))
+def _copy_of_stored_accounts(bank: Bank, added: Sequence[Field] = ()) -> WarehouseLoad:
+    warehouse = new_warehouse(bank.spark, Job(bank.record(ACCOUNTS), [*ACCOUNT_TABLE_FIELDS, *added]))
     warehouse.table.replace(bank.stored_accounts())
     return warehouse

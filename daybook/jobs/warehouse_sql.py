@@ -7,6 +7,7 @@ from daybook.jobs.terms_sql import (
     dated,
     day,
     exploded,
+    joined,
     newest,
     number,
     once,
@@ -48,15 +49,20 @@ _PLEDGE_ROWS = f"""
         ANTI JOIN own ON own.pos = c.pos AND own.v_m = earlier.v_m
     )
     SELECT recid, v_m, v_s, vm['ACCOUNT_NO'] AS account_no, {number("vm['SHARE_PCT']", "DECIMAL(5, 2)")} AS share_pct,
-        commit_scn, commit_action, flag_status, {_TIMES}
+        commit_scn, commit_action, flag_status, {_TIMES}, pos
     FROM {newest(dated("yielded", at_delivery=True), _POSITION_KEY, FITS_TABLE)}
 """
-PLEDGE_TABLE = statement(_PLEDGE_ROWS)
+PLEDGE_TABLE = statement(f"SELECT * EXCLUDE (pos) FROM ({_PLEDGE_ROWS})")
 
+# Stated from the feed, not from the table: the pledges in each record's newest change up to the day.
+_KNOWN_COLLATERAL = newest(
+    dated("collaterals", at_delivery=True), "recid", f"{FITS_TABLE} AND banking_date <= DATE '2024-03-15'"
+)
 STANDING_PLEDGES = statement(f"""
-    SELECT recid, v_m, account_no, share_pct, commit_scn, banking_date
-    FROM {newest(f"({_PLEDGE_ROWS})", "recid, v_m", "banking_date <= DATE '2024-03-15'", "banking_date DESC")}
-    WHERE flag_status = 'LIVE'
+    SELECT recid, v_m, vm['ACCOUNT_NO'] AS account_no, {number("vm['SHARE_PCT']", "DECIMAL(5, 2)")} AS share_pct,
+        commit_scn, banking_date
+    FROM {exploded("collaterals", ["ACCOUNT_NO", "SHARE_PCT"], rows=_KNOWN_COLLATERAL)}
+    WHERE NOT is_delete AND account_no IS NOT NULL
 """)
 
 ENTRY_TABLE = statement(f"""
@@ -78,6 +84,32 @@ RELOADED_ACCOUNT_TABLE = statement(f"""
     UNION ALL BY NAME FROM dw_account WHERE banking_date <> DATE '2024-03-06'
 """)
 
+WIDENED_ACCOUNT_TABLE = statement(f"""
+    SELECT t.recid, customer, currency, working_balance, {whole("sv['CATEGORY']")} AS category,
+        {joined("lists['ACCOUNT_TITLE']")} AS account_title, {day("sv['OPENING_DATE']")} AS opening_date,
+        t.commit_scn, t.commit_action, t.commit_ts, t.replicat_ts, stream_ts,
+        if(pos IS NULL, time_update, {CLOCK}) AS time_update, banking_date
+    FROM dw_account t LEFT JOIN {newest("accounts", "recid, commit_scn")} USING (recid, commit_scn)
+""")
+
+_UNEQUAL = [
+    f"if(held.{name} IS DISTINCT FROM due.{name}, '{name}', NULL)"
+    for name in ("customer", "currency", "working_balance", "commit_action")
+]
+ACCOUNT_TABLE_AGAINST_FEED = statement(f"""
+    SELECT {_KEY},
+        CASE WHEN NOT is_held THEN 'FEED_ONLY' WHEN NOT is_due THEN 'STORED_ONLY'
+            WHEN stored_scn IS DISTINCT FROM feed_scn
+                THEN if(stored_scn IS NULL OR stored_scn < feed_scn, 'BEHIND', 'AHEAD')
+            ELSE if(unequal = '', 'EQUAL', 'DIFFERENT') END AS status,
+        stored_scn, feed_scn, if(is_held AND is_due, unequal, NULL) AS differing
+    FROM (
+        SELECT {_KEY}, held.recid IS NOT NULL AS is_held, due.recid IS NOT NULL AS is_due,
+            held.commit_scn AS stored_scn, due.commit_scn AS feed_scn, concat_ws(',', {", ".join(_UNEQUAL)}) AS unequal
+        FROM dw_account held FULL JOIN ({_account_rows(at_delivery=True)}) due USING ({_KEY})
+    )
+""")
+
 BACKFILL_TOTALS = statement(f"""
     WITH records AS (
         SELECT * EXCLUDE (xmlrecord) FROM accounts

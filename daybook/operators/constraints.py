@@ -29,11 +29,16 @@ def fits_table() -> Column:
     return fits
 
 
-def with_reasons(dated: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
-    """Dated changes as delivered, with their banking date and the ``reasons`` against them, if any."""
-    reasons = F.concat_ws(",", *[F.when(is_broken, reason) for reason, is_broken in broken_rules().items()])
-    delivered = [name for name in dict.fromkeys([*extra, *ENVELOPE, PAYLOAD]) if name in dated.columns]
-    return dated.select(*delivered, "banking_date", reasons.alias("reasons"))
+def as_delivered(dated: DataFrame, extra: Sequence[str] = ()) -> list[str]:
+    """The columns that a change came with, after the ``extra`` ones."""
+    return [f"`{name}`" for name in dict.fromkeys([*extra, *ENVELOPE, PAYLOAD]) if name in dated.columns]
+
+
+def with_reasons(dated: DataFrame, extra: Sequence[str] = (), further: Column | None = None) -> DataFrame:
+    """Dated changes as delivered, with their banking date and the ``reasons`` against them, ``further`` ones last."""
+    reasons = [F.when(is_broken, reason) for reason, is_broken in broken_rules().items()]
+    reasons += [] if further is None else [F.nullif(further, F.lit(""))]
+    return dated.select(*as_delivered(dated, extra), "banking_date", F.concat_ws(",", *reasons).alias("reasons"))
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

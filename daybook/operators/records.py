@@ -21,11 +21,8 @@ from daybook.sources.schemas import PAYLOAD, PayloadKind
 
 LIST_SUFFIX = "_multivalue"
 SEGMENT_NO = "_segment_no"
-# Searching the payload once per field is fastest for narrow records, but quadratic for wide ones.
-WIDE_RECORD_FIELDS = 24
 
 _DECODED = "_decoded"
-_FIRSTS = "_firsts"
 
 
 class Record(ABC):
@@ -115,15 +112,10 @@ class XmlRecord(PayloadRecord):
     def decode(self, changes: DataFrame) -> DataFrame:
         is_bytes = dict(changes.dtypes)[PAYLOAD] == "binary"
         plain = plain_form(utf8(F.col(PAYLOAD)), self.attributes) if is_bytes else self._plain_form
-        decoded = changes.withColumn(_DECODED, once(plain))
-        return decoded.withColumn(_FIRSTS, once(xml.first_cells(F.col(_DECODED)))) if self._is_wide else decoded
+        return changes.withColumn(_DECODED, once(plain))
 
     def scalar(self, name: str) -> Column:
-        if name not in self.places:
-            return null_text()
-        if self._is_wide:
-            return xml.scalar_among(F.col(_FIRSTS), self.places[name])
-        return xml.scalar(F.col(_DECODED), self.places[name])
+        return xml.scalar(F.col(_DECODED), self.places[name]) if name in self.places else null_text()
 
     def is_damaged(self) -> Column:
         return F.coalesce(F.octet_length(PAYLOAD) > 0, F.lit(False)) & ~self.is_decodable()
@@ -145,10 +137,6 @@ class XmlRecord(PayloadRecord):
         """Built once, as a stream asks for it in every batch."""
         return plain_form(F.col(PAYLOAD), self.attributes)
 
-    @property
-    def _is_wide(self) -> bool:
-        return len(self.places) > WIDE_RECORD_FIELDS
-
 
 class BinaryRecord(PayloadRecord):
     """Delimited binary payloads with one segment per field, found by number."""
@@ -262,3 +250,18 @@ class StagedRecord(Record):
 
     def _cells_at(self, places: Sequence[str]) -> Column:
         return F.filter("cells", lambda c: c.place.isin(*places))
+
+
+class StagedSegments(SegmentList):
+    """The mapped stage that this library published for a :class:`SegmentList`, which has a row per segment already."""
+
+    def decode(self, changes: DataFrame) -> DataFrame:
+        return changes.withColumn(SEGMENT_NO, F.col(PAYLOAD)["IDX"].cast("int"))
+
+    def scalar(self, name: str) -> Column:
+        return F.col(PAYLOAD)["VALUE"] if name == SEGMENT else null_text()
+
+
+def staged(record: Record) -> Record:
+    """The format of the mapped stage of a feed in this format."""
+    return StagedSegments() if isinstance(record, SegmentList) else StagedRecord(record)

@@ -1,42 +1,75 @@
 """Re-key changes by their message key, after the control join keyed them by company."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from daybook.functions.arrays import count_below
 from daybook.operators.envelope import CHANGE_ORDER
 from daybook.operators.history import History, row_count
+from daybook.operators.skew import Probe, probe
 from daybook.runtime.session import shuffle_partitions
 
 MESSAGE_KEY = "rowkey"
+PARTITION_NO = "partition_no"
 # The number of partitions of a sink topic.
 TOPIC_PARTITIONS = 3
 
-# Re-keyed changes are decoded next. Spark would size their tasks by bytes, and make too few for that.
+# Re-keyed changes may be decoded next. Spark would size their tasks by bytes, and make too few for that.
 _MIN_TASK_ROWS = 1_500
 
 
-def key_by_rowkey(dated: DataFrame, source: DataFrame) -> DataFrame:
-    """Bring each key's changes together, in change order. A hot key fills several consecutive runs.
+def key_by_rowkey(rows: DataFrame, source: DataFrame, order: Sequence[str] = CHANGE_ORDER) -> DataFrame:
+    """Sort by key and ``order``, so that the written files, taken in the order of their names, are sorted too.
 
-    ``source`` is the audited feed that ``dated`` came from; it is probed for hot keys.
+    Only a hot key is cut, into consecutive tasks. ``source`` is the audited feed that ``rows`` came from. The cuts
+    come from a probe of its envelope, whereas ``repartitionByRange`` would compute all of ``rows`` twice.
     """
-    order = [name for name in CHANGE_ORDER if name in dated.columns]
+    order = [MESSAGE_KEY, *[name for name in order if name in rows.columns]]
     # The input split tells copies of one change apart, should those alone outgrow a task.
-    split = {"_split": F.spark_partition_id()}
-    n_rows = source.count()
-    history = History(source.withColumns(split), [MESSAGE_KEY], [*order, "_split"], n_rows)
-    tasks = min(n_rows // _MIN_TASK_ROWS + 1, shuffle_partitions(dated.sparkSession))
-    keyed = dated.withColumns(split).repartition(tasks, F.col(MESSAGE_KEY), history.range_no())
-    return keyed.drop("_split").sortWithinPartitions(MESSAGE_KEY, *order)
+    point = F.struct(*order, F.spark_partition_id().alias("split")).alias("_point")
+    n_rows, points = source.count(), source.select(point)
+    drawn = probe(points, n_rows)
+    n_tasks = min(n_rows // _MIN_TASK_ROWS + 1, shuffle_partitions(rows.sparkSession)) if drawn else 1
+    cuts = F.from_json(F.lit(_cuts(drawn, n_tasks) if n_tasks > 1 else "[]"), T.ArrayType(points.schema[0].dataType))
+    task = count_below(F.sort_array(cuts), n_tasks - 1, F.col("_point"))
+    numbered = rows.select("*", point).withColumn("_task", task).drop("_point")
+    return numbered.repartitionById(n_tasks, "_task").drop("_task").sortWithinPartitions(*order)
 
 
-def number_in_partitions(dated: DataFrame, source: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
-    """Give distinct changes a ``partition_no``, from their key alone, and their ``seq_no`` within the key.
+def in_topic_partitions(rows: DataFrame, partitions: int = TOPIC_PARTITIONS, key: str = MESSAGE_KEY) -> DataFrame:
+    """Add a ``partition_no`` that follows from the key alone, to write by. The rows of each keep their order.
 
     The partition is a column, not a Spark partition: three of those would put the feed through three tasks.
     """
+    placed = rows.withColumns({PARTITION_NO: _partition_no(key, partitions), "_place": F.monotonically_increasing_id()})
+    return placed.sortWithinPartitions(PARTITION_NO, "_place").drop("_place")
+
+
+def number_in_partitions(dated: DataFrame, source: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Distinct changes in key order, with their ``partition_no`` and their ``seq_no`` within the key."""
+    numbered = History(source, [MESSAGE_KEY], CHANGE_ORDER).annotate(dated, seq_no=row_count())
+    return in_topic_partitions(key_by_rowkey(numbered.withColumn("seq_no", F.col("seq_no") + 1), source), partitions)
+
+
+def _partition_no(key: str, partitions: int) -> Column:
     if partitions < 1:
         raise ValueError("there must be at least one partition")
-    numbered = History(source, [MESSAGE_KEY], CHANGE_ORDER).annotate(dated, seq_no=row_count())
-    partition_no = F.pmod(F.xxhash64(MESSAGE_KEY), F.lit(partitions)).cast("int")
-    return numbered.withColumns({"partition_no": partition_no, "seq_no": F.col("seq_no") + 1})
+    return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
+
+
+def _cuts(drawn: Probe, n_tasks: int) -> str:
+    """Evenly spaced points of the probe, as JSON. A point whose key is not hot moves to before that key."""
+    points = F.col("points")
+
+    def cut(number: Column) -> Column:
+        at = F.floor(F.size(points) * (number / n_tasks)).cast("int")
+        before, point, after = (F.get(points, at + shift) for shift in (-drawn.step, 0, drawn.step))
+        key = point[MESSAGE_KEY]
+        is_hot = key.eqNullSafe(before[MESSAGE_KEY]) | key.eqNullSafe(after[MESSAGE_KEY])
+        return F.when(is_hot, F.to_json(point)).otherwise(F.to_json(F.struct(key.alias(MESSAGE_KEY))))
+
+    ordered = drawn.rows.agg(F.sort_array(F.collect_list("_point")).alias("points"))
+    return f"[{ordered.select(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(n_tasks - 1)), cut), ',')).first()[0]}]"

@@ -4,11 +4,13 @@ Heavy keys are estimated from a probe of fixed size. The estimate only steers th
 every row is processed, and any estimate gives the same result.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.joins import MAX_BROADCAST_ROWS
 from daybook.runtime.session import shuffle_partitions
 
 # A key is split into pieces of at least this many rows; smaller inputs are not even probed.
@@ -59,3 +61,12 @@ class HotKeys:
 
     def _salts_of(self, key: str) -> Column:
         return F.when(F.xxhash64(key).isin(self._hashes), self._salts).otherwise(1).cast("long")
+
+
+def semi_join(many: DataFrame, wanted: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+    """The rows of ``many`` whose key is in ``wanted``: by broadcast if those keys are few, else with hot ones salted."""
+    key = F.struct(*on).alias("_wanted")
+    keyed, keys = many.select("*", key), wanted.select(key).distinct()
+    if keys.count() <= MAX_BROADCAST_ROWS:
+        return keyed.join(F.broadcast(keys), "_wanted", "semi").drop("_wanted")
+    return HotKeys(keyed, "_wanted").join(keyed, keys, "_wanted", spread_by, "semi").drop("_wanted")

@@ -6,7 +6,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.operators.constraints import fits_table
@@ -16,6 +16,7 @@ from daybook.plans.load import WarehouseLoad
 from daybook.runtime.files import Folder
 
 _REJECTS = "rejects"
+_DATED, _DATE_PREFIX = "dated", "banking_date="
 
 _log = logging.getLogger(__name__)
 
@@ -24,7 +25,8 @@ _log = logging.getLogger(__name__)
 class Backfill:
     """Loads some banking dates at a time, and records each finished step in the folder ``progress``.
 
-    Run it again after a stop and it goes on with the dates that are not recorded. A step that was
+    The feed is dated once, into that folder and laid out by banking date, so a step reads only its own
+    dates. Run it again after a stop and it goes on with the dates that are not recorded. A step that was
     stored but not yet recorded is applied again, which changes nothing.
     """
 
@@ -44,26 +46,22 @@ class Backfill:
             self.load.set_aside(dated, batch_id="backfill")
             _record(steps, [_REJECTS])
 
-        pending = [day for day in _delivery_spans(dated) if str(day.banking_date) not in finished]
+        if not steps.exists(_DATED):
+            draft = f"_{uuid.uuid4().hex}"
+            dated.where(fits_table()).write.parquet(steps / draft, partitionBy="banking_date")
+            steps.publish(draft, _DATED)
+        by_date = changes.sparkSession.read.schema(dated.schema).parquet(steps / _DATED)
+
+        days = [name.removeprefix(_DATE_PREFIX) for name in steps.names(_DATED) if name.startswith(_DATE_PREFIX)]
+        pending = [date.fromisoformat(day) for day in days if day not in finished]
         for start in range(0, len(pending), self.dates_per_step):
             step = pending[start : start + self.dates_per_step]
-            dates = [day.banking_date for day in step]
-            # Feeds are stored in delivery order, so this bound lets the scan skip most row groups.
-            delivered = F.col("rep_ts").between(min(day.first for day in step), max(day.last for day in step))
-            in_step = (delivered | F.col("rep_ts").isNull()) & F.col("banking_date").isin(dates)
-            self.load.upsert(dated.where(in_step), clock)
-            _record(steps, [str(day) for day in dates])
+            self.load.upsert(by_date.where(F.col("banking_date").isin(step)), clock)
+            _record(steps, [str(day) for day in step])
             _log.info("backfill: %d of %d pending dates are loaded", start + len(step), len(pending))
         if not self.load.table.exists():
             self.load.upsert(dated.where(F.lit(False)), clock)
-        return [day.banking_date for day in pending]
-
-
-def _delivery_spans(dated: DataFrame) -> list[Row]:
-    """One row per banking date, in order, with the first and last delivery text of its changes."""
-    delivery = F.coalesce("rep_ts", F.lit(""))
-    spans = dated.where(fits_table()).groupBy("banking_date")
-    return sorted(spans.agg(F.min(delivery).alias("first"), F.max(delivery).alias("last")).collect())
+        return pending
 
 
 def _recorded(steps: Folder) -> set[str]:

@@ -43,9 +43,11 @@ from daybook.operators.projection import Functions, position_reading, record_tex
 from daybook.operators.records import SEGMENT_NO, Record, SegmentList
 from daybook.operators.rekey import key_by_rowkey
 from daybook.runtime.workspace import stored
+from daybook.sources.changes import spread
 
 # Marks the extra member of a position row that holds a field's plain value, for free SQL.
 _AS_READ = "_as_read"
+_ORDER = "_order"
 _STAGE_MARKS = ("marker_recid", "idx", "idx_s")
 
 
@@ -95,6 +97,11 @@ class Job:
         """Whether a change can give more than one row."""
         return self.has_positions or self._splits
 
+    @property
+    def has_multivalue_stage(self) -> bool:
+        """Whether the job has positions, and needs no more of a record than the texts of its fields."""
+        return self.has_positions and not self._sql
+
     @property
     def columns(self) -> list[str]:
         """The names of the declared columns, in output order."""
@@ -113,10 +120,16 @@ class Job:
     def keyed_rows(self, changes: DataFrame, control: Control, clock: datetime | None = None) -> DataFrame:
         """The sink rows of a batch, with each ``rowkey``'s rows together and in change order.
 
-        Changes are re-keyed before they are decoded, while there is still one row for each.
+        The shuffle stands where the data is smallest: before the explode, or else after the payload is decoded.
         """
         audited = with_audit(changes)
-        return self.shape(key_by_rowkey(control.date(audited), audited), clock)
+        if self.is_exploded:
+            return self.shape(key_by_rowkey(control.date(audited), audited), clock)
+        # The change order is kept under a name of its own, because a field may be called ``pos``.
+        order = F.struct(*[name for name in CHANGE_ORDER if name in audited.columns])
+        dated = control.date(with_audit(spread(changes))).withColumn(_ORDER, order)
+        rows = self._ordered.shape(dated, clock)
+        return key_by_rowkey(rows, audited.withColumn(_ORDER, order), order=[_ORDER]).drop(_ORDER)
 
     def run(self, changes: DataFrame, control: Control, target: str, clock: datetime | None = None) -> DataFrame:
         """Write the :meth:`keyed_rows` to the new Parquet folder ``target``, and return them as read from there."""
@@ -154,7 +167,7 @@ class Job:
 
         A change without positions has one row, whose position is null and whose ``marker_recid`` says so.
         """
-        if not self.has_positions or self._sql:
+        if not self.has_multivalue_stage:
             raise DeclarationError("a multivalue stage needs VM or VS fields, and cannot serve SQL over the record")
         refuse_reserved(self.columns, _STAGE_MARKS)
         texts = self.record.decode(normalize_envelope(changes)).withColumns(self._record_texts)
@@ -213,6 +226,10 @@ class Job:
     def _position_columns(self) -> Sequence[str]:
         return POSITION_COLUMNS if self.is_exploded else ()
 
+    @cached_property
+    def _ordered(self) -> "Job":
+        return self.replace(carry=[*self.carry, _ORDER])
+
     @cached_property
     def _late(self) -> dict[str, Field]:
         """The fields that can be finished only once their sink row exists."""

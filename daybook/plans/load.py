@@ -2,24 +2,28 @@
 
 import uuid
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property
+from zlib import crc32
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.fields import refuse_reserved
-from daybook.operators.constraints import fits_table, with_reasons
+from daybook.fields import Field, refuse_reserved
+from daybook.operators.constraints import as_delivered, fits_table, with_reasons
 from daybook.operators.control import Control
 from daybook.operators.envelope import CHANGE_ORDER, is_delete, with_audit
 from daybook.operators.newest import newest
 from daybook.operators.positions import LIVE
 from daybook.plans.job import Job
 from daybook.runtime.threads import run_together
-from daybook.sinks.batches import BatchFolder
-from daybook.sinks.database import DatabaseTable
-from daybook.sinks.table import LOAD_ID, ParquetTable
+from daybook.runtime.workspace import cached, new_folder, stored
+from daybook.sinks.batches import BatchFolder, BatchId, StreamBatch
+from daybook.sinks.database import WIDTH, DatabaseTable
+from daybook.sinks.table import BUCKET, ParquetTable
+from daybook.sources.changes import spread
 
 
 @dataclass
@@ -36,6 +40,7 @@ class WarehouseLoad:
         order: What makes one change newer than another. These columns are stored, too.
         flag_removed: Also flag the positions that a change removes from its record. This is exact
             within a load, and across loads as long as a record's changes do not overtake each other.
+            Where they may, use ``streaming.removals``.
     """
 
     job: Job
@@ -45,7 +50,7 @@ class WarehouseLoad:
     flag_removed: bool = False
 
     def __post_init__(self) -> None:
-        refuse_reserved(self.job.columns, ["time_update", LOAD_ID, *self.order])
+        refuse_reserved(self.job.columns, ["time_update", BUCKET, *self.order])
 
     @property
     def key(self) -> list[str]:
@@ -64,21 +69,60 @@ class WarehouseLoad:
         return self.table.read().select(*[f"`{name}`" for name in self.columns])
 
     def as_of(self, day: date) -> DataFrame:
-        """The source table at the end of a banking date: each key's last row up to it, unless that is deleted.
+        """The source table at the end of a banking date: the live rows of each record's newest change up to it.
 
-        Later dates are not read. For an exploded table this is complete only with ``flag_removed``.
+        Later dates are not read. A position that this change lacks is gone, whether or not it was ever flagged.
         """
-        known = self.content().where(F.col("banking_date") <= F.lit(day))
-        latest = newest(known, [name for name in self.key if name != "banking_date"], ["banking_date"])
-        return latest.where(F.col("flag_status") == LIVE if self.job.is_exploded else ~is_delete())
+        known = self.table.read().where(F.col("banking_date") <= F.lit(day))
+        change = F.struct(*[name for name in self.order if name in known.columns], "banking_date")
+        # A record has one row per date and position, however many changes it had.
+        ranked = known.withColumn("_is_newest", change == F.max(change).over(Window.partitionBy("recid")))
+        is_live = F.col("flag_status") == LIVE if self.job.is_exploded else ~is_delete()
+        return ranked.where(F.col("_is_newest") & is_live).select(*[f"`{name}`" for name in self.columns])
 
     def load(
-        self, changes: DataFrame, control: Control, clock: datetime | None = None, batch_id: int | str | None = None
+        self, changes: DataFrame, control: Control, clock: datetime | None = None, batch_id: BatchId | None = None
     ) -> None:
-        """Upsert a feed, or one batch of it. Repeating a ``batch_id`` does not repeat its rejects."""
-        dated = control.date(with_audit(changes), keep_unmatched=True)
-        steps = [lambda: self.upsert(dated, clock), lambda: self.set_aside(dated, batch_id)]
-        run_together(changes.sparkSession, steps)
+        """Upsert a feed, or one batch of it. Repeating a ``batch_id`` does not repeat its rejects.
+
+        A stream's batch that the table has applied is not applied again, as it might get other dates by now.
+        """
+        dated = control.date(with_audit(spread(changes)), keep_unmatched=True)
+        batch = batch_id if isinstance(batch_id, StreamBatch) else None
+        steps = [lambda: self.upsert(dated, clock, batch), lambda: self.set_aside(dated, batch_id)]
+        # Each pass over a stored feed reads only its own columns, whereas a stream's batch would be read whole.
+        with cached(dated) if batch else nullcontext():
+            run_together(changes.sparkSession, steps)
+
+    def load_sink_rows(self, rows: DataFrame, batch: StreamBatch) -> None:
+        """As :meth:`load`, for a batch of the job's finished sink rows that also carry the columns of ``order``."""
+        overlong = self._overlong(rows)
+        rejected = rows.where(~fits_table() | (overlong != ""))
+        self.rejects.append(with_reasons(rejected, rows.drop("banking_date").columns, overlong), batch)
+        if not self.table.has_applied(batch):
+            self.table.upsert(self._as_stored(rows.where(fits_table())), self.key, self.order, batch=batch)
+
+    def add_fields(self, changes: DataFrame, unmatched: BatchFolder, clock: datetime | None = None) -> list[str]:
+        """Widen a Parquet table by the job's fields that it lacks, fill them for every row, and return their names.
+
+        A row's values come from the change that it was stored from: the last one with its record and commit number.
+        A row without such a change gets nulls and keeps its ``time_update``, and its key goes to ``unmatched``.
+        """
+        held = self.table.read()
+        added = [name for name in self.job.columns if name not in held.columns]
+        if not added:
+            return []
+        same_change = [*[name for name in self.key if name != "banking_date"], "commit_scn"]
+        values = F.struct(*[f"`{name}`" for name in added], "stream_ts").alias("_source")
+        sources = self._job.rows(spread(changes), clock=clock).select(*same_change, *self._tie_breaks, values)
+        joined = held.join(newest(sources, same_change, self.order).drop(*self._tie_breaks), same_change, "left")
+        joined = stored(joined, new_folder(changes.sparkSession, "widened"))
+
+        unmatched.append(joined.where(F.col("_source").isNull()).select(*self.key), f"{crc32(str(added).encode()):x}")
+        filled = {name: F.col("_source")[name] for name in added}
+        stamp = {"time_update": F.coalesce("_source.stream_ts", "time_update")}
+        self.table.replace(joined.withColumns(filled | stamp).drop("_source"))
+        return added
 
     def reload_date(self, changes: DataFrame, control: Control, day: date, clock: datetime | None = None) -> None:
         """Rebuild one banking date from the feed, whatever it held. No other date is touched."""
@@ -91,27 +135,50 @@ class WarehouseLoad:
         ]
         run_together(changes.sparkSession, steps)
 
-    def upsert(self, dated: DataFrame, clock: datetime | None = None) -> None:
-        """Store the dated changes that fit the table."""
+    def upsert(self, dated: DataFrame, clock: datetime | None = None, batch: StreamBatch | None = None) -> None:
+        """Store the dated changes that fit the table, unless they are a ``batch`` that it has applied."""
+        if batch and self.table.has_applied(batch):
+            return
         earlier = self.table.read() if self.flag_removed and self.table.exists() else None
         rows = self._table_rows(dated, clock, earlier)
-        self.table.upsert(rows, self.key, self.order, touched=dated.where(fits_table()))
-
-    def set_aside(self, dated: DataFrame, batch_id: int | str | None = None) -> None:
-        """Keep the dated changes that do not fit the table. Nothing is decoded for this."""
-        rejected = dated.where(F.col("control").isNotNull() & ~fits_table())
-        self.rejects.append(
-            with_reasons(rejected, self._tie_breaks), uuid.uuid4().hex if batch_id is None else batch_id
-        )
+        self.table.upsert(rows, self.key, self.order, touched=dated.where(fits_table()), batch=batch)
+
+    def set_aside(self, dated: DataFrame, batch_id: BatchId | None = None) -> None:
+        """Keep the dated changes that do not fit the table. They are decoded only if a text field has a width."""
+        matched = dated.where(F.col("control").isNotNull())
+        rejected = with_reasons(matched.where(~fits_table()), self._tie_breaks)
+        if self._widths:
+            fitting = matched.where(fits_table()).withColumn("_raw", F.struct(*as_delivered(dated, self._tie_breaks)))
+            rows = self.job.replace(carry=["_raw"]).shape(fitting)
+            checked = rows.select("_raw.*", "banking_date", self._overlong(rows).alias("reasons"))
+            rejected = rejected.unionByName(checked.where(F.col("reasons") != ""))
+        self.rejects.append(rejected, uuid.uuid4().hex if batch_id is None else batch_id)
 
     def _table_rows(self, dated: DataFrame, clock: datetime | None, earlier: DataFrame | None = None) -> DataFrame:
         if self.flag_removed:
             # A change that is dropped or rejected still tells which positions the next one removed.
-            rows = self._job.shape_with_removed(dated, clock, earlier).where(fits_table())
-        else:
-            rows = self._job.shape(dated.where(fits_table()), clock)
-        stamped = rows.withColumn("time_update", F.col("stream_ts"))
-        return stamped.select(*[f"`{name}`" for name in self.columns], *self._tie_breaks)
+            return self._as_stored(self._job.shape_with_removed(dated, clock, earlier).where(fits_table()))
+        return self._as_stored(self._job.shape(dated.where(fits_table()), clock))
+
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        """Sink rows in the table's columns, without those that have a text too long for it."""
+        fitting = rows.where(self._overlong(rows) == "") if self._widths else rows
+        sized = {name: F.col(f"`{name}`").alias(name, metadata={WIDTH: width}) for name, width in self._widths.items()}
+        stamped = fitting.withColumn("time_update", F.col("stream_ts"))
+        return stamped.select(*[sized.get(name, f"`{name}`") for name in self.columns], *self._tie_breaks)
+
+    def _overlong(self, rows: DataFrame) -> Column:
+        """A reason for each text field of a sink row that exceeds its width; empty if there is none."""
+        texts = [name for name, dtype in rows.dtypes if dtype == "string" and name in self._widths]
+        reasons = [F.when(F.length(f"`{name}`") > self._widths[name], f"{name.upper()}_TOO_LONG") for name in texts]
+        return F.concat_ws(",", *reasons)
+
+    @cached_property
+    def _widths(self) -> dict[str, int]:
+        """The most characters of each field, should it be text: as declared, or what the database gives by default."""
+        default = self.table.dialect.text_length if isinstance(self.table, DatabaseTable) else None
+        widths = {field.column: isinstance(field, Field) and field.max_length or default for field in self.job.fields}
+        return {name: width for name, width in widths.items() if width}
 
     @property
     def _tie_breaks(self) -> list[str]:

@@ -33,6 +33,15 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
+    def data_files(self, prefix: str = "") -> dict[str, int]:
+        """The size of each file that a Parquet reader would see under ``prefix``, which is empty or ends with ``/``."""
+        sizes = {}
+        for status in self._fs.listStatus(self._at(prefix)) if self.exists(prefix) else ():
+            name = status.getPath().getName()
+            if "=" in name or not name.startswith(("_", ".")):
+                sizes |= self.data_files(f"{prefix}{name}/") if status.isDirectory() else {prefix + name: status.getLen()}
+        return sizes
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._at(name))

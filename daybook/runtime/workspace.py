@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,3 +32,12 @@ def stored(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     """Write rows to a new Parquet folder and read them back, which also cuts their lineage."""
     frame.write.parquet(path, partitionBy=list(partition_by) or None)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Their lineage stays, so lost ones are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

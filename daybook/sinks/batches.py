@@ -1,6 +1,8 @@
 """An append-only Parquet folder that takes each batch exactly once."""
 
 import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -8,33 +10,57 @@ from pyspark.sql import types as T
 from daybook.runtime.files import Folder
 
 _PREFIX = "batch="
+_STREAMS = "_streams"
+
+
+class StreamBatch(NamedTuple):
+    """A batch of a streaming query. The query's id lasts as long as its checkpoint does."""
+
+    stream: str
+    number: int
+
+
+BatchId = StreamBatch | int | str
 
 
 class BatchFolder:
     """Rows in sub-folders ``batch=<id>``, which any Parquet reader sees as one table.
 
     A batch is written under a hidden name and published by one rename. So readers never see half
-    of it, and a stream that repeats a batch after a crash adds nothing.
+    of it, and a stream that repeats a batch after a crash adds nothing. A stream's batches sort by
+    name in their order. One that starts from a new checkpoint gets ids above all earlier ones.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
 
-    def append(self, rows: DataFrame, batch_id: int | str) -> None:
+    def append(self, rows: DataFrame, batch_id: BatchId, partition_by: Sequence[str] | None = None) -> None:
         """Add a batch, unless one of that id is already there."""
-        name = f"{_PREFIX}{batch_id}"
+        name = self._name(batch_id)
         if not self._folder.exists(name):
             draft = f"_drafts/{uuid.uuid4().hex}"
-            rows.write.parquet(self._folder / draft)
+            rows.write.parquet(self._folder / draft, partitionBy=partition_by)
             self._folder.publish(draft, name)
 
     def batch_ids(self) -> list[str]:
         """The ids of the batches that are there, as text."""
         return [name.removeprefix(_PREFIX) for name in self._folder.names() if name.startswith(_PREFIX)]
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
-        """All batches as one table. Columns that only later batches have are null in earlier rows."""
+    def read(self, schema: T.StructType | None = None, batch_id: BatchId | None = None) -> DataFrame:
+        """All batches as one table, or one of them. Columns that only later batches have are null in earlier rows.
+
+        Without a ``schema`` the footer of every file is read to find it.
+        """
         reader = self._spark.read.option("recursiveFileLookup", "true")
         reader = reader.schema(schema) if schema else reader.option("mergeSchema", "true")
-        return reader.parquet(self._folder.path)
+        return reader.parquet(self._folder.path if batch_id is None else self._folder / self._name(batch_id))
+
+    def _name(self, batch_id: BatchId) -> str:
+        if not isinstance(batch_id, StreamBatch):
+            return f"{_PREFIX}{batch_id}"
+        streams = [name.partition("-")[2] for name in self._folder.names(_STREAMS)]
+        if batch_id.stream not in streams:
+            self._folder.write_text(f"{_STREAMS}/{len(streams):04d}-{batch_id.stream}", "")
+            streams.append(batch_id.stream)
+        return f"{_PREFIX}{streams.index(batch_id.stream):04d}{batch_id.number:010d}"

@@ -15,6 +15,10 @@ from pyspark.sql import types as T
 from daybook.operators.constraints import MAX_LENGTHS
 from daybook.operators.newest import newest
 from daybook.runtime.session import is_local
+from daybook.sinks.batches import StreamBatch
+
+# The entry of a text column's metadata that gives its width in characters.
+WIDTH = "width"
 
 _CLOB_AS_TEXT = "CAST({} AS VARCHAR(32672))"
 _DISCARD_LOG = "java.io.OutputStream.nullOutputStream"
@@ -35,7 +39,7 @@ class SqlDialect:
 
     Attributes:
         text: The text type, with a place for its length.
-        text_length: The width of text columns that have no limit of their own. Longer text fails the load.
+        text_length: The width of text columns whose field declares none.
         long: The type of a 64-bit number.
         loose_text: The database ignores trailing spaces in comparisons and measures text in UTF-16
             units. Text keys are then stored with their length, which keeps the key and its limit exact.
@@ -86,21 +90,37 @@ class DatabaseTable:
         self._url = url
         self._properties = dict(properties or {})
         self._connections = connections
+        self._batches = f"{name}_batches"
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return bool(self._stored_columns())
+        return bool(self._stored_columns(self.name))
+
+    def has_applied(self, batch: StreamBatch) -> bool:
+        """Whether a load has already stored this batch."""
+        if not self._stored_columns(self._batches):
+            return False
+        later = f"""WHERE "STREAM" = '{batch.stream}' AND "BATCH" >= {batch.number}"""
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            return statement.executeQuery(f"SELECT 1 FROM {_quoted(self._batches)} {later}").next()
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], order: Sequence[str], touched: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        touched: DataFrame | None = None,
+        batch: StreamBatch | None = None,
     ) -> None:
         """Insert new keys, and update stored ones from rows that are later in ``order``.
 
-        The table and new columns are created if need be. ``touched`` is not needed: the index finds the rows.
+        The table and new columns are created if need be. A stream's ``batch`` is recorded in the same transaction,
+        in the table ``<name>_batches``. ``touched`` is not needed: the index finds the rows.
         """
         winners, key = self._with_exact_key(newest(rows, key, order), key)
         with self._staged(winners, key) as staged:
-            self._execute(merge_statement(self.name, staged, winners.columns, key, order, self.dialect))
+            merge = merge_statement(self.name, staged, winners.columns, key, order, self.dialect)
+            self._execute(merge, *(self._recording(batch) if batch else ()))
 
     def rebuild(self, day: date, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
         """Replace all rows of one banking date by the last of ``rows`` per key, in one transaction."""
@@ -124,17 +144,25 @@ class DatabaseTable:
         names = [name for name in rows.columns if not name.lower().endswith(_LENGTH_SUFFIX)]
         return rows.select(*[F.col(f"`{name}`").alias(name.lower(), metadata={}) for name in names])
 
-    def _stored_columns(self) -> set[str]:
+    def _recording(self, batch: StreamBatch) -> list[str]:
+        if not self._stored_columns(self._batches):
+            self._execute(create_statement(self._batches, T.StructType.fromDDL("stream string, batch long"), self.dialect))
+        return [
+            f"""DELETE FROM {_quoted(self._batches)} WHERE "STREAM" = '{batch.stream}'""",
+            f"INSERT INTO {_quoted(self._batches)} VALUES ('{batch.stream}', {batch.number})",
+        ]
+
+    def _stored_columns(self, table: str) -> set[str]:
         names = set()
         with self._connect() as connection:
-            found = connection.getMetaData().getColumns(None, connection.getSchema(), self.name.upper(), None)
+            found = connection.getMetaData().getColumns(None, connection.getSchema(), table.upper(), None)
             while found.next():
-                if found.getString("TABLE_NAME") == self.name.upper():
+                if found.getString("TABLE_NAME") == table.upper():
                     names.add(found.getString("COLUMN_NAME"))
         return names
 
     def _create_or_widen(self, schema: T.StructType, key: Sequence[str]) -> None:
-        known = self._stored_columns()
+        known = self._stored_columns(self.name)
         if not known:
             self._execute(create_statement(self.name, schema, self.dialect, key))
             return
@@ -243,7 +271,7 @@ def _is_later(order: Sequence[str]) -> str:
 def _column_type(field: T.StructField, dialect: SqlDialect) -> str:
     match field.dataType:
         case T.StringType():
-            length = MAX_LENGTHS.get(field.name, dialect.text_length)
+            length = MAX_LENGTHS.get(field.name) or field.metadata.get(WIDTH, dialect.text_length)
             return dialect.text.format(2 * length if dialect.loose_text else length)
         case T.LongType():
             return dialect.long

@@ -1,188 +1,289 @@
-"""A keyed Parquet table that is updated one partition at a time."""
+"""A keyed Parquet table that any Parquet reader can read, and in which a load rewrites only the files it changes."""
 
 import json
 import logging
+import math
+import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.operators.joins import MAX_BROADCAST_ROWS
 from daybook.operators.newest import newest
 from daybook.runtime.files import Folder
+from daybook.sinks.batches import StreamBatch
 from daybook.sources.literals import literal_rows
 
 IS_STORED = "_is_stored"
-LOAD_ID = "load_id"
+BUCKET = "_bucket"
+FILE_BYTES = 64 << 20
 
-# Stored rows must outnumber incoming ones by this much to be worth reading twice instead of shuffling.
+# What a record that is not stored yet is expected to add to its file.
+_RECORD_BYTES = 200
+# Stored rows must outnumber incoming records by this much to be worth reading twice.
 _SMALL_BATCH_RATIO = 10
-_MANIFESTS = "_manifests"
+_MANIFESTS, _DRAFTS, _RETIRED = "_manifests", "_drafts", "_retired"
 
 _log = logging.getLogger(__name__)
 
+# A partition's folder, such as "banking_date=2024-03-04/", and a bucket in it.
+_Piece = tuple[str, int]
+
 
 class _Manifest(NamedTuple):
     number: int
     schema: T.StructType
-    loads: dict[str, str]
+    by: str | None
+    buckets: dict[str, int]
+    applied: dict[str, int]
+    moves: list[tuple[str, str]]
+
+
+class _Plan(NamedTuple):
+    """What a load may write, and the stored ``files`` that hold the same keys. ``whole`` partitions get new buckets."""
+
+    manifest: _Manifest
+    pieces: set[_Piece]
+    whole: set[str]
+    files: dict[_Piece, str]
+    n_records: int
 
 
 class ParquetTable:
-    """Rows in folders ``<partition>=<value>/load_id=<id>``, and a manifest naming each partition's current load.
+    """Rows in files ``<partition>=<value>/part-<bucket>-<load>.parquet``, one for each hash bucket of the record id.
 
-    A load writes new folders for the partitions it changes and then publishes the next manifest
-    with one rename. Stored rows are never overwritten, so a load that stops midway loses nothing
-    and shows nothing. There is one writer at a time.
+    A partition has as many buckets as its size calls for, and gets more when it has doubled. A load writes its
+    files out of sight and takes effect with one rename, which publishes a manifest of the bucket counts, the
+    last batch of each stream, and the files to swap. A load that stops before that shows nothing; one that stops
+    later is finished by the table's next use. Replaced files of earlier runs are kept, in a folder that Parquet
+    readers skip. There is one writer at a time, and a read that overlaps the swap must be repeated.
 
     Args:
         spark: The session.
         path: The table's folder.
-        partition: The column that the table is laid out by. Its values are dates or numbers, never null.
-        single_files: Write each partition as one file. Only for partitions that one task can hold.
+        partition: The column that the table is laid out by, if any. Its values are dates or numbers, never null.
+        file_bytes: The size that a file should have.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition: str = "banking_date", single_files: bool = False
+        self, spark: SparkSession, path: str, partition: str | None = "banking_date", file_bytes: int = FILE_BYTES
     ) -> None:
         self.partition = partition
-        self._single_files = single_files
+        self._layout = [partition, BUCKET] if partition else [BUCKET]
+        self._file_bytes = file_bytes
         self._spark = spark
         self._folder = Folder(spark, path)
         self._written: set[str] = set()
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return bool(self._manifest_names())
+        return self._manifest().number > 0
+
+    def has_applied(self, batch: StreamBatch) -> bool:
+        """Whether a load has already stored this batch."""
+        return self._manifest().applied.get(batch.stream, -1) >= batch.number
 
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
         manifest = self._manifest()
         if not manifest.number:
             raise FileNotFoundError(f"there is no table at {self._folder.path}")
-        return self._read(manifest, partitions)
+        folders = manifest.buckets.keys()
+        return self._read(manifest, folders if partitions is None else folders & map(self._folder_of, partitions))
 
     def upsert(
-        self, rows: DataFrame, key: Sequence[str], order: Sequence[str], touched: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        touched: DataFrame | None = None,
+        batch: StreamBatch | None = None,
     ) -> None:
         """Keep, per key, the row that is last in ``order`` among the stored and the given ones.
 
-        The stored row wins a tie, so applying the same rows again changes nothing. The key must
-        determine the partition. For ``touched`` see :meth:`merge`.
+        The stored row wins a tie, so applying the same rows again changes no file. The key starts with the record
+        id and must determine the partition. For ``touched`` and ``batch`` see :meth:`merge`.
         """
-        self.merge(rows, lambda rivals: newest(rivals, key, [*order, IS_STORED]), key[0], touched)
+        plan = self._plan(rows if touched is None else touched, key[0])
+        incoming = newest(rows, key, order)
+        if not plan.files:
+            self._commit(plan, self._placed(incoming, plan), batch)
+            return
+        rivals = self._placed(_rivals(incoming, self._read(plan.manifest, plan.files.values())), plan)
+        by_key = Window.partitionBy(*dict.fromkeys([*self._layout, *key])).orderBy(*map(F.desc, [*order, IS_STORED]))
+        winners = rivals.withColumn("_rank", F.row_number().over(by_key)).where("_rank = 1")
+        is_unchanged = F.min(IS_STORED).over(Window.partitionBy(*self._layout)) & ~self._folders().isin(*plan.whole)
+        changed = winners.withColumn("_is_unchanged", is_unchanged).where("NOT _is_unchanged")
+        self._commit(plan, changed.drop("_rank", "_is_unchanged", IS_STORED), batch, keeps_unwritten=True)
 
     def merge(
-        self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame], by: str, touched: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        resolve: Callable[[DataFrame], DataFrame],
+        by: str,
+        touched: DataFrame | None = None,
+        batch: StreamBatch | None = None,
     ) -> None:
-        """Combine rows with the stored ones. Only the partitions that receive rows are read and rewritten.
+        """Combine rows with the stored ones. Only the files that may hold their records are read and rewritten.
 
         Args:
             rows: The incoming rows.
             resolve: Turns incoming and stored rows, told apart by the column ``IS_STORED``, into the rows to keep.
-            by: A stored row can be affected only by incoming rows that agree with it in this column.
-            touched: A frame with the same partitions and ``by`` values as ``rows``, if one is cheaper to compute.
+            by: The record id. A stored row can be affected only by incoming rows of its record and partition.
+            touched: A frame with the same partitions and record ids as ``rows``, if one is cheaper to compute.
+            batch: The batch of a stream to record as applied.
         """
-        manifest = self._manifest()
-        incoming = rows.withColumn(IS_STORED, F.lit(False))
-        if not manifest.loads:
-            self._commit(manifest, resolve(incoming).drop(IS_STORED))
-            return
         touched = rows if touched is None else touched
-        sizes = dict(touched.groupBy(self.partition).count().collect())
-        affected, unaffected = _split(self._read(manifest, sizes), touched.select(by), sum(sizes.values()))
-        rivals = incoming.unionByName(affected.withColumn(IS_STORED, F.lit(True)), allowMissingColumns=True)
-        result = resolve(rivals).drop(IS_STORED).unionByName(unaffected, allowMissingColumns=True)
-        self._commit(manifest, result, replacing=sizes)
+        plan = self._plan(touched, by)
+        affected, others = _split(self._read(plan.manifest, plan.files.values()), touched.select(by), plan.n_records)
+        result = resolve(_rivals(rows, affected)).drop(IS_STORED).unionByName(others, allowMissingColumns=True)
+        self._commit(plan, self._placed(result, plan), batch)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, by: str = "recid") -> None:
         """Make ``rows`` the table's whole content."""
-        manifest = self._manifest()
-        self._commit(manifest, rows, replacing=manifest.loads)
+        plan = self._plan(rows, by, emptied=self._manifest().buckets)
+        self._commit(plan, self._placed(rows, plan))
 
     def rebuild(self, value: object, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> None:
         """Replace one partition by the last of ``rows`` per key. Without rows it is emptied."""
-        self._commit(self._manifest(), newest(rows, key, order), replacing=[value])
+        plan = self._plan(rows.where(F.col(self.partition) == F.lit(value)), key[0], [self._folder_of(value)])
+        self._commit(plan, self._placed(newest(rows, key, order), plan))
 
     def obsolete_folders(self) -> list[str]:
         """The folders that no longer count, for a retention job to remove while no load is running."""
-        partitions = [name for name in self._folder.names() if name.startswith(f"{self.partition}=")]
-        found = {f"{partition}/{load}" for partition in partitions for load in self._folder.names(partition)}
-        return [self._folder / name for name in sorted(found - self._files_of(self._manifest()))]
-
-    def _read(self, manifest: _Manifest, partitions: Collection[object] | None) -> DataFrame:
-        wanted = manifest.loads.keys() if partitions is None else manifest.loads.keys() & map(str, partitions)
-        folders = [self._folder / self._load_folder(value, manifest.loads[value]) for value in sorted(wanted)]
-        if not folders:
-            return literal_rows(self._spark, [], manifest.schema)
-        rows = self._spark.read.schema(manifest.schema).option("basePath", self._folder.path).parquet(*folders)
-        return rows.select(*[f"`{name}`" for name in manifest.schema.names])
+        self._manifest()
+        return [self._folder / f"{kind}/{name}" for kind in (_DRAFTS, _RETIRED) for name in self._folder.names(kind)]
 
-    def _commit(self, base: _Manifest, rows: DataFrame, replacing: Collection[object] = ()) -> None:
-        """Write rows as one load, and publish it in place of the partitions in ``replacing``."""
-        schema = _widened(base.schema, rows.schema)
-        load = f"n{base.number + 1}-{uuid.uuid4().hex[:12]}"
-        laid_out = rows.repartition(self.partition) if self._single_files else rows
-        writer = laid_out.withColumn(LOAD_ID, F.lit(load)).write.mode("append")
-        writer.partitionBy(self.partition, LOAD_ID).parquet(self._folder.path)
-
-        prefix = f"{self.partition}="
-        values = [name.removeprefix(prefix) for name in self._folder.names() if name.startswith(prefix)]
-        fresh = {value: load for value in values if self._folder.exists(self._load_folder(value, load))}
-        kept = {value: old for value, old in base.loads.items() if value not in map(str, replacing)}
-        if unexpected := sorted(fresh.keys() & kept.keys()):
+    def _plan(self, touched: DataFrame, by: str, emptied: Collection[str] = ()) -> _Plan:
+        manifest = self._manifest()
+        if manifest.by not in (None, by):
+            raise ValueError(f"the table's record id is {manifest.by}, not {by}")
+        manifest = manifest._replace(by=by)
+        hit = touched.groupBy(self._folders(), self._buckets(manifest)).agg(F.approx_count_distinct(by, 0.1)).collect()
+        pieces, records, whole, files = set(), Counter(), set(), {}
+        for folder, bucket, count in hit:
+            pieces.add((folder, bucket))
+            records[folder] += count
+
+        for folder in {*records, *emptied}:
+            sizes = self._folder.data_files(folder)
+            if sizes and folder not in manifest.buckets:
+                raise FileExistsError(f"{self._folder / folder} holds files that are not this table's")
+            kept_bytes = 0 if folder in emptied else sum(sizes.values())
+            wanted = max(math.ceil((kept_bytes + _RECORD_BYTES * records[folder]) / self._file_bytes), 1)
+            if folder in emptied or wanted > 2 * manifest.buckets.get(folder, 0):
+                manifest.buckets[folder] = wanted
+                whole.add(folder)
+                pieces |= {(folder, bucket) for bucket in range(wanted)}
+            held = {(folder, int(name.removeprefix(folder).split("-")[1])): name for name in sizes}
+            files |= {piece: name for piece, name in held.items() if folder in whole or piece in pieces}
+        return _Plan(manifest, pieces, whole, files, records.total())
+
+    def _placed(self, rows: DataFrame, plan: _Plan) -> DataFrame:
+        return rows.withColumn(BUCKET, self._buckets(plan.manifest)).repartition(len(plan.pieces) or 1, *self._layout)
+
+    def _commit(
+        self, plan: _Plan, placed: DataFrame, batch: StreamBatch | None = None, keeps_unwritten: bool = False
+    ) -> None:
+        """Write the rows, and swap their files for the plan's; with ``keeps_unwritten`` only where there is a new one."""
+        base = plan.manifest
+        schema, load = _widened(base.schema, placed.drop(BUCKET).schema), f"n{base.number + 1}_{uuid.uuid4().hex[:12]}"
+        self._require_current(base)
+        placed.write.option("maxRecordsPerFile", 0).parquet(self._folder / f"{_DRAFTS}/{load}", partitionBy=self._layout)
+
+        drafts = {}
+        for name in self._folder.data_files(f"{_DRAFTS}/{load}/"):
+            folder, bucket = re.match(rf"{_DRAFTS}/{load}/(.*){BUCKET}=(\d+)/", name).groups()
+            drafts[folder, int(bucket)] = name
+        if unexpected := sorted(drafts.keys() - plan.pieces):
             raise RuntimeError(f"the load has rows for {unexpected}, whose stored rows it did not take into account")
-        manifest = _Manifest(base.number + 1, schema, kept | fresh)
-        self._publish(manifest)
-        _log.info("%s: load %s wrote %s %s", self._folder.path, load, self.partition, sorted(fresh))
-        self._written |= self._files_of(manifest) - self._files_of(base)
-
-        # A long-running stream would otherwise pile up its own loads. Readers of the last state may finish.
-        for name in self._written - self._files_of(manifest) - self._files_of(base):
-            self._folder.discard_own(name)
-            self._written.remove(name)
+        fresh = {draft: f"{folder}part-{bucket:05d}-{load}.parquet" for (folder, bucket), draft in drafts.items()}
+        replaced = [name for at, name in plan.files.items() if at in drafts or at[0] in plan.whole or not keeps_unwritten]
+
+        retired = {name: f"{_RETIRED}/{name}" for name in replaced}
+        applied = base.applied | ({batch.stream: batch.number} if batch else {})
+        self._publish(base._replace(schema=schema, applied=applied, moves=[*retired.items(), *fresh.items()]))
+        self._folder.discard_own(f"{_DRAFTS}/{load}")
+        # A long-running stream would otherwise pile up the files that it wrote and replaced itself.
+        for name in self._written & retired.keys():
+            self._folder.discard_own(retired[name])
+        self._written = self._written - retired.keys() | set(fresh.values())
+        _log.info("%s: load %s wrote %d files in place of %d", self._folder.path, load, len(fresh), len(replaced))
 
     def _publish(self, manifest: _Manifest) -> None:
-        if self._manifest().number != manifest.number - 1:
+        """Store a manifest under the number after its own, and swap its files."""
+        self._require_current(manifest)
+        draft, previous = f"{_MANIFESTS}/{uuid.uuid4().hex}.draft", _manifest_file(manifest.number)
+        content = manifest._replace(number=manifest.number + 1, schema=manifest.schema.jsonValue())
+        self._folder.write_text(draft, json.dumps(content._asdict()))
+        self._folder.publish(draft, _manifest_file(content.number))
+        self._written.add(_manifest_file(content.number))
+        self._swap(manifest)
+        if previous in self._written:
+            self._folder.discard_own(previous)
+            self._written.remove(previous)
+
+    def _require_current(self, manifest: _Manifest) -> None:
+        if self._manifest().number != manifest.number:
             raise RuntimeError(f"another writer changed {self._folder.path}; run the load again")
-        draft = f"{_MANIFESTS}/{uuid.uuid4().hex}.draft"
-        self._folder.write_text(draft, json.dumps({"schema": manifest.schema.jsonValue(), "loads": manifest.loads}))
-        self._folder.publish(draft, self._manifest_file(manifest.number))
 
     def _manifest(self) -> _Manifest:
-        """The latest manifest; number 0 stands for a table that does not exist yet."""
-        names = self._manifest_names()
+        """The latest manifest, with its files in place. Number 0 stands for a table that does not exist yet."""
+        names = [name for name in self._folder.names(_MANIFESTS) if name.endswith(".json")]
+        if not names:
+            return _Manifest(0, T.StructType(), None, {}, {}, [])
+        manifest = _Manifest(**json.loads(self._folder.read_text(f"{_MANIFESTS}/{names[-1]}")))
+        if manifest.moves and self._folder.exists(manifest.moves[-1][0]):
+            self._swap(manifest)
+        return manifest._replace(schema=T.StructType.fromJson(manifest.schema))
+
+    def _swap(self, manifest: _Manifest) -> None:
+        for name, new_name in manifest.moves:
+            if self._folder.exists(name):
+                self._folder.make(new_name.rpartition("/")[0])
+                self._folder.publish(name, new_name)
+
+    def _read(self, manifest: _Manifest, names: Collection[str]) -> DataFrame:
         if not names:
-            return _Manifest(0, T.StructType(), {})
-        number = int(names[-1].removesuffix(".json"))
-        content = json.loads(self._folder.read_text(self._manifest_file(number)))
-        return _Manifest(number, T.StructType.fromJson(content["schema"]), content["loads"])
+            return literal_rows(self._spark, [], manifest.schema)
+        reader = self._spark.read.schema(manifest.schema).option("basePath", self._folder.path)
+        rows = reader.parquet(*[self._folder / name for name in sorted(names)])
+        return rows.select(*[f"`{name}`" for name in manifest.schema.names])
+
+    def _folder_of(self, value: object) -> str:
+        return f"{self.partition}={value}/"
+
+    def _folders(self) -> Column:
+        if not self.partition:
+            return F.lit("")
+        return F.concat(F.lit(f"{self.partition}="), F.col(self.partition).cast("string"), F.lit("/"))
+
+    def _buckets(self, manifest: _Manifest) -> Column:
+        counts = F.from_json(F.lit(json.dumps({k: n for k, n in manifest.buckets.items() if n > 1})), "map<string,int>")
+        return F.pmod(F.xxhash64(manifest.by), F.coalesce(counts[self._folders()], F.lit(1)))
 
-    def _manifest_names(self) -> list[str]:
-        return [name for name in self._folder.names(_MANIFESTS) if name.endswith(".json")]
 
-    def _files_of(self, manifest: _Manifest) -> set[str]:
-        folders = {self._load_folder(value, load) for value, load in manifest.loads.items()}
-        return folders | {self._manifest_file(manifest.number)}
+def _manifest_file(number: int) -> str:
+    return f"{_MANIFESTS}/{number:012d}.json"
 
-    def _load_folder(self, value: str, load: str) -> str:
-        return f"{self.partition}={value}/{LOAD_ID}={load}"
 
-    @staticmethod
-    def _manifest_file(number: int) -> str:
-        return f"{_MANIFESTS}/{number:012d}.json"
+def _rivals(incoming: DataFrame, held: DataFrame) -> DataFrame:
+    marked = incoming.withColumn(IS_STORED, F.lit(False))
+    return marked.unionByName(held.withColumn(IS_STORED, F.lit(True)), allowMissingColumns=True)
 
 
 def _split(held: DataFrame, keys: DataFrame, n_keys: int) -> tuple[DataFrame, DataFrame]:
     """The stored rows that one column of incoming keys may affect, and those that it cannot.
 
-    A stream's batch is small beside the partitions it goes into. The hashes of its keys are then
-    broadcast, and the stored rows that they do not match are copied without a shuffle.
+    A stream's batch is small beside the files it goes into. The hashes of its keys are then
+    broadcast, and the stored rows that they do not match are only copied.
     """
-    if n_keys > MAX_BROADCAST_ROWS or held.count() <= _SMALL_BATCH_RATIO * n_keys:
+    if not held.columns or n_keys > MAX_BROADCAST_ROWS or held.count() <= _SMALL_BATCH_RATIO * n_keys:
         return held, held.where(F.lit(False))
     key_hash = F.xxhash64(*keys.columns)
     hashes = F.broadcast(keys.select(key_hash.alias("_hash")).distinct())
@@ -191,7 +292,7 @@ def _split(held: DataFrame, keys: DataFrame, n_keys: int) -> tuple[DataFrame, Da
 
 
 def _widened(stored: T.StructType, incoming: T.StructType) -> T.StructType:
-    """All columns of either schema. A column cannot change its type, as untouched partitions keep the old one."""
+    """All columns of either schema. A column cannot change its type, as untouched files keep the old one."""
     for field in incoming:
         if field.name in stored.names and stored[field.name].dataType.simpleString() != field.dataType.simpleString():
             raise ValueError(f"column {field.name} is stored as {stored[field.name].dataType.simpleString()}")

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.functions import avro
-from daybook.operators.rekey import MESSAGE_KEY
+from daybook.operators.rekey import MESSAGE_KEY, PARTITION_NO, TOPIC_PARTITIONS, in_topic_partitions
+from daybook.runtime.workspace import stored
+from daybook.sinks.batches import BatchId
 from daybook.sources.messages import AVRO_HEADER_BYTES, AVRO_MAGIC, Codec
 
 # Spark's default would cut times to milliseconds.
@@ -22,9 +24,21 @@ class KafkaTopic:
     servers: str
     name: str
 
-    def append(self, messages: DataFrame, batch_id: int | str) -> None:
+    def append(self, messages: DataFrame, batch_id: BatchId) -> None:
         """Send a batch. Unlike a folder, a topic takes a repeated batch again: delivery is at least once."""
-        messages.write.format("kafka").option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
+        writer = one_sender_per_key(messages).write.format("kafka")
+        writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
+
+
+def one_sender_per_key(messages: DataFrame) -> DataFrame:
+    """Hand each key's messages to one task, in their order. A broker orders only what one producer sends."""
+    placed = messages.withColumn("_place", F.monotonically_increasing_id())
+    return placed.repartition("key").sortWithinPartitions("_place").drop("_place")
+
+
+def write_topic_folder(messages: DataFrame, path: str, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Write messages to a new folder that stands in for a topic, in their order, and return them as read from there."""
+    return stored(in_topic_partitions(messages, partitions, key="key"), path, partition_by=[PARTITION_NO])
 
 
 def to_messages(

@@ -11,8 +11,12 @@ from pyspark.sql import types as T
 from daybook.functions.arrays import once
 from daybook.functions.json import read_object
 from daybook.runtime.session import cores
+from daybook.runtime.workspace import stored
 from daybook.sources.schemas import PayloadKind, change_schema
 
+# By default Spark passes over a file that is a week older than the newest it has seen.
+ANY_AGE = "36500d"
+
 
 class Landed(NamedTuple):
     """The content of a landing folder: its changes, and the lines that did not parse."""
@@ -37,15 +41,22 @@ def spread(scan: DataFrame, batches: int = 1) -> DataFrame:
     return scan.repartition(tasks) if scan.rdd.getNumPartitions() < tasks * batches else scan
 
 
-def stream_changes(spark: SparkSession, path: str, kind: PayloadKind, max_bytes: int | None = None) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, at most about ``max_bytes`` per batch."""
-    return stream_files(spark, path, change_schema(kind), max_bytes)
+def stream_changes(
+    spark: SparkSession, path: str, kind: PayloadKind, max_bytes: int | None = None, max_file_age: str = ANY_AGE
+) -> DataFrame:
+    """The Parquet files that arrive anywhere under a folder, at most about ``max_bytes`` per batch.
+
+    The query remembers a file's name for ``max_file_age``, and passes over a file that is by so much older than
+    the newest. Where the folder has a retention period, give that, so that the memory does not grow.
+    """
+    return stream_files(spark, path, change_schema(kind), max_bytes, max_file_age)
 
 
-def stream_files(spark: SparkSession, path: str, schema: T.StructType, max_bytes: int | None = None) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, schema: T.StructType, max_bytes: int | None = None, max_file_age: str = ANY_AGE
+) -> DataFrame:
     """As :func:`stream_changes`, for files of any declared schema."""
-    # By default Spark passes over a file that is a week older than the newest it has seen.
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge=max_file_age)
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(path)
 
 
@@ -54,13 +65,17 @@ def land_changes(changes: DataFrame, path: str) -> None:
     changes.write.json(path)
 
 
-def read_landed(spark: SparkSession, path: str, kind: PayloadKind) -> Landed:
-    """Read landed JSON lines. A line that is not one whole object is kept as it is, with the name of its file."""
-    schema = change_schema(kind)
+def read_landed(spark: SparkSession, path: str, kind: PayloadKind, keep_in: str | None = None) -> Landed:
+    """Read landed JSON lines. A line that is not one whole object is kept as it is, with the name of its file.
+
+    Given a new folder ``keep_in``, both results are written there at once, so that each line is parsed only once.
+    """
+    schema, is_parsed = change_schema(kind), F.col("change").isNotNull()
     lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
     parsed = lines.where(F.trim("line") != "").withColumn("change", once(read_object(F.col("line"), schema)))
-    changes = parsed.where(F.col("change").isNotNull()).select(*[f"change.{name}" for name in schema.names])
-    return Landed(changes, parsed.where(F.col("change").isNull()).drop("change"))
+    rows = parsed.select("change.*", "file", F.when(~is_parsed, F.col("line")).alias("line"), is_parsed.alias("is_parsed"))
+    rows = stored(rows, keep_in, partition_by=["is_parsed"]) if keep_in else rows
+    return Landed(rows.where("is_parsed").select(*schema.names), rows.where("NOT is_parsed").select("file", "line"))
 
 
 def union_feeds(feeds: Mapping[str, DataFrame], label: str = "feed") -> DataFrame:

@@ -10,6 +10,7 @@ from daybook.functions import avro
 from daybook.functions.arrays import let, once
 from daybook.functions.json import read_object
 from daybook.functions.text import utf8
+from daybook.runtime.workspace import stored
 from daybook.sources.schemas import PayloadKind, change_schema
 
 MESSAGE_COLUMNS = ("topic", "msg_partition", "msg_offset", "msg_ts", "msg_key", "msg_value")
@@ -37,6 +38,13 @@ def from_kafka(records: DataFrame) -> DataFrame:
     return records.select("topic", "partition", "offset", time, "key", "value").toDF(*MESSAGE_COLUMNS)
 
 
+def from_topic_folder(pairs: DataFrame, topic: str) -> DataFrame:
+    """The same for a Parquet folder of keys and values. Each file counts as a partition, and its rows as offsets."""
+    place = F.hash("_metadata.file_path"), "_metadata.row_index"
+    time = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return pairs.select(F.lit(topic), *place, time, "key", "value").toDF(*MESSAGE_COLUMNS)
+
+
 def unwrap(messages: DataFrame, codec: Codec, kind: PayloadKind = PayloadKind.TEXT) -> DataFrame:
     """Add ``is_readable`` and the change's eleven columns; the message key becomes ``rowkey``.
 
@@ -58,6 +66,15 @@ def unreadable(unwrapped: DataFrame) -> DataFrame:
     return unwrapped.where(~F.col("is_readable")).select(*MESSAGE_COLUMNS)
 
 
+def readable_changes(unwrapped: DataFrame, path: str) -> DataFrame:
+    """Store unwrapped messages in a new folder, so that each is parsed once, and return the readable ones.
+
+    The others stay in ``is_readable=false``, with their offsets and their values as they came.
+    """
+    lean = unwrapped.withColumn("msg_value", F.when(~F.col("is_readable"), F.col("msg_value")))
+    return stored(lean, path, partition_by=["is_readable"]).where("is_readable")
+
+
 def _read_avro(value: Column, members: T.StructType) -> Column:
     """The members of one framed Avro record whose texts are all valid UTF-8, else null."""
 

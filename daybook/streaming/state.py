@@ -14,12 +14,13 @@ from daybook.operators.envelope import CHANGE_ORDER, DELETE, distinct_changes, l
 from daybook.operators.newest import newest
 from daybook.operators.positions import LIVE
 from daybook.plans.job import Job
-from daybook.sinks.table import ParquetTable
+from daybook.runtime.workspace import cached
+from daybook.sinks.batches import StreamBatch
+from daybook.sinks.table import FILE_BYTES, ParquetTable
 from daybook.sources.changes import spread
-from daybook.streaming.writers import to_stage
+from daybook.streaming.writers import for_each_batch, to_stage
 
 _DAY = "commit_day"
-_BUCKET = "bucket"
 _OFF_HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -37,12 +38,12 @@ def state_settings(partitions: int, off_heap: bool = False) -> dict[str, str]:
 
 def lag_table(spark: SparkSession, path: str) -> ParquetTable:
     """The table that :func:`lag_windows` keeps, laid out by commit day."""
-    return ParquetTable(spark, path, _DAY, single_files=True)
+    return ParquetTable(spark, path, _DAY)
 
 
-def positions_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The table that :func:`live_positions` keeps, laid out by hash bucket of the record id."""
-    return ParquetTable(spark, path, _BUCKET)
+def positions_table(spark: SparkSession, path: str, file_bytes: int = FILE_BYTES) -> ParquetTable:
+    """The table that :func:`live_positions` keeps, laid out by hash bucket of the record id alone."""
+    return ParquetTable(spark, path, None, file_bytes)
 
 
 def drop_redeliveries(changes: DataFrame, path: str) -> DataStreamWriter:
@@ -73,34 +74,30 @@ def lag_windows(changes: DataFrame, table: ParquetTable, slow_seconds: int = 60)
     )
 
     def write(updated: DataFrame, _: int) -> None:
-        rows = updated.withColumn(_DAY, F.col("window_start").cast("date")).persist()
-        try:
+        with cached(updated.withColumn(_DAY, F.col("window_start").cast("date"))) as rows:
             table.upsert(rows, key=["lookup_key", "window_start"], order=["n_rows"])
-        finally:
-            rows.unpersist()
 
     return figures.writeStream.outputMode("update").foreachBatch(write)
 
 
-def live_positions(changes: DataFrame, job: Job, table: ParquetTable, buckets: int) -> DataStreamWriter:
+def live_positions(changes: DataFrame, job: Job, table: ParquetTable) -> DataStreamWriter:
     """Keep one row per record and position it ever had, live only while its newest change has it.
 
     The :func:`positions_table` itself is the state. A batch rewrites only the buckets it touches.
-    Keep the number of ``buckets`` the same for the life of the table.
     """
     kept = ["recid", "v_m", "v_s", *job.columns, "flag_status", *CHANGE_ORDER]
-    bucket = F.pmod(F.xxhash64("recid"), F.lit(buckets)).cast("int").alias(_BUCKET)
     ordered_job = job.replace(carry=["pos"])
 
     def resolve(rivals: DataFrame) -> DataFrame:
         return _flag_superseded(newest(rivals, ["recid", "v_m", "v_s"]), job.columns)
 
-    def write(batch: DataFrame, _: int) -> None:
+    def write(batch: DataFrame, batch_id: StreamBatch) -> None:
         keyed = batch.dropna(subset="recid")
-        rows = ordered_job.rows(spread(keyed)).select(*kept, bucket)
-        table.merge(rows, resolve, by="recid", touched=keyed.select("recid", bucket))
+        rows = ordered_job.rows(spread(keyed)).select(*kept)
+        if not table.has_applied(batch_id):
+            table.merge(rows, resolve, by="recid", touched=keyed, batch=batch_id)
 
-    return changes.writeStream.foreachBatch(write)
+    return for_each_batch(changes, write)
 
 
 def _flag_superseded(positions: DataFrame, fields: list[str]) -> DataFrame:
@@ -109,9 +106,7 @@ def _flag_superseded(positions: DataFrame, fields: list[str]) -> DataFrame:
     There is one row per position by now, so a window holds a record's positions, not its changes.
     """
     change = F.struct(*CHANGE_ORDER)
-    # One shuffle serves both the window and the table's layout.
-    by_record = Window.partitionBy(_BUCKET, "recid")
-    rows = positions.repartition(_BUCKET).withColumn("_latest", F.max(change).over(by_record))
+    rows = positions.withColumn("_latest", F.max(change).over(Window.partitionBy("recid")))
     is_live = (change == F.col("_latest")) & (F.col("flag_status") == LIVE)
     return rows.withColumns(
         {

@@ -69,16 +69,16 @@ def parsed_by_library(document):
     cells = sorted((int(child.get("m", 1)), int(child.get("s", 1)), child.tag, child.text or "") for child in root)
     first = next((text for m, s, tag, text in cells if (m, s, tag) == (1, 1, "a") and text), None)
     others = sorted({child.tag for child in root} - set(KNOWN))
-    return [cell for cell in cells if cell[2] in KNOWN], first, first, others
+    return [cell for cell in cells if cell[2] in KNOWN], first, others
 
 
 def parsed_by_spark(spark, documents):
     def read(plain):
-        readings = xml.scalar(plain, "a"), xml.scalar_among(xml.first_cells(plain), "a"), xml.other_tags(plain, KNOWN)
+        readings = xml.scalar(plain, "a"), xml.other_tags(plain, KNOWN)
         return F.when(plain.isNotNull(), F.struct(xml.cells(plain, KNOWN), *readings))
 
     results = evaluate(spark, lambda document: let(plain_form(document), read), documents)
-    return [row and ([tuple(cell) for cell in row[0]], row[1], row[2], sorted(row[3])) for row in results]
+    return [row and ([tuple(cell) for cell in row[0]], row[1], sorted(row[2])) for row in results]
 
 
 def random_document(rng):

@@ -40,6 +40,8 @@ STATEMENTS = {
     warehouse.entry_warehouse_load: warehouse_sql.ENTRY_TABLE,
     warehouse.warehouse_merge_stored: warehouse_sql.MERGED_ACCOUNT_TABLE,
     warehouse.warehouse_reload_date: warehouse_sql.RELOADED_ACCOUNT_TABLE,
+    warehouse.warehouse_add_fields: warehouse_sql.WIDENED_ACCOUNT_TABLE,
+    warehouse.warehouse_feed_audit: warehouse_sql.ACCOUNT_TABLE_AGAINST_FEED,
     warehouse.warehouse_backfill: warehouse_sql.BACKFILL_TOTALS,
     warehouse.warehouse_database_load: warehouse_sql.COLLATERAL_TABLE,
     warehouse.warehouse_rejects: warehouse_sql.REJECTED_CHANGES,
@@ -51,6 +53,8 @@ STATEMENTS = {
     streams.stream_warehouse_upsert: streams_sql.UPSERTED_ACCOUNTS,
     streams.stream_multivalue_upsert: streams_sql.UPSERTED_RATE_TIERS,
     streams.stream_live_positions: streams_sql.LIVE_POSITIONS,
+    streams.stream_removed_positions: streams_sql.RATE_TABLE_WITH_REMOVALS,
+    streams.stream_requested_jobs: streams_sql.REQUEST_STAGES,
     streams.stream_control_refresh: streams_sql.DATES_BY_CONTROL_PHASE,
     streams.stream_redeploy_fields: streams_sql.ROWS_BY_DEPLOYMENT,
     streams.stream_topic_warehouse: streams_sql.UPSERTED_TRANSFERS,
@@ -61,6 +65,7 @@ STATEMENTS = {
     connectors.source_topic_json: connectors_sql.JSON_CHANGES,
     connectors.source_topic_avro: connectors_sql.AVRO_CHANGES,
     connectors.avro_topic_job: connectors_sql.PUBLISHED_AVRO_MESSAGES,
+    connectors.blob_topic_job: connectors_sql.PUBLISHED_REVIEW_MESSAGES,
     stages.current_control: stages_sql.CURRENT_CONTROL_ROWS,
     stages.control_asof_dates: stages_sql.DATES_AT_DELIVERY,
     stages.mapped_stage_xml: stages_sql.MAPPED_ACCOUNT_FIELDS,
@@ -108,6 +113,7 @@ STATEMENTS = {
 PARTIAL_STATEMENTS = {
     connectors.sink_topic_json: (connectors_sql.PUBLISHED_JSON_MEMBERS, "msg_value"),
     stages.rekey_changes: (stages_sql.SEQUENCE_WITHIN_KEYS, "partition_no"),
+    streams.stream_rekeyed_sink: (streams_sql.LOGGED_ACCOUNTS, "batch_no", "partition_no", "sink_offset"),
 }
 
 

@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from daybook import Dating, Job
-from daybook.jobs import history, quality, sinks, stages, statistics, transforms
+from daybook.jobs import connectors, history, quality, sinks, stages, statistics, transforms
 from daybook.jobs.bank import ACCOUNTS, RATES, Bank
 from daybook.runtime.session import configured
 from daybook.sources.changes import spread
@@ -43,6 +44,28 @@ def test_a_job_scans_and_decodes_once_in_the_jvm_and_shuffles_only_the_control_t
     assert "Python" not in plan
 
 
+def test_a_single_value_job_shuffles_its_fields_and_not_its_payloads(spark, sample, monkeypatch):
+    monkeypatch.setattr("daybook.sources.changes.cores", lambda _: 1)
+    bank = Bank(spark, sample)
+    plan = plan_of(Job(bank.record(ACCOUNTS), sinks.ACCOUNT_FIELDS).keyed_rows(bank.feed(ACCOUNTS), bank.control()))
+    of_feed = plan[: plan.index("BroadcastExchange")]
+    assert of_feed.count("Exchange") == of_feed.count(DECODER_MARK) == 1
+    assert of_feed.index("Exchange") < of_feed.index(DECODER_MARK)
+
+
+@pytest.mark.parametrize("job", [connectors.avro_topic_job, connectors.blob_topic_job])
+def test_a_topic_job_parses_each_message_once(spark, sample, monkeypatch, job):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    plans.append(plan_of(job(spark, sample)))
+    assert sum("msg_value" in plan for plan in plans) == 1
+
+
 def test_envelope_filters_reach_the_scan_through_an_exploded_job(spark, sample):
     bank = Bank(spark, sample)
     rows = Job(bank.record(RATES), sinks.RATE_FEE_FIELDS).rows(bank.feed(RATES), bank.control())

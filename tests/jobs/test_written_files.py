@@ -1,15 +1,22 @@
 """What the jobs leave behind for other readers."""
 
 import json
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pandas as pd
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
-from daybook import read_changes
+from daybook import Field, Job, Level, XmlRecord, read_changes
+from daybook.functions import avro
 from daybook.jobs import connectors, quality, sinks, stages, warehouse
 from daybook.jobs.bank import FEEDS, Bank
+from tests.functions.test_avro import read_with_avro_library
+from tests.support import DICTIONARY, change, control, feed, tuples
 
 
 def files_of(rows):
@@ -33,6 +40,56 @@ def test_topic_partitions_are_written_apart_and_in_change_order(spark, sample):
         assert pq.read_table(path).to_pandas().groupby("rowkey").seq_no.is_monotonic_increasing.all()
 
 
+@pytest.fixture(scope="module")
+def skewed(spark, tmp_path_factory):
+    """A bank whose account feed has 60,000 changes in no order, a third of them of one key."""
+    folder, number = tmp_path_factory.mktemp("skewed"), F.col("id")
+    varied = {
+        "rowkey": F.when(number % 3 == 0, "500").otherwise((number % 1_000).cast("string")),
+        "scn": F.pmod(F.xxhash64(number), F.lit(5_000)).cast("string"),
+        "pos": F.format_string("%020d", number),
+    }
+    changes = spark.range(60_000).join(feed(spark, change(0, '<r><RATE>1</RATE><RATE m="2">2</RATE></r>')))
+    changes.withColumns(varied).write.parquet(str(folder / "account_changes.parquet"))
+    control(spark).versions.write.parquet(str(folder / "cob_control.parquet"))
+    return Bank(spark, str(folder))
+
+
+@pytest.mark.parametrize("level", [None, Level.SV, Level.VM], ids=["topic", "single", "exploded"])
+def test_files_in_name_order_hold_a_hot_key_in_change_order(spark, skewed, tmp_path, level):
+    if level:
+        job = Job(XmlRecord(DICTIONARY), [Field("RATE", level=level)], carry=["pos"])
+        written = job.run(skewed.feed("account_changes"), skewed.control(), str(tmp_path / "sink"))
+    else:
+        written = stages.rekey_changes(spark, skewed.folder)
+    files = [pq.ParquetFile(path).read().to_pandas() for path in sorted(files_of(written))]
+    rows, order = pd.concat(files), ["commit_scn", "pos", *["v_m"] * (level is Level.VM)]
+    assert len(rows) == (120_000 if level is Level.VM else 60_000)
+    assert max((own.rowkey == "500").sum() for own in files) < len(rows) / 6
+    assert rows.sort_values("rowkey", kind="stable").set_index(["rowkey", *order]).index.is_monotonic_increasing
+
+
+def test_exploded_messages_decode_to_the_rows_of_the_batch_sink(spark, hostile):
+    def on_the_wire(value):
+        if isinstance(value, datetime):
+            return (value - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+        if isinstance(value, Decimal):
+            return int(value * 100)
+        return (value - date(1970, 1, 1)).days if isinstance(value, date) else value
+
+    published, sink = connectors.blob_topic_job(spark, hostile), sinks.blob_multivalue_job(spark, hostile)
+    schema, decoded, homes = avro.schema_of(sink.schema.fields[1:], "review"), [], set()
+    for path in files_of(published):
+        for message in pq.ParquetFile(path).read(["key", "value"]).to_pylist():
+            key = None if message["key"] is None else message["key"].decode()
+            members = read_with_avro_library(spark, schema, message["value"])
+            decoded.append((key, *[int.from_bytes(m, signed=True) if isinstance(m, bytes) else m for m in members]))
+            homes.add((key, path.parent.name))
+    assert sorted(decoded, key=str) == sorted([tuple(map(on_the_wire, row)) for row in tuples(sink)], key=str)
+    assert len(homes) == len(dict(homes))
+    assert set(dict(homes).values()) == {f"partition_no={number}" for number in range(3)}
+
+
 def test_accepted_and_rejected_changes_together_are_all_dated_changes(spark, hostile):
     folder = files_of(warehouse.warehouse_rejects(spark, hostile))[0].parents[1]
     accepted, rejected = (pq.read_table(folder / f"is_rejected={flag}") for flag in ("false", "true"))

@@ -4,7 +4,7 @@ import pytest
 
 from daybook import BinaryRecord, DictionaryField, Marks, PackedRecord, SegmentList, XmlRecord
 from daybook.fields import SEGMENT
-from daybook.operators.records import SEGMENT_NO, WIDE_RECORD_FIELDS, StagedRecord
+from daybook.operators.records import SEGMENT_NO, StagedRecord
 from daybook.plans.stages import mapped_stage
 from tests.support import DICTIONARY, change, feed, frame, tuples
 
@@ -18,7 +18,7 @@ FIELDS = {
     "INPUTTER": (None, None, None),
     "UNKNOWN": (None, None, None),
 }
-WIDE = [*DICTIONARY, *[DictionaryField(f"F{n}", 10 + n, f"f{n}") for n in range(WIDE_RECORD_FIELDS)]]
+WIDE = [*DICTIONARY, *[DictionaryField(f"F{n}", 10 + n, f"f{n}") for n in range(100)]]
 
 
 def read_fields(record, changes):
@@ -43,6 +43,11 @@ def test_payload_formats_agree(spark, record, payload):
     assert read_fields(record, feed(spark, change(1, payload))) == FIELDS
 
 
+def test_unrelated_dictionary_fields_never_change_a_value(spark):
+    repeated_cell = feed(spark, change(1, "<r><NAME></NAME><NAME>x</NAME></r>"))
+    assert read_fields(XmlRecord(WIDE), repeated_cell) == read_fields(XmlRecord(DICTIONARY), repeated_cell)
+
+
 def test_decoded_stages_agree_with_the_payload(spark):
     lists = frame(
         spark, [[packed for _, _, packed in FIELDS.values()]], ", ".join(f"{n}_multivalue string" for n in FIELDS)

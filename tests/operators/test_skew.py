@@ -7,6 +7,7 @@ from daybook.operators import skew
 from daybook.operators.history import History, earlier_max, neighbour, row_count
 from daybook.operators.rekey import key_by_rowkey, number_in_partitions
 from daybook.runtime.session import configured
+from daybook.sinks.topic import one_sender_per_key
 from tests.support import frame
 
 
@@ -69,6 +70,14 @@ def test_rekeying_spreads_a_key_with_a_third_of_the_rows_and_keeps_the_others_wh
     assert placed.fillna(-1).groupby(["task", "rowkey"]).commit_scn.is_monotonic_increasing.all()
 
 
+def test_a_broker_gets_each_key_from_one_task_and_in_order(spark):
+    changes = skewed_changes(spark, "-id", "id")
+    messages = key_by_rowkey(changes, changes).withColumnRenamed("rowkey", "key")
+    by_key = one_sender_per_key(messages).withColumn("task", F.spark_partition_id()).toPandas().groupby("key")
+    assert by_key.task.nunique().max() == 1
+    assert by_key.commit_scn.is_monotonic_increasing.all()
+
+
 def test_a_join_on_a_hot_key_is_spread_and_loses_no_row(spark):
     changes = skewed_changes(spark, "id", "id")
     sizes = changes.groupBy("rowkey").count()

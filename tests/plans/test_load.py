@@ -1,3 +1,4 @@
+import re
 from datetime import date, datetime
 
 import pytest
@@ -14,8 +15,9 @@ from daybook import (
     WarehouseLoad,
     XmlRecord,
 )
+from daybook.sinks.batches import StreamBatch
 from daybook.sinks.database import embedded_database
-from tests.support import CLOCK, DICTIONARY, change, control, feed, tuples, version
+from tests.support import CLOCK, DICTIONARY, change, control, feed, plan_of, tuples, version
 
 OLD_DAY, NEW_DAY = date(2024, 1, 15), date(2024, 1, 16)
 
@@ -65,12 +67,42 @@ def test_a_repeated_load_changes_nothing_and_repeats_no_rejects(spark, load):
     ]
 
 
-@pytest.mark.parametrize("name", ["TIME_UPDATE", "LOAD_ID", "POS"])
+@pytest.mark.parametrize("name", ["TIME_UPDATE", "_BUCKET", "POS"])
 def test_a_field_cannot_take_the_name_of_a_table_column(spark, tmp_path, name):
     with pytest.raises(ValueError, match="standard columns"):
         warehouse(spark, tmp_path, [Field(name)])
 
 
+def test_a_streams_batch_is_applied_once_even_if_it_would_get_another_date(spark, load):
+    changes = feed(spark, named(1, "a"))
+    for is_closed in (False, True):
+        load.load(changes, control(spark, version(is_cob_completed=is_closed)), batch_id=StreamBatch("query", 7))
+    assert tuples(load.content(), "banking_date") == [(OLD_DAY,)]
+    assert not any(map(load.table.has_applied, [StreamBatch("query", 8), StreamBatch("other", 0)]))
+
+
+def test_text_that_is_too_long_for_the_database_is_rejected_with_its_reason(spark, tmp_path):
+    fields = [Field("NAME"), Field("RATE", max_length=9_000), Field("FEE", "int")]
+    rates = [change(n, f"<row><RATE>{'😀' * n}</RATE></row>", recid=str(n)) for n in (9_000, 9_001)]
+    with embedded_database(spark) as url:
+        load = warehouse(spark, tmp_path, fields, DatabaseTable(spark, url, "notes"))
+        load.load(feed(spark, named(1, "short"), named(2, "x" * 20_000), *rates), control(spark))
+        assert tuples(load.content(), "recid", "name", "rate") == [("9000", None, "😀" * 9_000), ("R1", "short", None)]
+    assert tuples(load.rejects.read(), "recid", "reasons") == [("9001", "RATE_TOO_LONG"), ("R1", "NAME_TOO_LONG")]
+
+
+def test_added_fields_are_filled_from_the_stored_change_alone_and_only_once(spark, tmp_path):
+    def rated(pos, **others):
+        return change(pos, f"<row><NAME>n</NAME><RATE>{pos}</RATE></row>", **others)
+
+    warehouse(spark, tmp_path).load(feed(spark, rated(1), rated(2, recid="R2")), control(spark), CLOCK)
+    wider, unmatched = warehouse(spark, tmp_path, [Field("NAME"), Field("RATE", "int")]), BatchFolder(spark, tmp_path / "u")
+    retained, later = feed(spark, rated(1), rated(3, scn=102), rated(4, recid="R2", scn=102)), datetime(2024, 5, 1)
+    assert [wider.add_fields(retained, unmatched, later) for _ in range(2)] == [["rate"], []]
+    assert tuples(wider.content(), "recid", "name", "rate", "time_update") == [("R1", "n", 1, later), ("R2", "n", None, CLOCK)]
+    assert tuples(unmatched.read()) == [("R2", NEW_DAY)]
+
+
 def test_an_empty_feed_creates_an_empty_table(spark, load):
     load.load(feed(spark), control(spark))
     assert load.content().columns == load.columns
@@ -134,3 +166,11 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_dates(spark, tmp_path, m
     assert tuples(backfill.load.content(), "banking_date", "name") == [(date(2024, 2, day), str(day)) for day in days]
     assert finished_files < set(backfill.load.table.read().inputFiles())
     assert backfill.load.rejects.read().count() == 1
+
+
+def test_a_backfill_step_reads_only_its_own_dates(spark, tmp_path, monkeypatch):
+    backfill, plans = Backfill(warehouse(spark, tmp_path), str(tmp_path / "progress"), dates_per_step=1), []
+    monkeypatch.setattr(backfill.load, "upsert", lambda dated, _: plans.append(plan_of(dated)))
+    backfill.run(feed(spark, named(1, "a", scn=1), named(2, "b")), control(spark))
+    for plan, day in zip(plans[:2], (OLD_DAY, NEW_DAY), strict=True):
+        assert re.search(rf"PartitionFilters: \[[^]]*= {day}", plan)

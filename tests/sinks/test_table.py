@@ -19,7 +19,7 @@ def upsert(table, rows):
 
 
 def files_under(path):
-    return {file for file in path.rglob("*") if file.is_file()}
+    return {file.parts[-2:] for file in path.rglob("*.parquet")}
 
 
 def test_only_dates_that_receive_rows_are_rewritten(spark, tmp_path):
@@ -51,16 +51,52 @@ def test_a_load_that_stops_midway_shows_nothing_and_can_be_run_again(spark, tmp_
     assert tuples(table.read()) == [("a", 2, MONDAY), ("b", 1, MONDAY)]
 
 
-def test_a_writer_clears_only_its_own_superseded_loads(spark, tmp_path):
-    upsert(ParquetTable(spark, tmp_path), rows_of(spark, ("a", 0, MONDAY)))
+def test_a_load_that_stops_while_swapping_its_files_is_finished_by_the_next_use(spark, tmp_path, monkeypatch):
+    upsert(ParquetTable(spark, tmp_path), rows_of(spark, ("a", 1, MONDAY), ("a", 1, TUESDAY)))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        renames = iter([Folder.publish] * 2)
+        patch.setattr(Folder, "publish", lambda *arguments: next(renames)(*arguments))
+        upsert(ParquetTable(spark, tmp_path), rows_of(spark, ("a", 2, MONDAY), ("a", 2, TUESDAY)))
+    assert tuples(ParquetTable(spark, tmp_path).read()) == [("a", 2, MONDAY), ("a", 2, TUESDAY)]
+
+
+def test_any_reader_sees_each_key_once_and_a_writer_clears_only_its_own_files(spark, tmp_path):
+    upsert(ParquetTable(spark, tmp_path), rows_of(spark, ("a", 0, MONDAY), ("b", 0, TUESDAY)))
     of_earlier_run = files_under(tmp_path)
     table = ParquetTable(spark, tmp_path)
+    upsert(table, rows_of(spark, ("a", 0, MONDAY), ("b", 0, TUESDAY)))
+    assert files_under(tmp_path) == of_earlier_run
+
     for scn in range(1, 5):
         upsert(table, rows_of(spark, ("a", scn, MONDAY)))
-    assert of_earlier_run <= files_under(tmp_path)
-    assert len(list(tmp_path.glob("*/load_id=*"))) == 3
-    assert len(table.obsolete_folders()) == 2
-    assert tuples(table.read()) == [("a", 4, MONDAY)]
+    assert of_earlier_run < files_under(tmp_path)
+    assert len(files_under(tmp_path)) == 3
+    assert table.obsolete_folders() == [f"{tmp_path}/_retired/banking_date={MONDAY}"]
+    assert tuples(spark.read.parquet(str(tmp_path))) == tuples(table.read()) == [("a", 4, MONDAY), ("b", 0, TUESDAY)]
+
+
+def test_files_follow_the_size_of_a_date_and_ten_rows_rewrite_few_of_them(spark, tmp_path):
+    def records(count, scn, day):
+        text = F.concat(*[F.sha2(F.col("id").cast("string"), bits) for bits in (256, 512)]).alias("id")
+        return spark.range(count).select(text, F.lit(scn).alias("scn"), F.lit(day).alias("banking_date"))
+
+    table = ParquetTable(spark, tmp_path, file_bytes=40_000)
+    upsert(table, records(1_000, 1, MONDAY).union(records(10, 1, TUESDAY)))
+    assert 3 < len(table.read([MONDAY]).inputFiles()) < 8
+    upsert(table, records(16_000, 0, MONDAY))
+    before = set(table.read([MONDAY]).inputFiles())
+    assert 60 < len(before) < 120
+    assert len(table.read([TUESDAY]).inputFiles()) == 1
+
+    upsert(ParquetTable(spark, tmp_path), records(10, 2, MONDAY))
+    assert 0 < len(before - set(table.read().inputFiles())) <= 10
+    assert tuples(table.read([MONDAY]).groupBy("scn").count()) == [(0, 15_000), (1, 990), (2, 10)]
+
+
+def test_a_folder_with_foreign_files_is_not_taken_over(spark, tmp_path):
+    rows_of(spark, ("a", 1, MONDAY)).write.parquet(str(tmp_path / "t"), partitionBy="banking_date")
+    with pytest.raises(FileExistsError):
+        upsert(ParquetTable(spark, tmp_path / "t"), rows_of(spark, ("a", 2, MONDAY)))
 
 
 def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):

@@ -15,6 +15,7 @@ from daybook.sources.changes import stream_changes
 from daybook.sources.messages import Codec
 from daybook.sources.schemas import PayloadKind
 from daybook.streaming import state, writers
+from daybook.streaming.chain import StageChain
 from daybook.streaming.replay import Deliveries, Replay
 from tests.support import DICTIONARY, change, control, feed, frame, tuples
 
@@ -73,9 +74,9 @@ def test_damaged_payloads_are_kept_raw_and_stop_nothing(spark, tmp_path):
 def test_stages_are_published_and_a_separator_inside_a_value_survives_them(spark, tmp_path):
     replay = replay_of(spark, tmp_path, [change(1, '<r><RATE>a#2:b</RATE><RATE m="3">c</RATE></r>')], [change(2, None)])
     sink = BatchFolder(spark, tmp_path / "sink")
-    chain = writers.through_stages(replay.stream, RATES, partial(control, spark), str(tmp_path), sink)
+    chain = StageChain(replay.stream, RATES, partial(control, spark), str(tmp_path), sink)
     for _ in range(2):
-        replay.run(*chain, deliveries=1)
+        replay.run(*chain.writers, deliveries=1)
     mapped, exploded = (spark.read.parquet(str(tmp_path / name)) for name in ("mapped", "multivalue"))
     assert tuples(mapped, "xmlrecord.RATE_multivalue") == [(None,), ("1:a#2:b#3:c",)]
     assert tuples(exploded, "idx", "marker_recid") == [(None, "R1_TOMBSTONE"), (1, "R1"), (3, "R1")]
@@ -97,7 +98,7 @@ def test_positions_are_current_after_every_batch_and_restart(spark, tmp_path):
     replay = replay_of(spark, tmp_path, *[[row] for row, _ in steps])
     for _, expected in steps:
         table = state.positions_table(spark, tmp_path / "table")
-        replay.run(state.live_positions(replay.stream, RATES, table, buckets=4), deliveries=1)
+        replay.run(state.live_positions(replay.stream, RATES, table), deliveries=1)
         assert tuples(table.read(), "v_m", "rate", "flag_status", "commit_scn") == expected
 
 
