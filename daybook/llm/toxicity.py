@@ -2,8 +2,8 @@
 
 Each class gets its own zstandard dictionary. A text is cut into overlapping windows, every window is
 compressed with both, and its *gain* is the bytes that the toxic dictionary saves over the ordinary
-one. How many windows pass each gain threshold is turned into a probability by weights that are
-calibrated on texts which the dictionaries have not seen.
+one. The windows that pass each of several gain thresholds are counted and weighted. That sum is calibrated
+to a probability on all labelled texts, each compressed with dictionaries that have not seen it.
 
 Toxic text is mostly ordinary words, so zstandard's own trainer fills both dictionaries with those,
 and their chance differences drown the signal. Here a dictionary takes only the segments that are far
@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from daybook.llm import text
 from daybook.llm.arrays import Ragged, prefix_sums, sigmoid, tally
 from daybook.llm.sampling import sample_per_label
-from daybook.llm.tasks import slices, text_function
+from daybook.llm.tasks import Columns, slices, sum_by_slot, text_function, valid_text
 
 WINDOW_BYTES, WINDOW_STEP = 128, 112
+PASSAGE_WINDOWS = 8
 GAIN_THRESHOLDS = (1, 2, 3, 4, 6, 8)
+_N_FEATURES = 1 + 2 * len(GAIN_THRESHOLDS)
 # The shortest match that the compressor takes, and so the unit by which segments are chosen.
 _MATCH_BYTES = 6
 # A string is typical of a class if it is this many times as frequent there, with this log-likelihood ratio,
@@ -34,8 +36,12 @@ _MIN_ENRICHMENT = 12.0
 _MIN_EVIDENCE = 10.0
 _MIN_SHARE = 1.2e-5
 _FOLDS = 4
-# Stands before each window. Without it zstandard stores a short window as it is, and a small gain is lost.
-_PRIMER = b"\x01" * 32
+# The values to which weighted sums are rounded, so that all labelled texts fit in one histogram.
+_SUM_GRID = np.linspace(-32, 96, 2_049)
+# Stands before each window. Without it zstandard stores a short window as it is, so that a small gain is lost,
+# and sizes its hash table so tightly that matches are missed. A dictionary is padded for that second reason.
+_PRIMER = b"\x01" * 1_024
+_DICTIONARY_PADDING = bytes(1 << 15)
 # Stands after it, because no match is sought in the last eight bytes.
 _TRAILER = bytes(range(2, 10))
 _PARAMETERS = {
@@ -58,16 +64,14 @@ class Dictionaries:
         """For each window of each normalised text, the bytes saved by the toxic dictionary."""
         overlap = WINDOW_BYTES - WINDOW_STEP
         starts = [range(0, max(len(content) - overlap, 1), WINDOW_STEP) for content in texts]
-        windows = [
-            _PRIMER + content[start : start + WINDOW_BYTES] + _TRAILER
+        windows = (
+            b"".join((_PRIMER, content[start : start + WINDOW_BYTES], _TRAILER))
             for content, own in zip(texts, starts, strict=True)
             for start in own
-        ]
-        ordinary, toxic = (
-            np.fromiter(map(len, map(_compressor(content).compress, windows)), np.int64, len(windows))
-            for content in (self.ordinary, self.toxic)
         )
-        return Ragged(ordinary - toxic, prefix_sums(list(map(len, starts))))
+        as_ordinary, as_toxic = _compressor(self.ordinary).compress, _compressor(self.toxic).compress
+        gains = np.fromiter((len(as_ordinary(window)) - len(as_toxic(window)) for window in windows), np.int64)
+        return Ragged(gains, prefix_sums(list(map(len, starts))))
 
 
 @dataclass(frozen=True)
@@ -81,29 +85,24 @@ class ToxicityModel:
     def fit(
         cls, examples: DataFrame, max_bytes_per_label: int = 6 << 20, dictionary_bytes: int = 64 << 10
     ) -> "ToxicityModel":
-        """Train on ``text`` and ``label`` (1 toxic, 0 ordinary), with at most ``max_bytes_per_label`` of each.
+        """Learn from ``text`` and ``label`` (1 toxic, 0 ordinary); other labels are ignored.
 
-        Other labels are ignored. Without examples of both classes, nothing is judged toxic.
+        Dictionaries and weights are trained on at most ``max_bytes_per_label`` of each class, and calibrated on
+        all rows. Without examples of both classes, nothing is judged toxic.
         """
-        examples = examples.where(F.col("label").isin(0, 1))
-        sample = sample_per_label(examples, max_bytes_per_label).withColumn("draw", F.xxhash64("text")).toArrow()
-        sample = sample.sort_by([("label", "ascending"), ("draw", "ascending")])
-        texts = [content for part in slices(sample.to_batches(), "text") for content in _normalised(part["text"])]
-        toxic_share = examples.agg(F.avg("label")).first()[0]
-        return cls._train(texts, sample["label"].to_numpy() == 1, toxic_share, dictionary_bytes)
-
-    @classmethod
-    def _train(cls, texts: list[bytes], is_toxic: np.ndarray, toxic_share: float, size: int) -> "ToxicityModel":
-        features = _features(Ragged(np.zeros(0, np.int64), np.zeros(len(texts) + 1, np.int64)))
+        rows = examples.where(F.col("label").isin(0, 1)).select(valid_text().alias("text"), F.col("label").cast("int"))
+        fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)).alias("fold")
+        sample = sample_per_label(rows, max_bytes_per_label).select("*", fold).toArrow()
+        sample = sample.sort_by([("label", "ascending"), ("text", "ascending")])
+        is_toxic, folds = sample["label"].to_numpy() == 1, sample["fold"].to_numpy()
         if is_toxic.all() or not is_toxic.any():
-            return cls(Dictionaries(b"", b""), -20.0 * np.eye(features.shape[1])[0])
-        trainer, folds = _DictionaryTrainer(texts, is_toxic, size), np.arange(len(texts)) % _FOLDS
-        for fold in range(_FOLDS):
-            unseen = np.flatnonzero(folds == fold)
-            features[unseen] = _features(trainer.train(folds != fold).gains([texts[row] for row in unseen]))
-        # The sample holds the classes in other shares than the examples do.
-        shares = np.where(is_toxic, toxic_share / is_toxic.mean(), (1 - toxic_share) / (1 - is_toxic.mean()))
-        return cls(trainer.train(folds >= 0), _logistic_fit(features, is_toxic, shares))
+            return cls(Dictionaries(b"", b""), np.append(_SUM_GRID[0], np.zeros(_N_FEATURES - 1)))
+
+        texts = [content for part in slices(sample.to_batches(), "text") for content in _normalised(part["text"])]
+        trainer = _DictionaryTrainer(texts, is_toxic, dictionary_bytes)
+        without_fold = [trainer.train(folds != number) for number in range(_FOLDS)]
+        weights = _logistic_fit(_unseen_features(without_fold, texts, folds), is_toxic, np.ones(len(texts)))
+        return cls(trainer.train(folds >= 0), _calibrated(weights, without_fold, rows.select("*", fold)))
 
     def judge(self, spark: SparkSession, texts: Column | str = "text") -> Column:
         """A struct of ``score`` from 0 to 1, ``n_windows`` and the ``best_gain`` of a window in bytes.
@@ -116,7 +115,7 @@ class ToxicityModel:
         """``doc_id`` and the fields of ``judge``, for every row, also repeated ones and those without an id."""
         return documents.select("doc_id", self.judge(documents.sparkSession).alias("j")).select("doc_id", "j.*")
 
-    def _judge(self, texts: pa.Array) -> dict:
+    def _judge(self, texts: pa.Array) -> Columns:
         gains = self.dictionaries.gains(_normalised(texts))
         score = sigmoid((_features(gains) * self.weights).sum(axis=1))
         return {"score": score, "n_windows": gains.lengths, "best_gain": gains.reduce(gains.values, np.maximum)}
@@ -193,25 +192,52 @@ def _join_overlaps(strings: list[bytes]) -> list[bytes]:
 @lru_cache(maxsize=4)
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(**_PARAMETERS)
-    # The compressor does not index the first and the last bytes of a dictionary.
-    dictionary = zstandard.ZstdCompressionDict(bytes(16) + content + bytes(16), zstandard.DICT_TYPE_RAWCONTENT)
+    padded = _DICTIONARY_PADDING + content + bytes(len(_TRAILER) + _MATCH_BYTES)
+    dictionary = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
 def _features(gains: Ragged) -> np.ndarray:
-    """A constant, and for each threshold the root of the share of windows that reach it."""
-    reached = [gains.reduce((gains.values >= threshold).astype(np.int64)) for threshold in GAIN_THRESHOLDS]
-    return np.column_stack([np.ones(len(gains)), *(np.sqrt(count / (gains.lengths + 4)) for count in reached)])
+    """A constant, and for each threshold how many windows reach it: in the whole text, and in its worst passage."""
+    passage_ends = np.minimum(np.arange(len(gains.values)) + PASSAGE_WINDOWS, gains.offsets[1:][gains.owners])
+    columns = [np.ones(len(gains))]
+    for threshold in GAIN_THRESHOLDS:
+        before = prefix_sums(gains.values >= threshold)
+        columns.append(np.sqrt(np.diff(before[gains.offsets]) / (gains.lengths + 4)))
+        columns.append(gains.reduce(before[passage_ends] - before[:-1], np.maximum) / PASSAGE_WINDOWS)
+    return np.column_stack(columns)
+
+
+def _unseen_features(without_fold: list[Dictionaries], texts: list[bytes], folds: np.ndarray) -> np.ndarray:
+    """The features of each text, from the dictionaries that were trained without its fold."""
+    features = np.zeros((len(texts), _N_FEATURES))
+    for fold, dictionaries in enumerate(without_fold):
+        unseen = np.flatnonzero(folds == fold)
+        features[unseen] = _features(dictionaries.gains([texts[row] for row in unseen]))
+    return features
+
+
+def _calibrated(weights: np.ndarray, without_fold: list[Dictionaries], examples: DataFrame) -> np.ndarray:
+    """The weights, scaled and shifted so that their sum is the log odds of toxicity among all examples."""
+
+    def cells(part: pa.RecordBatch) -> tuple[np.ndarray, int]:
+        sums = _unseen_features(without_fold, _normalised(part["text"]), part["fold"].to_numpy()) @ weights
+        return np.searchsorted(_SUM_GRID[:-1], sums) + len(_SUM_GRID) * part["label"].to_numpy(), 1
+
+    counts = sum_by_slot(examples, "text", cells, 2 * len(_SUM_GRID))
+    points = np.column_stack([np.ones(len(counts)), np.tile(_SUM_GRID, 2)])
+    shift, scale = _logistic_fit(points, np.repeat([0, 1], len(_SUM_GRID)), counts)
+    return scale * weights + np.append(shift, np.zeros(_N_FEATURES - 1))
 
 
-def _logistic_fit(features: np.ndarray, outcomes: np.ndarray, shares: np.ndarray, ridge: float = 0.02) -> np.ndarray:
+def _logistic_fit(features: np.ndarray, outcomes: np.ndarray, counts: np.ndarray, ridge: float = 0.02) -> np.ndarray:
     """Newton's method. A threshold whose weight comes out negative is left out, so more gain never scores less."""
     weights = np.zeros(features.shape[1])
     for _ in range(30):
         predicted = sigmoid(features @ weights)
-        curvature = (features.T * shares * predicted * (1 - predicted)) @ features + ridge * np.eye(len(weights))
-        weights -= np.linalg.solve(curvature, features.T @ (shares * (predicted - outcomes)) + ridge * weights)
+        curvature = (features.T * counts * predicted * (1 - predicted)) @ features + ridge * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, features.T @ (counts * (predicted - outcomes)) + ridge * weights)
     if weights[1:].min() >= 0:
         return weights
-    return _logistic_fit(features * (np.arange(len(weights)) != 1 + weights[1:].argmin()), outcomes, shares, ridge)
+    return _logistic_fit(features * (np.arange(len(weights)) != 1 + weights[1:].argmin()), outcomes, counts, ridge)
