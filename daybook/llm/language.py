@@ -28,11 +28,15 @@ _MASK_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bito
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """The filters of ``languages``: ``planes[p, slot]`` holds the bits of languages ``8p`` to ``8p + 7``."""
+    """The filters of ``languages``: ``planes[p, slot]`` holds the bits of languages ``8p`` to ``8p + 7``.
+
+    ``usual_hit_rates`` tells how much of its own language's text each filter contains.
+    """
 
     languages: tuple[str, ...]
     planes: np.ndarray
     false_positive_rates: np.ndarray
+    usual_hit_rates: np.ndarray | float
     n: int
 
     @classmethod
@@ -69,13 +73,13 @@ class LanguageFilters:
         rates = rates.withColumn("top_rate", F.max("rate").over(Window.partitionBy("gram")))
         typical = rates.where(F.col("rate") >= min_relative_rate * F.col("top_rate"))
         ranked = typical.withColumn("rank", F.row_number().over(by_language.orderBy(F.desc("holders"), "gram")))
-        profiles = ranked.where(F.col("rank") <= max_ngrams).groupBy("lang").agg(F.collect_list("gram").alias("grams"))
-        table = profiles.toArrow().sort_by("lang")
+        chosen = ranked.where(F.col("rank") <= max_ngrams).groupBy("lang")
+        table = chosen.agg(F.collect_list("gram").alias("grams"), F.sum("rate").alias("rate")).toArrow().sort_by("lang")
         grams = [entry.values.to_numpy().view(np.uint64) for entry in table["grams"]]
-        return cls.of(dict(zip(table["lang"].to_pylist(), grams, strict=True)), n)
+        return cls.of(dict(zip(table["lang"].to_pylist(), grams, strict=True)), n, table["rate"].to_numpy())
 
     @classmethod
-    def of(cls, profiles: dict[str, np.ndarray], n: int) -> "LanguageFilters":
+    def of(cls, profiles: dict[str, np.ndarray], n: int, usual_hit_rates: np.ndarray | float = 1.0) -> "LanguageFilters":
         """Build the filters from the hashed n-grams of each language."""
         n_slots = 1 << (_SLOTS_PER_NGRAM * max(map(len, profiles.values()), default=1)).bit_length()
         planes, rates = np.zeros((-(-len(profiles) // 8), n_slots), np.uint8), []
@@ -84,7 +88,7 @@ class LanguageFilters:
             is_set[np.concatenate(_probes(grams, n_slots))] = 1
             planes[number // 8] |= is_set << number % 8
             rates.append(is_set.mean() ** _PROBES)
-        return cls(tuple(profiles), planes, np.array(rates), n)
+        return cls(tuple(profiles), planes, np.array(rates), usual_hit_rates, n)
 
     def hits(self, grams: Ragged) -> np.ndarray:
         """Per list and language, an unbiased estimate of how many of the n-grams the language contains."""
@@ -99,8 +103,8 @@ class LanguageFilters:
     def judge(self, spark: SparkSession, texts: Column | str = "text") -> Column:
         """A struct of ``lang_pred``, its share ``score`` of all languages' hits, and its ``coverage`` of the text.
 
-        Ties go to the language whose name sorts first. A text that is null or has no letter is ``und`` with
-        score 0, as is every text if no language was learned.
+        The coverage estimates how much of the text is in that language. Ties go to the language whose name sorts
+        first. A text that is null or has no letter is ``und`` with score 0, as is every text if nothing was learned.
         """
         return text_function(spark, self._judge, "lang_pred string, score double, coverage double")(texts)
 
@@ -113,12 +117,13 @@ class LanguageFilters:
         grams = _ngrams(chars, self.n)
         hits = np.maximum(self.hits(grams), 0) if self.languages else np.zeros((len(chars), 1))
         has_letter = chars.reduce(text.is_letter().take(chars.values), np.logical_or)
-        best = hits.max(axis=1) * has_letter
+        best, winners = hits.max(axis=1) * has_letter, hits.argmax(axis=1)
+        usual = np.broadcast_to(self.usual_hit_rates, len(self.languages))[winners] if self.languages else 1.0
         names = pa.array([*self.languages, UNDETERMINED])
         return {
-            "lang_pred": names.take(np.where(has_letter, hits.argmax(axis=1), len(self.languages))),
+            "lang_pred": names.take(np.where(has_letter, winners, len(self.languages))),
             "score": best / np.maximum(hits.sum(axis=1), 1),
-            "coverage": np.minimum(best / np.maximum(grams.lengths, 1), 1),
+            "coverage": np.minimum(best / np.maximum(grams.lengths, 1) / usual, 1),
         }
 
 
