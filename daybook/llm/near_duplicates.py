@@ -139,7 +139,9 @@ class _Deduplication:
         def connect_all(batches):
             return (connect(batch.slice(start, 1_024)) for batch in batches for start in range(0, len(batch), 1_024))
 
-        buckets = members.groupBy("key").agg(F.collect_list(F.struct("doc_id", "signature")).alias("members"))
+        # Sorted, so that a task that is run again gives the same edges.
+        listed = F.sort_array(F.collect_list(F.struct("doc_id", "signature")))
+        buckets = members.groupBy("key").agg(listed.alias("members"))
         return map_batches(buckets.select("members"), connect_all, "a long, b long")
 
     def _prefix_links(self, texts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ A folder holds shards in ascending ``doc_id`` order. Each shard is three little-
 
 ``manifest.json`` lists the shards in order, each with its *base*: the number of ids in all shards before
 it. It is written last and names only the files of task attempts that succeeded, so a lost executor
-leaves at most some files that no reader opens.
+leaves at most some files that no reader opens. Tasks reach the folder through Arrow's file systems.
 """
 
 import json
@@ -90,7 +90,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def open_shard(folder: str, name: str, dtype: str) -> tuple[np.ndarray, Ragged]:
     """The ``doc_id`` values and token ids of a shard: memory-mapped if the folder is mounted, else fetched."""
-    system, path = fs.FileSystem.from_uri(folder)
+    system, path = _file_system(folder)
 
     def array(suffix: str, kind: str) -> np.ndarray:
         if isinstance(system, fs.LocalFileSystem):
@@ -101,6 +101,10 @@ def open_shard(folder: str, name: str, dtype: str) -> tuple[np.ndarray, Ragged]:
     return array("docs", "<i8"), Ragged(array("tokens", dtype), array("offsets", "<i8"))
 
 
+def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+
+
 def _up_to(first: tuple, rest: Iterator[tuple], n_tokens: int) -> Iterator[tuple[pa.Array, Ragged]]:
     """Take encoded slices until they hold ``n_tokens``, and leave the others in ``rest``."""
     part = first
@@ -111,7 +115,7 @@ def _up_to(first: tuple, rest: Iterator[tuple], n_tokens: int) -> Iterator[tuple
 
 
 def _write_shard(folder: str, parts: Iterable[tuple[pa.Array, Ragged]]) -> Columns:
-    system, path = fs.FileSystem.from_uri(folder)
+    system, path = _file_system(folder)
     name, id_parts, lengths = f"shard-{uuid.uuid4().hex}", [], []
     with system.open_output_stream(f"{path}/{name}.tokens") as file:
         for doc_ids, ids in parts:
