@@ -17,8 +17,8 @@ from daybook.llm.tokenizer import TokenizerFile
 from daybook.llm.toxicity import ToxicityModel
 from daybook.runtime.workspace import new_folder, stored
 
-# A text is in a known language if that language has this share of its character n-grams.
-MIN_LANGUAGE_COVERAGE = 0.3
+# A text stays if at least this share of it is in one known language.
+MIN_LANGUAGE_COVERAGE = 0.6
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that read as one of the corpus's languages, whatever their own ``lang`` says."""
+    """Keep the texts that are mostly in one of the corpus's languages, whatever their own ``lang`` says."""
     filters = LanguageFilters.fit(read_table(spark, sf_dir, "documents"))
     return docs.where(filters.judge(spark)["coverage"] >= MIN_LANGUAGE_COVERAGE)
 
