@@ -65,8 +65,8 @@ class BloomCascade:
         levels = [BloomFilter.build(listed, n_listed, n_probes, seed=0)]
 
         passing = universe.where(levels[0].might_contain(F.col("key"))).select("key", F.lit(False).alias("is_listed"))
-        doubtful = passing.union(listed.select("key", F.lit(True))).groupBy("key").agg(F.max("is_listed").alias("is_listed"))
-        doubtful = stored(doubtful, new_folder(listed.sparkSession, "cascade"))
+        by_key = passing.union(listed.select("key", F.lit(True))).groupBy("key")
+        doubtful = stored(by_key.agg(F.max("is_listed").alias("is_listed")), new_folder(listed.sparkSession, "cascade"))
         mistaken, rightful = doubtful.where(~F.col("is_listed")), doubtful.where("is_listed")
         while n_mistaken := mistaken.count():
             levels.append(BloomFilter.build(mistaken, n_mistaken, _LATER_PROBES, seed=len(levels)))

@@ -92,7 +92,8 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, criteria: C
     """
     matches = benchmark_matches(documents, benchmark, criteria)
     details = F.struct("item_id", "score", "similarity", "start", "end")
-    best = matches.groupBy("row_hash").agg(F.min_by(details, F.struct(-F.col("score"), "item_id", "start")).alias("best"))
+    rank = F.struct(-F.col("score"), "item_id", "start")
+    best = matches.groupBy("row_hash").agg(F.min_by(details, rank).alias("best"))
     rows = ids_and_texts(documents).select("doc_id", F.xxhash64("doc_id", "text").alias("row_hash"))
     joined = join_facts(rows, best, "row_hash", "left", matches.count())
     report = joined.select("doc_id", F.col("best").isNotNull().alias("contaminated"), "best.*")
@@ -149,7 +150,7 @@ class _SeedIndex:
         }
 
     def _passages(self, words: Ragged) -> Iterator[tuple[int, int, int, int]]:
-        """(text, item, first word, end) around each cluster of seed hits, with an item's length to spare on each side."""
+        """(text, item, first word, end) around each cluster of seed hits, with an item's length to spare."""
         grams = text.ngrams(words, self._criteria.seed_words)
         screened = np.flatnonzero(self._screen.take(_screen_slots(grams.values)))
         low, high = (np.searchsorted(self._seeds, grams.values[screened], side) for side in ("left", "right"))

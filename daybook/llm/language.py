@@ -79,7 +79,9 @@ class LanguageFilters:
         return cls.of(dict(zip(table["lang"].to_pylist(), grams, strict=True)), n, table["rate"].to_numpy())
 
     @classmethod
-    def of(cls, profiles: dict[str, np.ndarray], n: int, usual_hit_rates: np.ndarray | float = 1.0) -> "LanguageFilters":
+    def of(
+        cls, profiles: dict[str, np.ndarray], n: int, usual_hit_rates: np.ndarray | float = 1.0
+    ) -> "LanguageFilters":
         """Build the filters from the hashed n-grams of each language."""
         n_slots = 1 << (_SLOTS_PER_NGRAM * max(map(len, profiles.values()), default=1)).bit_length()
         planes, rates = np.zeros((-(-len(profiles) // 8), n_slots), np.uint8), []

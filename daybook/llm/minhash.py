@@ -85,6 +85,18 @@ class MinHash:
         agreement = self._chance + (1 - self._chance) * self.threshold
         return self.threshold - _SAFETY * math.sqrt(agreement * (1 - agreement) / self.n_minima) / (1 - self._chance)
 
+    def likely_roots(self, buckets: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+        """For rows in the order of their buckets: the first row that each reaches there over promising estimates."""
+        roots, earlier, distance = np.arange(len(buckets)), np.arange(len(buckets)), 0
+        while len(earlier):
+            distance += 1
+            earlier = earlier[earlier + distance < len(buckets)]
+            earlier = earlier[buckets[earlier] == buckets[earlier + distance]]
+            apart = earlier[roots[earlier] != roots[earlier + distance]]
+            likely = apart[self.estimate(signatures[apart], signatures[apart + distance]) >= self.lowest_estimate]
+            roots = _united(roots, likely, likely + distance)
+        return roots
+
     def prefix_lengths(self, sizes: np.ndarray) -> np.ndarray:
         """In any one order of all shingles, two linked sets share one among so many of their first."""
         return np.minimum(sizes + (-sizes * self._ratio.numerator) // self._ratio.denominator + 1, sizes)
@@ -131,3 +143,13 @@ class MinHash:
     @property
     def _chance(self) -> float:
         return 0.5**self.bits
+
+
+def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Merge the trees of each pair. Before and after, every node points straight at its tree's lowest node."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = left[apart], right[apart]
+        roots[np.maximum(roots[left], roots[right])] = np.minimum(roots[left], roots[right])
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+    return roots

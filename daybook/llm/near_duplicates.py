@@ -11,6 +11,7 @@ large neighbourhood is cut into blocks that all hold its most central text; what
 core, and only the rest is then compared with all blocks.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -31,6 +32,7 @@ MAX_BLOCK_SHINGLES = 500_000
 # Comparing a document costs about as much as this many further shingles, which also bounds a block's rows.
 _DOCUMENT_OVERHEAD = 256
 _FREQUENCY_SLOTS = 1 << 20
+_BUCKETS_PER_STEP = 1_024
 # The most rows of a few numbers per key that are broadcast.
 _MAX_BROADCAST_KEYS = 500_000
 
@@ -54,9 +56,8 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     """One whole row of each component, and all rows without an id, which cannot be compared."""
     components = near_duplicate_components(documents, minhash)
     kept = stored(components.where("kept").select("doc_id", "text_hash"), new_folder(documents.sparkSession, "kept"))
-    keyed = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(valid_text()).alias("text_hash"), F.struct("*").alias("row")
-    )
+    doc_id, text_hash = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(valid_text()).alias("text_hash")
+    keyed = documents.select(doc_id, text_hash, F.struct("*").alias("row"))
     chosen = join_facts(keyed, kept, ["doc_id", "text_hash"], "semi").dropDuplicates(["doc_id"])
     return chosen.select("row.*").union(documents.where(F.col("doc_id").isNull()))
 
@@ -110,7 +111,8 @@ class _Deduplication:
         neighbourhoods = connected_components(edges.distinct()).toDF("doc_id", "neighbourhood")
 
         centrality = members.groupBy("doc_id").agg(F.sum("size").alias("centrality"))
-        weights = representatives.select("doc_id", "text_hash", (F.col("n_shingles") + _DOCUMENT_OVERHEAD).alias("weight"))
+        weight = (F.col("n_shingles") + _DOCUMENT_OVERHEAD).alias("weight")
+        weights = representatives.select("doc_id", "text_hash", weight)
         return self._confirm(self._store(neighbourhoods.join(centrality, "doc_id").join(weights, "doc_id")))
 
     def _in_shared_buckets(self, members: DataFrame) -> DataFrame:
@@ -122,27 +124,21 @@ class _Deduplication:
         """Edges that connect, in each bucket, the members whose signatures make a link likely."""
         minhash = self._minhash
 
-        def connect(batch: pa.RecordBatch) -> Columns:
-            buckets, entries = batch["members"].value_parent_indices().to_numpy(), batch["members"].flatten()
-            ids = entries.field("doc_id").to_numpy()
-            signatures = entries.field("signature").flatten().to_numpy().view(np.uint64).reshape(len(ids), -1)
-            roots, earlier = np.arange(len(ids)), np.arange(len(ids))
-            for distance in count(1):
-                earlier = earlier[earlier + distance < len(ids)]
-                earlier = earlier[buckets[earlier] == buckets[earlier + distance]]
-                if not len(earlier):
-                    return {"a": ids[ids != ids[roots]], "b": ids[roots][ids != ids[roots]]}
-                apart = earlier[roots[earlier] != roots[earlier + distance]]
-                likely = apart[minhash.estimate(signatures[apart], signatures[apart + distance]) >= minhash.lowest_estimate]
-                roots = _united(roots, likely, likely + distance)
-
-        def connect_all(batches):
-            return (connect(batch.slice(start, 1_024)) for batch in batches for start in range(0, len(batch), 1_024))
+        def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in batches:
+                for start in range(0, len(batch), _BUCKETS_PER_STEP):
+                    lists = batch["members"][start : start + _BUCKETS_PER_STEP]
+                    ids, signatures = lists.flatten().flatten()
+                    ids, signatures = ids.to_numpy(), signatures.flatten().to_numpy().view(np.uint64)
+                    numbers = lists.value_parent_indices().to_numpy()
+                    roots = minhash.likely_roots(numbers, signatures.reshape(len(ids), -1))
+                    is_edge = ids != ids[roots]
+                    yield {"a": ids[is_edge], "b": ids[roots[is_edge]]}
 
         # Sorted, so that a task that is run again gives the same edges.
         listed = F.sort_array(F.collect_list(F.struct("doc_id", "signature")))
         buckets = members.groupBy("key").agg(listed.alias("members"))
-        return map_batches(buckets.select("members"), connect_all, "a long, b long")
+        return map_batches(buckets.select("members"), connect, "a long, b long")
 
     def _prefix_links(self, texts: DataFrame) -> DataFrame:
         """Edges between texts that share one of their rarest shingles, as any two linked texts do.
@@ -215,7 +211,8 @@ class _Deduplication:
         tiles = dealt.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
         edges = map_groups(tiles, ["neighbourhood", "low", "high"], link_tile, "a long, b long")
         merged = self._store(connected_components(edges).toDF("label", "merged"))
-        grouped = self._attach(members, merged, "label", "left").select("doc_id", F.coalesce("merged", "label").alias("group"))
+        group = F.coalesce("merged", "label").alias("group")
+        grouped = self._attach(members, merged, "label", "left").select("doc_id", group)
         smallest = self._store(grouped.groupBy("group").agg(F.min("doc_id").alias("label")))
         return self._attach(grouped, smallest, "group").select("doc_id", "label")
 
@@ -246,13 +243,3 @@ def _below(limit: Column) -> Column:
 
 def _rows_as_lists(rows: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(rows.ravel().view(np.int64), rows.shape[1])
-
-
-def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Merge the trees of each pair. Before and after, every node points straight at its tree's lowest node."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = left[apart], right[apart]
-        roots[np.maximum(roots[left], roots[right])] = np.minimum(roots[left], roots[right])
-        while not np.array_equal(jumped := roots[roots], roots):
-            roots = jumped
-    return roots

@@ -141,24 +141,35 @@ class PostingIndex:
         return _ranked(pairs.distinct(), k)
 
 
+class _Shard:
+    """The postings of one shard, in the order of their lists."""
+
+    def __init__(self, postings: pa.RecordBatch, dimension: int, k: int) -> None:
+        postings = _without_surplus_copies(postings, k)
+        self._lists, self._ids = postings["list"].to_numpy(), postings["vec_id"].to_numpy()
+        self._vectors, self._k = _matrix(postings["unit"], dimension), k
+
+    def search(self, visits: pa.RecordBatch) -> Columns:
+        """The best candidates of each query, among the lists that it asks for."""
+        query_ids, queries = visits["vec_id"].to_numpy(), _matrix(visits["unit"], self._vectors.shape[1])
+        wanted = Ragged.from_binary(visits["lists"], np.int64)
+        order, pairs = np.argsort(wanted.values), []
+        for start, end in pairwise(run_offsets(wanted.values[order])):
+            number, asking = wanted.values[order[start]], wanted.owners[order[start:end]]
+            own = slice(*np.searchsorted(self._lists, [number, number + 1]))
+            pairs += _shortlist(query_ids[asking], queries[asking], self._ids[own], self._vectors[own], self._k)
+        return _best(pairs, self._k)
+
+
 def _search_shards(batches: Iterator[pa.RecordBatch], dimension: int, k: int) -> Iterator[Columns]:
-    """Hold one shard's postings at a time, while its queries, however many, stream past."""
+    """Hold one shard's postings, an even run, while the next run of its queries, however many, streams past."""
     parts = (batch[start:end] for batch in batches for start, end in pairwise(run_offsets(batch["run"].to_numpy())))
-    held = None
+    held = {}
     for run, own in groupby(parts, lambda part: part["run"][0].as_py()):
         if run % 2 == 0:
-            held, postings = run, _without_surplus_copies(pa.concat_batches(list(own)), k)
-            lists, ids, vectors = postings["list"].to_numpy(), postings["vec_id"].to_numpy(), _matrix(postings["unit"], dimension)
-        elif held == run - 1:
-            for part in slices(own, "unit", _SLICE_BYTES):
-                query_ids, queries = part["vec_id"].to_numpy(), _matrix(part["unit"], dimension)
-                wanted = Ragged.from_binary(part["lists"], np.int64)
-                order, pairs = np.argsort(wanted.values), []
-                for start, end in pairwise(run_offsets(wanted.values[order])):
-                    number, asking = wanted.values[order[start]], wanted.owners[order[start:end]]
-                    members = slice(*np.searchsorted(lists, [number, number + 1]))
-                    pairs += _shortlist(query_ids[asking], queries[asking], ids[members], vectors[members], k)
-                yield _best(pairs, k)
+            held = {run + 1: _Shard(pa.concat_batches(list(own)), dimension, k)}
+        elif run in held:
+            yield from map(held[run].search, slices(own, "unit", _SLICE_BYTES))
 
 
 def _shortlist(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> list[tuple]:
@@ -200,7 +211,7 @@ def _without_surplus_copies(postings: pa.RecordBatch, k: int) -> pa.RecordBatch:
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding")
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), vector.cast("array<double>").alias("embedding"))
+    rows = embeddings.select(F.col("vec_id").cast("long"), vector.cast("array<double>")).toDF("vec_id", "embedding")
     # Spark orders NaN above infinity.
     largest = F.greatest(F.array_max(vector), -F.array_min(vector))
     is_whole = F.size(F.array_compact(vector)) == F.size(vector)

@@ -112,7 +112,8 @@ def pack_documents(
         shard = shard.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         ids = Ragged.from_binary(shard["ids"], dtype)
         rows, starts, lengths = np.array(list(fill_windows(InvertedIndex(ids, bm25), ids.lengths, window))).T
-        pieces = Ragged(ids.values.take(ranges(ids.offsets[rows] + starts, lengths)).astype("<u4"), prefix_sums(lengths))
+        packed = ids.values.take(ranges(ids.offsets[rows] + starts, lengths))
+        pieces = Ragged(packed.astype("<u4"), prefix_sums(lengths))
         return {
             "doc_id": shard["doc_id"].take(rows),
             "start": starts,
@@ -124,7 +125,8 @@ def pack_documents(
         }
 
     drawn = encoded.withColumn("draw", F.xxhash64("doc_id", "ids"))
-    return map_groups(map_slices(drawn, "ids", route, "shard long, doc_id long, ids binary"), ["shard"], pack_shard, _PIECES)
+    routed = map_slices(drawn, "ids", route, "shard long, doc_id long, ids binary")
+    return map_groups(routed, ["shard"], pack_shard, _PIECES)
 
 
 def fill_windows(index: InvertedIndex, lengths: np.ndarray, window: int) -> Iterator[tuple[int, int, int]]:

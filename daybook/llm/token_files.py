@@ -126,4 +126,5 @@ def _write_shard(folder: str, parts: Iterable[tuple[pa.Array, Ragged]]) -> Colum
     for suffix, values in (("offsets", offsets.astype("<u8")), ("docs", doc_ids.fill_null(0).to_numpy().astype("<i8"))):
         with system.open_output_stream(f"{path}/{name}.{suffix}") as file:
             file.write(values)
-    return {"name": [name], "n_documents": [len(doc_ids)], "n_without_id": [doc_ids.null_count], "n_tokens": offsets[-1:]}
+    counts = {"n_documents": [len(doc_ids)], "n_without_id": [doc_ids.null_count], "n_tokens": offsets[-1:]}
+    return {"name": [name], **counts}

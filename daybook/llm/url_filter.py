@@ -77,7 +77,8 @@ def _best_match(urls: DataFrame, n_urls: int, rules: DataFrame) -> Column:
     listed_shapes = F.from_json(F.lit(str([list(shape) for shape in sorted(shapes)])), "array<array<int>>")
 
     def key(shape: Column) -> Column:
-        return F.concat(F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0]), F.left("path", shape[1]))
+        domain = F.call_function("substring_index", F.col("host"), F.lit("."), -shape[0])
+        return F.concat(domain, F.left("path", shape[1]))
 
     keys = F.transform(listed_shapes, key)
     is_rule = BloomCascade.build(rules, urls.select(F.explode(keys).alias("key")), n_urls * len(shapes))

@@ -33,16 +33,16 @@ def brute_force(rows, prior):
         return loss
 
     target, background = model([words for words, own in zip(texts, is_target) if own]), model(texts)
-    return [
-        (row[0], own, len(words) - 1, sum(target(*p, own) - background(*p, 1) for p in pairwise(words)) / (len(words) - 1))
-        for row, own, words in zip(rows, is_target, texts)
-    ]
+    sums = [sum(target(*p, own) - background(*p, 1) for p in pairwise(words)) for own, words in zip(is_target, texts)]
+    sizes = [len(words) - 1 for words in texts]
+    return [(row[0], own, n, total / n) for row, own, n, total in zip(rows, is_target, sizes, sums)]
 
 
 @pytest.mark.parametrize("shard_tokens", [1_000, 10**9])
 def test_scores_equal_those_of_models_held_in_memory(spark, shard_tokens):
     rows = [*ODD_ROWS, *[(100 + n, f"{prose(n, 60)}, Of The {prose(n % 3, 10)}.") for n in range(60)]]
-    found = cross_entropy_difference(documents(spark, rows), F.expr(IS_EVEN), prior=20, shard_tokens=shard_tokens).collect()
+    table = documents(spark, rows)
+    found = cross_entropy_difference(table, F.expr(IS_EVEN), prior=20, shard_tokens=shard_tokens).collect()
     found, expected = (sorted(each, key=lambda row: (str(row[:3]), row[3])) for each in (found, brute_force(rows, 20)))
     assert [row[:3] for row in found] == [row[:3] for row in expected]
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], abs=1e-5)

@@ -32,7 +32,8 @@ def test_the_estimate_is_unbiased_for_any_number_of_bits(bits, shared):
     texts = [numbered(1000 * n + shift, 1000 * n + shift + 200) for n in range(100) for shift in (0, 200 - shared)]
     signatures = minhash.sketch(minhash.sets(pa.array(texts))).signatures
     assert signatures.shape[1] == 4 * bits
-    assert minhash.estimate(signatures[::2], signatures[1::2]).mean() == pytest.approx(shared / (400 - shared), abs=0.02)
+    estimates = minhash.estimate(signatures[::2], signatures[1::2])
+    assert estimates.mean() == pytest.approx(shared / (400 - shared), abs=0.02)
 
 
 @pytest.mark.parametrize("size", [5, 50])
@@ -61,7 +62,8 @@ def test_crowded_buckets_and_large_neighbourhoods_lose_no_link(spark, monkeypatc
 
 def test_one_whole_row_of_each_group_stays(spark):
     long = ODD_ROWS[6][1]
-    rows = [*ODD_ROWS, (20, "ONE\n"), (21, "one two"), (22, edited(long, 1, 500)), (23, edited(long, 2, 2_000)), (5, "one")]
+    rows = [*ODD_ROWS, (20, "ONE\n"), (21, "one two"), (5, "one")]
+    rows += [(22, edited(long, 1, 500)), (23, edited(long, 2, 2_000))]
     rows.remove((9, prose(10, 30)))
     kept = drop_near_duplicates(documents(spark, [*rows, (30, "two texts"), (30, "under one id")]))
     assert kept.columns == ["doc_id", "text", *CLASHING]

@@ -66,7 +66,11 @@ def test_unusable_vectors_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300, 0.0]), (3, [0.0, -1e-300]), (None, [1.0, 1.0])]
     table = embeddings(spark, [*usable, *enumerate(unusable, 10)])
     found = PostingIndex.build(table).search(table, 5, 1.0)
-    assert tuples(found) == [(1, 1, 2, 1.0), (1, 2, 3, 0.0), (2, 1, 1, 1.0), (2, 2, 3, 0.0), (3, 1, 1, 0.0), (3, 2, 2, 0.0)]
+    assert tuples(found) == [
+        *[(1, 1, 2, 1.0), (1, 2, 3, 0.0)],
+        *[(2, 1, 1, 1.0), (2, 2, 3, 0.0)],
+        *[(3, 1, 1, 0.0), (3, 2, 2, 0.0)],
+    ]
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])

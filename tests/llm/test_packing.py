@@ -54,7 +54,7 @@ def test_every_id_lies_in_one_piece_and_sequences_are_full(spark, tokenizer):
 
 
 def test_documents_on_one_topic_share_their_sequences(spark, tokenizer):
-    topics = [("cat ", "dog ", "fish "), ("red ", "blue ", "green "), ("one ", "two ", "six "), ("sun ", "moon ", "star ")]
+    topics = [words.split("|") for words in ("cat |dog |fish ", "red |blue |tan ", "one |two |six ", "sun |moon |sky ")]
     rows = [(n, prose(n, 6, topics[n % 4])) for n in range(120)]
     sequences = groupby(packed(spark, tokenizer, rows, window=64), lambda piece: piece.sequence_id)
     assert sum(len({piece.doc_id % 4 for piece in own}) > 1 for _, own in sequences) <= 3

@@ -32,7 +32,8 @@ def test_verdicts_equal_those_of_trying_every_rule(spark, max_rules_per_pass):
     rng = random.Random(0)
 
     def place():
-        return ".".join(rng.choices(["a", "b", "ab"], k=rng.randint(1, 4))), "/" + "".join(rng.choices("x/", k=rng.randrange(5)))
+        labels, path = rng.choices(["a", "b", "ab"], k=rng.randint(1, 4)), rng.choices("x/", k=rng.randrange(5))
+        return ".".join(labels), "/" + "".join(path)
 
     def decided(host, path):
         fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[0]}") and path.startswith(rule[1])]
