@@ -72,4 +72,5 @@ def _cuts(drawn: Probe, n_tasks: int) -> str:
         return F.when(is_hot, F.to_json(point)).otherwise(F.to_json(F.struct(key.alias(MESSAGE_KEY))))
 
     ordered = drawn.rows.agg(F.sort_array(F.collect_list("_point")).alias("points"))
-    return f"[{ordered.select(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(n_tasks - 1)), cut), ',')).first()[0]}]"
+    (cuts,) = ordered.select(F.transform(F.sequence(F.lit(1), F.lit(n_tasks - 1)), cut)).first()
+    return f"[{','.join(cuts)}]"

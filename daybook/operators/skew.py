@@ -64,7 +64,7 @@ class HotKeys:
 
 
 def semi_join(many: DataFrame, wanted: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
-    """The rows of ``many`` whose key is in ``wanted``: by broadcast if those keys are few, else with hot ones salted."""
+    """The rows of ``many`` whose key is in ``wanted``: by broadcast if those are few, else with hot keys salted."""
     key = F.struct(*on).alias("_wanted")
     keyed, keys = many.select("*", key), wanted.select(key).distinct()
     if keys.count() <= MAX_BROADCAST_ROWS:

@@ -38,8 +38,9 @@ class Folder:
         sizes = {}
         for status in self._fs.listStatus(self._at(prefix)) if self.exists(prefix) else ():
             name = status.getPath().getName()
-            if "=" in name or not name.startswith(("_", ".")):
-                sizes |= self.data_files(f"{prefix}{name}/") if status.isDirectory() else {prefix + name: status.getLen()}
+            if name.startswith(("_", ".")) and "=" not in name:
+                continue
+            sizes |= self.data_files(f"{prefix}{name}/") if status.isDirectory() else {prefix + name: status.getLen()}
         return sizes
 
     def read_text(self, name: str) -> str:

@@ -146,7 +146,8 @@ class DatabaseTable:
 
     def _recording(self, batch: StreamBatch) -> list[str]:
         if not self._stored_columns(self._batches):
-            self._execute(create_statement(self._batches, T.StructType.fromDDL("stream string, batch long"), self.dialect))
+            schema = T.StructType.fromDDL("stream string, batch long")
+            self._execute(create_statement(self._batches, schema, self.dialect))
         return [
             f"""DELETE FROM {_quoted(self._batches)} WHERE "STREAM" = '{batch.stream}'""",
             f"INSERT INTO {_quoted(self._batches)} VALUES ('{batch.stream}', {batch.number})",

@@ -190,11 +190,12 @@ class ParquetTable:
     def _commit(
         self, plan: _Plan, placed: DataFrame, batch: StreamBatch | None = None, keeps_unwritten: bool = False
     ) -> None:
-        """Write the rows, and swap their files for the plan's; with ``keeps_unwritten`` only where there is a new one."""
+        """Write the rows, and swap their files for the plan's; with ``keeps_unwritten``, piece for piece."""
         base = plan.manifest
         schema, load = _widened(base.schema, placed.drop(BUCKET).schema), f"n{base.number + 1}_{uuid.uuid4().hex[:12]}"
         self._require_current(base)
-        placed.write.option("maxRecordsPerFile", 0).parquet(self._folder / f"{_DRAFTS}/{load}", partitionBy=self._layout)
+        one_file_each = placed.write.option("maxRecordsPerFile", 0)
+        one_file_each.parquet(self._folder / f"{_DRAFTS}/{load}", partitionBy=self._layout)
 
         drafts = {}
         for name in self._folder.data_files(f"{_DRAFTS}/{load}/"):
@@ -203,9 +204,9 @@ class ParquetTable:
         if unexpected := sorted(drafts.keys() - plan.pieces):
             raise RuntimeError(f"the load has rows for {unexpected}, whose stored rows it did not take into account")
         fresh = {draft: f"{folder}part-{bucket:05d}-{load}.parquet" for (folder, bucket), draft in drafts.items()}
-        replaced = [name for at, name in plan.files.items() if at in drafts or at[0] in plan.whole or not keeps_unwritten]
+        kept = {piece for piece in plan.files.keys() - drafts.keys() if keeps_unwritten and piece[0] not in plan.whole}
+        retired = {name: f"{_RETIRED}/{name}" for piece, name in plan.files.items() if piece not in kept}
 
-        retired = {name: f"{_RETIRED}/{name}" for name in replaced}
         applied = base.applied | ({batch.stream: batch.number} if batch else {})
         self._publish(base._replace(schema=schema, applied=applied, moves=[*retired.items(), *fresh.items()]))
         self._folder.discard_own(f"{_DRAFTS}/{load}")
@@ -213,7 +214,7 @@ class ParquetTable:
         for name in self._written & retired.keys():
             self._folder.discard_own(retired[name])
         self._written = self._written - retired.keys() | set(fresh.values())
-        _log.info("%s: load %s wrote %d files in place of %d", self._folder.path, load, len(fresh), len(replaced))
+        _log.info("%s: load %s wrote %d files in place of %d", self._folder.path, load, len(fresh), len(retired))
 
     def _publish(self, manifest: _Manifest) -> None:
         """Store a manifest under the number after its own, and swap its files."""

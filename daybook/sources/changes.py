@@ -73,7 +73,8 @@ def read_landed(spark: SparkSession, path: str, kind: PayloadKind, keep_in: str
     schema, is_parsed = change_schema(kind), F.col("change").isNotNull()
     lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
     parsed = lines.where(F.trim("line") != "").withColumn("change", once(read_object(F.col("line"), schema)))
-    rows = parsed.select("change.*", "file", F.when(~is_parsed, F.col("line")).alias("line"), is_parsed.alias("is_parsed"))
+    raw = F.when(~is_parsed, F.col("line")).alias("line")
+    rows = parsed.select("change.*", "file", raw, is_parsed.alias("is_parsed"))
     rows = stored(rows, keep_in, partition_by=["is_parsed"]) if keep_in else rows
     return Landed(rows.where("is_parsed").select(*schema.names), rows.where("NOT is_parsed").select("file", "line"))
 

@@ -48,7 +48,8 @@ def to_warehouse_with_removals(
         dated = control().date(with_audit(spread(batch)))
         own = job.shape(dated.where(fits_table()), clock).withColumn("time_update", F.col("stream_ts"))
         own = own.select(*[f"`{name}`" for name in load.columns], *job.carry)
-        run_together(batch.sparkSession, [lambda: journal.append(own, batch_id), lambda: load.set_aside(dated, batch_id)])
+        steps = [lambda: journal.append(own, batch_id), lambda: load.set_aside(dated, batch_id)]
+        run_together(batch.sparkSession, steps)
         _refresh(load, journal.read(own.schema), journal.read(own.schema, batch_id), batch_id)
 
     return for_each_batch(changes, write)

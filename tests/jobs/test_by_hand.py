@@ -74,7 +74,8 @@ def test_pledges_as_of_date(report):
         change(8, None, recid="R4", op_type="D"),
         change(9, blob("", "H"), recid="R3", scn=201, current_ts="2024-01-17 09:00:00.000000"),
     ]
-    next_close = version(2, commit_scn=200, today="20240117", last_working_day="20240116", valid_from=datetime(2024, 1, 17))
+    days = {"today": "20240117", "last_working_day": "20240116"}
+    next_close = version(2, commit_scn=200, valid_from=datetime(2024, 1, 17), **days)
     assert report(warehouse.pledges_as_of_date, NEW_DAY, collateral=changes, control=[version(), next_close]) == [
         ("R1", 1, "A", Decimal(50), 3, OLD_DAY),
         ("R2", 1, "C", None, 5, OLD_DAY),
@@ -86,8 +87,8 @@ def test_applicable_rate_tier(report):
     balances = {"A": "100", "B": "100.01", "C": "n/a", "D": "5", "E": "9"}
     accounts = [change(n, xml(working_balance=text), recid=name) for n, (name, text) in enumerate(balances.items())]
     tiers, other = xml(cr_basic_rate="1|2|3", cr_limit_amt="50|100|"), xml(cr_basic_rate="9", cr_limit_amt="1")
-    conditions = {"A-20240325": tiers, "A-20240326": other, "A-20240101": other, "B-20240101": tiers, "B-20240230": other}
-    conditions |= {"C-20240101": tiers, "D-20240101": tiers, "E-20240101": other}
+    conditions = {"A-20240325": tiers, "A-20240326": other, "A-20240101": other, "B-20240101": tiers}
+    conditions |= {"B-20240230": other, "C-20240101": tiers, "D-20240101": tiers, "E-20240101": other}
     rates = [change(n, payload, recid=name) for n, (name, payload) in enumerate(conditions.items())]
     rates.append(change(20, tiers, recid="D-20240101", op_type="D"))
     assert report(history.applicable_rate_tier, accounts=accounts, rates=rates) == [
@@ -106,7 +107,8 @@ def test_collateral_cover(report):
         change(3, blob("200", "A", "25"), recid="R2"),
         change(4, blob("500", "A", "100"), recid="R3", op_type="D"),
     ]
-    accounts = [change(1, xml(working_balance="7"), recid="A"), change(2, xml(working_balance="8"), recid="B", op_type="D")]
+    accounts = [change(1, xml(working_balance="7"), recid="A")]
+    accounts.append(change(2, xml(working_balance="8"), recid="B", op_type="D"))
     assert report(history.collateral_cover, accounts=accounts, collateral=collateral) == [
         ("A", 3, 2, Decimal("50.008333"), True, Decimal(7)),
         ("B", 1, 1, Decimal(0), False, None),
@@ -163,7 +165,8 @@ def test_load_reconciliation(report):
     copies = [change(1, None, recid=None, lookup_key="L2")] * 3
     unmatched = [change(2, None, current_ts="2023-12-31 23:59:59.999999")]
     rejected = [change(3, None, recid="x" * 201), change(4, None, recid=None), change(5, None, op_type="U" * 256)]
-    versions = [change(6, None), change(7, None, op_type="D"), change(8, None, scn=100), change(9, None, recid="x" * 200)]
+    versions = [change(6, None), change(7, None, op_type="D"), change(8, None, scn=100)]
+    versions.append(change(9, None, recid="x" * 200))
     assert report(quality.load_reconciliation, accounts=[*copies, *unmatched, *rejected, *versions]) == [
         (ACCOUNTS, 11, 2, 2, 3, 1, 3, 1),
         *[(feed, 0, 0, 0, 0, 0, 0, 0) for feed in (COLLATERAL, ENTRIES, RATES)],
@@ -200,7 +203,8 @@ def test_dictionary_drift(report):
         change(3, "<row><new/></row>", scn=10),
         change(4, "<row><cut/>"),
     ]
-    assert report(quality.dictionary_drift, accounts=accounts, collateral=[change(1, blob("1", "", "", "", "x", ""))]) == [
+    collateral = [change(1, blob("1", "", "", "", "x", ""))]
+    assert report(quality.dictionary_drift, accounts=accounts, collateral=collateral) == [
         (ACCOUNTS, "currency", 1, None, None),
         (ACCOUNTS, "new", 3, 9, 10),
         (COLLATERAL, "5", 1, 101, 101),

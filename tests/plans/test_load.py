@@ -96,10 +96,12 @@ def test_added_fields_are_filled_from_the_stored_change_alone_and_only_once(spar
         return change(pos, f"<row><NAME>n</NAME><RATE>{pos}</RATE></row>", **others)
 
     warehouse(spark, tmp_path).load(feed(spark, rated(1), rated(2, recid="R2")), control(spark), CLOCK)
-    wider, unmatched = warehouse(spark, tmp_path, [Field("NAME"), Field("RATE", "int")]), BatchFolder(spark, tmp_path / "u")
+    wider = warehouse(spark, tmp_path, [Field("NAME"), Field("RATE", "int")])
+    unmatched = BatchFolder(spark, tmp_path / "unmatched")
     retained, later = feed(spark, rated(1), rated(3, scn=102), rated(4, recid="R2", scn=102)), datetime(2024, 5, 1)
     assert [wider.add_fields(retained, unmatched, later) for _ in range(2)] == [["rate"], []]
-    assert tuples(wider.content(), "recid", "name", "rate", "time_update") == [("R1", "n", 1, later), ("R2", "n", None, CLOCK)]
+    rows = tuples(wider.content(), "recid", "name", "rate", "time_update")
+    assert rows == [("R1", "n", 1, later), ("R2", "n", None, CLOCK)]
     assert tuples(unmatched.read()) == [("R2", NEW_DAY)]
 
 
