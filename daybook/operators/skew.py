@@ -4,7 +4,6 @@ Heavy keys are estimated from a probe of fixed size. The estimate only steers th
 every row is processed, and any estimate gives the same result.
 """
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -63,10 +62,8 @@ class HotKeys:
         return F.when(F.xxhash64(key).isin(self._hashes), self._salts).otherwise(1).cast("long")
 
 
-def semi_join(many: DataFrame, wanted: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
-    """The rows of ``many`` whose key is in ``wanted``: by broadcast if those are few, else with hot keys salted."""
-    key = F.struct(*on).alias("_wanted")
-    keyed, keys = many.select("*", key), wanted.select(key).distinct()
-    if keys.count() <= MAX_BROADCAST_ROWS:
-        return keyed.join(F.broadcast(keys), "_wanted", "semi").drop("_wanted")
-    return HotKeys(keyed, "_wanted").join(keyed, keys, "_wanted", spread_by, "semi").drop("_wanted")
+def semi_join(many: DataFrame, wanted: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """The rows of ``many`` whose key is in ``wanted``: by broadcast if that is small, else with hot keys salted."""
+    if wanted.count() <= MAX_BROADCAST_ROWS:
+        return many.join(F.broadcast(wanted.select(on)), on, "semi")
+    return HotKeys(many, on).join(many, wanted.select(on).distinct(), on, spread_by, "semi")

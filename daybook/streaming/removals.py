@@ -8,7 +8,7 @@ that the batch affects are derived from the journal again. Nothing is decoded tw
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -50,29 +50,47 @@ def to_warehouse_with_removals(
         own = own.select(*[f"`{name}`" for name in load.columns], *job.carry)
         steps = [lambda: journal.append(own, batch_id), lambda: load.set_aside(dated, batch_id)]
         run_together(batch.sparkSession, steps)
-        _refresh(load, journal.read(own.schema), journal.read(own.schema, batch_id), batch_id)
+        _refresh(load, journal.read(), journal.read(batch_id), batch_id)
 
     return for_each_batch(changes, write)
 
 
 def _refresh(load: WarehouseLoad, journal: DataFrame, fresh: DataFrame, batch_id: StreamBatch) -> None:
+    """Replace the rows of every record and date that has a fresh change, or the change after one."""
     repeating = [field.column for field in load.job.fields if field.level is not Level.SV]
-    of_change = [f"`{name}`" for name in fresh.drop(*repeating, *POSITION_COLUMNS, "origin").columns]
-    known = semi_join(journal, fresh, ["recid"], spread_by="pos")
-
-    with cached(known.select(*of_change).dropDuplicates(["pos"])) as versions:
-        following = neighbour(F.struct(*of_change), forward=True)
-        paired = History(versions, ["recid"], CHANGE_ORDER).annotate(versions, _next=following)
-        with cached(paired.select("pos", "_next").dropna(subset="_next")) as successors:
-            overtaken = successors.join(fresh.select("pos").distinct(), "pos").select("_next.*")
-            affected = fresh.select(*_RECORD_DAY).union(overtaken.select(*_RECORD_DAY))
-
-            had = known.where(F.col("origin") == Origin.PRESENT.value).select("pos", "v_m", "v_s").distinct()
-            tombstones = had.join(successors, "pos").select("_next.*", "v_m", "v_s", F.lit(DELETE).alias("flag_status"))
-            yielded = semi_join(known.unionByName(tombstones, allowMissingColumns=True), affected, _RECORD_DAY, "pos")
-            # A tombstone has no origin, so a change's own row at the same position wins.
-            with cached(newest(yielded, load.key, [*CHANGE_ORDER, "origin"]).drop("origin")) as rows:
-                load.table.merge(rows, _replace_record_days, by="recid", batch=batch_id)
+    of_position = [*POSITION_COLUMNS, "origin", *repeating]
+    known = semi_join(journal, fresh, "recid", spread_by="pos").withColumn("_is_due", F.lit(False))
+    # A copy of a change may come in a later batch. The first entry stands.
+    change = F.min_by(_struct(fresh.drop(*of_position, "pos").columns), F.struct("stream_ts", "banking_date"))
+    by_change = known.unionByName(fresh.withColumn("_is_due", F.lit(True))).groupBy("pos").agg(
+        change.alias("_change"), F.collect_set(_struct(of_position)).alias("_own"), F.max("_is_due").alias("_is_due")
+    )
+    with cached(by_change.select("*", "_change.*").drop("_change")) as changes:
+        # A tombstone has no origin, so a change's own row at the same position wins.
+        winners = newest(_yielded(changes), load.key, [*CHANGE_ORDER, "origin"], _any_due=F.max("_is_due"))
+        due = winners.withColumn("_is_due", F.max("_any_due").over(Window.partitionBy(*_RECORD_DAY))).where("_is_due")
+        with cached(due.drop("_is_due", "_any_due", "origin")) as rows:
+            load.table.merge(rows, _replace_record_days, by="recid", batch=batch_id)
+
+
+def _yielded(changes: DataFrame) -> DataFrame:
+    """Each change's own rows, and a tombstone at every position of the change before it."""
+    row_type = changes.schema["_own"].dataType.elementType
+
+    def tombstone(row: Column) -> Column:
+        blanks = [F.lit(None)] * (len(row_type) - len(POSITION_COLUMNS))
+        return F.struct(row.v_m, row.v_s, F.lit(DELETE), *blanks).cast(row_type)
+
+    present = F.filter("_own", lambda row: row.origin == Origin.PRESENT.value)
+    legacy = F.struct(F.transform(present, tombstone).alias("tombstones"), "_is_due")
+    paired = History(changes, ["recid"], CHANGE_ORDER).annotate(changes, _before=neighbour(legacy))
+    rows = F.flatten(F.array_compact(F.array("_own", "_before.tombstones")))
+    is_due = F.greatest("_is_due", "_before._is_due")
+    return paired.withColumn("_is_due", is_due).select("*", F.inline_outer(rows)).drop("_own", "_before")
+
+
+def _struct(names: list[str]) -> Column:
+    return F.struct(*[f"`{name}`" for name in names])
 
 
 def _replace_record_days(rivals: DataFrame) -> DataFrame:

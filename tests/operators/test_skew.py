@@ -88,6 +88,14 @@ def test_a_join_on_a_hot_key_is_spread_and_loses_no_row(spark):
     assert placed.task.value_counts().max() < 240_000 / 4 == len(placed) / 4
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_a_semi_join_keeps_the_same_rows_with_and_without_a_broadcast(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    wanted = frame(spark, [("hot",), ("hot",), ("7",), ("unknown",)], "rowkey string")
+    kept = skew.semi_join(skewed_changes(spark, "id", "id"), wanted, "rowkey", spread_by="pos")
+    assert dict(kept.groupBy("rowkey").count().collect()) == {"hot": 80_000, "7": 32}
+
+
 def test_topic_partitions_follow_from_the_key_and_sequence_numbers_have_no_gaps(spark):
     changes = skewed_changes(spark, "id", "id")
     numbered = number_in_partitions(changes, changes, partitions=5).toPandas().sort_values("commit_scn")
