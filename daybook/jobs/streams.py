@@ -118,8 +118,7 @@ def stream_rekeyed_sink(spark: SparkSession, folder: str, partitions: int = TOPI
     replay, log = _replay(bank.feed(ACCOUNTS)), KeyedLog(spark, new_folder(spark, "log"), partitions)
     _run_with_restart(replay, writers.to_sink(replay.stream, job, bank.control, log))
     place = ["batch_no", "partition_no", "sink_offset"]
-    rows = log.read(job.rows(bank.feed(ACCOUNTS), bank.control()).schema)
-    return rows.select("pos", "rowkey", "recid", "commit_scn", *job.columns, "banking_date", *place)
+    return log.read().select("pos", "rowkey", "recid", "commit_scn", *job.columns, "banking_date", *place)
 
 
 def stream_blob_record(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +186,7 @@ def stream_control_refresh(spark: SparkSession, folder: str) -> DataFrame:
     is_early = F.col("valid_from") < zoneless(CHANGEOVER)
 
     def read_control() -> Control:
-        return Control(published.read(versions.schema).withColumn("phase", F.lit(len(published.batch_ids()))))
+        return Control(published.read().withColumn("phase", F.lit(len(published.batch_ids()))))
 
     with replay.running(writers.to_sink(replay.stream, job, read_control, sink)) as deliver:
         for phase, is_due in enumerate((is_early, ~is_early), 1):

@@ -40,12 +40,12 @@ class Control:
 
     def current(self) -> DataFrame:
         """Each key's last version, with the number of its versions as ``n_versions``."""
-        return newest(self.versions, [self.key], VERSION_ORDER, n_versions=F.count("*"))
+        return newest(self._compact, [self.key], VERSION_ORDER, n_versions=F.count("*"))
 
     def periods(self) -> DataFrame:
         """Every version with ``valid_until``, when the next one took over; null for the last."""
         by_key = Window.partitionBy(self.key).orderBy(*VERSION_ORDER)
-        return self.versions.withColumn("valid_until", F.lead("valid_from").over(by_key))
+        return self._compact.withColumn("valid_until", F.lead("valid_from").over(by_key))
 
     def date(self, changes: DataFrame, keep_unmatched: bool = False) -> DataFrame:
         """Give audited changes their ``control`` row and their ``banking_date``.
@@ -76,10 +76,20 @@ class Control:
         just_before = F.try_subtract("commit_scn", F.lit(1))
         return self._closes.join(changes, F.col("lookup_key"), just_before, _spread(changes.columns))
 
+    @cached_property
+    def _size(self) -> int:
+        """The number of versions, counted no further than just past the broadcast limit."""
+        return self.versions.coalesce(1).limit(self.broadcast_limit + 1).count()
+
+    @cached_property
+    def _compact(self) -> DataFrame:
+        """A table that is small enough to broadcast is small enough for one task, which saves all its shuffles."""
+        return self.versions.coalesce(1) if self._size <= self.broadcast_limit else self.versions
+
     @cached_property
     def _current(self) -> Lookup:
         rows = self.current().select(F.col(self.key).alias(KEY), self._row())
-        return Lookup(rows, self.versions.count(), self.broadcast_limit)
+        return Lookup(rows, self._size, self.broadcast_limit)
 
     @cached_property
     def _in_force(self) -> PeriodLookup:
@@ -89,7 +99,7 @@ class Control:
 
     @cached_property
     def _closes(self) -> PeriodLookup:
-        completed = self.versions.where(F.col("is_cob_completed") & F.col("commit_scn").isNotNull())
+        completed = self._compact.where(F.col("is_cob_completed") & F.col("commit_scn").isNotNull())
         by_commit = Window.partitionBy(self.key).orderBy("commit_scn", *VERSION_ORDER)
         bounds = F.col("commit_scn").alias(START), F.lead("commit_scn").over(by_commit).alias(END)
         periods = completed.select(F.col(self.key).alias(KEY), *bounds, self._row())

@@ -1,5 +1,7 @@
 """Re-key changes by their message key, after the control join keyed them by company."""
 
+import json
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +11,6 @@ from pyspark.sql import types as T
 from daybook.functions.arrays import count_below
 from daybook.operators.envelope import CHANGE_ORDER
 from daybook.operators.history import History, row_count
-from daybook.operators.skew import Probe, probe
 from daybook.runtime.session import shuffle_partitions
 
 MESSAGE_KEY = "rowkey"
@@ -19,6 +20,9 @@ TOPIC_PARTITIONS = 3
 
 # Re-keyed changes may be decoded next. Spark would size their tasks by bytes, and make too few for that.
 _MIN_TASK_ROWS = 1_500
+# The cuts between tasks are estimated from so many keys. Any estimate gives the same order.
+_PROBES_PER_TASK = 200
+_MAX_PROBES = 400_000
 
 
 def key_by_rowkey(rows: DataFrame, source: DataFrame, order: Sequence[str] = CHANGE_ORDER) -> DataFrame:
@@ -30,13 +34,12 @@ def key_by_rowkey(rows: DataFrame, source: DataFrame, order: Sequence[str] = CHA
     order = [MESSAGE_KEY, *[name for name in order if name in rows.columns]]
     # The input split tells copies of one change apart, should those alone outgrow a task.
     point = F.struct(*order, F.spark_partition_id().alias("split")).alias("_point")
-    n_rows, points = source.count(), source.select(point)
-    drawn = probe(points, n_rows)
-    n_tasks = min(n_rows // _MIN_TASK_ROWS + 1, shuffle_partitions(rows.sparkSession)) if drawn else 1
-    cuts = F.from_json(F.lit(_cuts(drawn, n_tasks) if n_tasks > 1 else "[]"), T.ArrayType(points.schema[0].dataType))
-    task = count_below(F.sort_array(cuts), n_tasks - 1, F.col("_point"))
+    points = source.select(point)
+    cuts = _cuts(points)
+    listed = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), T.ArrayType(points.schema[0].dataType)))
+    task = count_below(listed, len(cuts), F.col("_point")) if cuts else F.lit(0)
     numbered = rows.select("*", point).withColumn("_task", task).drop("_point")
-    return numbered.repartitionById(n_tasks, "_task").drop("_task").sortWithinPartitions(*order)
+    return numbered.repartitionById(len(cuts) + 1, "_task").drop("_task").sortWithinPartitions(*order)
 
 
 def in_topic_partitions(rows: DataFrame, partitions: int = TOPIC_PARTITIONS, key: str = MESSAGE_KEY) -> DataFrame:
@@ -60,17 +63,20 @@ def _partition_no(key: str, partitions: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
 
 
-def _cuts(drawn: Probe, n_tasks: int) -> str:
-    """Evenly spaced points of the probe, as JSON. A point whose key is not hot moves to before that key."""
-    points = F.col("points")
+def _cuts(points: DataFrame) -> list[dict]:
+    """Evenly spaced ones of a probe of the points. A cut moves to before its key, unless that fills half a task."""
+    n_rows = points.count()
+    n_tasks = min(n_rows // _MIN_TASK_ROWS + 1, shuffle_partitions(points.sparkSession))
+    if n_tasks == 1:
+        return []
+    drawn = points.sample(min(_PROBES_PER_TASK * n_tasks, _MAX_PROBES) / n_rows, seed=0)
+    texts = drawn.select(F.to_json("_point", {"ignoreNullFields": "false"})).collect()
+    probes = sorted((json.loads(text) for (text,) in texts), key=_nulls_first)
+    sizes = Counter(probe[MESSAGE_KEY] for probe in probes)
+    spaced = [probes[len(probes) * number // n_tasks] for number in range(1, n_tasks)]
+    hot = {key for key, size in sizes.items() if 2 * size * n_tasks > len(probes)}
+    return [cut if cut[MESSAGE_KEY] in hot else {MESSAGE_KEY: cut[MESSAGE_KEY]} for cut in spaced]
 
-    def cut(number: Column) -> Column:
-        at = F.floor(F.size(points) * (number / n_tasks)).cast("int")
-        before, point, after = (F.get(points, at + shift) for shift in (-drawn.step, 0, drawn.step))
-        key = point[MESSAGE_KEY]
-        is_hot = key.eqNullSafe(before[MESSAGE_KEY]) | key.eqNullSafe(after[MESSAGE_KEY])
-        return F.when(is_hot, F.to_json(point)).otherwise(F.to_json(F.struct(key.alias(MESSAGE_KEY))))
 
-    ordered = drawn.rows.agg(F.sort_array(F.collect_list("_point")).alias("points"))
-    (cuts,) = ordered.select(F.transform(F.sequence(F.lit(1), F.lit(n_tasks - 1)), cut)).first()
-    return f"[{','.join(cuts)}]"
+def _nulls_first(value: object) -> tuple:
+    return value is not None, tuple(map(_nulls_first, value.values())) if isinstance(value, dict) else value

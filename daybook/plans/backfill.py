@@ -69,6 +69,4 @@ def _recorded(steps: Folder) -> set[str]:
 
 
 def _record(steps: Folder, items: list[str]) -> None:
-    name = uuid.uuid4().hex
-    steps.write_text(f"{name}.draft", json.dumps(items))
-    steps.publish(f"{name}.draft", f"{name}.json")
+    steps.publish_text(f"{uuid.uuid4().hex}.json", json.dumps(items))

@@ -43,7 +43,7 @@ from daybook.operators.projection import Functions, position_reading, record_tex
 from daybook.operators.records import SEGMENT_NO, Record, SegmentList
 from daybook.operators.rekey import key_by_rowkey
 from daybook.runtime.workspace import stored
-from daybook.sources.changes import spread
+from daybook.sources.changes import has_few_splits
 
 # Marks the extra member of a position row that holds a field's plain value, for free SQL.
 _AS_READ = "_as_read"
@@ -121,14 +121,14 @@ class Job:
         """The sink rows of a batch, with each ``rowkey``'s rows together and in change order.
 
         The shuffle stands where the data is smallest: before the explode, or else after the payload is decoded.
+        Changes in too few splits for all cores are shuffled first too, which spreads their decoding.
         """
         audited = with_audit(changes)
-        if self.is_exploded:
+        if self.is_exploded or has_few_splits(changes):
             return self.shape(key_by_rowkey(control.date(audited), audited), clock)
         # The change order is kept under a name of its own, because a field may be called ``pos``.
         order = F.struct(*[name for name in CHANGE_ORDER if name in audited.columns])
-        dated = control.date(with_audit(spread(changes))).withColumn(_ORDER, order)
-        rows = self._ordered.shape(dated, clock)
+        rows = self._ordered.shape(control.date(audited).withColumn(_ORDER, order), clock)
         return key_by_rowkey(rows, audited.withColumn(_ORDER, order), order=[_ORDER]).drop(_ORDER)
 
     def run(self, changes: DataFrame, control: Control, target: str, clock: datetime | None = None) -> DataFrame:

@@ -18,12 +18,13 @@ from daybook.operators.envelope import CHANGE_ORDER, is_delete, with_audit
 from daybook.operators.newest import newest
 from daybook.operators.positions import LIVE
 from daybook.plans.job import Job
+from daybook.runtime.session import cores
 from daybook.runtime.threads import run_together
 from daybook.runtime.workspace import cached, new_folder, stored
 from daybook.sinks.batches import BatchFolder, BatchId, StreamBatch
 from daybook.sinks.database import WIDTH, DatabaseTable
 from daybook.sinks.table import BUCKET, ParquetTable
-from daybook.sources.changes import spread
+from daybook.sources.changes import has_few_splits, spread
 
 
 @dataclass
@@ -87,9 +88,10 @@ class WarehouseLoad:
 
         A stream's batch that the table has applied is not applied again, as it might get other dates by now.
         """
-        dated = control.date(with_audit(spread(changes)), keep_unmatched=True)
+        dated = control.date(with_audit(changes), keep_unmatched=True)
         batch = batch_id if isinstance(batch_id, StreamBatch) else None
-        steps = [lambda: self.upsert(dated, clock, batch), lambda: self.set_aside(dated, batch_id)]
+        to_decode = dated.repartition(cores(changes.sparkSession)) if has_few_splits(changes) else dated
+        steps = [lambda: self.upsert(to_decode, clock, batch, touched=dated), lambda: self.set_aside(dated, batch_id)]
         # Each pass over a stored feed reads only its own columns, whereas a stream's batch would be read whole.
         with cached(dated) if batch else nullcontext():
             run_together(changes.sparkSession, steps)
@@ -135,13 +137,23 @@ class WarehouseLoad:
         ]
         run_together(changes.sparkSession, steps)
 
-    def upsert(self, dated: DataFrame, clock: datetime | None = None, batch: StreamBatch | None = None) -> None:
-        """Store the dated changes that fit the table, unless they are a ``batch`` that it has applied."""
+    def upsert(
+        self,
+        dated: DataFrame,
+        clock: datetime | None = None,
+        batch: StreamBatch | None = None,
+        touched: DataFrame | None = None,
+    ) -> None:
+        """Store the dated changes that fit the table, unless they are a ``batch`` that it has applied.
+
+        ``touched`` may give the same changes in a form whose envelope is cheaper to read.
+        """
         if batch and self.table.has_applied(batch):
             return
         earlier = self.table.read() if self.flag_removed and self.table.exists() else None
         rows = self._table_rows(dated, clock, earlier)
-        self.table.upsert(rows, self.key, self.order, touched=dated.where(fits_table()), batch=batch)
+        touched = (dated if touched is None else touched).where(fits_table())
+        self.table.upsert(rows, self.key, self.order, touched, batch)
 
     def set_aside(self, dated: DataFrame, batch_id: BatchId | None = None) -> None:
         """Keep the dated changes that do not fit the table. They are decoded only if a text field has a width."""

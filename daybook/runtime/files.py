@@ -1,5 +1,7 @@
 """The few file operations that DataFrame writers lack, on whichever file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -68,6 +70,13 @@ class Folder:
         if self.exists(name) or not self._fs.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"cannot publish {self / draft} as {self / name}")
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Write a new small UTF-8 file so that no reader ever sees part of it."""
+        draft = f"_{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        self.make(name.rpartition("/")[0])
+        self.publish(draft, name)
+
     def discard_own(self, name: str) -> None:
         """Remove something that the caller itself wrote, under a name it made up, earlier in this run."""
         self._fs.delete(self._at(name), True)

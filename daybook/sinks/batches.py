@@ -1,5 +1,6 @@
 """An append-only Parquet folder that takes each batch exactly once."""
 
+import json
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -8,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from daybook.runtime.files import Folder
+from daybook.sources.schemas import widened
 
 _PREFIX = "batch="
-_STREAMS = "_streams"
+_STREAMS, _SCHEMAS = "_streams", "_schemas"
 
 
 class StreamBatch(NamedTuple):
@@ -35,27 +37,39 @@ class BatchFolder:
         self._spark = spark
         self._folder = Folder(spark, path)
 
-    def append(self, rows: DataFrame, batch_id: BatchId, partition_by: Sequence[str] | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: BatchId, partition_by: Sequence[str] = ()) -> None:
         """Add a batch, unless one of that id is already there."""
         name = self._name(batch_id)
         if not self._folder.exists(name):
+            self._widen(rows.drop(*partition_by).schema)
             draft = f"_drafts/{uuid.uuid4().hex}"
-            rows.write.parquet(self._folder / draft, partitionBy=partition_by)
+            rows.write.parquet(self._folder / draft, partitionBy=list(partition_by) or None)
             self._folder.publish(draft, name)
 
     def batch_ids(self) -> list[str]:
         """The ids of the batches that are there, as text."""
         return [name.removeprefix(_PREFIX) for name in self._folder.names() if name.startswith(_PREFIX)]
 
-    def read(self, schema: T.StructType | None = None, batch_id: BatchId | None = None) -> DataFrame:
-        """All batches as one table, or one of them. Columns that only later batches have are null in earlier rows.
-
-        Without a ``schema`` the footer of every file is read to find it.
-        """
-        reader = self._spark.read.option("recursiveFileLookup", "true")
-        reader = reader.schema(schema) if schema else reader.option("mergeSchema", "true")
+    def read(self, batch_id: BatchId | None = None) -> DataFrame:
+        """All batches as one table, or one of them. Columns that only later batches have are null in earlier rows."""
+        version, schema = self._schema()
+        if not version:
+            raise FileNotFoundError(f"no batch has been added to {self._folder.path}")
+        reader = self._spark.read.schema(schema).option("recursiveFileLookup", "true")
         return reader.parquet(self._folder.path if batch_id is None else self._folder / self._name(batch_id))
 
+    def _schema(self) -> tuple[int, T.StructType]:
+        """The columns of all batches so far. They are kept with the folder, so that no file is opened to find them."""
+        names = self._folder.names(_SCHEMAS)
+        if not names:
+            return 0, T.StructType()
+        return len(names), T.StructType.fromJson(json.loads(self._folder.read_text(f"{_SCHEMAS}/{names[-1]}")))
+
+    def _widen(self, incoming: T.StructType) -> None:
+        version, known = self._schema()
+        if len(schema := widened(known, incoming)) > len(known):
+            self._folder.publish_text(f"{_SCHEMAS}/{version:06d}.json", schema.json())
+
     def _name(self, batch_id: BatchId) -> str:
         if not isinstance(batch_id, StreamBatch):
             return f"{_PREFIX}{batch_id}"

@@ -40,6 +40,7 @@ class SqlDialect:
     Attributes:
         text: The text type, with a place for its length.
         text_length: The width of text columns whose field declares none.
+        widest_text: The greatest length that the text type takes, if it has one.
         long: The type of a 64-bit number.
         loose_text: The database ignores trailing spaces in comparisons and measures text in UTF-16
             units. Text keys are then stored with their length, which keeps the key and its limit exact.
@@ -49,6 +50,7 @@ class SqlDialect:
 
     text: str = "VARCHAR({})"
     text_length: int = 4000
+    widest_text: int | None = None
     long: str = "BIGINT"
     loose_text: bool = False
     update_where: bool = False
@@ -56,7 +58,7 @@ class SqlDialect:
 
 
 DIALECTS = {
-    "derby": SqlDialect(loose_text=True, sends_clobs=True),
+    "derby": SqlDialect(widest_text=32_672, loose_text=True, sends_clobs=True),
     "oracle": SqlDialect(text="VARCHAR2({} CHAR)", long="NUMBER(19)", update_where=True),
 }
 
@@ -273,7 +275,8 @@ def _column_type(field: T.StructField, dialect: SqlDialect) -> str:
     match field.dataType:
         case T.StringType():
             length = MAX_LENGTHS.get(field.name) or field.metadata.get(WIDTH, dialect.text_length)
-            return dialect.text.format(2 * length if dialect.loose_text else length)
+            units = 2 * length if dialect.loose_text else length
+            return dialect.text.format(max(length, min(units, dialect.widest_text or units)))
         case T.LongType():
             return dialect.long
         case T.DecimalType(precision=precision, scale=scale):

@@ -1,10 +1,7 @@
 """An append-only log in Parquet, partitioned by message key as a topic is."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from daybook.operators.joins import KEY, Lookup
 from daybook.operators.rekey import PARTITION_NO, TOPIC_PARTITIONS, in_topic_partitions
@@ -30,15 +27,14 @@ class KeyedLog:
         """Add a batch of rows that are in key order, unless it is already there."""
         dealt = in_topic_partitions(rows, self._partitions)
         if not self._folder.exists(_PARTITION_COUNT):
-            self._folder.write_text(draft := f"_{uuid.uuid4().hex}", str(self._partitions))
-            self._folder.publish(draft, _PARTITION_COUNT)
+            self._folder.publish_text(_PARTITION_COUNT, str(self._partitions))
         if (count := int(self._folder.read_text(_PARTITION_COUNT))) != self._partitions:
             raise ValueError(f"the log at {self._folder.path} has {count} partitions, not {self._partitions}")
         self._batches.append(dealt, batch_id, partition_by=[PARTITION_NO])
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """All rows, with their ``batch_no``, ``partition_no`` and ``sink_offset``: their place there, from 0."""
-        written = self._batches.read(schema)
+        written = self._batches.read()
         rows = written.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
         place = rf"batch=(\d+)/{PARTITION_NO}=(\d+)/[^/]*$"
         files = rows.groupBy(F.col("_file").alias(KEY)).agg(F.count("*").alias("_size")).withColumns(

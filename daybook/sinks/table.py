@@ -18,6 +18,7 @@ from daybook.operators.newest import newest
 from daybook.runtime.files import Folder
 from daybook.sinks.batches import StreamBatch
 from daybook.sources.literals import literal_rows
+from daybook.sources.schemas import widened
 
 IS_STORED = "_is_stored"
 BUCKET = "_bucket"
@@ -93,8 +94,9 @@ class ParquetTable:
         manifest = self._manifest()
         if not manifest.number:
             raise FileNotFoundError(f"there is no table at {self._folder.path}")
-        folders = manifest.buckets.keys()
-        return self._read(manifest, folders if partitions is None else folders & map(self._folder_of, partitions))
+        folders = manifest.buckets.keys() & {"", *[f"{name}/" for name in self._folder.names()]}
+        wanted = folders if partitions is None else map(self._folder_of, partitions)
+        return self._read(manifest, folders.intersection(wanted))
 
     def upsert(
         self,
@@ -192,7 +194,7 @@ class ParquetTable:
     ) -> None:
         """Write the rows, and swap their files for the plan's; with ``keeps_unwritten``, piece for piece."""
         base = plan.manifest
-        schema, load = _widened(base.schema, placed.drop(BUCKET).schema), f"n{base.number + 1}_{uuid.uuid4().hex[:12]}"
+        schema, load = widened(base.schema, placed.drop(BUCKET).schema), f"n{base.number + 1}_{uuid.uuid4().hex[:12]}"
         self._require_current(base)
         one_file_each = placed.write.option("maxRecordsPerFile", 0)
         one_file_each.parquet(self._folder / f"{_DRAFTS}/{load}", partitionBy=self._layout)
@@ -219,10 +221,9 @@ class ParquetTable:
     def _publish(self, manifest: _Manifest) -> None:
         """Store a manifest under the number after its own, and swap its files."""
         self._require_current(manifest)
-        draft, previous = f"{_MANIFESTS}/{uuid.uuid4().hex}.draft", _manifest_file(manifest.number)
+        previous = _manifest_file(manifest.number)
         content = manifest._replace(number=manifest.number + 1, schema=manifest.schema.jsonValue())
-        self._folder.write_text(draft, json.dumps(content._asdict()))
-        self._folder.publish(draft, _manifest_file(content.number))
+        self._folder.publish_text(_manifest_file(content.number), json.dumps(content._asdict()))
         self._written.add(_manifest_file(content.number))
         self._swap(manifest)
         if previous in self._written:
@@ -290,11 +291,3 @@ def _split(held: DataFrame, keys: DataFrame, n_keys: int) -> tuple[DataFrame, Da
     hashes = F.broadcast(keys.select(key_hash.alias("_hash")).distinct())
     is_touched = key_hash == F.col("_hash")
     return held.join(hashes, is_touched, "left_semi"), held.join(hashes, is_touched, "left_anti")
-
-
-def _widened(stored: T.StructType, incoming: T.StructType) -> T.StructType:
-    """All columns of either schema. A column cannot change its type, as untouched files keep the old one."""
-    for field in incoming:
-        if field.name in stored.names and stored[field.name].dataType.simpleString() != field.dataType.simpleString():
-            raise ValueError(f"column {field.name} is stored as {stored[field.name].dataType.simpleString()}")
-    return T.StructType([*incoming, *[field for field in stored if field.name not in incoming.names]])

@@ -40,3 +40,11 @@ def change_schema(kind: PayloadKind) -> T.StructType:
     payload_type = T.StringType() if kind is PayloadKind.TEXT else T.BinaryType()
     envelope = [T.StructField(name, T.StringType()) for name in ENVELOPE]
     return T.StructType([*envelope, T.StructField(PAYLOAD, payload_type)])
+
+
+def widened(stored: T.StructType, incoming: T.StructType) -> T.StructType:
+    """All columns of either schema. A column cannot change its type, as the files already written keep the old one."""
+    for field in incoming:
+        if field.name in stored.names and stored[field.name].dataType.simpleString() != field.dataType.simpleString():
+            raise ValueError(f"column {field.name} is stored as {stored[field.name].dataType.simpleString()}")
+    return T.StructType([*incoming, *[field for field in stored if field.name not in incoming.names]])

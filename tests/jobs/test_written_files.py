@@ -56,7 +56,8 @@ def skewed(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("level", [None, Level.SV, Level.VM], ids=["topic", "single", "exploded"])
-def test_files_in_name_order_hold_a_hot_key_in_change_order(spark, skewed, tmp_path, level):
+def test_files_in_name_order_hold_a_hot_key_in_change_order(spark, skewed, tmp_path, monkeypatch, level):
+    monkeypatch.setattr("daybook.sources.changes.cores", lambda _: 1)
     if level:
         job = Job(XmlRecord(DICTIONARY), [Field("RATE", level=level)], carry=["pos"])
         written = job.run(skewed.feed("account_changes"), skewed.control(), str(tmp_path / "sink"))

@@ -82,13 +82,13 @@ def test_a_streams_batch_is_applied_once_even_if_it_would_get_another_date(spark
 
 
 def test_text_that_is_too_long_for_the_database_is_rejected_with_its_reason(spark, tmp_path):
-    fields = [Field("NAME"), Field("RATE", max_length=9_000), Field("FEE", "int")]
-    rates = [change(n, f"<row><RATE>{'😀' * n}</RATE></row>", recid=str(n)) for n in (9_000, 9_001)]
+    fields = [Field("NAME"), Field("RATE", max_length=20_000), Field("FEE", "int")]
+    rates = [change(n, f"<row><RATE>😀{'é' * (n - 1)}</RATE></row>", recid=str(n)) for n in (20_000, 20_001)]
     with embedded_database(spark) as url:
         load = warehouse(spark, tmp_path, fields, DatabaseTable(spark, url, "notes"))
         load.load(feed(spark, named(1, "short"), named(2, "x" * 20_000), *rates), control(spark))
-        assert tuples(load.content(), "recid", "name", "rate") == [("9000", None, "😀" * 9_000), ("R1", "short", None)]
-    assert tuples(load.rejects.read(), "recid", "reasons") == [("9001", "RATE_TOO_LONG"), ("R1", "NAME_TOO_LONG")]
+        assert tuples(load.content(), "name", "rate") == [(None, "😀" + "é" * 19_999), ("short", None)]
+    assert tuples(load.rejects.read(), "recid", "reasons") == [("20001", "RATE_TOO_LONG"), ("R1", "NAME_TOO_LONG")]
 
 
 def test_added_fields_are_filled_from_the_stored_change_alone_and_only_once(spark, tmp_path):

@@ -135,6 +135,13 @@ def test_a_load_never_replaces_a_partition_that_it_has_not_read(spark, tmp_path)
     assert tuples(table.read()) == [("a", 1, MONDAY)]
 
 
+def test_rebuilding_a_date_that_never_had_rows_leaves_the_table_readable(spark, tmp_path):
+    table = ParquetTable(spark, tmp_path)
+    upsert(table, rows_of(spark, ("a", 1, MONDAY)))
+    table.rebuild(TUESDAY, rows_of(spark), ["id", "banking_date"], ["scn"])
+    assert tuples(table.read()) == [("a", 1, MONDAY)]
+
+
 def test_a_column_cannot_change_its_type(spark, tmp_path):
     table = ParquetTable(spark, tmp_path)
     upsert(table, rows_of(spark, ("a", 1, MONDAY)))
