@@ -5,12 +5,13 @@
    whose components are *neighbourhoods*: no link leaves one.
 3. The texts of a neighbourhood meet once, and links are confirmed on the full sets.
 
-Two things can be too large for a task, and both have an exact way round. The members of a *crowded*
+Two things can be too large for a task, and both are handled exactly. The members of a *crowded*
 bucket are connected by prefix filtering instead, which parts documents that only share boilerplate. A
 large neighbourhood is cut into blocks that all hold its most central text; what links to that is its
 core, and only the rest is then compared with all blocks.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -25,10 +26,13 @@ from daybook.llm.sampling import join_facts
 from daybook.llm.tasks import Columns, ids_and_texts, map_batches, map_groups, map_slices, sum_by_slot, valid_text
 from daybook.operators.graph import connected_components
 from daybook.operators.skew import HotKeys
+from daybook.runtime.session import shuffle_partitions
 from daybook.runtime.workspace import new_folder, stored
 
 MAX_BUCKET_SIZE = 256
 MAX_BLOCK_SHINGLES = 500_000
+# Blocks are made smaller where that keeps all tasks busy, but not smaller than this.
+_MIN_BLOCK_SHINGLES = 30_000
 # Comparing a document costs about as much as this many further shingles, which also bounds a block's rows.
 _DOCUMENT_OVERHEAD = 256
 _FREQUENCY_SLOTS = 1 << 20
@@ -69,6 +73,7 @@ class _Deduplication:
         self._texts = texts.where(F.col("doc_id").isNotNull()).withColumn("text_hash", F.xxhash64("text"))
         self._minhash, self._max_bucket_size, self._max_block_shingles = minhash, max_bucket_size, max_block_shingles
         self._folder, self._steps = new_folder(texts.sparkSession, "duplicates"), count()
+        self._n_tasks = shuffle_partitions(texts.sparkSession)
 
     def components(self) -> DataFrame:
         sketches = self._store(self._sketches())
@@ -165,9 +170,10 @@ class _Deduplication:
     def _confirm(self, members: DataFrame) -> DataFrame:
         """Label the members of all neighbourhoods by their confirmed links."""
         pivot = F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("pivot")
-        large = members.groupBy("neighbourhood").agg(pivot, self._blocks(F.sum("weight")).alias("n_blocks"))
-        large = self._store(large.where("n_blocks > 1"))
-        placed = self._with_texts(self._attach(members, large, "neighbourhood", "left"), members.count())
+        n_members, weight = members.agg(F.count("*"), F.sum("weight")).first()
+        n_blocks = self._blocks(F.sum("weight"), (weight or 0) / self._n_tasks).alias("n_blocks")
+        large = self._store(members.groupBy("neighbourhood").agg(pivot, n_blocks).where("n_blocks > 1"))
+        placed = self._with_texts(self._attach(members, large, "neighbourhood", "left"), n_members)
         own_block = F.array(F.pmod(F.xxhash64("doc_id"), F.coalesce("n_blocks", F.lit(1))))
         blocks = F.when(F.col("doc_id") == F.col("pivot"), _below(F.col("n_blocks"))).otherwise(own_block)
         minhash = self._minhash
@@ -189,11 +195,12 @@ class _Deduplication:
     def _confirm_across(self, members: DataFrame) -> DataFrame:
         """Finish large neighbourhoods: each block of texts outside the core meets every block once."""
         in_core = F.col("label") == F.col("pivot")
-        shapes = members.groupBy("neighbourhood").agg(
-            self._blocks(F.sum(F.when(~in_core, F.col("weight")))).alias("n_outer"),
-            self._blocks(F.sum(F.when(in_core, F.col("weight")))).alias("n_core"),
-        )
-        shaped = self._attach(members, self._store(shapes.where("n_outer > 0")), "neighbourhood")
+        outer, core = (F.sum(F.when(side, F.col("weight"))).cast("double") for side in (~in_core, in_core))
+        weights = self._store(members.groupBy("neighbourhood").agg(outer.alias("outer"), core.alias("core")).dropna())
+        (area,) = weights.agg(F.sum(F.col("outer") * (F.col("outer") + F.col("core")))).first()
+        edge = math.sqrt((area or 0) / self._n_tasks)
+        shapes = weights.select("neighbourhood", self._blocks(F.col("outer"), edge), self._blocks(F.col("core"), edge))
+        shaped = self._attach(members, shapes.toDF("neighbourhood", "n_outer", "n_core"), "neighbourhood")
         draw = F.xxhash64("doc_id")
         side = F.when(in_core, F.col("n_outer") + F.pmod(draw, "n_core")).otherwise(F.pmod(draw, "n_outer"))
         n_others = F.col("n_outer") + F.when(in_core, 0).otherwise(F.col("n_core"))
@@ -216,8 +223,8 @@ class _Deduplication:
         smallest = self._store(grouped.groupBy("group").agg(F.min("doc_id").alias("label")))
         return self._attach(grouped, smallest, "group").select("doc_id", "label")
 
-    def _blocks(self, weight: Column) -> Column:
-        return F.ceil(weight / self._max_block_shingles)
+    def _blocks(self, weight: Column, even_share: float) -> Column:
+        return F.ceil(weight / min(max(even_share, _MIN_BLOCK_SHINGLES), self._max_block_shingles))
 
     def _with_texts(self, facts: DataFrame, max_rows: int | None = None) -> DataFrame:
         return join_facts(self._texts, facts, ["doc_id", "text_hash"], max_rows=max_rows)
