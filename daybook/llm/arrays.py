@@ -70,6 +70,12 @@ class Ragged:
         values = np.frombuffer(data[bounds[0] : bounds[-1]], dtype)
         return cls(values, (bounds - bounds[0]) // values.itemsize)
 
+    @classmethod
+    def joined(cls, parts: list["Ragged"]) -> "Ragged":
+        """The lists of one or more parts, one part after the other."""
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), prefix_sums(lengths))
+
     def to_binary(self) -> pa.Array:
         """Each list as the bytes of its values, which Spark moves without looking at the elements."""
         bounds = (self.offsets * self.values.itemsize).astype(np.int64)

@@ -12,6 +12,7 @@ import pyarrow as pa
 
 from daybook.llm import text
 from daybook.llm.arrays import MULTIPLIER, Ragged, mix
+from daybook.llm.tasks import slice_bounds
 
 # A candidate is given up only if its estimate lies this many standard errors below the threshold.
 _SAFETY = 5.0
@@ -107,7 +108,7 @@ class MinHash:
         Texts that already have the same label are not compared, so a group of near copies costs about one
         confirmation for each of its members.
         """
-        sets = self.sets(texts)
+        sets = Ragged.joined([self.sets(texts[start:end]) for start, end in slice_bounds(texts)])
         bands, signatures = self.sketch(sets)
         numbers, distinct = pd.factorize(sets.values)
         sets, is_own, labels = Ragged(numbers, sets.offsets), np.zeros(len(distinct), np.int32), labels.copy()

@@ -1,4 +1,7 @@
-"""Run NumPy code on the Arrow batches of a DataFrame, in slices whose size bounds a task's memory."""
+"""Run NumPy code on the Arrow batches of a DataFrame, in slices whose size bounds a task's memory.
+
+Unless the session has a limit of its own on the bytes of an Arrow batch, the first use gives it ``BATCH_BYTES``.
+"""
 
 import io
 import uuid
@@ -25,6 +28,9 @@ from daybook.runtime.workspace import new_folder
 # The working arrays of this much text stay in the processor's cache.
 SLICE_BYTES = 1 << 17
 
+# A batch is held several times over on its way to Python, outside the JVM's heap. Spark's default is 64 MB.
+_BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 Columns = Mapping[str, Any]
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
@@ -41,10 +47,16 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), valid_text().alias("text"))
 
 
+def slice_bounds(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """The first row and the end of each slice of a text or binary column."""
+    before = prefix_sums(pc.binary_length(column).fill_null(0).to_numpy())[:-1]
+    return pairwise(run_offsets(before // size).tolist())
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that a slice holds at most ``size`` bytes of ``column`` before its last row."""
     for batch in batches:
-        for start, end in _slice_bounds(batch[column], size):
+        for start, end in slice_bounds(batch[column], size):
             yield batch.slice(start, end - start)
 
 
@@ -53,7 +65,12 @@ def map_batches(
 ) -> DataFrame:
     """Turn the batches of each partition into any number of sets of columns."""
     to_batch = _batch_maker(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: map(to_batch, function(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(to_batch, function(batches))
+        _release_freed_memory()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_slices(
@@ -68,7 +85,10 @@ def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table],
     to_batch = _batch_maker(rows.sparkSession, schema)
 
     def apply(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([to_batch(function(group))])
+        result = pa.Table.from_batches([to_batch(function(group))])
+        if group.nbytes > SLICE_BYTES:
+            _release_freed_memory()
+        return result
 
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
@@ -81,7 +101,7 @@ def text_function(
 
     @F.arrow_udf(T.StructType.fromDDL(schema))
     def judge_texts(texts: pa.Array) -> pa.Array:
-        parts = [to_batch(function(texts[start:end])) for start, end in _slice_bounds(texts, SLICE_BYTES)]
+        parts = [to_batch(function(texts[start:end])) for start, end in slice_bounds(texts)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     return lambda text: judge_texts(valid_text(text))
@@ -110,13 +130,16 @@ def sum_by_slot(
     return totals
 
 
-def _slice_bounds(column: pa.Array, size: int) -> Iterator[tuple[int, int]]:
-    before = prefix_sums(pc.binary_length(column).fill_null(0).to_numpy())[:-1]
-    return pairwise(run_offsets(before // size).tolist())
+def _release_freed_memory() -> None:
+    """A worker outlives its tasks, and would otherwise keep the most that any of them needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _batch_maker(spark: SparkSession, schema: str) -> Callable[[Columns], pa.RecordBatch]:
     _supply_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     fields = to_arrow_schema(T.StructType.fromDDL(schema), prefers_large_types=large)
     return lambda columns: pa.record_batch([_array(columns[field.name], field.type) for field in fields], fields)

@@ -91,13 +91,12 @@ class Encoder:
         is_cut[raw.offsets] = True
         cuts = np.flatnonzero(is_cut)
 
-        values, lengths = [np.zeros(0, self.dtype)], [np.zeros(0, np.int64)]
+        parts = [Ragged(np.zeros(0, self.dtype), np.zeros(1, np.int64))]
         for first in range(0, len(cuts) - 1, _WORDS_PER_STEP):
             step = cuts[first : first + _WORDS_PER_STEP + 1]
-            ids = self._encode_words(Ragged(raw.values[step[0] : step[-1]], step - step[0]))
-            values.append(ids.values)
-            lengths.append(ids.lengths)
-        return Ragged(np.concatenate(values), prefix_sums(np.concatenate(lengths))[np.searchsorted(cuts, raw.offsets)])
+            parts.append(self._encode_words(Ragged(raw.values[step[0] : step[-1]], step - step[0])))
+        ids = Ragged.joined(parts)
+        return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, raw.offsets)])
 
     def _encode_words(self, words: Ragged) -> Ragged:
         if self._known.is_full:
