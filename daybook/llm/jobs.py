@@ -63,7 +63,7 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of copies and near copies, by shingles of four words."""
     components = near_duplicate_components(read_table(spark, folder, "documents"), MinHash(shingle_words=4))
-    return components.drop("text_hash")
+    return components.drop("text_hash", "n_rows")
 
 
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:

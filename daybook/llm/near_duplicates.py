@@ -47,7 +47,7 @@ def near_duplicate_components(
     max_bucket_size: int = MAX_BUCKET_SIZE,
     max_block_shingles: int = MAX_BLOCK_SHINGLES,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id``, whether it is ``kept``, and its ``text_hash``.
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id``, whether it is ``kept``, ``text_hash`` and ``n_rows``.
 
     A component is named by its smallest id, and that document is kept. The two limits size the tasks and
     do not change the result. A text that is null or has no words is linked with nothing. Rows that share
@@ -59,10 +59,13 @@ def near_duplicate_components(
 def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One whole row of each component, and all rows without an id, which cannot be compared."""
     components = near_duplicate_components(documents, minhash)
-    kept = stored(components.where("kept").select("doc_id", "text_hash"), new_folder(documents.sparkSession, "kept"))
+    kept = components.where("kept").select("doc_id", "text_hash", (F.col("n_rows") > 1).alias("is_repeated"))
+    kept = stored(kept, new_folder(documents.sparkSession, "kept"))
     doc_id, text_hash = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(valid_text()).alias("text_hash")
     keyed = documents.select(doc_id, text_hash, F.struct("*").alias("row"))
-    chosen = join_facts(keyed, kept, ["doc_id", "text_hash"], "semi").dropDuplicates(["doc_id"])
+    chosen = join_facts(keyed, kept, ["doc_id", "text_hash"])
+    if not kept.where("is_repeated").isEmpty():
+        chosen = chosen.where("NOT is_repeated").union(chosen.where("is_repeated").dropDuplicates(["doc_id"]))
     return chosen.select("row.*").union(documents.where(F.col("doc_id").isNull()))
 
 
@@ -83,10 +86,10 @@ class _Deduplication:
         own = self._attach(sketches, copies, "fingerprint", "left").withColumn("first", F.coalesce("first", "doc_id"))
 
         labels = self._labels(own.where("n_shingles > 0 AND first = doc_id")).toDF("first", "label")
-        labelled = self._attach(own.select("doc_id", "n_shingles", "text_hash", "first"), labels, "first", "left")
+        labelled = self._attach(own.drop("fingerprint", "bands", "signature"), labels, "first", "left")
         component = F.coalesce("label", "first")
         is_kept = (component == F.col("doc_id")).alias("kept")
-        return labelled.select("doc_id", "n_shingles", component.alias("component_id"), is_kept, "text_hash")
+        return labelled.select("doc_id", "n_shingles", component.alias("component_id"), is_kept, "text_hash", "n_rows")
 
     def _sketches(self) -> DataFrame:
         minhash = self._minhash
@@ -101,7 +104,8 @@ class _Deduplication:
 
         lists = "fingerprint array<long>, bands array<long>, signature array<long>"
         rows = map_slices(self._texts, "text", sketch, f"doc_id long, text_hash long, n_shingles long, {lists}")
-        distinct = rows.groupBy("doc_id").agg(F.min_by(F.struct("*"), "text_hash").alias("row")).select("row.*")
+        first, n_rows = F.min_by(F.struct("*"), "text_hash").alias("row"), F.count("*").alias("n_rows")
+        distinct = rows.groupBy("doc_id").agg(first, n_rows).select("row.*", "n_rows")
         return distinct.withColumn("fingerprint", F.col("fingerprint").cast("string"))
 
     def _labels(self, representatives: DataFrame) -> DataFrame:
