@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.runtime.session import is_local
+from daybook.runtime.session import configured, is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,7 +37,10 @@ def stored(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Their lineage stays, so lost ones are computed again."""
+    # Else a small result is kept in as many partitions as a shuffle starts with.
+    with configured(frame.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        frame.persist()
     try:
-        yield frame.persist()
+        yield frame
     finally:
         frame.unpersist()

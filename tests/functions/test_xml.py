@@ -123,7 +123,7 @@ def test_nested_elements_are_not_a_record(spark):
 def test_a_cell_is_never_placed_by_a_guess(spark):
     misnumbered = ['<row><a m="x">1</a></row>', '<row><a m="2" s="&#50;">1</a></row>', '<row><a m="0">1</a></row>']
     assert parsed_by_spark(spark, misnumbered) == [None] * 3
-    assert parsed_by_spark(spark, ['<row s="x"><a ms="x">1</a></row>']) == [([(1, 1, "a", "1")], "1", "1", [])]
+    assert parsed_by_spark(spark, ['<row s="x"><a ms="x">1</a></row>']) == [([(1, 1, "a", "1")], "1", [])]
 
 
 def test_declared_entities_are_never_expanded(spark):
