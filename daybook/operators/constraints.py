@@ -1,6 +1,7 @@
 """The warehouse tables' not-null, length and key constraints."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ def broken_rules() -> dict[str, Column]:
     }
 
 
+@cache
 def fits_table() -> Column:
     """Whether a dated change, or a sink row made from it, breaks no rule."""
     fits = F.lit(True)

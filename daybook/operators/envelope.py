@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,13 +42,7 @@ def normalize_envelope(changes: DataFrame) -> DataFrame:
 
 def with_audit(changes: DataFrame) -> DataFrame:
     """Give a feed or a stage a numeric ``commit_scn``, its ``commit_ts`` and its delivery time ``replicat_ts``."""
-    return normalize_envelope(changes).withColumns(
-        {
-            "commit_scn": to_long(F.col("commit_scn")),
-            "commit_ts": parse_timestamp(F.col("op_ts"), AUDIT_TIME_PATTERN),
-            "replicat_ts": parse_timestamp(F.col("rep_ts"), AUDIT_TIME_PATTERN),
-        }
-    )
+    return normalize_envelope(changes).withColumns(_audit_columns())
 
 
 def with_clock(rows: DataFrame, clock: datetime | None = None) -> DataFrame:
@@ -75,3 +70,13 @@ def distinct_changes(changes: DataFrame, within: Sequence[str] = ()) -> DataFram
     Name ``feed`` in ``within`` where feeds are mixed, and any column whose filters should pass this step.
     """
     return changes.dropDuplicates([*within, "pos"])
+
+
+@cache
+def _audit_columns() -> dict[str, Column]:
+    """Built once, as a stream asks for them in every batch."""
+    return {
+        "commit_scn": to_long(F.col("commit_scn")),
+        "commit_ts": parse_timestamp(F.col("op_ts"), AUDIT_TIME_PATTERN),
+        "replicat_ts": parse_timestamp(F.col("rep_ts"), AUDIT_TIME_PATTERN),
+    }
