@@ -102,20 +102,28 @@ class MinHash:
         """In any one order of all shingles, two linked sets share one among so many of their first."""
         return np.minimum(sizes + (-sizes * self._ratio.numerator) // self._ratio.denominator + 1, sizes)
 
+    def reach(self, sizes: np.ndarray, max_shared: np.ndarray) -> np.ndarray:
+        """The size of the largest set that each can be linked with, if they share ``max_shared`` shingles at most."""
+        return max_shared * (self._ratio.numerator + self._ratio.denominator) // self._ratio.numerator - sizes
+
     def merge_labels(self, texts: pa.ChunkedArray, labels: np.ndarray, sides: np.ndarray | None = None) -> np.ndarray:
         """Give each text the smallest label that it reaches over links; only links across ``sides``, if given.
 
         Texts that already have the same label are not compared, so a group of near copies costs about one
-        confirmation for each of its members.
+        confirmation for each of its members. Nor are those with too many shingles that no other text here has.
         """
         sets = Ragged.joined([self.sets(texts[start:end]) for start, end in slice_bounds(texts)])
         bands, signatures = self.sketch(sets)
         numbers, distinct = pd.factorize(sets.values)
         sets, is_own, labels = Ragged(numbers, sets.offsets), np.zeros(len(distinct), np.int32), labels.copy()
-        sides = np.arange(len(sets)) if sides is None else sides
+        sides, sizes = np.arange(len(sets)) if sides is None else sides, sets.lengths
+        reach = self.reach(sizes, sets.reduce((np.bincount(numbers) > 1).astype(np.int64).take(numbers)))
 
         for row in range(1, len(sets)):
-            others = np.flatnonzero((labels[:row] != labels[row]) & (sides[:row] != sides[row]))
+            in_reach = (sizes[:row] <= reach[row]) & (sizes[row] <= reach[:row])
+            others = np.flatnonzero(in_reach & (labels[:row] != labels[row]) & (sides[:row] != sides[row]))
+            if not len(others):
+                continue
             others = others[(bands[others] == bands[row]).any(axis=1)]
             estimates = self.estimate(signatures[others], signatures[row])
             others = others[np.argsort(-estimates)[: np.count_nonzero(estimates >= self.lowest_estimate)]]

@@ -6,9 +6,9 @@
 3. The texts of a neighbourhood meet once, and links are confirmed on the full sets.
 
 Two things can be too large for a task, and both are handled exactly. The members of a *crowded*
-bucket are connected by prefix filtering instead, which parts documents that only share boilerplate. A
-large neighbourhood is cut into blocks that all hold its most central text; what links to that is its
-core, and only the rest is then compared with all blocks.
+bucket are connected by prefix and positional filtering instead (Xiao et al., 2008), which parts documents
+that only share boilerplate or a template. A large neighbourhood is cut into blocks that all hold its most
+central text; what links to that is its core, and only the rest is then compared with all blocks.
 """
 
 import math
@@ -114,9 +114,13 @@ class _Deduplication:
         members = self._store(self._in_shared_buckets(banded))
         is_crowded = F.col("size") > self._max_bucket_size
         crowded = members.where(is_crowded).select("doc_id", "text_hash")
-        edges = self._likely_links(members.where(~is_crowded))
-        if not crowded.isEmpty():
-            edges = edges.union(self._prefix_links(self._with_texts(crowded.distinct())))
+        if crowded.isEmpty():
+            edges = self._likely_links(members.withColumn("in_crowd", F.lit(False)))
+        else:
+            crowded = self._store(crowded.distinct())
+            marks = crowded.select("doc_id", F.lit(True).alias("in_crowd"))
+            others = self._attach(members.where(~is_crowded), marks, "doc_id", "left").fillna(False, "in_crowd")
+            edges = self._likely_links(others).union(self._prefix_links(self._with_texts(crowded)))
         neighbourhoods = connected_components(edges.distinct()).toDF("doc_id", "neighbourhood")
 
         centrality = members.groupBy("doc_id").agg(F.sum("size").alias("centrality"))
@@ -124,13 +128,16 @@ class _Deduplication:
         weights = representatives.select("doc_id", "text_hash", weight)
         return self._confirm(self._store(neighbourhoods.join(centrality, "doc_id").join(weights, "doc_id")))
 
-    def _in_shared_buckets(self, members: DataFrame) -> DataFrame:
-        """The rows whose ``key`` another row has too, with the ``size`` and the ``first`` id of that bucket."""
-        buckets = members.groupBy("key").agg(F.min("doc_id").alias("first"), _size()).where("size > 1")
+    def _in_shared_buckets(self, members: DataFrame, *summaries: Column) -> DataFrame:
+        """The rows whose ``key`` another row has too, with the ``size`` and further summaries of that bucket."""
+        buckets = members.groupBy("key").agg(_size(), *summaries).where("size > 1")
         return self._attach(members, self._store(buckets), "key")
 
     def _likely_links(self, members: DataFrame) -> DataFrame:
-        """Edges that connect, in each bucket, the members whose signatures make a link likely."""
+        """Edges that connect, in each bucket, the members whose signatures make a link likely.
+
+        A bucket whose members are all ``in_crowd`` is passed over, because their prefixes give every link among them.
+        """
         minhash = self._minhash
 
         def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -146,12 +153,15 @@ class _Deduplication:
 
         # Sorted, so that a task that is run again gives the same edges.
         listed = F.sort_array(F.collect_list(F.struct("doc_id", "signature")))
-        buckets = members.groupBy("key").agg(listed.alias("members"))
-        return map_batches(buckets.select("members"), connect, "a long, b long")
+        buckets = members.groupBy("key").agg(listed.alias("members"), F.bool_and("in_crowd").alias("in_crowd"))
+        return map_batches(buckets.where("NOT in_crowd").select("members"), connect, "a long, b long")
 
     def _prefix_links(self, texts: DataFrame) -> DataFrame:
         """Edges between texts that share one of their rarest shingles, as any two linked texts do.
 
+        Two texts have nothing in common before their first shared shingle, so its place limits the size of a
+        partner: the text's ``reach``. A text gets no edge from a shingle whose other holders are all out of reach.
+
         Shingles are counted in a table of fixed size. Its collisions change their order, and any order is exact.
         """
         minhash = self._minhash
@@ -165,11 +175,19 @@ class _Deduplication:
         def prefixes(part: pa.RecordBatch) -> Columns:
             sets = minhash.sets(part["text"])
             rarest_first = np.lexsort((frequencies.value[slots(sets)], sets.owners))
-            chosen = rarest_first[ranges(sets.offsets[:-1], minhash.prefix_lengths(sets.lengths))]
-            return {"doc_id": part["doc_id"].take(sets.owners[chosen]), "key": sets.values[chosen].view(np.int64)}
-
-        listed = self._store(map_slices(texts, "text", prefixes, "doc_id long, key long"))
-        return self._in_shared_buckets(listed).select("doc_id", "first")
+            places = ranges(sets.offsets[:-1], minhash.prefix_lengths(sets.lengths))
+            rows = sets.owners[places]
+            return {
+                "doc_id": part["doc_id"].take(rows),
+                "key": sets.values[rarest_first[places]].view(np.int64),
+                "n_shingles": sets.lengths[rows],
+                "reach": minhash.reach(sets.lengths[rows], sets.offsets[rows + 1] - places),
+            }
+
+        listed = self._store(map_slices(texts, "text", prefixes, "doc_id long, key long, n_shingles int, reach int"))
+        bounds = F.min("n_shingles").alias("smallest"), F.max("reach").alias("furthest")
+        shared = self._in_shared_buckets(listed, F.min("doc_id").alias("first"), *bounds)
+        return shared.where("smallest <= reach AND n_shingles <= furthest").select("doc_id", "first")
 
     def _confirm(self, members: DataFrame) -> DataFrame:
         """Label the members of all neighbourhoods by their confirmed links."""

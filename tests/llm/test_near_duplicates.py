@@ -1,13 +1,18 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from daybook.llm import jobs, jobs_sql
 from daybook.llm.minhash import MinHash
 from daybook.llm.near_duplicates import drop_near_duplicates, near_duplicate_components
+from daybook.operators.graph import connected_components
 from tests.llm.corpus import CLASHING, ODD_ROWS, components, documents, edited, prose, shingles
 from tests.support import assert_same_rows, run_sql, tuples
 
+REMOVED_WORDS, ADDED_WORDS = st.sets(st.integers(0, 15), max_size=4), st.sets(st.integers(16, 40), max_size=4)
+
 
 def numbered(start, end):
     return " ".join(f"w{n}" for n in range(start, end))
@@ -45,6 +50,38 @@ def test_no_pair_at_the_threshold_is_lost_by_bands_or_estimates(size):
     assert minhash.estimate(signatures[::2], signatures[1::2]).min() >= minhash.lowest_estimate
 
 
+def test_the_reach_is_the_largest_size_that_still_links():
+    sizes, shared = np.tril_indices(200)
+    reach = MinHash().reach(sizes, shared)
+    assert (100 * shared >= 80 * (sizes + reach - shared)).all()
+    assert (100 * shared < 80 * (sizes + reach + 1 - shared)).all()
+
+
+@given(st.lists(st.tuples(REMOVED_WORDS, ADDED_WORDS), min_size=1))
+@settings(deadline=None, max_examples=200, derandomize=True)
+def test_the_labels_of_a_block_equal_those_from_all_pairs(edits):
+    texts = [" ".join(map(str, set(range(16)) - removed | added)) for removed, added in edits]
+    labels = MinHash(shingle_words=1).merge_labels(pa.chunked_array([texts]), np.arange(len(texts)))
+    assert dict(enumerate(labels)) == components(dict(enumerate(texts)), 1)
+
+
+def test_pages_that_only_share_a_template_are_never_compared(spark, monkeypatch):
+    compared = set()
+
+    def recorded(edges):
+        found = connected_components(edges)
+        compared.update(row.node for row in found.collect())
+        return found
+
+    monkeypatch.setattr("daybook.llm.near_duplicates.connected_components", recorded)
+    # Any two pages have a similarity of 100 / 134, but for the last, which is a near copy of the first.
+    texts = {n: f"{numbered(0, 104)} {numbered(1000 + 20 * n, 1017 + 20 * n)}" for n in range(300)}
+    texts[300] = f"{texts[0]} end"
+    found = near_duplicate_components(documents(spark, texts.items()), max_bucket_size=16)
+    assert tuples(found.where("NOT kept"), "doc_id", "component_id") == [(300, 0)]
+    assert len(compared) < 10
+
+
 def test_crowded_buckets_and_large_neighbourhoods_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr("daybook.llm.near_duplicates._MAX_BROADCAST_KEYS", 10)
     monkeypatch.setattr("daybook.llm.sampling.MAX_BROADCAST_IDS", 10)
