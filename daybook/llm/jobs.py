@@ -21,6 +21,7 @@ from daybook.llm.neighbours import PostingIndex
 from daybook.llm.packing import pack_documents
 from daybook.llm.quality import QualityModel
 from daybook.llm.sampling import join_facts, labelled_texts
+from daybook.llm.tasks import on_all_cores
 from daybook.llm.token_files import read_token_files, write_token_files
 from daybook.llm.tokenizer import TokenizerFile
 from daybook.llm.toxicity import ToxicityModel
@@ -69,7 +70,7 @@ def duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much better a model of the documents labelled good predicts each text than a model of all of them."""
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id", "quality").distinct()
-    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    documents = on_all_cores(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cross_entropy_difference(join_facts(documents, good, "doc_id", "left"), F.col("quality") == 1)
 
 
@@ -89,7 +90,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learned from four fifths of the labels."""
-    documents, held_out = read_table(spark, folder, "documents"), _in_fold(0, of=5)
+    documents, held_out = on_all_cores(read_table(spark, folder, "documents")), _in_fold(0, of=5)
     examples = labelled_texts(documents, read_table(spark, folder, "labels").where(~held_out), "toxic")
     return ToxicityModel.fit(examples).score(documents).select("doc_id", held_out, "score", _predicted(TOXIC_FROM))
 
@@ -109,7 +110,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def packed_piece_digests(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus packed into sequences of 2,048 tokens: the place of each piece and the checksum of its ids."""
     tokenizer = TokenizerFile(spark, PACKING_TOKENIZER)
-    pieces = pack_documents(read_table(spark, folder, "documents"), tokenizer, PACKING_END_ID)
+    pieces = pack_documents(on_all_cores(read_table(spark, folder, "documents")), tokenizer, PACKING_END_ID)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 

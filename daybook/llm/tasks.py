@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from daybook.llm.arrays import prefix_sums, run_offsets
 from daybook.runtime.files import Folder
+from daybook.runtime.session import cores
 from daybook.runtime.workspace import new_folder
 
 # The working arrays of this much text stay in the processor's cache.
@@ -47,6 +48,12 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), valid_text().alias("text"))
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal a file scan out to all cores if it would leave half of them idle. A large corpus is never shuffled."""
+    n_cores = cores(scan.sparkSession)
+    return scan.repartition(n_cores) if 2 * scan.rdd.getNumPartitions() <= n_cores else scan
+
+
 def slice_bounds(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """The first row and the end of each slice of a text or binary column."""
     before = prefix_sums(pc.binary_length(column).fill_null(0).to_numpy())[:-1]
