@@ -32,6 +32,8 @@ STATISTICS = (
 _LOWER, _CAPITAL, _DIGIT, _SPACE, _LINE_END, _PUNCTUATION, _SYMBOL = _KINDS = range(7)
 # No variance falls below this, in units of a statistic's variance over all examples.
 _MIN_VARIANCE = 1e-4
+# Examples are rounded to this step. The moments of ten million of them then add up exactly, in any order of tasks.
+_STEP = 2.0**-10
 
 
 @dataclass(frozen=True)
@@ -148,7 +150,7 @@ def _class_moments(examples: DataFrame) -> np.ndarray:
     shape = (2, len(STATISTICS) + 1, len(STATISTICS) + 1)
 
     def moments(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        points = np.column_stack([np.ones(len(part)), document_statistics(part["text"])])
+        points = np.column_stack([np.ones(len(part)), np.round(document_statistics(part["text"]) / _STEP) * _STEP])
         classes = [points[part["label"].to_numpy() == label] for label in (0, 1)]
         return np.arange(np.prod(shape)), np.ravel([rows.T @ rows for rows in classes])
 
