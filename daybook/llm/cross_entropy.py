@@ -1,10 +1,12 @@
 """Score documents by cross-entropy difference (Moore and Lewis, 2010), with exact counts of the whole corpus.
 
 A target and a background word bigram model share their vocabulary and their smoothing, so the losses
-they give a token can be subtracted. Neither model is ever held in one place. The corpus is stored as
-blocks of word numbers, and each block sends its distinct bigrams with their counts to the shards that own
-them. A shard adds up the counts, and answers every block with the loss differences of what it sent. So one
-exchange both trains and applies the models, and the most frequent bigram costs one entry per block.
+they give a token can be subtracted. Neither the models nor the vocabulary are ever held in one place. The
+corpus is stored as blocks, and each block sends the hashes of its distinct words, with their counts, to the
+shards that own them. A shard adds up the counts, numbers its part of the vocabulary, and answers every block
+with the numbers and totals of what it sent. A second exchange does the same for the bigrams of those numbers,
+after which a block has all counts that its documents need. The most frequent word or bigram costs one entry
+per block.
 """
 
 import math
@@ -20,11 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import text
-from daybook.llm.arrays import Ragged, mix, run_offsets, tally
-from daybook.llm.tasks import Columns, map_batches, map_groups, map_slices, slices, sum_by_slot, valid_text
+from daybook.llm.arrays import Ragged, mix, prefix_sums, run_offsets, tally
+from daybook.llm.tasks import Columns, map_batches, map_groups, slices, valid_text
 from daybook.runtime.workspace import new_folder, stored
 
-UNKNOWN, BOUNDARY, _FIRST_WORD = range(3)
+UNKNOWN, BOUNDARY = range(2)
+# The lowest hash is the first word of the first shard, and so gets the number BOUNDARY.
+_BOUNDARY_HASH = 0
 _BLOCK_BYTES = 8 << 20
 
 
@@ -32,142 +36,197 @@ _BLOCK_BYTES = 8 << 20
 class BigramModel:
     """Bigrams smoothed towards add-one unigrams: ``(count(v, w) + prior * p(w)) / (count(v) + prior)``.
 
-    It holds the unigram counts only; the bigram counts are given to ``loss`` by the shard that has them.
+    It holds totals only; the counts of words and bigrams are given to ``loss`` as the shards answered them.
     """
 
-    unigrams: np.ndarray
+    n_tokens: int
+    n_words: int
     prior: float
 
     def loss(self, previous: np.ndarray, word: np.ndarray, together: np.ndarray, own: int) -> np.ndarray:
-        """Bits for a word after the previous one. With ``own`` 1, the token itself is taken out of the counts."""
-        alone = (self.unigrams[word] + (1 - own)) / (self.unigrams.sum() - own + len(self.unigrams))
-        return -np.log2((together - own + self.prior * alone) / (self.unigrams[previous] - own + self.prior))
+        """Bits for a word after the previous one, from their counts. With ``own`` 1, the token itself is taken out."""
+        alone = (word + (1 - own)) / (self.n_tokens - own + self.n_words)
+        return -np.log2((together - own + self.prior * alone) / (previous - own + self.prior))
 
 
 def cross_entropy_difference(
-    documents: DataFrame,
-    in_target: Column,
-    max_vocabulary: int = 200_000,
-    prior: float = 500.0,
-    shard_tokens: int = 1 << 20,
+    documents: DataFrame, in_target: Column, prior: float = 500.0, shard_tokens: int = 1 << 20
 ) -> DataFrame:
     """For every row: ``doc_id``, ``in_target``, ``n_tokens``, and as ``score`` the mean loss difference in bits.
 
     The target model learns from the rows where ``in_target`` is true, the background model from all rows. The
     lower the score, the more a text is like the target. No token is scored by a count that it is part of.
 
-    The vocabulary is the ``max_vocabulary`` most frequent words that the target has at least twice; all others
-    are one unknown word. Case and punctuation are ignored. Each text ends with a boundary token, which is
-    all that a null or empty text has. Repeated rows count as often as they occur, and ids may be null.
+    The vocabulary is every word that the target has at least twice; all others are one unknown word. Case and
+    punctuation are ignored. Each text ends with a boundary token, which is all that a null or empty text has.
+    Repeated rows count as often as they occur, and ids may be null.
     """
     spark = documents.sparkSession
     is_target = F.coalesce(in_target, F.lit(False)).alias("in_target")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), valid_text().alias("text"), is_target)
-    vocabulary = _vocabulary(texts.where("in_target").select("text"), max_vocabulary)
-    size = len(vocabulary) + _FIRST_WORD
-    blocks = stored(_blocks(texts, vocabulary), new_folder(spark, "blocks"))
-
-    def count_words(part: pa.RecordBatch) -> tuple[np.ndarray, int]:
-        rows = part.to_pylist()
-        return np.concatenate([_unpack(row["content"]) + size * row["in_target"] for row in rows]), 1
-
-    other, target = sum_by_slot(blocks.select("in_target", "content"), "content", count_words, 2 * size).reshape(2, -1)
-    models = spark.sparkContext.broadcast((BigramModel(target, prior), BigramModel(target + other, prior)))
-    n_shards = max(math.ceil((target.sum() + other.sum()) / shard_tokens), 1)
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            bigrams, counts = tally(_bigrams(_unpack(block["content"][0].as_py()), size))
-            order, shards = _by_shard(bigrams, n_shards)
-            offsets = run_offsets(shards)
-            repeated = block.select(["block", "in_target"]).take(np.zeros(len(offsets) - 1, np.int64))
-            yield {
-                "block": repeated["block"],
-                "in_target": repeated["in_target"],
-                "shard": shards[offsets[:-1]],
-                "bigrams": Ragged(bigrams[order], offsets).to_binary(),
-                "counts": Ragged(counts[order].astype(np.int32), offsets).to_binary(),
-            }
+    blocks = stored(_blocks(texts), new_folder(spark, "blocks"))
+    n_entries, *n_tokens = (total or 0 for total in blocks.agg(F.sum("n_words"), *_sums_by_model("n_tokens")).first())
+    n_word_shards, n_shards = (max(math.ceil(count / shard_tokens), 1) for count in (n_entries, n_tokens[1]))
+
+    vocabulary = stored(_vocabulary(blocks, n_word_shards), new_folder(spark, "vocabulary"))
+    by_shard = vocabulary.groupBy("shard").agg(F.max("shard_words").alias("words"), *_sums_by_model("n_unknown"))
+    totals = by_shard.agg(F.max("words"), *map(F.sum, ("words", "target", "background"))).first()
+    most_words, n_words, *n_unknown = (total or 0 for total in totals)
+    size = most_words * n_word_shards + 1
+    target, background = (BigramModel(count, n_words + 1, prior) for count in n_tokens)
+
+    def ask(parts: pa.Table) -> Columns:
+        block, entries, tokens = _read_block(parts.sort_by("shard"))
+        bigrams, counts = tally(_bigrams(entries[tokens, 0], size))
+        order, shards = _by_shard(bigrams, n_shards)
+        offsets = run_offsets(shards)
+        return {
+            **_addressed(block, shards[offsets[:-1]]),
+            "steps": _to_varints(_steps(Ragged(bigrams[order], offsets))),
+            "counts": _to_varints(Ragged(counts[order], offsets)),
+        }
 
     def answer(asked: pa.Table) -> Columns:
-        bigrams, counts = Ragged.from_binary(asked["bigrams"], np.int64), Ragged.from_binary(asked["counts"], np.int32)
-        from_target = np.repeat(asked["in_target"].to_numpy(), bigrams.lengths)
-        differences = _differences(*models.value, bigrams.values, counts.values, from_target)
-        content = Ragged(differences.astype(np.float32), bigrams.offsets).to_binary()
-        return {"block": asked["block"], "shard": asked["shard"], "content": content}
+        counts = _from_varints(asked["counts"])
+        places, _ = pd.factorize(_running_sums(_from_varints(asked["steps"])))
+        together = _counts_by_model(places, counts, asked["in_target"])[places]
+        packed = _to_varints(Ragged(together.ravel(), 2 * counts.offsets))
+        return {"block": asked["block"], "shard": asked["shard"], "together": packed}
 
     def score(parts: pa.Table) -> Columns:
-        """The block's own row has no shard, and sorts after the answers."""
         parts = parts.sort_by("shard")
-        words = _unpack(parts["content"][-1].as_py())
+        block, entries, tokens = _read_block(parts)
+        entries[entries[:, 0] == UNKNOWN, 1:] = n_unknown
+        words, is_own = entries[tokens, 0], block["in_target"][0].as_py()
         bigrams, places = np.unique(_bigrams(words, size), return_inverse=True)
-        differences = np.empty(len(bigrams))
-        differences[_by_shard(bigrams, n_shards)[0]] = Ragged.from_binary(parts["content"][:-1], np.float32).values
-        tokens = Ragged(differences[places], np.append(0, np.flatnonzero(words == BOUNDARY) + 1))
+        together = np.empty((len(bigrams), 2), np.int64)
+        together[_by_shard(bigrams, n_shards)[0]] = _from_varints(parts["together"].drop_null()).values.reshape(-1, 2)
+
+        def losses(model: BigramModel, word_counts: np.ndarray, bigram_counts: np.ndarray, own: int) -> np.ndarray:
+            uses = word_counts[tokens]
+            return model.loss(np.roll(uses, 1), uses, bigram_counts[places], own)
+
+        differences = losses(target, entries[:, 1], together[:, 0], own=int(is_own))
+        differences -= losses(background, entries[:, 2], together[:, 1], own=1)
+        by_text = Ragged(differences, np.append(0, np.flatnonzero(words == BOUNDARY) + 1))
         return {
-            "doc_id": parts["doc_ids"][-1].values,
-            "in_target": np.full(len(tokens), parts["in_target"][-1].as_py()),
-            "n_tokens": tokens.lengths,
-            "score": tokens.reduce(tokens.values) / tokens.lengths,
+            "doc_id": block["doc_ids"][0].values,
+            "in_target": np.full(len(by_text), is_own),
+            "n_tokens": by_text.lengths,
+            "score": by_text.reduce(differences) / by_text.lengths,
         }
 
-    question = "block long, in_target boolean, shard long, bigrams binary, counts binary"
-    questions = map_batches(blocks.drop("doc_ids"), ask, question)
-    answers = map_groups(questions, ["shard"], answer, "block long, shard long, content binary")
-    parts = answers.unionByName(blocks, allowMissingColumns=True)
+    contents = blocks.select("block", "doc_ids", "in_target", "counts", "content")
+    numbered = vocabulary.select("block", "shard", "entries").unionByName(contents, allowMissingColumns=True)
+    question = "block long, in_target boolean, shard long, steps binary, counts binary"
+    questions = map_groups(numbered.drop("doc_ids"), ["block"], ask, question)
+    answers = map_groups(questions, ["shard"], answer, "block long, shard long, together binary")
+    parts = answers.unionByName(numbered, allowMissingColumns=True)
     return map_groups(parts, ["block"], score, "doc_id long, in_target boolean, n_tokens long, score double")
 
 
-def _vocabulary(texts: DataFrame, max_size: int) -> np.ndarray:
-    def count(block: pa.RecordBatch) -> Columns:
-        words, counts = tally(np.concatenate([_words(part).values for part in slices([block], "text")]))
-        return {"word": words.view(np.int64), "uses": counts}
+def _blocks(texts: DataFrame) -> DataFrame:
+    """Runs of documents that are all in the target or all outside it.
 
-    counts = map_slices(texts, "text", count, "word long, uses long", _BLOCK_BYTES)
-    totals = counts.groupBy("word").agg(F.sum("uses").alias("uses")).where("uses > 1")
-    return totals.orderBy(F.desc("uses"), "word").limit(max_size).toArrow()["word"].to_numpy().view(np.uint64)
-
-
-def _blocks(texts: DataFrame, vocabulary: np.ndarray) -> DataFrame:
-    """Runs of documents that are all in the target or all outside it, as their ids and word numbers."""
-    index = texts.sparkSession.sparkContext.broadcast(pd.Index(vocabulary))
+    A block has the hashes of its distinct ``words`` in ascending order, their ``counts``, and as ``content``
+    each token's rank by those counts.
+    """
 
-    def numbers(part: pa.RecordBatch) -> np.ndarray:
-        words = _words(part)
-        places = index.value.get_indexer(words.values)
-        return np.insert(np.where(places < 0, UNKNOWN, places + _FIRST_WORD), words.offsets[1:], BOUNDARY)
+    def hashes(part: pa.RecordBatch) -> np.ndarray:
+        words = text.words(text.characters(part["text"]), text.letters_and_digits()).hashes
+        return np.insert(words.values, words.offsets[1:], _BOUNDARY_HASH)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in slices(batches, "text", _BLOCK_BYTES):
             for flag in pc.unique(rows["in_target"]).to_pylist():
                 block = rows.filter(pc.equal(rows["in_target"], flag))
-                content = _pack(np.concatenate([numbers(part) for part in slices([block], "text")]))
-                yield {"doc_ids": [block["doc_id"].to_pylist()], "in_target": [flag], "content": [content]}
-
-    blocks = map_batches(texts, encode, "doc_ids array<long>, in_target boolean, content binary")
+                places, words = pd.factorize(np.concatenate(list(map(hashes, slices([block], "text")))), sort=True)
+                counts = np.bincount(places)
+                yield {
+                    "doc_ids": [block["doc_id"].to_pylist()],
+                    "in_target": [flag],
+                    "n_tokens": [len(places)],
+                    "n_words": [len(words)],
+                    "words": [words.tobytes()],
+                    "counts": [_pack(counts)],
+                    "content": [_pack(np.argsort(_by_frequency(counts))[places])],
+                }
+
+    sizes, packed = "n_tokens long, n_words long", "words binary, counts binary, content binary"
+    blocks = map_batches(texts, encode, f"doc_ids array<long>, in_target boolean, {sizes}, {packed}")
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _differences(
-    target: BigramModel, background: BigramModel, bigrams: np.ndarray, counts: np.ndarray, from_target: np.ndarray
-) -> np.ndarray:
-    """Target loss minus background loss for each entry, given all entries that the corpus has of these bigrams."""
-    places, distinct = pd.factorize(bigrams)
-    previous, word = np.divmod(distinct, len(target.unigrams))
-    in_target = np.bincount(places, counts * from_target)
-    outside, inside, seen = target.loss(previous, word, in_target, own=0), np.zeros(len(distinct)), in_target > 0
-    inside[seen] = target.loss(previous[seen], word[seen], in_target[seen], own=1)
-    background_loss = background.loss(previous, word, np.bincount(places, counts), own=1)
-    return np.where(from_target, inside[places], outside[places]) - background_loss[places]
+def _vocabulary(blocks: DataFrame, n_shards: int) -> DataFrame:
+    """What each shard, which owns a range of hashes, knows of the words of each block.
 
+    ``entries`` holds for each word its number, its count in the target and its count in the corpus, all 0 if it
+    is unknown. ``n_unknown`` counts the block's tokens of such words, and ``shard_words`` the shard's vocabulary.
+    """
 
-def _words(part: pa.RecordBatch) -> Ragged:
-    return text.words(text.characters(part["text"]), text.letters_and_digits()).hashes
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+            words = Ragged.from_binary(block["words"], np.uint64).values
+            shards = ((words >> 32) * n_shards >> 32).astype(np.int64)
+            offsets = run_offsets(shards)
+            yield {
+                **_addressed(block, shards[offsets[:-1]]),
+                "words": Ragged(words, offsets).to_binary(),
+                "counts": _to_varints(Ragged(_unpack(block["counts"][0].as_py()), offsets)),
+            }
+
+    def answer(asked: pa.Table) -> Columns:
+        counts = _from_varints(asked["counts"])
+        places, words = pd.factorize(Ragged.from_binary(asked["words"], np.uint64).values, sort=True)
+        uses = _counts_by_model(places, counts, asked["in_target"])
+        is_known = (uses[:, 0] > 1) | (words == _BOUNDARY_HASH)
+        # The shards take turns, so that none needs to know how many words the others have.
+        numbers = BOUNDARY + asked["shard"][0].as_py() + n_shards * prefix_sums(is_known)[:-1]
+        entries = np.column_stack([numbers, uses]) * is_known[:, None]
+        return {
+            **{name: asked[name] for name in ("block", "in_target", "shard")},
+            "entries": _to_varints(Ragged(entries[places].ravel(), 3 * counts.offsets)),
+            "n_unknown": counts.reduce(counts.values * ~is_known[places]),
+            "shard_words": np.full(len(asked), is_known.sum()),
+        }
+
+    address = "block long, in_target boolean, shard long"
+    asking = blocks.select("block", "in_target", "words", "counts")
+    questions = map_batches(asking, ask, f"{address}, words binary, counts binary")
+    return map_groups(questions, ["shard"], answer, f"{address}, entries binary, n_unknown long, shard_words long")
+
+
+def _read_block(parts: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """A block's own row, the vocabulary's entries for its words, and for each token the place of its entry.
+
+    The parts are in the order of their shards. The block's own row has none, and comes last.
+    """
+    block, entries = parts.slice(len(parts) - 1), _from_varints(parts["entries"].drop_null()).values.reshape(-1, 3)
+    counts, tokens = (_unpack(block[name][0].as_py()) for name in ("counts", "content"))
+    return block, entries[_by_frequency(counts)], tokens
+
+
+def _addressed(block: pa.Table | pa.RecordBatch, shards: np.ndarray) -> Columns:
+    return {"shard": shards, **{name: pa.repeat(block[name][0], len(shards)) for name in ("block", "in_target")}}
+
+
+def _sums_by_model(name: str) -> tuple[Column, Column]:
+    return F.sum(F.when(F.col("in_target"), F.col(name))).alias("target"), F.sum(name).alias("background")
+
+
+def _counts_by_model(places: np.ndarray, counts: Ragged, in_target: pa.ChunkedArray) -> np.ndarray:
+    """For each place, the sum of its counts in the target's blocks and in all blocks."""
+    from_target = counts.values * np.repeat(in_target.to_numpy(), counts.lengths)
+    return np.column_stack([np.bincount(places, part).astype(np.int64) for part in (from_target, counts.values)])
+
+
+def _by_frequency(counts: np.ndarray) -> np.ndarray:
+    return np.argsort(-counts, kind="stable")
 
 
 def _bigrams(words: np.ndarray, size: int) -> np.ndarray:
     """A block ends with a boundary, which so comes to stand before its first word too."""
-    return np.roll(words, 1) * size + words
+    return np.ravel_multi_index((np.roll(words, 1), words), (size, size))
 
 
 def _by_shard(bigrams: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -177,6 +236,41 @@ def _by_shard(bigrams: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarra
     return order, shards[order]
 
 
+def _steps(lists: Ragged) -> Ragged:
+    """Each value less the one before it in its list. The lists ascend, and none is empty."""
+    steps, firsts = np.diff(lists.values, prepend=0), lists.offsets[:-1]
+    steps[firsts] = lists.values[firsts]
+    return Ragged(steps, lists.offsets)
+
+
+def _running_sums(steps: Ragged) -> np.ndarray:
+    """The values that ``_steps`` was given."""
+    values = steps.values.copy()
+    values[steps.offsets[1:-1]] -= steps.reduce(steps.values)[:-1]
+    return np.cumsum(values, out=values)
+
+
+def _to_varints(lists: Ragged) -> pa.Array:
+    """Lists of natural numbers, mostly small, as seven bits to a byte. The eighth says that higher bits follow."""
+    starts = prefix_sums(np.searchsorted(1 << np.arange(7, 63, 7), lists.values, "right") + 1)
+    content, places, rest = np.empty(starts[-1], np.uint8), starts[:-1], lists.values
+    while len(rest):
+        goes_on = rest > 127
+        content[places] = rest.astype(np.uint8) | goes_on.view(np.uint8) << 7
+        places, rest = places[goes_on] + 1, rest[goes_on] >> 7
+    return Ragged(content, starts[lists.offsets]).to_binary()
+
+
+def _from_varints(column: pa.Array | pa.ChunkedArray) -> Ragged:
+    content = Ragged.from_binary(column, np.uint8)
+    lasts = np.flatnonzero(content.values < 128)
+    values, sizes = content.values[lasts].astype(np.int64), np.diff(lasts, prepend=-1).astype(np.uint8)
+    for back in range(1, sizes.max()):
+        longer = np.flatnonzero(sizes > back)
+        values[longer] = values[longer] << 7 | content.values[lasts[longer] - back] & 127
+    return Ragged(values, np.searchsorted(lasts, content.offsets))
+
+
 def _pack(words: np.ndarray) -> bytes:
     """Byte planes compress well, because frequent words have small numbers."""
     return zstandard.compress(words.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)

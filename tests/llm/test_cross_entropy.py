@@ -48,6 +48,14 @@ def test_scores_equal_those_of_models_held_in_memory(spark, shard_tokens):
     assert [row[3] for row in found] == pytest.approx([row[3] for row in expected], abs=1e-5)
 
 
+def test_every_word_that_the_target_has_twice_keeps_its_own_counts(spark):
+    texts = [" ".join(f"w{n}" for n in range(first, first + 1_000)) for first in range(0, 210_000, 1_000)]
+    rows = [(2 * n, text) for n, text in enumerate(2 * texts)] + [(2 * n + 1, texts[n % 7]) for n in range(20)]
+    found = cross_entropy_difference(documents(spark, rows), F.expr(IS_EVEN), shard_tokens=100_000).collect()
+    expected = {doc_id: score for doc_id, _, _, score in brute_force(rows, 500)}
+    assert {row.doc_id: row.score for row in found} == pytest.approx(expected, abs=1e-5)
+
+
 def test_empty_tables_and_empty_targets(spark):
     assert cross_entropy_difference(documents(spark, []), F.expr(IS_EVEN)).count() == 0
     rows = [(1, "a b a"), (3, None)]
