@@ -1,14 +1,14 @@
 """Find copies of benchmark items in training texts, also where words were changed, added or left out.
 
 *Seeds* are the word trigrams of an item that are rare: unlikely by the word frequencies of the whole
-corpus, and not part of many items. A hash join on the seeds, made where the texts lie, pairs passages
+corpus, however many items hold them. A hash join on the seeds, made where the texts lie, pairs passages
 with items. A Smith-Waterman alignment over words then scores each pair. Case and punctuation are ignored.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import text
-from daybook.llm.arrays import Ragged, places_in_runs, ranges, run_offsets
+from daybook.llm.arrays import Ragged, places_in_runs, prefix_sums, ranges, run_offsets
 from daybook.llm.sampling import join_facts
 from daybook.llm.tasks import Columns, ids_and_texts, map_slices, sum_by_slot, valid_text
 from daybook.runtime.workspace import new_folder, stored
@@ -27,6 +27,8 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 MAX_BLOCK_BYTES = 8 << 20
 
 _SCREEN_SLOTS = 1 << 22
+# About so many pairs of a seed hit and an item are held at once. Further items wait for their turn.
+_HITS_PER_TURN = 1 << 18
 _MATCHES = "doc_id long, row_hash long, item_id long, score int, similarity double, start long, end long"
 
 
@@ -34,9 +36,10 @@ _MATCHES = "doc_id long, row_hash long, item_id long, score int, similarity doub
 class Criteria:
     """What is a seed, and what is a copy.
 
-    A seed has a chance of at most ``max_seed_chance`` to stand at a given place, and is in at most
-    ``max_seed_items`` items. An item's rarest quarter of n-grams are seeds in any case, so it stays
-    searchable however often it was copied. A copy scores ``passage_score``, which is ten unbroken words, or
+    A seed has a chance of at most ``max_seed_chance`` to stand at a given place. An item's rarest quarter
+    of n-grams are seeds in any case, so it stays searchable however often it was copied. So is the quarter
+    that comes first if the n-grams of more than ``max_seed_items`` items of the whole benchmark go last, lest
+    a template take the place of an item's own words. A copy scores ``passage_score``, ten unbroken words, or
     ``min_similarity`` of the item's own score and no less than six unbroken words or the whole item would.
     """
 
@@ -66,6 +69,20 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return int(best[end] >> 32), int(best[end] & 0xFFFFFFFF), end
 
 
+class _Aligner:
+    """Gives the results of ``align``, but aligns once for all pairs that differ only in words that cannot match."""
+
+    def __init__(self) -> None:
+        self._align = lru_cache(256)(lambda *pair: align(*(np.frombuffer(words, np.uint64) for words in pair)))
+
+    def __call__(self, item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
+        in_passage, in_item = _places_among(item, passage), _places_among(passage, item)
+        if not len(in_item):
+            return 0, 0, 0
+        score, start, end = self._align(_masked(item, in_passage, 0), _masked(passage, in_item, 1))
+        return score, in_item[0] + start, in_item[0] + end
+
+
 def benchmark_matches(
     documents: DataFrame, benchmark: DataFrame, criteria: Criteria = Criteria(), max_block_bytes: int = MAX_BLOCK_BYTES
 ) -> DataFrame:
@@ -79,9 +96,12 @@ def benchmark_matches(
     n_blocks = math.ceil((items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1) / max_block_bytes)
     texts = ids_and_texts(documents).withColumn("row_hash", F.xxhash64("doc_id", "text"))
     folder, found = new_folder(documents.sparkSession, "matches"), []
+    items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
+    shared = stored(_shared_grams(items, criteria), f"{folder}/shared")
     for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).toArrow()
-        found.append(_search_block(texts, block, criteria, f"{folder}/block-{number}"))
+        block, grams = (table.where(F.col("block") == number).toArrow() for table in (items, shared))
+        shared_grams = grams["gram"].to_numpy().view(np.uint64)
+        found.append(_search_block(texts, block, shared_grams, criteria, f"{folder}/block-{number}"))
     return reduce(DataFrame.union, found)
 
 
@@ -111,21 +131,23 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, criteria: Crit
 class _SeedIndex:
     """The words of a block of items, and for each seed the items that hold it and where."""
 
-    def __init__(self, item_ids: pa.Array, words: Ragged, log_chances: np.ndarray, criteria: Criteria) -> None:
+    def __init__(
+        self, item_ids: pa.Array, words: Ragged, log_chances: np.ndarray, shared: np.ndarray, criteria: Criteria
+    ) -> None:
         self._item_ids, self._words, self._criteria = item_ids, words, criteria
         n = criteria.seed_words
-        grams = text.ngrams(words, n)
-        grams = grams.where(words.lengths[grams.owners] >= n)
+        grams = _whole_grams(words, n)
         items, places = grams.owners, ranges(0, grams.lengths)
         log_chance = sum(log_chances[words.offsets[items] + places + shift] for shift in range(n))
         table = pd.DataFrame({"gram": grams.values, "item": items, "place": places, "log_chance": log_chance})
         table = table.drop_duplicates(["gram", "item"])
-        table = table.assign(is_shared=table.groupby("gram")["item"].transform("size") > criteria.max_seed_items)
-        table = table.sort_values(["item", "is_shared", "log_chance", "place"])
+        is_rare = table["log_chance"] <= math.log(criteria.max_seed_chance)
+        table = table.assign(is_seed=is_rare, is_shared=np.isin(table["gram"], shared))
+        for order in (["item", "log_chance", "place"], ["item", "is_shared", "log_chance", "place"]):
+            table = table.sort_values(order)
+            table["is_seed"] |= places_in_runs(table["item"].to_numpy()) < grams.lengths[table["item"]] / 4
 
-        is_rare = ~table["is_shared"] & (table["log_chance"] <= math.log(criteria.max_seed_chance))
-        among_rarest = places_in_runs(table["item"].to_numpy()) < grams.lengths[table["item"]] / 4
-        seeds = table[is_rare | among_rarest].sort_values("gram")
+        seeds = table[table["is_seed"]].sort_values("gram")
         self._seeds, self._items, self._places = (seeds[name].to_numpy() for name in ("gram", "item", "place"))
         self._screen = np.zeros(_SCREEN_SLOTS, bool)
         self._screen[_screen_slots(self._seeds)] = True
@@ -133,9 +155,9 @@ class _SeedIndex:
     def matches(self, part: pa.RecordBatch) -> Columns:
         chars = text.characters(part["text"])
         words = text.words(chars, text.letters_and_digits())
-        found = []
+        found, aligner = [], _Aligner()
         for row, item, first, end in self._passages(words.hashes):
-            score, start, stop = align(self._words[item], words.hashes.values[first:end])
+            score, start, stop = aligner(self._words[item], words.hashes.values[first:end])
             if score >= self._criteria.required_score(self._words.lengths[item]):
                 found.append((row, item, score, words.starts[first + start], words.ends[first + stop - 1]))
         rows, items, scores, starts, ends = np.array(found, np.int64).reshape(-1, 5).T
@@ -153,8 +175,20 @@ class _SeedIndex:
         """(text, item, first word, end) around each cluster of seed hits, with an item's length to spare."""
         grams = text.ngrams(words, self._criteria.seed_words)
         screened = np.flatnonzero(self._screen.take(_screen_slots(grams.values)))
-        low, high = (np.searchsorted(self._seeds, grams.values[screened], side) for side in ("left", "right"))
-        hits, postings = np.repeat(screened, high - low), ranges(low, high - low)
+        screened = screened[np.argsort(grams.values[screened])]
+        places = Ragged(screened, run_offsets(grams.values[screened]))
+        distinct = grams.values[screened[places.offsets[:-1]]]
+        low, high = (np.searchsorted(self._seeds, distinct, side) for side in ("left", "right"))
+        seeds, postings = np.repeat(np.arange(len(places)), high - low), ranges(low, high - low)
+        items = self._items[postings]
+        turns = prefix_sums(np.bincount(items, places.lengths[seeds]))[items] // _HITS_PER_TURN
+        for turn in np.unique(turns):
+            hits = places.take(seeds[turns == turn])
+            yield from self._clusters(words, grams, hits.values, postings[turns == turn][hits.owners])
+
+    def _clusters(
+        self, words: Ragged, grams: Ragged, hits: np.ndarray, postings: np.ndarray
+    ) -> Iterator[tuple[int, int, int, int]]:
         rows = np.searchsorted(grams.offsets, hits, "right") - 1
         items, origins = self._items[postings], hits - grams.offsets[rows] - self._places[postings]
 
@@ -171,7 +205,20 @@ class _SeedIndex:
         return zip(rows, items[firsts], starts, ends, strict=True)
 
 
-def _search_block(texts: DataFrame, items: pa.Table, criteria: Criteria, path: str) -> DataFrame:
+def _shared_grams(items: DataFrame, criteria: Criteria) -> DataFrame:
+    """Each ``gram`` of more than ``max_seed_items`` items of the whole benchmark, once per ``block`` that has it."""
+
+    def distinct_grams(part: pa.RecordBatch) -> Columns:
+        words = text.words(text.characters(part["text"]), text.letters_and_digits()).hashes
+        grams, _ = _whole_grams(words, criteria.seed_words).tallied()
+        return {"gram": grams.values.view(np.int64), "block": part["block"].take(grams.owners)}
+
+    held = map_slices(items, "text", distinct_grams, "gram long, block long")
+    holders = held.groupBy("gram").agg(F.count("*").alias("n_items"), F.collect_set("block").alias("blocks"))
+    return holders.where(F.col("n_items") > criteria.max_seed_items).select("gram", F.explode("blocks").alias("block"))
+
+
+def _search_block(texts: DataFrame, items: pa.Table, shared: np.ndarray, criteria: Criteria, path: str) -> DataFrame:
     context = texts.sparkSession.sparkContext
     words = text.words(text.characters(items["text"]), text.letters_and_digits()).hashes
     numbers, distinct = pd.factorize(words.values)
@@ -182,14 +229,32 @@ def _search_block(texts: DataFrame, items: pa.Table, criteria: Criteria, path: s
         hashes = text.words(text.characters(part["text"]), text.letters_and_digits()).hashes
         return vocabulary.value.get_indexer(hashes.values) + 1, 1
 
-    counts = sum_by_slot(texts.select("text"), "text", count, len(distinct) + 1) + 1
-    log_chances = np.log(counts / counts.sum())[numbers + 1]
-    index = context.broadcast(_SeedIndex(items["item_id"].combine_chunks(), words, log_chances, criteria))
+    counts = sum_by_slot(texts.select("text"), "text", count, len(distinct) + 1)
+    # The total leaves out the block's own words, so that a chance does not depend on how the benchmark is cut.
+    log_chances = np.log((counts + 1) / (counts.sum() + 1))[numbers + 1]
+    index = context.broadcast(_SeedIndex(items["item_id"].combine_chunks(), words, log_chances, shared, criteria))
     matches = stored(map_slices(texts, "text", lambda part: index.value.matches(part), _MATCHES), path)
     vocabulary.destroy()
     index.destroy()
     return matches
 
 
+def _whole_grams(words: Ragged, n: int) -> Ragged:
+    grams = text.ngrams(words, n)
+    return grams.where(words.lengths[grams.owners] >= n)
+
+
+def _places_among(words: np.ndarray, others: np.ndarray) -> np.ndarray:
+    others = np.sort(others)
+    return np.flatnonzero(np.searchsorted(others, words, "left") < np.searchsorted(others, words, "right"))
+
+
+def _masked(words: np.ndarray, places: np.ndarray, filler: int) -> bytes:
+    """The words from the first to the last of these places, with ``filler`` at the places between them."""
+    masked = np.full(places[-1] - places[0] + 1, filler, np.uint64)
+    masked[places - places[0]] = words[places]
+    return masked.tobytes()
+
+
 def _screen_slots(grams: np.ndarray) -> np.ndarray:
     return grams.view(np.int64) & (_SCREEN_SLOTS - 1)

@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from daybook.llm import decontamination
 from daybook.llm.decontamination import align, benchmark_matches, contamination_report, drop_contaminated
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, edited, prose
 from tests.support import frame, tuples
@@ -58,6 +59,31 @@ def test_an_item_in_a_third_of_all_documents_is_still_found(spark):
     assert report[1:3] == [(1, False, None, 0, 0.0, None, None), (100, True, 2, 28, 1.0, 0, len(OTHER_ITEM))]
 
 
+@pytest.mark.parametrize("max_block_bytes", [2_000, 10**6])
+def test_a_passage_that_many_items_share_is_found_however_the_benchmark_is_cut(spark, max_block_bytes):
+    passage = " ".join(f"shared{n}" for n in range(10))
+    items, copy = [(n, f"{prose(2000 + n, 20)} {passage}") for n in range(12)], f"{prose(1, 300)} {passage}"
+    table = documents(spark, [(1, copy), (2, prose(3, 5_000))])
+    found = benchmark_matches(table, benchmark(spark, items), max_block_bytes=max_block_bytes)
+    expected = [(1, n, textbook_score(item.split(), copy.split())) for n, item in items]
+    assert tuples(found, "doc_id", "item_id", "score") == expected
+
+
+def test_a_passage_that_many_items_share_is_aligned_once(monkeypatch):
+    calls, aligner = [], decontamination._Aligner()
+    monkeypatch.setattr(decontamination, "align", lambda *pair: calls.append(pair) or align(*pair))
+    items = [np.array([*[100 + n] * n, *range(10, 20), 200 + n], np.uint64) for n in range(12)]
+    assert {aligner(item, np.arange(5, 30, dtype=np.uint64)) for item in items} == {(20, 5, 15)}
+    assert len(calls) == 1
+
+
+@given(WORDS, WORDS)
+@settings(deadline=None, max_examples=300)
+def test_words_that_cannot_match_do_not_change_an_alignment(item, passage):
+    item, passage = np.array(item, np.uint64) + 2, np.array(passage, np.uint64) + 3
+    assert decontamination._Aligner()(item, passage) == align(item, passage)
+
+
 def test_only_the_rows_that_hold_a_copy_are_dropped(spark):
     kept = drop_contaminated(documents(spark, [*ODD_ROWS, (9, ITEM), (None, ITEM)]), benchmark(spark))
     assert kept.columns == ["doc_id", "text", *CLASHING]
