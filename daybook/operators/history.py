@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 from daybook.functions.arrays import count_below
 from daybook.operators.skew import Probe, probe
 
+RANGE = "_range"
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -93,41 +95,53 @@ class History:
         """How many cuts were made: a number that does not grow with the data."""
         return len(self._cuts)
 
+    @property
+    def placement(self) -> list[str]:
+        """The fewest columns that tell the ranges apart: the keys alone, unless one of them is hot."""
+        return [*self.keys, RANGE] if self._cuts else self.keys
+
+    def is_hot(self) -> Column:
+        """Whether a row's key is one whose history is cut."""
+        hashes = sorted({cut["_hash"] for cut in self._cuts})
+        return self._key_hash.isin(hashes) if hashes else F.lit(False)
+
     def range_no(self) -> Column:
         """A number that rises along a hot key's history at each cut, and is 0 for all other keys."""
         if not self._cuts:
             return F.lit(0)
         cuts = F.sort_array(F.from_json(F.lit(json.dumps(self._cuts)), T.ArrayType(self._point_type)))
-        return F.when(self._is_hot(), count_below(cuts, self.n_cuts, self._point)).otherwise(0)
+        return F.when(self.is_hot(), count_below(cuts, self.n_cuts, self._point)).otherwise(0)
+
+    def annotate(self, rows: DataFrame, *, keep_placed: bool = False, **measures: Measure) -> DataFrame:
+        """Add one column per named measure. The order columns must be unique within a key.
 
-    def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per named measure. The order columns must be unique within a key."""
+        With ``keep_placed`` the result has the column ``RANGE`` and is partitioned by :attr:`placement`, so that
+        a later window or grouping that includes those columns needs no shuffle.
+        """
+        by_range = self.placement if keep_placed else [*self.keys, RANGE]
         is_seed = F.col("_seed").isNotNull()
-        ranged = rows.withColumn("_range", self.range_no())
+        ranged = rows.withColumn(RANGE, self.range_no())
         seeded = ranged.unionByName(self._seeds(ranged, measures), allowMissingColumns=True)
 
         def result(name: str, measure: Measure) -> Column:
-            window = Window.partitionBy(*self.keys, "_range").orderBy(is_seed.desc(), *measure.sorted_by(self.order))
+            window = Window.partitionBy(*by_range).orderBy(is_seed.desc(), *measure.sorted_by(self.order))
             return measure.finish(measure.fold(F.when(is_seed, F.col("_seed")[name]).otherwise(measure.value), window))
 
         # Shuffling first keeps the windows' inputs, which repeat other columns, out of the shuffle.
-        placed = seeded.repartition(*self.keys, "_range")
+        placed = seeded.repartition(*by_range)
         measured = placed.withColumns({name: result(name, measure) for name, measure in measures.items()})
-        return measured.where(~is_seed).drop("_range", "_seed")
+        annotated = measured.where(~is_seed).drop("_seed")
+        return annotated if keep_placed else annotated.drop(RANGE)
 
     def _seeds(self, ranged: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each range of a hot key, what the ranges before it contribute."""
         summaries = [m.summarize(m.value, F.struct(*self.order)).alias(name) for name, m in measures.items()]
-        ranges = ranged.where(self._is_hot()).groupBy(*self.keys, "_range").agg(*summaries)
+        ranges = ranged.where(self.is_hot()).groupBy(*self.keys, RANGE).agg(*summaries)
         by_key = Window.partitionBy(*self.keys)
         folded = [
-            m.fold(F.col(name), by_key.orderBy(*m.sorted_by(["_range"]))).alias(name) for name, m in measures.items()
+            m.fold(F.col(name), by_key.orderBy(*m.sorted_by([RANGE]))).alias(name) for name, m in measures.items()
         ]
-        return ranges.select(*self.keys, "_range", F.struct(*folded).alias("_seed"))
-
-    def _is_hot(self) -> Column:
-        hashes = sorted({cut["_hash"] for cut in self._cuts})
-        return self._key_hash.isin(hashes) if hashes else F.lit(False)
+        return ranges.select(*self.keys, RANGE, F.struct(*folded).alias("_seed"))
 
     def _find_cuts(self, drawn: Probe | None) -> list[dict]:
         """Cut each key's history after every piece's worth of its probed rows."""

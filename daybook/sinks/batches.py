@@ -58,6 +58,14 @@ class BatchFolder:
         reader = self._spark.read.schema(schema).option("recursiveFileLookup", "true")
         return reader.parquet(self._folder.path if batch_id is None else self._folder / self._name(batch_id))
 
+    def read_others(self, batch_id: BatchId) -> DataFrame | None:
+        """All batches but the given one as one table, if there are any."""
+        names = {f"{_PREFIX}{known}" for known in self.batch_ids()} - {self._name(batch_id)}
+        if not names:
+            return None
+        reader = self._spark.read.schema(self._schema()[1]).option("recursiveFileLookup", "true")
+        return reader.parquet(*[self._folder / name for name in sorted(names)])
+
     def _schema(self) -> tuple[int, T.StructType]:
         """The columns of all batches so far. They are kept with the folder, so that no file is opened to find them."""
         names = self._folder.names(_SCHEMAS)

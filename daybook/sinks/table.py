@@ -53,6 +53,7 @@ class _Plan(NamedTuple):
     whole: set[str]
     files: dict[_Piece, str]
     n_records: int
+    n_stored_bytes: int
 
 
 class ParquetTable:
@@ -142,7 +143,7 @@ class ParquetTable:
         """
         touched = rows if touched is None else touched
         plan = self._plan(touched, by)
-        affected, others = _split(self._read(plan.manifest, plan.files.values()), touched.select(by), plan.n_records)
+        affected, others = _split(self._read(plan.manifest, plan.files.values()), touched.select(by), plan)
         result = resolve(_rivals(rows, affected)).drop(IS_STORED).unionByName(others, allowMissingColumns=True)
         self._commit(plan, self._placed(result, plan), batch)
 
@@ -167,7 +168,7 @@ class ParquetTable:
             raise ValueError(f"the table's record id is {manifest.by}, not {by}")
         manifest = manifest._replace(by=by)
         hit = touched.groupBy(self._folders(), self._buckets(manifest)).agg(F.approx_count_distinct(by, 0.1)).collect()
-        pieces, records, whole, files = set(), Counter(), set(), {}
+        pieces, records, whole, files, all_sizes = set(), Counter(), set(), {}, {}
         for folder, bucket, count in hit:
             pieces.add((folder, bucket))
             records[folder] += count
@@ -184,7 +185,8 @@ class ParquetTable:
                 pieces |= {(folder, bucket) for bucket in range(wanted)}
             held = {(folder, int(name.removeprefix(folder).split("-")[1])): name for name in sizes}
             files |= {piece: name for piece, name in held.items() if folder in whole or piece in pieces}
-        return _Plan(manifest, pieces, whole, files, records.total())
+            all_sizes |= sizes
+        return _Plan(manifest, pieces, whole, files, records.total(), sum(all_sizes[name] for name in files.values()))
 
     def _placed(self, rows: DataFrame, plan: _Plan) -> DataFrame:
         return rows.withColumn(BUCKET, self._buckets(plan.manifest)).repartition(len(plan.pieces) or 1, *self._layout)
@@ -279,13 +281,15 @@ def _rivals(incoming: DataFrame, held: DataFrame) -> DataFrame:
     return marked.unionByName(held.withColumn(IS_STORED, F.lit(True)), allowMissingColumns=True)
 
 
-def _split(held: DataFrame, keys: DataFrame, n_keys: int) -> tuple[DataFrame, DataFrame]:
+def _split(held: DataFrame, keys: DataFrame, plan: _Plan) -> tuple[DataFrame, DataFrame]:
     """The stored rows that one column of incoming keys may affect, and those that it cannot.
 
     A stream's batch is small beside the files it goes into. The hashes of its keys are then
-    broadcast, and the stored rows that they do not match are only copied.
+    broadcast, and the stored rows that they do not match are only copied. A batch that is expected to
+    add as much as those files hold is not small, so their rows need not be counted.
     """
-    if not held.columns or n_keys > MAX_BROADCAST_ROWS or held.count() <= _SMALL_BATCH_RATIO * n_keys:
+    is_large = plan.n_records > MAX_BROADCAST_ROWS or _RECORD_BYTES * plan.n_records >= plan.n_stored_bytes
+    if is_large or held.count() <= _SMALL_BATCH_RATIO * plan.n_records:
         return held, held.where(F.lit(False))
     key_hash = F.xxhash64(*keys.columns)
     hashes = F.broadcast(keys.select(key_hash.alias("_hash")).distinct())

@@ -6,6 +6,8 @@ Each batch's own rows are therefore appended to a journal, and the table rows of
 that the batch affects are derived from the journal again. Nothing is decoded twice.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from daybook.fields import DeclarationError, Level
 from daybook.operators.constraints import fits_table
 from daybook.operators.envelope import CHANGE_ORDER, DELETE, with_audit
-from daybook.operators.history import History, neighbour
+from daybook.operators.history import RANGE, History, neighbour
 from daybook.operators.newest import newest
 from daybook.operators.positions import POSITION_COLUMNS, Origin
 from daybook.operators.skew import semi_join
@@ -45,24 +47,39 @@ def to_warehouse_with_removals(
     def write(batch: DataFrame, batch_id: StreamBatch) -> None:
         if load.table.has_applied(batch_id):
             return
-        dated = control().date(with_audit(spread(batch)))
-        own = job.shape(dated.where(fits_table()), clock).withColumn("time_update", F.col("stream_ts"))
+        dating = control()
+        dated, to_decode = dating.date(with_audit(batch)), dating.date(with_audit(spread(batch)))
+        own = job.shape(to_decode.where(fits_table()), clock).withColumn("time_update", F.col("stream_ts"))
         own = own.select(*[f"`{name}`" for name in load.columns], *job.carry)
         steps = [lambda: journal.append(own, batch_id), lambda: load.set_aside(dated, batch_id)]
         run_together(batch.sparkSession, steps)
-        _refresh(load, journal.read(), journal.read(batch_id), batch_id)
+        with _entries(journal, batch_id) as entries:
+            _refresh(load, entries, batch_id)
 
     return for_each_batch(changes, write)
 
 
-def _refresh(load: WarehouseLoad, journal: DataFrame, fresh: DataFrame, batch_id: StreamBatch) -> None:
+@contextmanager
+def _entries(journal: BatchFolder, batch_id: StreamBatch) -> Iterator[DataFrame]:
+    """A batch's rows in the journal, marked as due, and those that other batches have for its records."""
+    fresh = journal.read(batch_id).withColumn("_is_due", F.lit(True))
+    earlier = journal.read_others(batch_id)
+    if earlier is None:
+        yield fresh
+    else:
+        with cached(fresh.select("recid").distinct()) as records:
+            known = semi_join(earlier, records, "recid", spread_by="pos")
+            yield known.withColumn("_is_due", F.lit(False)).unionByName(fresh)
+
+
+def _refresh(load: WarehouseLoad, entries: DataFrame, batch_id: StreamBatch) -> None:
     """Replace the rows of every record and date that has a fresh change, or the change after one."""
     repeating = [field.column for field in load.job.fields if field.level is not Level.SV]
     of_position = [*POSITION_COLUMNS, "origin", *repeating]
-    known = semi_join(journal, fresh, "recid", spread_by="pos").withColumn("_is_due", F.lit(False))
+    of_change = entries.drop(*of_position, "pos", "_is_due").columns
     # A copy of a change may come in a later batch. The first entry stands.
-    change = F.min_by(_struct(fresh.drop(*of_position, "pos").columns), F.struct("stream_ts", "banking_date"))
-    by_change = known.unionByName(fresh.withColumn("_is_due", F.lit(True))).groupBy("pos").agg(
+    change = F.min_by(_struct(of_change), F.struct("stream_ts", "banking_date"))
+    by_change = entries.groupBy("pos").agg(
         change.alias("_change"), F.collect_set(_struct(of_position)).alias("_own"), F.max("_is_due").alias("_is_due")
     )
     with cached(by_change.select("*", "_change.*").drop("_change")) as changes:
@@ -74,7 +91,7 @@ def _refresh(load: WarehouseLoad, journal: DataFrame, fresh: DataFrame, batch_id
 
 
 def _yielded(changes: DataFrame) -> DataFrame:
-    """Each change's own rows, and a tombstone at every position of the change before it."""
+    """Each change's own rows, and a tombstone at every position of the change before it, on dates that may be due."""
     row_type = changes.schema["_own"].dataType.elementType
 
     def tombstone(row: Column) -> Column:
@@ -83,10 +100,18 @@ def _yielded(changes: DataFrame) -> DataFrame:
 
     present = F.filter("_own", lambda row: row.origin == Origin.PRESENT.value)
     legacy = F.struct(F.transform(present, tombstone).alias("tombstones"), "_is_due")
-    paired = History(changes, ["recid"], CHANGE_ORDER).annotate(changes, _before=neighbour(legacy))
+    history = History(changes, ["recid"], CHANGE_ORDER)
+    paired = history.annotate(changes, keep_placed=True, _before=neighbour(legacy))
+    recent = _from_first_due_date(paired.withColumn("_is_due", F.greatest("_is_due", "_before._is_due")), history)
     rows = F.flatten(F.array_compact(F.array("_own", "_before.tombstones")))
-    is_due = F.greatest("_is_due", "_before._is_due")
-    return paired.withColumn("_is_due", is_due).select("*", F.inline_outer(rows)).drop("_own", "_before")
+    return recent.select("*", F.inline_outer(rows)).drop("_own", "_before", RANGE)
+
+
+def _from_first_due_date(changes: DataFrame, history: History) -> DataFrame:
+    """Leave out each record's dates before its first due one. A hot record spans tasks, so it keeps all its dates."""
+    first_due = F.min(F.when(F.col("_is_due"), F.col("banking_date"))).over(Window.partitionBy(*history.placement))
+    may_be_due = history.is_hot() | (F.col("banking_date") >= first_due)
+    return changes.withColumn("_keep", may_be_due).where("_keep").drop("_keep")
 
 
 def _struct(names: list[str]) -> Column:

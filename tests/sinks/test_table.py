@@ -127,6 +127,14 @@ def test_a_small_batch_contests_only_the_stored_rows_of_its_own_keys(spark, tmp_
     assert table.read().count() == 200
 
 
+def test_stored_rows_are_not_counted_for_a_batch_as_large_as_their_files(spark, tmp_path, monkeypatch):
+    table, rows = ParquetTable(spark, tmp_path), rows_of(spark, *[(str(n), 1, MONDAY) for n in range(200)])
+    upsert(table, rows)
+    monkeypatch.setattr(type(rows), "count", lambda _: pytest.fail("the stored rows were counted"))
+    table.merge(rows.withColumn("scn", F.lit(2)), lambda rivals: rivals.where("scn = 2"), by="id")
+    assert tuples(table.read(), "scn") == [(2,)] * 200
+
+
 def test_a_load_never_replaces_a_partition_that_it_has_not_read(spark, tmp_path):
     table = ParquetTable(spark, tmp_path)
     upsert(table, rows_of(spark, ("a", 1, MONDAY)))
