@@ -130,6 +130,7 @@ def warehouse_backfill(spark: SparkSession, folder: str, target: str | None = No
         values = sum((F.col(name).isNotNull().cast("int") for name in job.columns), F.lit(0))
         return warehouse.content().select("banking_date", "commit_action", "commit_scn", values.alias("values"))
 
+    control.prepare()
     tables = run_together(spark, [partial(fill, feed) for feed in RECORD_FEEDS])
     by_date = union_feeds(dict(zip(RECORD_FEEDS, tables))).groupBy("feed", "banking_date")
     return by_date.agg(

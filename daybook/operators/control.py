@@ -47,6 +47,10 @@ class Control:
         by_key = Window.partitionBy(self.key).orderBy(*VERSION_ORDER)
         return self._compact.withColumn("valid_until", F.lead("valid_from").over(by_key))
 
+    def prepare(self) -> None:
+        """Size the table up for :meth:`date` now. Threads that share it would otherwise each do that at once."""
+        _ = self._current if self.dating is Dating.CURRENT else self._in_force
+
     def date(self, changes: DataFrame, keep_unmatched: bool = False) -> DataFrame:
         """Give audited changes their ``control`` row and their ``banking_date``.
 

@@ -16,7 +16,9 @@ from daybook.plans.load import WarehouseLoad
 from daybook.runtime.files import Folder
 
 _REJECTS = "rejects"
-_DATED, _DATE_PREFIX = "dated", "banking_date="
+_DATED, _TRIMMED = "dated", "dated-trimmed"
+_DATE_PREFIX, _NO_DATE = "banking_date=", "__HIVE_DEFAULT_PARTITION__"
+_REJECTED_DATE = "_rejected_date"
 
 _log = logging.getLogger(__name__)
 
@@ -25,7 +27,7 @@ _log = logging.getLogger(__name__)
 class Backfill:
     """Loads some banking dates at a time, and records each finished step in the folder ``progress``.
 
-    The feed is dated once, into that folder and laid out by banking date, so a step reads only its own
+    The feed is read and dated once, into that folder and laid out by banking date, so a step reads only its own
     dates. Run it again after a stop and it goes on with the dates that are not recorded. A step that was
     stored but not yet recorded is applied again, which changes nothing.
     """
@@ -42,18 +44,23 @@ class Backfill:
         steps = Folder(changes.sparkSession, self.progress)
         finished = _recorded(steps)
         dated = control.date(with_audit(changes))
+        # A trimmed copy has its own name, as it cannot serve a run that resumes with fields that need the envelope.
+        copy = _DATED if self.load.needs_envelope or steps.exists(_DATED) else _TRIMMED
+        filed = _rejects_undated(dated if copy == _DATED else self.load.trimmed(dated))
+        if not steps.exists(copy):
+            draft = f"_{uuid.uuid4().hex}"
+            filed.write.parquet(steps / draft, partitionBy="banking_date")
+            steps.publish(draft, copy)
+        by_date = changes.sparkSession.read.schema(filed.schema).parquet(steps / copy)
+
         if _REJECTS not in finished:
-            self.load.set_aside(dated, batch_id="backfill")
+            suspects = by_date if self.load.has_widths else by_date.where(F.col("banking_date").isNull())
+            own_date = F.coalesce("banking_date", _REJECTED_DATE)
+            self.load.set_aside(suspects.withColumn("banking_date", own_date), batch_id="backfill")
             _record(steps, [_REJECTS])
 
-        if not steps.exists(_DATED):
-            draft = f"_{uuid.uuid4().hex}"
-            dated.where(fits_table()).write.parquet(steps / draft, partitionBy="banking_date")
-            steps.publish(draft, _DATED)
-        by_date = changes.sparkSession.read.schema(dated.schema).parquet(steps / _DATED)
-
-        days = [name.removeprefix(_DATE_PREFIX) for name in steps.names(_DATED) if name.startswith(_DATE_PREFIX)]
-        pending = [date.fromisoformat(day) for day in days if day not in finished]
+        days = [name.removeprefix(_DATE_PREFIX) for name in steps.names(copy) if name.startswith(_DATE_PREFIX)]
+        pending = [date.fromisoformat(day) for day in days if day != _NO_DATE and day not in finished]
         for start in range(0, len(pending), self.dates_per_step):
             step = pending[start : start + self.dates_per_step]
             self.load.upsert(by_date.where(F.col("banking_date").isin(step)), clock)
@@ -64,6 +71,12 @@ class Backfill:
         return pending
 
 
+def _rejects_undated(dated: DataFrame) -> DataFrame:
+    """Move the date of each change that does not fit the table aside, so that these get a folder of their own."""
+    day, fits = F.col("banking_date"), fits_table()
+    return dated.withColumns({_REJECTED_DATE: F.when(~fits, day), "banking_date": F.when(fits, day)})
+
+
 def _recorded(steps: Folder) -> set[str]:
     return {item for name in steps.names() if name.endswith(".json") for item in json.loads(steps.read_text(name))}
 

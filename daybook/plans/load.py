@@ -25,6 +25,10 @@ from daybook.sinks.batches import BatchFolder, BatchId, StreamBatch
 from daybook.sinks.database import WIDTH, DatabaseTable
 from daybook.sinks.table import BUCKET, ParquetTable
 from daybook.sources.changes import has_few_splits, spread
+from daybook.sources.schemas import ENVELOPE
+
+# What a dated change carries that neither its table row nor its place among the record's changes is made from.
+_UNSTORED = {*ENVELOPE, "rep_ts", "table_name", "control"} - {"recid", "pos"}
 
 
 @dataclass
@@ -65,6 +69,23 @@ class WarehouseLoad:
         times = ["commit_ts", "replicat_ts", "stream_ts", "time_update"]
         return ["recid", *position, *self.job.columns, "commit_scn", "commit_action", *status, *times, "banking_date"]
 
+    @property
+    def has_widths(self) -> bool:
+        """Whether a change can also be rejected for the length of a field, which only decoding it tells."""
+        return bool(self._widths)
+
+    @property
+    def needs_envelope(self) -> bool:
+        """Whether a field may look at a change's envelope or control row, or get it rejected as it was delivered."""
+        return self.has_widths or any(not isinstance(f, Field) or f.transform or f.wrap for f in self.job.fields)
+
+    def trimmed(self, dated: DataFrame) -> DataFrame:
+        """Dated changes that are cheaper to keep: those that fit the table have nulls where this load never looks."""
+        if self.needs_envelope:
+            return dated
+        unused = [name for name in dated.columns if name in _UNSTORED and name not in self.order]
+        return dated.withColumns({name: F.when(~fits_table(), F.col(name)) for name in unused})
+
     def content(self) -> DataFrame:
         """What the table holds now."""
         return self.table.read().select(*[f"`{name}`" for name in self.columns])
