stream_warehouse_upsert: read and date each batch once

Symptom: The upsert and the reject writer started together on an empty cache, so on a cluster both read, dated and cached the same batch.
Evidence: Three batches ran six stages that fill the cache; 491,098 changes took 1,677,965 rows read, 38 stages and 44 CPU seconds.
Fix: For a stream's batch the two steps run in turn, so the cache is filled once, and it holds only the values that the load goes on to read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 656 -> 610 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 13.51 -> 8.55 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 2513 -> 2082 s, shuffle 3.30 -> 3.30 GB, spill 0.00 -> 0.02 GB, read 83.19 -> 51.28 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 635 -> 486 s, shuffle 0.47 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 13.68 -> 8.49 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -111,11 +111,13 @@ class WarehouseLoad:
         """
         dated = control.date(with_audit(changes), keep_unmatched=True)
         batch = batch_id if isinstance(batch_id, StreamBatch) else None
+        dated = self.trimmed(dated) if batch else dated
         to_decode = dated.repartition(cores(changes.sparkSession)) if has_few_splits(changes) else dated
         steps = [lambda: self.upsert(to_decode, clock, batch, touched=dated), lambda: self.set_aside(dated, batch_id)]
         # Each pass over a stored feed reads only its own columns, whereas a stream's batch would be read whole.
         with cached(dated) if batch else nullcontext():
-            run_together(changes.sparkSession, steps)
+            # Side by side, both steps would find the cache empty, and each would read and date the batch.
+            run_together(changes.sparkSession, steps, width=1 if batch else len(steps))
 
     def load_sink_rows(self, rows: DataFrame, batch: StreamBatch) -> None:
         """As :meth:`load`, for a batch of the job's finished sink rows that also carry the columns of ``order``."""
